@@ -1,0 +1,111 @@
+"""Reading dates whose format nobody has declared, value by value and without a shuffle."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillcast.functions.dates import ISO, parse_day
+
+MONTH_NAMES = "january february march april may june july august september october november december".split()
+WEEKDAY_NAMES = "monday tuesday wednesday thursday friday saturday sunday".split()
+# Two-digit years below this belong to the 2000s and the rest to the 1900s, as in POSIX.
+CENTURY_PIVOT = 69
+
+
+def _any_word(names: list[str], *others: str) -> str:
+    words = [*names, *others, *(name[:3] for name in names)]
+    return f"(?<![a-z])(?:{'|'.join(words)})(?![a-z])"
+
+
+_MONTH = _any_word(MONTH_NAMES, "sept")
+_FILLER = _any_word(WEEKDAY_NAMES, "tues", "thur", "thurs", "of", "at", "the") + r"|(?<=\d)(?:st|nd|rd|th)\b"
+_COMPACT = r"\A(\d{4})(\d\d)(\d\d)(?=\z|[t ]|\d{6}(?!\d))"
+_COMPACT_TIME = r"(?<=\A\d{4}-\d\d-\d\d)[t ]?(\d\d)(\d\d)(\d\d)(?!\d)"
+# Groups: hour, minute, second with its fraction, and the a or p of a 12-hour clock. A zone may follow.
+_TIME = (
+    r"(?:(?<=\d)t|(?<![\d:]))(\d\d?):(\d\d)(?::(\d\d(?:\.\d{1,6})?)(?:(?<=\.\d{6})\d+)?)?(?![\d:])"
+    r"(?: ?([ap])\.?m\b\.?)?(?: ?(?:z|utc|gmt)\b)?(?: ?[+-]\d\d(?::?\d\d)?(?!\d))?"
+)
+_SEPARATOR = r"[-/.,\s]"
+_THREE_NUMBERS = rf"\A{_SEPARATOR}*+\d{{1,4}}(?:{_SEPARATOR}++\d{{1,4}}){{2}}{_SEPARATOR}*+\z"
+_TWO_NUMBERS = rf"\A{_SEPARATOR}*+\d{{1,4}}{_SEPARATOR}++\d{{1,4}}{_SEPARATOR}*+\z"
+
+
+def _day(year: Column, month: Column, day: Column) -> Column:
+    """The date that three digit strings name, or null."""
+    century = F.when(year < str(CENTURY_PIVOT), "20").otherwise("19")
+    full_year = F.when(F.length(year) == 4, year).when(F.length(year) == 2, F.concat(century, year))
+    return F.concat(full_year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
+
+
+def _clock(text: Column) -> Column:
+    """The time of day in a text, on the 24-hour clock; midnight if it has none, null if impossible."""
+    hour, minute, second, half = (F.regexp_extract(text, _TIME, group) for group in (1, 2, 3, 4))
+    hour = hour.try_cast("int")
+    hour = F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + F.when(half == "p", 12).otherwise(0))
+    second = F.when(second == "", "00").otherwise(second)
+    stated = F.concat(hour.cast("string"), F.lit(":"), minute, F.lit(":"), second)
+    return F.when(text.contains(":"), stated).otherwise("00:00:00")
+
+
+def _readings(day_first: bool | None) -> Column:
+    """Every way to read the numbers and the month name of a text, the likeliest first."""
+    first, second, third = (F.get("_numbers", place) for place in range(3))
+    month, rest = F.col("_month"), F.col("_rest")
+
+    def reading(layout: str, day: Column) -> Column:
+        return F.struct(F.lit(layout).alias("layout"), day.alias("day"))
+
+    starts_with_year = F.length(first) == 4
+    named = F.when(starts_with_year, _day(first, month, second)).otherwise(_day(second, month, first))
+    by_day, by_month = reading("day_first", _day(third, second, first)), reading("month_first", _day(third, first, second))
+    prefers_day = rest.contains(".") if day_first is None else F.lit(day_first)
+    numeric = (
+        F.when(starts_with_year, F.array(reading("year_first", _day(first, second, third))))
+        .when(prefers_day, F.array(by_day, by_month))
+        .otherwise(F.array(by_month, by_day))
+    )
+    return F.when(month.isNull() & rest.rlike(_THREE_NUMBERS), numeric).when(
+        month.isNotNull() & rest.rlike(_TWO_NUMBERS), F.array(reading("month_name", named))
+    )
+
+
+def guess_dates(rows: DataFrame, column: str, day_first: bool | None = None) -> DataFrame:
+    """Add `sale_time`, the `date_layout` it was read in, and any `other_reading` of the same text.
+
+    Understands year-first, day-first and month-first numbers with any usual separator, yyyyMMdd, English
+    month and weekday names, two-digit years, and times on either clock. A zone is ignored, since a sale
+    belongs to the shop's own day. A text that names no complete, real day is 'unreadable'.
+
+    `day_first` settles texts such as 02/10/2015 that fit both orders. By default dotted dates are
+    read day-first and all others month-first, as is customary where each is written.
+    """
+    iso_day, text = F.col("_iso_day"), F.col("_text")
+    tidy = F.lower(F.trim(F.regexp_replace(column, r"[\s ]+", " ")))
+    tidy = F.regexp_replace(F.regexp_replace(tidy, _COMPACT, "$1-$2-$3"), _COMPACT_TIME, " $1:$2:$3")
+    month_name = F.left(F.regexp_extract(text, _MONTH, 0), F.lit(3))
+    month = F.nullif(F.array_position(F.lit([name[:3] for name in MONTH_NAMES]), month_name), F.lit(0))
+    likelier, other = (F.get("_readings", place) for place in range(2))
+    chosen = F.when(likelier["day"].isNotNull(), likelier).otherwise(other)
+
+    def at_clock(day: Column) -> Column:
+        return F.concat(day.cast("string"), F.lit(" "), "_clock").try_cast("timestamp_ntz")
+
+    # Plain ISO days are the bulk. Their `_text` is null, so every later step passes over them.
+    steps = {
+        "_iso_day": parse_day(column, [ISO]),
+        "_text": F.when(iso_day.isNull(), tidy),
+        "_clock": _clock(text),
+        "_month": month.cast("string"),
+        "_rest": F.regexp_replace(text, f"{_TIME}|{_MONTH}|{_FILLER}", " "),
+        "_numbers": F.regexp_extract_all("_rest", F.lit(r"\d+"), 0),
+        "_readings": _readings(day_first),
+    }
+    for name, step in steps.items():
+        rows = rows.withColumn(name, step)
+    layout = F.when(F.col("sale_time").isNull(), "unreadable").when(iso_day.isNotNull(), "year_first")
+    return (
+        rows.withColumn("sale_time", F.coalesce(iso_day.cast("timestamp_ntz"), at_clock(chosen["day"])))
+        .withColumn("date_layout", layout.otherwise(chosen["layout"]))
+        .withColumn("other_reading", at_clock(F.when(other["day"] != likelier["day"], other["day"])))
+        .drop(*steps)
+    )

@@ -1,0 +1,132 @@
+"""A Parquet table that takes updates a few partitions at a time, without a moment of being half-written.
+
+Plain Parquet cannot replace files that a query is reading. So an update writes its partitions to a new
+folder, and then publishes a small numbered manifest that names the current folder of every partition.
+Until that last step readers see the previous table, and a stopped update can simply be run again.
+There must be one writer at a time.
+"""
+
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillcast import files
+from tillcast.scratch import cached
+from tillcast.sources.writers import write_partitioned
+
+_PARTITION = "part"
+_MOST_VERSIONS = 2**24
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    version: int = 0
+    schema: dict | None = None
+    folders: dict[str, str] = field(default_factory=dict)
+    changed: list[int] = field(default_factory=list)
+    # The deliveries taken so far as [first, last] runs, which stay short however long a stream lasts.
+    deliveries: list[list[int]] = field(default_factory=list)
+
+    def holds(self, delivery: int) -> bool:
+        return any(first <= delivery <= last for first, last in self.deliveries)
+
+    def deliveries_with(self, delivery: int) -> list[list[int]]:
+        if self.deliveries and self.deliveries[-1][1] == delivery - 1:
+            return [*self.deliveries[:-1], [self.deliveries[-1][0], delivery]]
+        return [*self.deliveries, [delivery, delivery]]
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A table in `folder`, divided by `partition`: a never-null integer with few values, such as a month.
+
+    Every update carries a delivery number, and a number that the table already holds changes nothing.
+    """
+
+    spark: SparkSession
+    folder: files.Location
+    partition: Column
+
+    def read(self) -> DataFrame:
+        """The table as last published. Later updates do not disturb the returned rows."""
+        manifest = self._current()
+        return self._read(manifest, manifest.folders)
+
+    def merge(self, delivery: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply `combine` to the new rows together with the stored rows of the partitions they fall in.
+
+        Other partitions are neither read nor written. Stored columns that the new rows lack are null there.
+        """
+        manifest = self._current()
+        if manifest.holds(delivery):
+            return
+        if not manifest.version:
+            self._publish(manifest, delivery, combine(rows), replaced=())
+            return
+        with cached(rows):
+            touched = [value for (value,) in rows.select(self.partition).distinct().collect()]
+            together = self._read(manifest, touched).unionByName(rows, allowMissingColumns=True)
+            self._publish(manifest, delivery, combine(together), touched)
+
+    def follow(self, delivery: int, source: "VersionedTable", derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Derive anew the partitions that the latest update changed in an equally divided `source`."""
+        manifest, update = self._current(), source._current()
+        if not manifest.holds(delivery):
+            self._publish(manifest, delivery, derive(source._read(update, update.changed)), update.changed)
+
+    def replace(self, delivery: int, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        manifest = self._current()
+        if not manifest.holds(delivery):
+            self._publish(manifest, delivery, rows, [int(value) for value in manifest.folders])
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the current table does not use, for a retention job to remove.
+
+        They are left in place because earlier readers, or an update under way, may still need them.
+        """
+        updates = files.entry_names(self.spark, files.join(self.folder, "data"))
+        stored = {folder for update in updates for folder in self._partition_folders(f"data/{update}").values()}
+        return sorted(files.join(self.folder, name) for name in stored - set(self._current().folders.values()))
+
+    def _manifest_file(self, version: int) -> str:
+        return files.join(self.folder, "versions", f"{version:08}.json")
+
+    def _current(self) -> _Manifest:
+        def is_unpublished(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_file(version))
+
+        version = bisect_left(range(1, _MOST_VERSIONS), True, key=is_unpublished)
+        return _Manifest(**files.read_json(self.spark, self._manifest_file(version))) if version else _Manifest()
+
+    def _read(self, manifest: _Manifest, partitions: Collection) -> DataFrame:
+        if manifest.schema is None:
+            raise FileNotFoundError(f"no table has been published in {self.folder}")
+        names = (manifest.folders[value] for value in map(str, partitions) if value in manifest.folders)
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
+        return reader.parquet(*(files.join(self.folder, name) for name in names))
+
+    def _partition_folders(self, update: str) -> dict[str, str]:
+        names = files.entry_names(self.spark, files.join(self.folder, update), f"{_PARTITION}=*")
+        return {name.removeprefix(f"{_PARTITION}="): f"{update}/{name}" for name in names}
+
+    def _publish(self, previous: _Manifest, delivery: int, rows: DataFrame, replaced: Collection[int]) -> None:
+        version = previous.version + 1
+        update = f"data/{version:08}-{uuid.uuid4().hex}"
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        placed = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+        write_partitioned(placed, files.join(self.folder, update), _PARTITION, "parquet")
+        written = self._partition_folders(update)
+        kept = {value: name for value, name in previous.folders.items() if int(value) not in replaced}
+        manifest = _Manifest(
+            version=version,
+            schema=rows.schema.jsonValue(),
+            folders=kept | written,
+            changed=sorted({*replaced, *map(int, written)}),
+            deliveries=previous.deliveries_with(delivery),
+        )
+        files.publish_json(self.spark, self._manifest_file(version), asdict(manifest))
