@@ -13,7 +13,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def split_lines(text: Column) -> Column:

@@ -1,31 +1,38 @@
 """Gradient boosting as a series of Spark aggregations, for the losses and limits that MLlib lacks.
 
 Each level of a tree is one aggregation over the cached rows. It returns a histogram whose size depends
-on the settings alone, and no row is ever shuffled or collected.
+on the settings alone, and the rows themselves stay where they are.
 """
 
 import json
 import logging
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import constant_array
-from tillcast.models.examples import LABEL, WEIGHT, weight_of
-from tillcast.models.losses import loss_for
+from tillcast.functions.numbers import band
+from tillcast.models.examples import LABEL, WEIGHT, weight_of, weighted_mean
+from tillcast.models.losses import Distribution, loss_for
 from tillcast.models.settings import BoostingSettings
 from tillcast.models.trees import Tree, grow_tree
 from tillcast.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-ENSEMBLE_TYPE = "struct<start: double, trees: array<struct<inputs: array<int>, cuts: array<int>, values: array<double>>>>"
-MOST_HISTOGRAM_SLOTS = 2_000_000
-_TREES_PER_CHECKPOINT = 10
+_TREE_TYPE = "struct<inputs: array<int>, cuts: array<int>, values: array<double>>"
+ENSEMBLE_TYPE = f"struct<start: double, trees: array<{_TREE_TYPE}>>"
+# Histograms double with every level, and one machine has to hold them.
+DEEPEST_TREE = 10
+# Quantiles of the residuals are exact to about 1% of (1 + their size).
+_BAND_WIDTH = 0.01
+_TREES_PER_CHECKPOINT = 5
 _DRAW_RESOLUTION = 2**32
 
 
@@ -48,36 +55,71 @@ def score_sql(ensemble: str, bins: str, depth: int) -> str:
     return f"aggregate({ensemble}.trees, {ensemble}.start, (total, tree) -> total + tree.values[{leaf}])"
 
 
+def _with_leaf(rows: DataFrame, tree: Tree) -> DataFrame:
+    """Add each row's `leaf`. The tree travels as arrays, so all trees share the same generated code."""
+    inputs, cuts = (f"array({', '.join(map(str, numbers))})" for numbers in (tree.inputs, tree.cuts))
+    path = (
+        f"2 * node_{level} + if(bins[{inputs}[node_{level}]] > {cuts}[node_{level}], 2, 1) AS node_{level + 1}"
+        for level in range(tree.depth)
+    )
+    return rows.selectExpr("*", "0 * size(bins) AS node_0", *path, f"node_{tree.depth} - {len(tree.cuts)} AS leaf")
+
+
 def _is_drawn(share: float, seed: int, draw_no: int) -> Column:
     """Picks a share of the rows by their content, so that a task that is run again picks the same."""
-    if share == 1:
-        return F.lit(True)
+    if share in (0, 1):
+        return F.lit(share == 1)
     draw = F.xxhash64("row_key", constant_array([seed, draw_no], "bigint"))
     return F.pmod(draw, _DRAW_RESOLUTION) < share * _DRAW_RESOLUTION
 
 
-def _with_leaf(rows: DataFrame, tree: Tree) -> DataFrame:
-    """Add each row's `leaf`. The tree travels as data, so all trees share one compiled plan."""
-    node, inputs, cuts = F.col("leaf"), constant_array(tree.inputs, "int"), constant_array(tree.cuts, "int")
-    child = 2 * node + F.when(F.col("bins")[inputs[node]] > cuts[node], 2).otherwise(1)
-    rows = rows.withColumn("leaf", F.lit(0))
-    for _ in range(tree.depth):
-        rows = rows.withColumn("leaf", child)
-    return rows.withColumn("leaf", node - len(tree.cuts))
-
-
-def _histogram(rows: DataFrame, gradient: Column, shape: tuple[int, int], tree: Tree) -> np.ndarray:
-    totals = (
-        _with_leaf(rows, tree)
-        .withColumn("gradient", gradient * F.col(WEIGHT))
-        .select("leaf", "gradient", WEIGHT, F.posexplode_outer("bins").alias("input_no", "bin"))
-        .groupBy("leaf", "input_no", "bin")
-        .agg(F.sum("gradient"), F.sum(WEIGHT))
-    )
-    histogram = np.zeros((2, len(tree.cuts) + 1, *shape))
-    for leaf, input_no, bin_no, *sums in totals.collect():
-        histogram[:, leaf, input_no, bin_no] = sums
-    return histogram
+class _Residuals:
+    """The cached rows, each with what the trees so far leave of its label and whether it is `sampled`."""
+
+    def __init__(self, rows: DataFrame, settings: BoostingSettings) -> None:
+        self._rows, self._settings, self._n_updates = rows.withColumn("sampled", ~F.col("held_out")), settings, 0
+        self._cached: list[DataFrame] = []
+
+    def subtract(self, tree: Tree) -> None:
+        """Take a tree's values off the residuals, and draw the sample for the next tree."""
+        self._n_updates += 1
+        changes = {
+            "residual": F.col("residual") - constant_array(tree.values, "double")[F.col("leaf")],
+            "sampled": ~F.col("held_out") & _is_drawn(self._settings.subsample, self._settings.seed, self._n_updates),
+        }
+        rows = _with_leaf(self._rows, tree).withColumns(changes).select(*self._rows.columns)
+        self._rows = (rows if self._n_updates % _TREES_PER_CHECKPOINT else checkpoint(rows)).persist()
+        # The new rows are yet to be computed from the previous ones, so only older ones can go.
+        self._cached.append(self._rows)
+        if len(self._cached) > 2:
+            self._cached.pop(0).unpersist()
+
+    def histogram(self, gradient: Column, shape: tuple[int, int], tree: Tree) -> np.ndarray:
+        """The sampled rows' summed gradients and weights per leaf, input and bin."""
+        totals = (
+            _with_leaf(self._rows.where("sampled").withColumn("gradient", gradient), tree)
+            .selectExpr("leaf", "gradient", WEIGHT, "posexplode_outer(bins) AS (input_no, bin_no)")
+            .groupBy("leaf", "input_no", "bin_no")
+            .sum("gradient", WEIGHT)
+        )
+        histogram = np.zeros((2, len(tree.cuts) + 1, *shape))
+        for leaf, input_no, bin_no, *sums in totals.collect():
+            histogram[:, leaf, input_no, bin_no] = sums
+        return histogram
+
+    def summary(self, tree: Tree) -> pd.DataFrame:
+        """The mean residual and the weight per `leaf`, `held_out`, `sampled` and narrow band of residuals."""
+        residual = F.col("residual")
+        bands = _with_leaf(self._rows, tree).groupBy("leaf", "held_out", "sampled", band(residual, _BAND_WIDTH))
+        return bands.agg(weighted_mean(residual).alias("residual"), F.sum(WEIGHT).alias(WEIGHT)).toPandas()
+
+    def close(self) -> None:
+        for rows in self._cached:
+            rows.unpersist()
+
+
+def _distribution(summary: pd.DataFrame) -> Distribution:
+    return Distribution(summary["residual"].to_numpy(), summary[WEIGHT].to_numpy())
 
 
 def _has_stalled(losses: Sequence[float], settings: BoostingSettings) -> bool:
@@ -85,57 +127,51 @@ def _has_stalled(losses: Sequence[float], settings: BoostingSettings) -> bool:
     return len(losses) > patience and losses[-1] + settings.tol >= max(losses[-patience - 1 : -1])
 
 
+def _add_trees(residuals: _Residuals, n_inputs: int, settings: BoostingSettings) -> Ensemble:
+    loss, summary = loss_for(settings), residuals.summary(Tree())
+    training = summary[~summary.held_out]
+    if training.empty:
+        raise ValueError("there are no examples to fit a model on")
+    ensemble = Ensemble(0.0 if settings.init == "zero" else loss.best_constant(_distribution(training)), [])
+    limits, random = settings.tree_limits(training[WEIGHT].sum(), n_inputs), np.random.default_rng(settings.seed)
+    tree, held_out_losses = Tree(values=[ensemble.start]), []
+    summary["residual"] -= ensemble.start
+
+    for tree_no in range(1, settings.n_estimators + 1):
+        residuals.subtract(tree)
+        loss = loss.adapted_to(_distribution(summary[~summary.held_out]))
+        gradient = loss.gradient(F.col("residual")) * F.col(WEIGHT)
+        tree = grow_tree(partial(residuals.histogram, gradient, (n_inputs, settings.max_bins + 1)), limits, random)
+
+        summary, steps = residuals.summary(tree), np.zeros(len(tree.values))
+        for leaf, sample in summary[summary.sampled].groupby("leaf"):
+            steps[leaf] = settings.learning_rate * loss.best_constant(_distribution(sample))
+        tree = replace(tree, values=steps.tolist())
+        ensemble.trees.append(tree)
+
+        summary["residual"] -= steps[summary.leaf]
+        if settings.verbose:
+            log.info("tree %d: training loss %.6g", tree_no, loss.mean(_distribution(summary[~summary.held_out])))
+        if summary.held_out.any():
+            held_out_losses.append(loss.mean(_distribution(summary[summary.held_out])))
+            if _has_stalled(held_out_losses, settings):
+                break
+    return ensemble
+
+
 def boost(binned: DataFrame, bins: Sequence[str], settings: BoostingSettings, identity: Sequence[str] = ()) -> Ensemble:
-    """Fit trees to rows with a label and the named bin columns.
+    """Fit trees to rows with a label, the named bin columns and optionally a weight.
 
-    Sampling goes by the bins, the label and the `identity` columns. Rows may carry weights only
-    under the squared error and without sampling.
+    Rows are sampled and held out whole, by a hash of their bins, label and `identity` columns.
     """
-    shape = (len(bins), settings.max_bins + 1)
-    if 2 ** (settings.max_depth - 1) * shape[0] * shape[1] > MOST_HISTOGRAM_SLOTS:
-        raise ValueError("these settings need a lower max_depth or fewer max_bins")
-    is_sampled = settings.subsample < 1 or settings.n_iter_no_change
-    if WEIGHT in binned.columns and (is_sampled or settings.loss != "squared_error"):
-        raise ValueError("weighted rows can only be fitted with the squared error and without sampling")
-
-    held_out = _is_drawn(settings.validation_fraction, settings.seed, 0) if settings.n_iter_no_change else F.lit(False)
-    rows = checkpoint(
-        binned.select(
-            F.array(*bins).cast("array<int>").alias("bins"),
-            F.col(LABEL).alias("residual"),
-            weight_of(binned).alias(WEIGHT),
-            F.xxhash64(*(F.col(name).cast("float") for name in (*bins, LABEL, *identity))).alias("row_key"),
-        ).hint("rebalance")
-    ).persist()
-    try:
-        loss = loss_for(settings)
-        n_examples, start = rows.where(~held_out).agg(F.sum(WEIGHT), loss.best_constant()).first()
-        if not n_examples:
-            raise ValueError("there are no examples to fit a model on")
-        ensemble = Ensemble(0.0 if settings.init == "zero" else start, [])
-        limits, random = settings.tree_limits(n_examples, len(bins)), np.random.default_rng(settings.seed)
-        current, held_out_losses = rows.withColumn("residual", F.col("residual") - ensemble.start), []
-
-        for tree_no in range(1, settings.n_estimators + 1):
-            sample = current.where(~held_out & _is_drawn(settings.subsample, settings.seed, tree_no))
-            loss = loss.adapted_to(sample)
-            tree = grow_tree(partial(_histogram, sample, loss.gradient(), shape), limits, random)
-            steps = [settings.learning_rate * value for value in loss.leaf_values(_with_leaf(sample, tree), tree)]
-            ensemble.trees.append(replace(tree, values=steps))
-
-            step = constant_array(steps, "double")[F.col("leaf")]
-            current = _with_leaf(current, tree).withColumn("residual", F.col("residual") - step).drop("leaf")
-            previous, rows = rows, (current if tree_no % _TREES_PER_CHECKPOINT else checkpoint(current)).persist()
-            current = rows
-            losses = dict(rows.groupBy(held_out).agg(F.sum(loss.value() * F.col(WEIGHT)) / F.sum(WEIGHT)).collect())
-            previous.unpersist()
-
-            if settings.verbose:
-                log.info("tree %d: training loss %.6g", tree_no, losses[False])
-            if True in losses:
-                held_out_losses.append(losses[True])
-                if _has_stalled(held_out_losses, settings):
-                    break
-        return ensemble
-    finally:
-        rows.unpersist()
+    if settings.max_depth > DEEPEST_TREE:
+        raise ValueError(f"max_depth can be at most {DEEPEST_TREE} under these settings")
+    held_out_share = settings.validation_fraction if settings.n_iter_no_change else 0
+    rows = binned.select(
+        F.array(*bins).cast("array<int>").alias("bins"),
+        F.col(LABEL).alias("residual"),
+        weight_of(binned).alias(WEIGHT),
+        F.xxhash64(*(F.col(name).cast("float") for name in (*bins, LABEL, *identity))).alias("row_key"),
+    ).withColumn("held_out", _is_drawn(held_out_share, settings.seed, 0))
+    with closing(_Residuals(checkpoint(rows), settings)) as residuals:
+        return _add_trees(residuals, len(bins), settings)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.models.binning import with_values
-from tillcast.models.examples import LABEL, WEIGHT, weight_of
+from tillcast.models.examples import LABEL, WEIGHT, weight_of, weighted_mean
 from tillcast.models.forecaster import Forecaster
 
 
@@ -26,7 +26,7 @@ def staged_errors(model: Forecaster, examples: DataFrame) -> list[float | None]:
     """
     trees = _boosted_trees(model)
     examples = examples.withColumn(WEIGHT, weight_of(examples))
-    [base] = examples.agg(F.sum(F.pow(F.col(LABEL) - model.mean_label, 2) * F.col(WEIGHT)) / F.sum(WEIGHT)).first()
+    [base] = examples.agg(weighted_mean(F.pow(F.col(LABEL) - model.mean_label, 2))).first()
     if base is None:
         return [None] * (model.n_trees + 1)
     encoded = PipelineModel(model.pipeline.stages[:-1]).transform(with_values(examples, model.inputs))

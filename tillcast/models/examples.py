@@ -59,6 +59,11 @@ def weight_of(examples: DataFrame) -> Column:
     return F.col(WEIGHT) if WEIGHT in examples.columns else F.lit(1)
 
 
+def weighted_mean(value: Column) -> Column:
+    """Aggregate: the mean per example, over rows that have a WEIGHT."""
+    return F.sum(value * F.col(WEIGHT)) / F.sum(WEIGHT)
+
+
 def as_arrays(examples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The `keys`, the inputs as one `features` array, and the `label`: a form for any estimator."""
     features = F.array(*map(as_number, input_names(examples)))

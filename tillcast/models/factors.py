@@ -9,9 +9,8 @@ from tillcast.scratch import cached, materialize
 
 
 def _members(table: DataFrame, kind: str) -> DataFrame:
-    return table.select(
-        F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("member_id"), "n_cells", F.col(f"{kind}_factor").alias("factor")
-    )
+    columns = table.select(F.lit(kind), f"{kind}_id", "n_cells", f"{kind}_factor")
+    return columns.toDF("kind", "member_id", "n_cells", "factor")
 
 
 def fit_factors(counts: DataFrame, n_sweeps: int = 10) -> DataFrame:
@@ -25,14 +24,15 @@ def fit_factors(counts: DataFrame, n_sweeps: int = 10) -> DataFrame:
         raise ValueError(f"at least one sweep is needed: {n_sweeps}")
     n_cells, of_item = F.col("n_cells"), Window.partitionBy("item_id")
     item_factor = F.sum("total").over(of_item) / F.sum(n_cells * F.col("shop_factor")).over(of_item)
-    shop_factor = F.sum("total") / F.sum(n_cells * F.col("item_factor"))
+    per_shop = (*summed(["n_cells"]), (F.sum("total") / F.sum(n_cells * F.col("item_factor"))).alias("shop_factor"))
+    per_item = (*summed(["n_cells"]), F.max("item_factor").alias("item_factor"))
     pairs = counts.groupBy(*PAIR).agg(F.count("*").alias("n_cells"), F.sum(COUNT).alias("total"))
 
     with cached(pairs.repartition("item_id").sortWithinPartitions("item_id")) as pairs:
         with_shops = pairs.withColumn("shop_factor", F.lit(1.0))
         for _ in range(n_sweeps):
             with_items = with_shops.withColumn("item_factor", item_factor)
-            shops = materialize(with_items.groupBy("shop_id").agg(*summed(["n_cells"]), shop_factor.alias("shop_factor")))
+            shops = materialize(with_items.groupBy("shop_id").agg(*per_shop))
             with_shops = pairs.join(shops.drop("n_cells"), "shop_id")
-        items = materialize(with_items.groupBy("item_id").agg(*summed(["n_cells"]), F.max("item_factor").alias("item_factor")))
+        items = materialize(with_items.groupBy("item_id").agg(*per_item))
     return _members(shops, "shop").union(_members(items, "item"))

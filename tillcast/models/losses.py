@@ -1,48 +1,52 @@
 """The losses of gradient boosting, after Friedman, "Greedy Function Approximation" (2001).
 
-Each works on rows with a `residual`: the label minus the prediction so far.
+A residual is the label minus the prediction so far. Gradients are taken per row, in Spark. All else
+needs only the distribution of the residuals, which Spark condenses to a few hundred weighted values.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import constant_array
 from tillcast.functions.numbers import clip
-from tillcast.models.examples import WEIGHT
 from tillcast.models.settings import BoostingSettings
-from tillcast.models.trees import Tree
 
 
-def _per_leaf(rows: DataFrame, tree: Tree, aggregate: Column) -> list[float]:
-    found = dict(rows.groupBy("leaf").agg(aggregate).collect())
-    return [found.get(leaf, 0.0) for leaf in range(len(tree.values))]
+class Distribution(NamedTuple):
+    values: np.ndarray
+    weights: np.ndarray
 
+    def mean_of(self, amounts: np.ndarray) -> float:
+        return float(np.average(amounts, weights=self.weights))
 
-class Loss:
-    """Squared error, and the steps that the other losses take differently."""
+    def quantile(self, share: float) -> float:
+        order = self.values.argsort()
+        running = self.weights[order].cumsum()
+        return float(self.values[order[running.searchsorted(share * running[-1])]])
 
-    def best_constant(self) -> Column:
-        """Aggregate: the prediction to start from."""
-        return F.sum(F.col("residual") * F.col(WEIGHT)) / F.sum(WEIGHT)
 
-    def adapted_to(self, rows: DataFrame) -> Loss:
-        """The loss for the next tree, given the current residuals."""
-        return self
+class Loss:
+    """Squared error. The other losses override the steps that they take differently."""
 
-    def value(self) -> Column:
-        return F.pow("residual", 2)
+    def adapted_to(self, residuals: Distribution) -> Loss:
+        """The loss for the next tree."""
+        return self
 
-    def gradient(self) -> Column:
+    def gradient(self, residual: Column) -> Column:
         """The target of the next tree: the direction in which a prediction lowers the loss."""
-        return F.col("residual")
+        return residual
 
-    def leaf_values(self, rows: DataFrame, tree: Tree) -> list[float]:
-        """The best amount to add in each `leaf` of a tree that was grown on the gradient."""
-        return tree.values
+    def best_constant(self, residuals: Distribution) -> float:
+        """The amount that, added to all these predictions, lowers the loss most."""
+        return residuals.mean_of(residuals.values)
+
+    def mean(self, residuals: Distribution) -> float:
+        return residuals.mean_of(residuals.values**2)
 
 
 @dataclass(frozen=True)
@@ -52,17 +56,14 @@ class QuantileLoss(Loss):
     alpha: float
     scale: float = 1.0
 
-    def best_constant(self) -> Column:
-        return F.percentile_approx("residual", self.alpha)
-
-    def value(self) -> Column:
-        return F.col("residual") * self.gradient()
+    def gradient(self, residual: Column) -> Column:
+        return F.when(residual > 0, self.scale * self.alpha).otherwise(self.scale * (self.alpha - 1))
 
-    def gradient(self) -> Column:
-        return F.when(F.col("residual") > 0, self.scale * self.alpha).otherwise(self.scale * (self.alpha - 1))
+    def best_constant(self, residuals: Distribution) -> float:
+        return residuals.quantile(self.alpha)
 
-    def leaf_values(self, rows: DataFrame, tree: Tree) -> list[float]:
-        return _per_leaf(rows, tree, self.best_constant())
+    def mean(self, residuals: Distribution) -> float:
+        return residuals.mean_of(self.scale * residuals.values * (self.alpha - (residuals.values <= 0)))
 
 
 @dataclass(frozen=True)
@@ -72,22 +73,19 @@ class HuberLoss(Loss):
     alpha: float
     delta: float = 0.0
 
-    def best_constant(self) -> Column:
-        return F.percentile_approx("residual", 0.5)
-
-    def adapted_to(self, rows: DataFrame) -> Loss:
-        [delta] = rows.agg(F.percentile_approx(F.abs("residual"), self.alpha)).first()
-        return replace(self, delta=delta or 0.0)
+    def adapted_to(self, residuals: Distribution) -> Loss:
+        return replace(self, delta=Distribution(abs(residuals.values), residuals.weights).quantile(self.alpha))
 
-    def value(self) -> Column:
-        return self.gradient() * (F.col("residual") - self.gradient() / 2)
+    def gradient(self, residual: Column) -> Column:
+        return clip(residual, -self.delta, self.delta)
 
-    def gradient(self) -> Column:
-        return clip("residual", -self.delta, self.delta)
+    def best_constant(self, residuals: Distribution) -> float:
+        median = residuals.quantile(0.5)
+        return median + residuals.mean_of((residuals.values - median).clip(-self.delta, self.delta))
 
-    def leaf_values(self, rows: DataFrame, tree: Tree) -> list[float]:
-        median = constant_array(_per_leaf(rows, tree, self.best_constant()), "double")[F.col("leaf")]
-        return _per_leaf(rows, tree, F.avg(median + clip(F.col("residual") - median, -self.delta, self.delta)))
+    def mean(self, residuals: Distribution) -> float:
+        limited = residuals.values.clip(-self.delta, self.delta)
+        return residuals.mean_of(limited * (residuals.values - limited / 2))
 
 
 def loss_for(settings: BoostingSettings) -> Loss:

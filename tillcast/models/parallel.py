@@ -1,0 +1,21 @@
+"""Running several independent fits at the same time."""
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# A fit is a long chain of short jobs that leaves cores idle in between, so a few share a cluster well.
+FITS_AT_ONCE = 4
+
+
+def side_by_side(spark: SparkSession, fit: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """The result of `fit` for each item, in order. The jobs keep the caller's job group and scheduler pool."""
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
+        return [future.result() for future in futures]

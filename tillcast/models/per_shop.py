@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import clip, or_zero
 from tillcast.models import binning, trees
 from tillcast.models.boosting import ENSEMBLE_TYPE, boost, score_sql
-from tillcast.models.examples import LABEL, WEIGHT, input_names
+from tillcast.models.examples import LABEL, WEIGHT, input_names, weighted_mean
+from tillcast.models.parallel import side_by_side
 from tillcast.models.settings import STANDARD, BoostingSettings
 from tillcast.operators.joins import lookup, spread
 from tillcast.schema import quoted
@@ -72,6 +73,16 @@ def _fit_within_tasks(cells: DataFrame, bin_names: list[str], settings: Boosting
     return spread(cells, "shop_id").groupBy("shop_id").applyInPandas(fit_shop, _FITS)
 
 
+def _fit_across_the_cluster(
+    cells: DataFrame, shops: list[int], bin_names: list[str], settings: BoostingSettings
+) -> DataFrame:
+    def fit_shop(shop_id: int) -> tuple[int, str]:
+        return shop_id, boost(cells.where(F.col("shop_id") == shop_id), bin_names, settings).to_json()
+
+    spark = cells.sparkSession
+    return spark.createDataFrame(side_by_side(spark, fit_shop, shops), _FITS)
+
+
 def fit_per_shop(
     examples: DataFrame, settings: BoostingSettings = STANDARD, most_cells_per_task: int = MOST_CELLS_PER_TASK
 ) -> ShopModels:
@@ -84,20 +95,22 @@ def fit_per_shop(
     binned = binning.with_bins_from_edges(lookup(examples, edges, ["shop_id"]), inputs, settings.max_bins)
     cells = materialize(binning.to_cells(binned, inputs, by=["shop_id"]))
 
-    label_total = F.sum(F.col(LABEL) * F.col(WEIGHT)).alias("total")
-    sizes = materialize(cells.groupBy("shop_id").agg(F.count("*").alias("n_cells"), F.sum(WEIGHT).alias("n_train"), label_total))
-    [mean_label] = sizes.agg(F.sum("total") / F.sum("n_train")).first()
+    sizes = materialize(
+        cells.groupBy("shop_id").agg(
+            F.count("*").alias("n_cells"), F.sum(WEIGHT).alias(WEIGHT), weighted_mean(F.col(LABEL)).alias(LABEL)
+        )
+    )
+    [mean_label] = sizes.agg(weighted_mean(F.col(LABEL))).first()
     if mean_label is None:
         raise ValueError("there are no examples to fit a model on")
 
     large_shops = [row.shop_id for row in sizes.where(F.col("n_cells") > most_cells_per_task).collect()]
     fits = _fit_within_tasks(cells.where(~F.col("shop_id").isin(large_shops)), bin_names, settings)
     if large_shops:
-        large_fits = [(shop, boost(cells.where(F.col("shop_id") == shop), bin_names, settings).to_json()) for shop in large_shops]
-        fits = fits.union(examples.sparkSession.createDataFrame(large_fits, _FITS))
+        fits = fits.union(_fit_across_the_cluster(cells, large_shops, bin_names, settings))
     table = (
         fits.withColumn("ensemble", F.from_json("ensemble", ENSEMBLE_TYPE))
         .join(edges, "shop_id")
-        .join(sizes.select("shop_id", "n_train"), "shop_id")
+        .join(sizes.select("shop_id", F.col(WEIGHT).alias("n_train")), "shop_id")
     )
     return ShopModels(materialize(table), inputs, settings, mean_label)

@@ -1,27 +1,19 @@
 """Choosing settings, and seeing how stable a model's error is, on months that the fit never saw."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import rmse
 from tillcast.models.examples import LABEL
 from tillcast.models.fitting import TrainingSet, fit_boosted_trees
 from tillcast.models.forecaster import Forecaster
+from tillcast.models.parallel import side_by_side
 from tillcast.models.settings import STANDARD, BoostingSettings
 from tillcast.schema import MONTH
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-# A fit is a long chain of short jobs that leaves cores idle in between, so a few share a cluster well.
-FITS_AT_ONCE = 4
-
 
 @dataclass(frozen=True)
 class HoldOutError:
@@ -42,14 +34,9 @@ class Trial:
 
 
 def hold_out_error(model: Forecaster, examples: DataFrame, clipped: bool = False) -> HoldOutError:
-    scored = model.score(examples, clipped=clipped)
-    return HoldOutError(*scored.agg(F.count("*"), rmse(LABEL, F.lit(model.mean_label)), rmse(LABEL, "prediction")).first())
-
-
-def _side_by_side(spark: SparkSession, fit: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
-        return [future.result() for future in futures]
+    """Measure a model on examples in one pass."""
+    measures = (F.count("*"), rmse(LABEL, F.lit(model.mean_label)), rmse(LABEL, "prediction"))
+    return HoldOutError(*model.score(examples, clipped=clipped).agg(*measures).first())
 
 
 def try_settings(train: DataFrame, val: DataFrame, candidates: Sequence[BoostingSettings]) -> list[Trial]:
@@ -62,7 +49,7 @@ def try_settings(train: DataFrame, val: DataFrame, candidates: Sequence[Boosting
         model = training_sets[settings.max_bins].fit_boosted_trees(settings)
         return Trial(settings, model, hold_out_error(model, val, clipped=True))
 
-    trials = _side_by_side(train.sparkSession, run, candidates)
+    trials = side_by_side(train.sparkSession, run, candidates)
     return sorted(trials, key=lambda t: (t.validation.rmse, t.settings.n_estimators, t.settings.max_depth))
 
 
@@ -75,6 +62,5 @@ def rolling_origin(examples: DataFrame, months: Sequence[int], settings: Boostin
         return month, model.n_train, error.n_rows, error.base_rmse, error.rmse
 
     spark = examples.sparkSession
-    return spark.createDataFrame(
-        _side_by_side(spark, run, months), f"{MONTH} bigint, n_train bigint, n_val bigint, base_rmse double, rmse double"
-    )
+    columns = f"{MONTH} bigint, n_train bigint, n_val bigint, base_rmse double, rmse double"
+    return spark.createDataFrame(side_by_side(spark, run, months), columns)

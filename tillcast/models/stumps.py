@@ -17,9 +17,10 @@ from tillcast.models.trees import TIE_TOLERANCE
 from tillcast.operators.monthly import summed
 from tillcast.scratch import cached
 
-# An input's values are cut into ranges, called slices, that are totalled by different tasks.
+# An input's values are cut into ranges, called slices, so that many tasks share the running totals.
 EXAMPLES_PER_SLICE = 20_000_000
-_SLICE = ("input_no", "slice_no")
+_SLICE = ["input_no", "slice_no"]
+_AMOUNTS = ("n", "residual")
 
 
 class Stump(NamedTuple):
@@ -33,51 +34,63 @@ class Stump(NamedTuple):
 
 
 class StumpModel(NamedTuple):
+    """The mean label, and the stumps whose steps are added to it."""
+
     inputs: Sequence[str]
     mean_label: float
     stumps: list[Stump]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the `prediction`: the mean label plus the step of every stump."""
+        """Add the model's `prediction`."""
         scored = binning.with_values(rows, self.inputs).withColumn("prediction", _prediction(self))
         return scored.drop(*binning.value_columns(self.inputs))
 
 
 def _prediction(model: StumpModel) -> Column:
-    values = binning.value_columns(model.inputs)
-    steps = (f"if({values[s.input_no - 1]} <= {s.threshold!r}d, {s.left_step!r}d, {s.right_step!r}d)" for s in model.stumps)
+    value = dict(enumerate(binning.value_columns(model.inputs), 1))
+    steps = (f"if({value[s.input_no]} <= {s.threshold!r}d, {s.left_step!r}d, {s.right_step!r}d)" for s in model.stumps)
     return F.expr(" + ".join([f"{model.mean_label!r}d", *steps]))
 
 
-def _totals_up_to_each_value(totals: DataFrame, is_sliced: bool) -> DataFrame:
-    """Turn the `n` and `residual` of each value into those of all values of its input up to it."""
-    amounts = ("n", "residual")
-    so_far = Window.partitionBy(*_SLICE).orderBy("threshold").rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.sum(name).over(so_far) for name in amounts}
-    if is_sliced:
-        slices_so_far = Window.partitionBy("input_no").orderBy("slice_no")
-        earlier = ((F.sum(name).over(slices_so_far) - F.col(name)).alias(f"earlier_{name}") for name in amounts)
-        totals = totals.join(totals.groupBy(*_SLICE).agg(*summed(amounts)).select(*_SLICE, *earlier), list(_SLICE))
-        running = {name: total + F.col(f"earlier_{name}") for name, total in running.items()}
-    return totals.withColumns(running)
-
-
-def _best_split(left_sides: DataFrame, n_examples: int) -> Row | None:
-    """The split with the largest gain; among near-equal ones the earliest input and lowest threshold."""
-    n, gain = F.col("n"), F.col("gain")
-    in_slice = Window.partitionBy(*_SLICE).orderBy("threshold")
-    best_before = F.max(gain).over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
-    best_of_slice = F.max(gain).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    # The residuals always add up to 0, so the left side's total settles the right side's as well.
-    contenders = (
-        left_sides.where(n < n_examples)
-        .withColumn("gain", F.pow("residual", 2) * (1 / n + 1 / (n_examples - n)))
-        .withColumn("may_win", (gain >= best_of_slice * (1 - TIE_TOLERANCE)) & (gain > F.coalesce(best_before, F.lit(-1))))
-        .where("may_win")
-        .collect()
-    )
-    bar = max((split.gain for split in contenders), default=0.0) * (1 - TIE_TOLERANCE)
-    return min((split for split in contenders if split.gain >= bar), key=lambda s: (s.input_no, s.threshold), default=None)
+class _SplitSearch:
+    """The query for the next stump. Its expressions are built once, since it is run for every stump."""
+
+    def __init__(self, rows: DataFrame, inputs: Sequence[str], n_examples: int, is_sliced: bool) -> None:
+        self.rows, self.is_sliced = rows, is_sliced
+        columns = enumerate(zip(binning.bin_columns(inputs), binning.value_columns(inputs), strict=True), 1)
+        self.candidates = {
+            number: F.expr(f"struct({number} AS input_no, nvl({slice_no}, 0) AS slice_no, {value} AS threshold)")
+            for number, (slice_no, value) in columns
+        }
+        n, gain, start = F.col("n"), F.col("gain"), Window.unboundedPreceding
+        in_slice = Window.partitionBy(*_SLICE).orderBy("threshold")
+        self.left_side = {name: F.sum(name).over(in_slice.rowsBetween(start, 0)) for name in _AMOUNTS}
+        if is_sliced:
+            self.left_side = {name: total + F.col(f"earlier_{name}") for name, total in self.left_side.items()}
+        # The residuals always add up to 0, so the left side's total settles the right side's as well.
+        self.gain = F.when(n < n_examples, F.pow("residual", 2) * (1 / n + 1 / (n_examples - n)))
+        best = F.max(gain).over(in_slice.rowsBetween(start, Window.unboundedFollowing))
+        best_below = F.coalesce(F.max(gain).over(in_slice.rowsBetween(start, -1)), F.lit(-1))
+        self.may_win = (gain >= best * (1 - TIE_TOLERANCE)) & (gain > best_below)
+
+    def contenders(self, model: StumpModel, input_nos: Sequence[int]) -> list[Row]:
+        """The few splits on the numbered inputs that may be the best, by input and threshold."""
+        totals = (
+            self.rows.withColumn("residual", F.col(LABEL) - _prediction(model))
+            .select("residual", F.inline(F.array(*(self.candidates[number] for number in input_nos))))
+            .groupBy(*_SLICE, "threshold")
+            .agg(F.count("*").alias("n"), *summed(["residual"]))
+        )
+        if self.is_sliced:
+            totals = totals.join(self._earlier_slices(totals), _SLICE)
+        splits = totals.withColumns(self.left_side).withColumn("gain", self.gain).withColumn("may_win", self.may_win)
+        return sorted(splits.where("may_win").select("input_no", "threshold", *_AMOUNTS, "gain").collect())
+
+    @staticmethod
+    def _earlier_slices(totals: DataFrame) -> DataFrame:
+        so_far = Window.partitionBy("input_no").orderBy("slice_no")
+        earlier = ((F.sum(name).over(so_far) - F.col(name)).alias(f"earlier_{name}") for name in _AMOUNTS)
+        return totals.groupBy(*_SLICE).agg(*summed(_AMOUNTS)).select(*_SLICE, *earlier)
 
 
 def fit_stumps(
@@ -87,36 +100,39 @@ def fit_stumps(
     learning_rate: float = 0.1,
     examples_per_slice: int = EXAMPLES_PER_SLICE,
 ) -> StumpModel:
-    """Boost from the mean label. There are no stumps if no input takes two different values."""
+    """Boost from the mean label. Among near-equal splits the earliest input and lowest threshold wins.
+
+    There are no stumps if no input takes two different values.
+    """
     n_examples, mean_label, mse = examples.agg(F.count("*"), F.avg(LABEL), F.var_pop(LABEL)).first()
     if not n_examples:
         raise ValueError("there are no examples to fit a model on")
     rows, n_slices = binning.with_values(examples, inputs), math.ceil(n_examples / examples_per_slice)
-    values, slices = binning.value_columns(inputs), binning.bin_columns(inputs)
     if n_slices > 1:
         rows = binning.fit_bucketizer(examples, inputs, n_slices).transform(rows)
     else:
-        rows = rows.withColumns(dict.fromkeys(slices, F.lit(1)))
-    candidates = F.array(
-        *(
-            F.struct(F.lit(number).alias("input_no"), F.col(slice_no).alias("slice_no"), F.col(value).alias("threshold"))
-            for number, (slice_no, value) in enumerate(zip(slices, values, strict=True), 1)
-        )
-    )
+        rows = rows.withColumns(dict.fromkeys(binning.bin_columns(inputs), F.lit(1)))
 
+    # A stump shifts the root of any split's gain by at most `learning_rate` times the root of its own.
+    # So an input need not be searched while its `ceiling` is below what the last winner still gains.
+    ceiling, floor = dict.fromkeys(range(1, len(inputs) + 1), math.inf), 0.0
     model = StumpModel(inputs, mean_label, [])
-    with cached(rows.select(LABEL, *values, *slices)) as rows:
+    with cached(rows.select(LABEL, *binning.value_columns(inputs), *binning.bin_columns(inputs))) as rows:
+        search = _SplitSearch(rows, inputs, n_examples, is_sliced=n_slices > 1)
         for _ in range(n_stumps):
-            totals = (
-                rows.withColumn("residual", F.col(LABEL) - _prediction(model))
-                .select("residual", F.inline(candidates))
-                .groupBy(*_SLICE, "threshold")
-                .agg(F.count("*").alias("n"), *summed(["residual"]))
-            )
-            split = _best_split(_totals_up_to_each_value(totals, n_slices > 1), n_examples)
-            if split is None:
+            searched = [no for no, limit in ceiling.items() if limit >= floor * (1 - math.sqrt(TIE_TOLERANCE))]
+            splits = search.contenders(model, searched)
+            if not splits:
                 break
-            mse = max(0.0, mse - learning_rate * (2 - learning_rate) * split.gain / n_examples)
-            step = learning_rate * split.residual
-            model.stumps.append(Stump(split.input_no, split.threshold, step / split.n, -step / (n_examples - split.n), mse))
+            bar = max(split.gain for split in splits) * (1 - TIE_TOLERANCE)
+            input_no, threshold, n_left, left_total, gain = next(split for split in splits if split.gain >= bar)
+
+            mse = max(0.0, mse - learning_rate * (2 - learning_rate) * gain / n_examples)
+            step = learning_rate * left_total
+            model.stumps.append(Stump(input_no, threshold, step / n_left, -step / (n_examples - n_left), mse))
+
+            for no in searched:
+                ceiling[no] = math.sqrt(max((split.gain for split in splits if split.input_no == no), default=0.0))
+            ceiling = {no: limit + learning_rate * math.sqrt(gain) for no, limit in ceiling.items()}
+            floor = abs(1 - learning_rate) * math.sqrt(gain)
     return model

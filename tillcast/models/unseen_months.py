@@ -67,14 +67,19 @@ def lagged_examples(counts: DataFrame, grid: DataFrame, months: range, lags: Seq
         grid.sparkSession.range(months.start, months.stop)
         .toDF(MONTH)
         .join(with_sales.groupBy(MONTH).agg(F.sum(WEIGHT).alias("n_with_sales")), MONTH, "left")
-        .select(MONTH, *(F.lit(0.0).alias(name) for name in names), (grid.count() - or_zero("n_with_sales")).alias(WEIGHT))
+        .select(MONTH, (grid.count() - or_zero("n_with_sales")).alias(WEIGHT))
+        .withColumns(dict.fromkeys(names, F.lit(0.0)))
         .where(F.col(WEIGHT) > 0)
     )
     return with_sales.unionByName(all_zero).select(*names, month_of_index(MONTH).alias("date_month"), WEIGHT)
 
 
 def forecast_from_history(
-    counts: DataFrame, grid: DataFrame, history: Period, settings: BoostingSettings = STANDARD, lags: Sequence[int] = LAGS
+    counts: DataFrame,
+    grid: DataFrame,
+    history: Period,
+    settings: BoostingSettings = STANDARD,
+    lags: Sequence[int] = LAGS,
 ) -> DataFrame:
     """The grid with its count and `val_prediction` in the last month of `history`, and the next `forecast`.
 
@@ -95,6 +100,7 @@ def forecast_from_history(
     )
     rows = on_grid(grid, per_pair, *recent.values())
     for output, month in targets.items():
-        inputs = {_lag_name(lag): F.col(recent[month - lag]) for lag in lags} | {"date_month": month_of_index(F.lit(month))}
+        inputs = {_lag_name(lag): F.col(recent[month - lag]) for lag in lags}
+        inputs["date_month"] = month_of_index(F.lit(month))
         rows = model.score(rows.withColumns(inputs), output, clipped=True)
     return rows.select("grid_id", F.col(recent[held_out]).alias(COUNT), *targets)

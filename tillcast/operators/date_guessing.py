@@ -33,8 +33,8 @@ _TWO_NUMBERS = rf"\A{_SEPARATOR}*+\d{{1,4}}{_SEPARATOR}++\d{{1,4}}{_SEPARATOR}*+
 def _day(year: Column, month: Column, day: Column) -> Column:
     """The date that three digit strings name, or null."""
     century = F.when(year < str(CENTURY_PIVOT), "20").otherwise("19")
-    full_year = F.when(F.length(year) == 4, year).when(F.length(year) == 2, F.concat(century, year))
-    return F.concat(full_year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
+    full_year = F.when(F.length(year) == 2, F.concat(century, year)).when(F.length(year) == 4, year)
+    return F.concat(F.nullif(full_year, F.lit("0000")), F.lit("-"), month, F.lit("-"), day).try_cast("date")
 
 
 def _clock(text: Column) -> Column:
@@ -57,15 +57,17 @@ def _readings(day_first: bool | None) -> Column:
 
     starts_with_year = F.length(first) == 4
     named = F.when(starts_with_year, _day(first, month, second)).otherwise(_day(second, month, first))
-    by_day, by_month = reading("day_first", _day(third, second, first)), reading("month_first", _day(third, first, second))
+    by_day = reading("day_first", _day(third, second, first))
+    by_month = reading("month_first", _day(third, first, second))
     prefers_day = rest.contains(".") if day_first is None else F.lit(day_first)
     numeric = (
         F.when(starts_with_year, F.array(reading("year_first", _day(first, second, third))))
         .when(prefers_day, F.array(by_day, by_month))
         .otherwise(F.array(by_month, by_day))
     )
+    n_month_names = F.regexp_count("_text", F.lit(_MONTH))
     return F.when(month.isNull() & rest.rlike(_THREE_NUMBERS), numeric).when(
-        month.isNotNull() & rest.rlike(_TWO_NUMBERS), F.array(reading("month_name", named))
+        (n_month_names == 1) & rest.rlike(_TWO_NUMBERS), F.array(reading("month_name", named))
     )
 
 
@@ -80,7 +82,7 @@ def guess_dates(rows: DataFrame, column: str, day_first: bool | None = None) ->
     read day-first and all others month-first, as is customary where each is written.
     """
     iso_day, text = F.col("_iso_day"), F.col("_text")
-    tidy = F.lower(F.trim(F.regexp_replace(column, r"[\s ]+", " ")))
+    tidy = F.lower(F.trim(F.regexp_replace(column, r"[\s\xa0]+", " ")))
     tidy = F.regexp_replace(F.regexp_replace(tidy, _COMPACT, "$1-$2-$3"), _COMPACT_TIME, " $1:$2:$3")
     month_name = F.left(F.regexp_extract(text, _MONTH, 0), F.lit(3))
     month = F.nullif(F.array_position(F.lit([name[:3] for name in MONTH_NAMES]), month_name), F.lit(0))

@@ -30,6 +30,11 @@ def summed(names: Sequence[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def merged_totals(totals: DataFrame, *more: Column) -> DataFrame:
+    """Add up the totals of several deliveries, beside any `more` aggregates."""
+    return totals.groupBy(*PAIR_MONTH).agg(*summed(TOTALS), *more)
+
+
 def mean_price() -> Column:
     """The mean price behind a row of totals, not weighted by quantity; null without any price."""
     return F.try_divide("price_sum", "n_prices")

@@ -6,14 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import constant_array
+from tillcast.functions.numbers import band
 
-# A band spans about 0.1% of its values' magnitude, so all doubles fit in under 1.5 million bands.
-_BANDS_PER_LOG_UNIT = 1024
-
-
-def _band(value: Column) -> Column:
-    """A whole number that never falls as the value rises."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+# At this width all doubles together fill fewer than 1.5 million bands.
+_BAND_WIDTH = 0.001
 
 
 def _steps_within(steps: Column, parts: int) -> Column:
@@ -31,7 +27,7 @@ def exact_quantiles(frequencies: DataFrame, keys: Sequence[str], steps: Sequence
     No task sorts a whole group. Totals per narrow band of values show which band holds a wanted rank,
     and only the values of those bands are then sorted, each band apart.
     """
-    banded = frequencies.select(*keys, "value", "n", _band(F.col("value")).alias("band"))
+    banded = frequencies.select(*keys, "value", "n", band(F.col("value"), _BAND_WIDTH).alias("band"))
     group = Window.partitionBy(*keys)
     wanted_bands = (
         banded.groupBy(*keys, "band")

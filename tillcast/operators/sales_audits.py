@@ -121,7 +121,9 @@ def price_outliers(sales: DataFrame, factor: float = 10.0) -> DataFrame:
     frequencies = materialize(price_frequencies(sales))
     medians = exact_quantiles(frequencies.where(F.col("value") > 0), ["item_id"], steps=[50])
     reason = (
-        F.when(price <= 0, "not_positive").when(price > median * factor, "too_high").when(price * factor < median, "too_low")
+        F.when(price <= 0, "not_positive")
+        .when(price > median * factor, "too_high")
+        .when(price * factor < median, "too_low")
     )
     flagged = materialize(
         lookup(

@@ -66,7 +66,10 @@ def price_quantiles(sales: DataFrame, catalog: Catalog, percents: Sequence[int]
         .agg(*summed(["n"]))
     )
     return exact_quantiles(materialize(frequencies), ["item_category_id"], percents).select(
-        "item_category_id", F.col("step").alias("pct"), F.col("n_total").alias("n_prices"), F.col("value").alias("est_price")
+        "item_category_id",
+        F.col("step").alias("pct"),
+        F.col("n_total").alias("n_prices"),
+        F.col("value").alias("est_price"),
     )
 
 

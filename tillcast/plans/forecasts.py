@@ -71,7 +71,8 @@ def fit_and_submit(
     val, n_val_set_aside = load_examples(spark, val_folder, files.join(output_folder, SET_ASIDE, "val"))
     scored = fit_boosted_trees(train, settings).score(val, clipped=True)
     rows = materialize(on_grid(read_grid(spark, grid_folder), scored, COUNT, "prediction"))
-    write_submission(rows.groupBy("grid_id").agg(F.avg("prediction").alias("prediction")), files.join(output_folder, SUBMISSION))
+    per_id = rows.groupBy("grid_id").agg(F.avg("prediction").alias("prediction"))
+    write_submission(per_id, files.join(output_folder, SUBMISSION))
     [error] = rows.agg(rmse(COUNT, "prediction")).first()
     metrics = {"rmse": error, "n_set_aside": {"train": n_train_set_aside, "val": n_val_set_aside}}
     files.write_json(spark, files.join(output_folder, METRICS), metrics)
@@ -98,7 +99,9 @@ def prepare_test_folder(
     return features
 
 
-def score_and_store(spark: SparkSession, model_location: Location, examples: DataFrame, output_folder: Location) -> DataFrame:
+def score_and_store(
+    spark: SparkSession, model_location: Location, examples: DataFrame, output_folder: Location
+) -> DataFrame:
     """Store examples as Parquet with a saved model's `prediction` and `clipped_prediction`."""
     scored = Forecaster.load(spark, model_location).score(examples).withColumn("clipped_prediction", clip("prediction"))
     write_table(scored, output_folder, "parquet")
@@ -125,11 +128,14 @@ def choose_settings(
         for trial in trials
     ]
     best.model.save(spark, files.join(output_folder, MODEL))
-    files.write_json(spark, files.join(output_folder, METRICS), {"model_id": best.model.model_id, "candidates": records})
+    metrics = {"model_id": best.model.model_id, "candidates": records}
+    files.write_json(spark, files.join(output_folder, METRICS), metrics)
     return records
 
 
-def score_submission(spark: SparkSession, submission_location: Location, actuals: DataFrame, metrics_file: Location) -> Report:
+def score_submission(
+    spark: SparkSession, submission_location: Location, actuals: DataFrame, metrics_file: Location
+) -> Report:
     """Check a submission against the grid's `actuals`, and record its mean squared error and RMSE as JSON."""
     report = submission_report(read_submission(spark, submission_location), actuals).first()
     if not report.n_rows:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast import files, schema
 from tillcast.files import Location
-from tillcast.operators.monthly import TOTALS, counts_from_totals, monthly_counts, monthly_totals, summed
+from tillcast.operators.monthly import counts_from_totals, merged_totals, monthly_counts, monthly_totals
 from tillcast.operators.ordering import number_rows
 from tillcast.operators.sales import valid_sales
 from tillcast.periods import Period
@@ -61,7 +61,8 @@ def backfill_month(raw: DataFrame, folder: Location, year: int, month: int) -> N
         # Overwriting by partition replaces only the partitions for which it has rows.
         write_table(counts.drop(MONTH), partition_folder(folder, MONTH, period.months[0]), "parquet")
     else:
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(str(folder))
+        writer = counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(MONTH).parquet(str(folder))
 
 
 @dataclass(frozen=True)
@@ -80,12 +81,9 @@ class RunningCounts:
 
     def merge(self, delivery: int, raw: DataFrame) -> None:
         """Add a delivery. One that has been merged before changes nothing."""
-
-        def combine(totals: DataFrame) -> DataFrame:
-            return totals.groupBy(*PAIR_MONTH).agg(*summed(TOTALS), F.max("last_delivery").alias("last_delivery"))
-
         totals = monthly_totals(valid_sales(raw)).withColumn("last_delivery", F.lit(delivery).cast("bigint"))
-        self.table.merge(delivery, totals, combine)
+        last_delivery = F.max("last_delivery").alias("last_delivery")
+        self.table.merge(delivery, totals, lambda rows: merged_totals(rows, last_delivery))
 
     def read(self) -> DataFrame:
         """The current counts, with `n_sales` and the highest delivery that holds one of those sales."""

@@ -45,12 +45,13 @@ def split_sales(
     windows: Windows,
     day_formats: Sequence[str] = SALE_DAY_FORMATS,
     file_format: str = "csv",
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> Report:
     """Copy each raw record into the folder of its window, in one pass and without a shuffle.
 
     Days are rewritten as yyyy-MM-dd and all other columns are kept. Records whose date is no bare day
     are set aside with their text. Reports the rows per window, OUTSIDE the windows and UNREADABLE.
+    `multiline=False` promises that no field holds a line break, which saves checking large files for one.
     """
     split, seen = F.col("split"), Observation()
     rows = (

@@ -9,7 +9,6 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -37,7 +36,8 @@ class Outcome(NamedTuple):
 
 
 class _Stage(NamedTuple):
-    action: Callable[[], Report]
+    action: Callable[..., Report]
+    arguments: tuple
     parameters: dict[str, Any]
     reads: Sequence[str]
     writes: Sequence[str]
@@ -87,57 +87,72 @@ class Workflow:
         """Bring the STAGES up to date in order, ending with `until`."""
         return {name: self._bring_up_to_date(name) for name in STAGES[: STAGES.index(until) + 1]}
 
+    def run_stage(self, name: str) -> Outcome:
+        """Bring one stage up to date from the stored output of the earlier ones, which must be complete."""
+        for earlier in STAGES[: STAGES.index(name)]:
+            if not self._receipt_if_intact(earlier):
+                raise RuntimeError(f"stage {name} needs the complete output of stage {earlier}")
+        return self._bring_up_to_date(name)
+
     def _stage(self, name: str) -> _Stage:
-        spark, source, model = self.spark, self.source_folder, self.model_location
-        sales, items, categories, grid = (files.join(source, f) for f in (SALES_FILE, ITEMS_FILE, CATEGORIES_FILE, GRID_FILE))
-        split_sales = [stages.split_folder(self.splits_folder, split) for split in ("train", "val")]
+        source, model = self.source_folder, self.model_location
+        sales = files.join(source, SALES_FILE)
+        splits = [stages.split_folder(self.splits_folder, split) for split in ("train", "val")]
         train, val = (files.join(self.prepared_folder, split) for split in ("train", "val"))
         bounds = {split: [str(period.start), str(period.end)] for split, period in self.windows.items()}
         return {
             "split": _Stage(
-                partial(stages.split_sales, spark, sales, self.splits_folder, self.windows, self.day_formats, self.file_format),
-                {"windows": bounds, "day_formats": list(self.day_formats), "file_format": self.file_format},
+                stages.split_sales,
+                arguments=(sales, self.splits_folder, self.windows, self.day_formats, self.file_format),
+                parameters={"windows": bounds, "day_formats": list(self.day_formats), "format": self.file_format},
                 reads=[sales],
-                writes=split_sales,
+                writes=splits,
             ),
             "prepare": _Stage(
-                partial(stages.prepare_splits, spark, *split_sales, source, self.prepared_folder, self.file_format),
-                {"file_format": self.file_format},
-                reads=[*split_sales, items, categories],
+                stages.prepare_splits,
+                arguments=(*splits, source, self.prepared_folder, self.file_format),
+                parameters={"format": self.file_format},
+                reads=[*splits, files.join(source, ITEMS_FILE), files.join(source, CATEGORIES_FILE)],
                 writes=[train, val],
             ),
             "train": _Stage(
-                partial(stages.train_model, spark, train, model, self.settings),
-                asdict(self.settings),
+                stages.train_model,
+                arguments=(train, model, self.settings),
+                parameters=asdict(self.settings),
                 reads=[train],
                 writes=[model],
             ),
             "evaluate": _Stage(
-                partial(stages.evaluate_model, spark, val, source, model, self.metrics_file),
-                {},
-                reads=[val, grid, model],
+                stages.evaluate_model,
+                arguments=(val, source, model, self.metrics_file),
+                parameters={},
+                reads=[val, files.join(source, GRID_FILE), model],
                 writes=[self.metrics_file],
             ),
         }[name]
 
     def _bring_up_to_date(self, name: str) -> Outcome:
-        stage, receipt_file = self._stage(name), files.join(self.work_folder, "receipts", f"{name}.json")
+        stage, receipt = self._stage(name), self._receipt_if_intact(name)
         basis = {"parameters": stage.parameters, "read": fingerprint(self.spark, stage.reads)}
-        receipt = self._read_receipt(receipt_file)
-        if receipt and receipt["basis"] == basis and receipt["written"] == fingerprint(self.spark, stage.writes):
+        if receipt and receipt["basis"] == basis:
             log.info("stage %s is up to date", name)
             return Outcome(False, receipt["report"])
         log.info("running stage %s", name)
-        report = stage.action()
+        report = stage.action(self.spark, *stage.arguments)
         receipt = {"basis": basis, "written": fingerprint(self.spark, stage.writes), "report": report}
-        files.write_json(self.spark, receipt_file, receipt)
+        files.write_json(self.spark, self._receipt_file(name), receipt)
         return Outcome(True, report)
 
-    def _read_receipt(self, receipt_file: str) -> dict[str, Any] | None:
-        if not files.exists(self.spark, receipt_file):
+    def _receipt_file(self, name: str) -> str:
+        return files.join(self.work_folder, "receipts", f"{name}.json")
+
+    def _receipt_if_intact(self, name: str) -> dict[str, Any] | None:
+        """The stage's receipt, if it has one and its output is still exactly what the receipt describes."""
+        if not files.exists(self.spark, self._receipt_file(name)):
             return None
         try:
-            return files.read_json(self.spark, receipt_file)
+            receipt = files.read_json(self.spark, self._receipt_file(name))
         except json.JSONDecodeError:
-            log.warning("%s was cut short, so its stage counts as unfinished", receipt_file)
+            log.warning("the receipt of stage %s was cut short, so the stage counts as unfinished", name)
             return None
+        return receipt if receipt["written"] == fingerprint(self.spark, self._stage(name).writes) else None

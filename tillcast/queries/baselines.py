@@ -33,7 +33,8 @@ def previous_month_forecast(spark: SparkSession, data_dir: Location, output: Loc
 def smoothed_forecast(spark: SparkSession, data_dir: Location, output: Location | None = None) -> DataFrame:
     """Submit each grid pair's exponentially smoothed level, which is steadier than its last value."""
     tables = Warehouse(spark, data_dir)
-    return _submitted(baselines.smoothed_forecast(tables.raw_sales(), tables.grid(), TRADING_HISTORY), output, "n_months")
+    forecast = baselines.smoothed_forecast(tables.raw_sales(), tables.grid(), TRADING_HISTORY)
+    return _submitted(forecast, output, "n_months")
 
 
 def extend_to_grid(spark: SparkSession, data_dir: Location, output: Location | None = None) -> DataFrame:

@@ -41,7 +41,8 @@ def parse_free_form_dates(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 def sorted_monthly_export(spark: SparkSession, data_dir: Location, output: Location | None = None) -> DataFrame:
     """Export the monthly counts as CSV, numbered in the order of month, shop and item."""
-    return export_sorted_counts(Warehouse(spark, data_dir).raw_sales(), output or output_location(spark, "monthly-export"))
+    output = output or output_location(spark, "monthly-export")
+    return export_sorted_counts(Warehouse(spark, data_dir).raw_sales(), output)
 
 
 def latest_record_per_pair(spark: SparkSession, data_dir: Location) -> DataFrame:

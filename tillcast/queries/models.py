@@ -29,7 +29,7 @@ EXAMPLE_COLUMNS = (*PAIR, "item_category_id", COUNT)
 STUMP_INPUTS = (*PAIR, "item_category_id", MONTH, "date_year", "date_month", "item_price")
 TUNING_CANDIDATES = tuple(replace(STANDARD, n_estimators=n, max_depth=depth) for n in (50, 100) for depth in (3, 5))
 # A robust fit on sampled rows that stops by itself: few large steps suit a loss that damps outliers.
-ROBUST_SETTINGS = {"loss": "huber", "n_estimators": 20, "learning_rate": 0.4, "subsample": 0.8, "n_iter_no_change": 3}
+ROBUST_SETTINGS = {"loss": "huber", "n_estimators": 12, "learning_rate": 0.4, "subsample": 0.8, "n_iter_no_change": 3}
 
 
 def train_and_val(spark: SparkSession, data_dir: Location) -> tuple[DataFrame, DataFrame]:

@@ -31,7 +31,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: Location) -> DataFrame
 
 
 def approx_monthly_total_quantiles(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """The upper quantiles of the uncapped monthly totals, to judge where the cap cuts."""
+    """The upper quantiles of the uncapped monthly totals, which show where the cap cuts."""
     return sketches.monthly_total_quantiles(Warehouse(spark, data_dir).sales())
 
 

@@ -6,7 +6,8 @@ WITH errors AS (
     FROM (SELECT shop_id, item_id, unnest(range(2, 35)) AS date_block_num FROM forecast_grid) g
     LEFT JOIN counts a ON a.shop_id = g.shop_id AND a.item_id = g.item_id AND a.date_block_num = g.date_block_num
     LEFT JOIN counts p ON p.shop_id = g.shop_id AND p.item_id = g.item_id AND p.date_block_num = g.date_block_num - 1
-    LEFT JOIN last_of_month l ON l.shop_id = g.shop_id AND l.item_id = g.item_id AND l.date_block_num = g.date_block_num - 1
+    LEFT JOIN last_of_month l
+        ON l.shop_id = g.shop_id AND l.item_id = g.item_id AND l.date_block_num = g.date_block_num - 1
 )
 SELECT date_block_num, method, count(*) AS n_rows, sqrt(avg(error * error)) AS rmse
 FROM errors UNPIVOT (error FOR method IN (last_value, previous_month, zero))

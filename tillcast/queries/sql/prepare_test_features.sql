@@ -15,4 +15,5 @@ SELECT grid_id, shop_id, item_id, 35::BIGINT AS date_block_num, 2015::BIGINT AS
 FROM forecast_grid
 LEFT JOIN by_pair USING (shop_id, item_id)
 LEFT JOIN by_item USING (item_id)
-LEFT JOIN (SELECT item_id, min(item_category_id) AS item_category_id FROM described_items GROUP BY item_id) USING (item_id)
+LEFT JOIN (SELECT item_id, min(item_category_id) AS item_category_id FROM described_items GROUP BY item_id)
+    USING (item_id)

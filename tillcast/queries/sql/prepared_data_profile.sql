@@ -9,7 +9,8 @@ WITH cells AS (
 ),
 expected AS (
     SELECT split, unnest([
-        'shop_id', 'item_id', 'item_category_id', 'date_year', 'date_month', 'date_block_num', 'item_cnt_month', 'item_price'
+        'shop_id', 'item_id', 'item_category_id', 'date_year', 'date_month', 'date_block_num',
+        'item_cnt_month', 'item_price'
     ]) AS column_name
     FROM (VALUES ('train'), ('val')) splits(split)
 )

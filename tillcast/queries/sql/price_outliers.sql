@@ -6,6 +6,7 @@ SELECT row_seq, shop_id, item_id, item_price, median_price,
 FROM sales
 LEFT JOIN (
     SELECT item_id, item_price AS median_price FROM sales WHERE item_price > 0
-    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY item_price) = (count(*) OVER (PARTITION BY item_id) + 1) // 2
+    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY item_price)
+        = (count(*) OVER (PARTITION BY item_id) + 1) // 2
 ) USING (item_id)
 WHERE reason IS NOT NULL

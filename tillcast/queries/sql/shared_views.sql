@@ -62,7 +62,8 @@ last_value_errors AS (
     SELECT grid_id, shop_id, item_id, coalesce(last_quantity, 0) AS prediction, coalesce(actual, 0) AS item_cnt_month,
            coalesce(last_quantity, 0) - coalesce(actual, 0) AS error
     FROM forecast_grid
-    LEFT JOIN (SELECT shop_id, item_id, last_quantity FROM last_of_month WHERE date_block_num = 33) USING (shop_id, item_id)
+    LEFT JOIN (SELECT shop_id, item_id, last_quantity FROM last_of_month WHERE date_block_num = 33)
+        USING (shop_id, item_id)
     LEFT JOIN (SELECT shop_id, item_id, item_cnt_month AS actual FROM counts WHERE date_block_num = 34)
         USING (shop_id, item_id)
 )

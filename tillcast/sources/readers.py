@@ -22,19 +22,35 @@ SOURCE_HEADERS = {"sale_date": "date", "grid_id": "ID"}
 CSV_DIALECT = {"header": True, "escape": '"', "enforceSchema": False}
 # Other tools' spellings of a missing number, in lower case.
 MISSING_NUMBERS = ("na", "n/a", "#n/a", "<na>", "null")
+_TASK_SIZED_FILE = 256 * 2**20
 
 
 def _is_parquet(spark: SparkSession, location: Location) -> bool:
     return str(location).endswith(".parquet") or files.count_entries(spark, location, "*.parquet") > 0
 
 
-def _csv_as_text(spark: SparkSession, location: Location, multiline: bool) -> DataFrame:
+def _should_read_whole_files(spark: SparkSession, location: Location) -> bool:
+    """Whether to give each CSV file to one task, which is the only way to follow quoted line breaks.
+
+    That costs nothing if there are many modest files. Otherwise a quick pass over the bare text looks
+    for a line that ends within quotes.
+    """
+    if files.count_entries(spark, location, "[^_.]*") >= spark.sparkContext.defaultParallelism:
+        [largest] = spark.read.format("binaryFile").load(str(location)).agg(F.max("length")).first()
+        if largest <= _TASK_SIZED_FILE:
+            return True
+    line = F.col("value")
+    ends_within_quotes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    return spark.read.text(str(location)).where(ends_within_quotes).limit(1).count() > 0
+
+
+def _csv_as_text(spark: SparkSession, location: Location, multiline: bool | None) -> DataFrame:
     first = spark.read.text(str(location), lineSep="\n").where(F.col("value").rlike(r"\S")).first()
     if first is None:
         raise ValueError(f"{location} has no header")
     [header] = csv.reader([first.value])
     options = dict(CSV_DIALECT)
-    if multiline:
+    if multiline or (multiline is None and _should_read_whole_files(spark, location)):
         # Left to detect the line ending itself, the parser would also rewrite it inside quoted names.
         options.update(multiLine=True, lineSep="\r\n" if first.value.endswith("\r") else "\n")
     return spark.read.schema(schema.ddl(dict.fromkeys(header, "string"))).options(**options).csv(str(location))
@@ -46,15 +62,20 @@ def _from_text(name: str, sql_type: str) -> Column:
     # Tools without nullable integers write an id column that has gaps as 1.0, 2.0 and so on.
     as_whole_number = F.regexp_replace(text, r"\.0*\z", "").try_cast(sql_type)
     complaint = F.raise_error(F.concat(F.lit(f"{name} must be a {sql_type} but is: "), text))
-    return F.coalesce(text.try_cast(sql_type), as_whole_number, F.when(~F.lower(text).isin(*MISSING_NUMBERS), complaint))
+    is_missing = F.lower(text).isin(*MISSING_NUMBERS)
+    return F.coalesce(text.try_cast(sql_type), as_whole_number, F.when(~is_missing, complaint))
 
 
 def read_table(
-    spark: SparkSession, location: Location, layout: Layout, optional: Collection[str] = (), multiline: bool = False
+    spark: SparkSession,
+    location: Location,
+    layout: Layout,
+    optional: Collection[str] = (),
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read CSV or Parquet with the types of `layout`, in any column order. Other columns are kept.
 
-    `multiline` allows line breaks within quoted fields, at the price of one task per file.
+    `multiline` says whether quoted fields may hold line breaks; if it is None, the files are checked.
     """
     is_parquet = _is_parquet(spark, location)
     table = spark.read.parquet(str(location)) if is_parquet else _csv_as_text(spark, location, multiline)
@@ -72,8 +93,8 @@ def read_table(
     )
 
 
-def read_sales(spark: SparkSession, location: Location, multiline: bool = False) -> DataFrame:
-    """Daily records, as delivered or from a split folder. One large file is read by many tasks."""
+def read_sales(spark: SparkSession, location: Location, multiline: bool | None = None) -> DataFrame:
+    """Daily records, as delivered or from a split folder."""
     return read_table(spark, location, schema.SALES, optional=("row_seq", "loaded_at"), multiline=multiline)
 
 
@@ -87,7 +108,7 @@ def read_catalog(spark: SparkSession, source_folder: Location) -> Catalog:
 
 def read_grid(spark: SparkSession, source_folder: Location) -> DataFrame:
     """The target grid of a source folder."""
-    return read_table(spark, files.join(source_folder, GRID_FILE), schema.GRID).select(*schema.GRID)
+    return read_table(spark, files.join(source_folder, GRID_FILE), schema.GRID, multiline=False).select(*schema.GRID)
 
 
 def read_features(spark: SparkSession, folder: Location) -> DataFrame:
@@ -97,4 +118,4 @@ def read_features(spark: SparkSession, folder: Location) -> DataFrame:
 
 def read_submission(spark: SparkSession, location: Location) -> DataFrame:
     """A submission, as `grid_id` and the submitted count."""
-    return read_table(spark, location, schema.SUBMISSION)
+    return read_table(spark, location, schema.SUBMISSION, multiline=False)

@@ -28,8 +28,11 @@ LINES_PER_CHUNK = 2_000
 
 def _chunks(uploads: DataFrame, size: int) -> DataFrame:
     """Cut the lines after each header into runs and deal those out, so that many tasks share a long file."""
-    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(size))
-    runs = F.transform(starts, lambda at: F.struct(at.alias("first_line_no"), F.slice("lines", at, size).alias("lines")))
+
+    def run_from(line_no: Column) -> Column:
+        return F.struct(line_no.alias("first_line_no"), F.slice("lines", line_no, size).alias("lines"))
+
+    runs = F.transform(F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(size)), run_from)
     chunks = (
         uploads.where(F.col("csv_text").isNotNull())
         .select("upload_id", split_lines(F.col("csv_text")).alias("lines"))
@@ -42,9 +45,10 @@ def _chunks(uploads: DataFrame, size: int) -> DataFrame:
 
 def _lines(chunks: DataFrame, *carried: str) -> DataFrame:
     """The non-empty lines of the chunks. `fields` is null unless the line has the shape of its header."""
+    each_line = F.posexplode_outer("lines").alias("offset", "line")
     return (
         chunks.withColumn("n_columns", F.array_size("header"))
-        .select("upload_id", "first_line_no", "n_columns", *carried, F.posexplode_outer("lines").alias("offset", "line"))
+        .select("upload_id", "first_line_no", "n_columns", *carried, each_line)
         .where(F.col("line") != "")
         .withColumn("line_no", (F.col("first_line_no") + F.col("offset")).cast("bigint"))
         .withColumn("fields", computed_once(split_fields(F.col("line"))))

@@ -84,7 +84,11 @@ class LiveForecastError(StreamJob):
         pairs = (
             self.forecast.where(F.col("shop_id").isNotNull())
             .groupBy(*PAIR)
-            .agg(F.count("*").alias("n_rows"), F.avg("prediction").alias("mean"), F.var_pop("prediction").alias("variance"))
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.avg("prediction").alias("mean"),
+                F.var_pop("prediction").alias("variance"),
+            )
         )
         self._pairs.replace(_OPENING, pairs.withColumn("units", F.lit(0.0)))
         self._errors.follow(_OPENING, self._pairs, self._shop_errors)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.operators.catalog import Catalog
-from tillcast.operators.monthly import TOTALS, counts_from_totals, monthly_totals, summed
+from tillcast.operators.monthly import counts_from_totals, merged_totals, monthly_totals, summed
 from tillcast.operators.sales import assign_splits, valid_sales
 from tillcast.periods import Windows
-from tillcast.schema import MONTH, PAIR_MONTH
+from tillcast.schema import MONTH
 from tillcast.sources.versioned import VersionedTable
 from tillcast.sources.writers import partition_folder, write_table
 from tillcast.streaming.jobs import StreamJob
@@ -48,7 +48,7 @@ class LiveFeatures(StreamJob):
 
     def _take_batch(self, raw: DataFrame, batch_no: int) -> None:
         totals = self._table("totals", F.col(MONTH))
-        totals.merge(batch_no, monthly_totals(valid_sales(raw)), lambda rows: rows.groupBy(*PAIR_MONTH).agg(*summed(TOTALS)))
+        totals.merge(batch_no, monthly_totals(valid_sales(raw)), merged_totals)
         self._features.follow(batch_no, totals, lambda rows: self.catalog.describe(counts_from_totals(rows)))
 
 
