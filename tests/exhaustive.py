@@ -39,3 +39,15 @@ def boosted(inputs, label, start, rates, depth, gradient=np.array, best_constant
         for rows in leaves(inputs, gradient(residual), depth, min_leaf):
             prediction[rows] += rate * best_constant(residual[rows])
     return prediction
+
+
+def stumps(inputs: np.ndarray, label: np.ndarray, n_stumps: int, rate: float) -> list[tuple]:
+    """Per stump: its input from 1, its threshold, its two steps and the mean squared error after it."""
+    residual, found = label - label.mean(), []
+    for _ in range(n_stumps):
+        number, threshold = best_split(inputs, residual)
+        left = inputs[:, number] <= threshold
+        steps = [rate * residual[side].mean() for side in (left, ~left)]
+        residual = residual - np.where(left, *steps)
+        found.append((number + 1, threshold, *steps, np.mean(residual**2)))
+    return found

@@ -3,10 +3,11 @@ from datetime import datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql
 from tests.shop import table
-from tillcast.operators.date_guessing import guess_dates
+from tillcast.functions.date_guessing import guess_date
 from tillcast.queries import with_shared_views
 from tillcast.queries.features import parse_free_form_dates
 
@@ -38,8 +39,8 @@ UNREADABLE = [
 
 
 def guesses(spark, texts, **options):
-    rows = guess_dates(table(spark, {"text": "string"}, zip(texts)), "text", **options).collect()
-    return {row.text: row for row in rows}
+    rows = table(spark, {"text": "string"}, zip(texts))
+    return dict(rows.select("text", guess_date(F.col("text"), **options)).collect())
 
 
 def test_usual_spellings_are_read(spark):
@@ -47,9 +48,12 @@ def test_usual_spellings_are_read(spark):
 
 
 def test_no_day_is_invented(spark):
-    assert {text: row[1:] for text, row in guesses(spark, UNREADABLE).items()} == dict.fromkeys(
-        UNREADABLE, (None, "unreadable", None)
-    )
+    assert guesses(spark, UNREADABLE) == dict.fromkeys(UNREADABLE)
+
+
+def test_padding_changes_no_guess(spark):
+    texts = ["2015-10-02", "02.10.2015", "12.01.2015", "13.01.2015", "05.05.2015", "01.13.2015", "31.04.2015"]
+    assert list(guesses(spark, texts).values()) == list(guesses(spark, [f" {text} " for text in texts]).values())
 
 
 @pytest.mark.parametrize(("day_first", "months"), [(None, [10, 2]), (True, [10, 10]), (False, [2, 2])])

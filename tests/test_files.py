@@ -36,7 +36,7 @@ def test_line_breaks_are_followed_in_a_folder_of_many_parts(spark, tmp_path):
 def test_sales_survive_writing_and_reading(spark, tmp_path, file_format):
     raw = raw_sales(spark, [(" 2015", 2**62, None, 0.1 + 0.2, 1e-7, datetime(2015, 10, 18, 0, 0, 0, 123456)), (None,)])
     writers.write_table(raw, tmp_path, file_format)
-    assert rows_of(readers.read_sales(spark, tmp_path)) == rows_of(raw)
+    assert rows_of(readers.read_table(spark, tmp_path, schema.SALES)) == rows_of(raw)
 
 
 def test_other_tools_spellings_and_extra_columns_are_accepted(spark, tmp_path):

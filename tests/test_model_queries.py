@@ -5,6 +5,7 @@ import json
 import numpy as np
 import pytest
 
+from tests import exhaustive
 from tests.comparing import run_sql
 from tests.shop import read_csv_parts
 from tillcast.models.forecaster import Forecaster
@@ -102,3 +103,12 @@ def test_the_history_model_beats_forecasting_zero(spark, medium_tables, tmp_path
     assert error < rmse(rows.item_cnt_month, 0)
     assert json.loads((tmp_path / "metrics.json").read_text())["rmse"] == pytest.approx(error)
     assert [float(value) for _, value in read_csv_parts(tmp_path / "submission")[1]] == rows.forecast.tolist()
+
+
+def test_fifty_stumps_equal_an_exhaustive_search(spark, small_tables):
+    statement = "SELECT * FROM features WHERE split = 'train' AND item_price IS NOT NULL"
+    train = run_sql(with_shared_views(statement), small_tables).to_pandas().astype({"item_price": "float32"})
+    inputs, label = train[list(models.STUMP_INPUTS)].to_numpy(float), train.item_cnt_month.to_numpy()
+    found = models.exact_boosted_stumps(spark, small_tables).toPandas().set_index("round_no")
+    assert found.index.tolist() == list(range(1, 51))
+    np.testing.assert_allclose(found, exhaustive.stumps(inputs, label, n_stumps=50, rate=0.1), rtol=1e-9)

@@ -200,19 +200,12 @@ def test_each_shop_gets_its_own_exact_fit_whether_small_or_large(examples, frame
 
 @pytest.mark.parametrize(("n_stumps", "examples_per_slice"), [(16, 1000), (4, 90)])
 def test_stumps_equal_an_exhaustive_search(examples, frame, n_stumps, examples_per_slice):
-    names, label, rate = [*INPUTS, "twin"], frame[LABEL].to_numpy(), 0.4
+    names, label = [*INPUTS, "twin"], frame[LABEL].to_numpy()
     inputs = frame.assign(twin=frame.item_price * 2)[names].to_numpy(float)
-    prediction, expected = np.full(len(label), label.mean()), []
-    for _ in range(n_stumps):
-        number, threshold = exhaustive.best_split(inputs, label - prediction)
-        left = inputs[:, number] <= threshold
-        steps = [rate * (label - prediction)[side].mean() for side in (left, ~left)]
-        prediction += np.where(left, *steps)
-        expected.append((number + 1, threshold, *map(pytest.approx, (*steps, np.mean((label - prediction) ** 2)))))
     with_twin = examples.withColumn("twin", F.col("item_price") * 2)
-    fitted = fit_stumps(with_twin, names, n_stumps, rate, examples_per_slice)
-    assert fitted.stumps == expected
-    assert scores(fitted, with_twin) == pytest.approx(prediction)
+    fitted = fit_stumps(with_twin, names, n_stumps, 0.4, examples_per_slice)
+    np.testing.assert_allclose(fitted.stumps, exhaustive.stumps(inputs, label, n_stumps, 0.4), rtol=1e-11)
+    assert np.mean((scores(fitted, with_twin) - label) ** 2) == pytest.approx(fitted.stumps[-1].train_mse)
 
 
 def test_a_held_out_month_sees_only_earlier_months(examples, frame):

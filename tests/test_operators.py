@@ -164,7 +164,8 @@ def test_lookup_matches_keys_of_different_widths(spark):
     assert rows_of(lookup(rows, names, ["key"])) == [(0, None), (1, "one"), (2, None)]
 
 
-def test_quantiles_equal_those_of_sorted_lists(spark):
+def test_quantiles_equal_those_of_sorted_lists_when_groups_span_several_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw, steps = random.Random(3), [1, 33, 50, 99, 100]
     values = {
         0: [7.0],

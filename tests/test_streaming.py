@@ -61,8 +61,8 @@ def fail_once(monkeypatch):
 
 def test_each_record_is_routed_once_with_its_date_text(spark, raw, deliver, tmp_path):
     job, expected = SalesRouter(spark, tmp_path / "job", TRAIN_VAL), assign_splits(raw, TRAIN_VAL)
-    deliver(job, LATER)
-    deliver(job, [], EARLIER)
+    assert rows_of(deliver(job, [])) == []
+    deliver(job, LATER, EARLIER)
     assert rows_of(deliver(job), *expected.columns) == rows_of(expected)
     assert len(list((tmp_path / "job" / "sales").glob("split=*"))) == 4
 

@@ -17,7 +17,7 @@ def join(folder: Location, *names: str) -> str:
 
 
 def _path(spark: SparkSession, location: Location):
-    return spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
 
 
 def _locate(spark: SparkSession, location: Location):

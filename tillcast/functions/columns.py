@@ -1,7 +1,7 @@
 """General helpers for building column expressions."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def computed_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def constant_array(values: Iterable, element_type: str) -> Column:
     """An array constant that reaches the JVM in one call, however many elements it has."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

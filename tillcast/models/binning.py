@@ -13,10 +13,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import constant_array
 from tillcast.functions.numbers import finite
 from tillcast.models.examples import LABEL, WEIGHT, as_number, weight_of
 from tillcast.operators.quantiles import exact_quantiles
-from tillcast.scratch import materialize
 
 _SINGLE_PRECISION = 2.0**-24
 
@@ -56,7 +56,7 @@ def bin_edges(examples: DataFrame, inputs: Sequence[str], max_bins: int, by: Seq
         .agg(F.ceil(F.sqrt(F.sum("n"))).alias("n"))
     )
     return (
-        exact_quantiles(materialize(frequencies), [*by, "input_no"], range(1, max_bins), max_bins)
+        exact_quantiles(frequencies, [*by, "input_no"], range(1, max_bins), max_bins)
         .groupBy(*by, "input_no")
         .agg(F.sort_array(F.collect_set(finite(_just_above(F.col("value"))))).alias("edges"))
         .groupBy(*by)
@@ -71,20 +71,24 @@ def fit_bucketizer(examples: DataFrame, inputs: Sequence[str], max_bins: int) ->
         raise ValueError("there are no examples to fit a model on")
     # Bin 0 stays empty: MLlib infers the weight of zeros from a sample and can overlook that bin.
     splits = [[-math.inf, -sys.float_info.max, *inner, math.inf] for inner in edges]
-    return Bucketizer(splitsArray=splits, inputCols=value_columns(inputs), outputCols=bin_columns(inputs))
+    return Bucketizer(
+        splitsArray=splits, inputCols=value_columns(inputs), outputCols=bin_columns(inputs), handleInvalid="keep"
+    )
 
 
 def with_bins_from_edges(rows: DataFrame, inputs: Sequence[str], max_bins: int) -> DataFrame:
-    """Add the `bin_columns` to rows that carry their own group's `edges`, by an unrolled binary search."""
-    names = bin_columns(inputs)
-    rows = rows.withColumns(dict.fromkeys(names, F.lit(1)))
-    for step in (1 << shift for shift in reversed(range((max_bins - 1).bit_length()))):
-        advanced = {}
-        for number, name in enumerate(names):
-            edge = F.get(F.col("edges")[number], F.col(name) + (step - 2))
-            advanced[name] = F.col(name) + F.when(as_number(inputs[number]) >= edge, step).otherwise(0)
-        rows = rows.withColumns(advanced)
-    return rows
+    """Add the `bin_columns` to rows that carry their own group's `edges`, by binary search."""
+    strides = constant_array((1 << shift for shift in reversed(range((max_bins - 1).bit_length()))), "int")
+
+    def bin_of(value: str, edges: Column) -> Column:
+        def advance(last_passed: Column, stride: Column) -> Column:
+            probe = last_passed + stride
+            return F.when(F.col(value) >= F.get(edges, probe), probe).otherwise(last_passed)
+
+        return F.aggregate(strides, F.lit(-1), advance) + 2
+
+    bins = (bin_of(value, F.col("edges")[number]) for number, value in enumerate(value_columns(inputs)))
+    return with_values(rows, inputs).withColumns(dict(zip(bin_columns(inputs), bins, strict=True)))
 
 
 def to_cells(binned: DataFrame, inputs: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

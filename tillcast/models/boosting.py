@@ -48,11 +48,13 @@ class Ensemble:
         return json.dumps(asdict(self))
 
 
-def score_sql(ensemble: str, bins: str, depth: int) -> str:
-    """SQL for the score that a value of ENSEMBLE_TYPE gives to an array of bins."""
-    descend = f"(node, level) -> 2 * node + if({bins}[tree.inputs[node]] > tree.cuts[node], 2, 1)"
+def score_sql(ensemble: str, bins: Sequence[str], depth: int) -> str:
+    """SQL for the score that a value of ENSEMBLE_TYPE gives to the named bin columns."""
+    descend = "(node, level) -> 2 * node + if(row_bins[tree.inputs[node]] > tree.cuts[node], 2, 1)"
     leaf = f"aggregate(sequence(1, {depth}), 0, {descend}) - {2**depth - 1}"
-    return f"aggregate({ensemble}.trees, {ensemble}.start, (total, tree) -> total + tree.values[{leaf}])"
+    score = f"aggregate({ensemble}.trees, {ensemble}.start, (total, tree) -> total + tree.values[{leaf}])"
+    # Binding the bins to a variable keeps Spark from computing them again at every node.
+    return f"transform(array(array({', '.join(bins)})), row_bins -> {score})[0]"
 
 
 def _with_leaf(rows: DataFrame, tree: Tree) -> DataFrame:

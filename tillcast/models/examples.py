@@ -1,5 +1,6 @@
 """From monthly features to examples: rows of finite numeric inputs and a label."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -7,7 +8,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import finite
 from tillcast.periods import Period
 from tillcast.schema import COUNT, MONTH, quoted
 
@@ -35,7 +35,7 @@ def as_number(name: str) -> Column:
 
 def is_complete(names: Sequence[str]) -> Column:
     """Whether all the named columns hold finite numbers."""
-    return reduce(and_, (finite(as_number(name)).isNotNull() for name in names))
+    return reduce(and_, (F.abs(as_number(name)) < math.inf for name in names)).eqNullSafe(True)
 
 
 def to_examples(features: DataFrame) -> DataFrame:

@@ -82,12 +82,12 @@ class TrainingSet:
         bins = binning.bin_columns(self.inputs)
         binned = self.bucketizer.transform(binning.with_values(self.examples, self.inputs))
         ensemble = boost(binned, bins, settings, identity=binning.value_columns(self.inputs))
-        score = score_sql(f"from_json('{ensemble.to_json()}', '{ENSEMBLE_TYPE}')", _VECTOR, settings.max_depth)
-        statement = f"SELECT *, {score} AS {SCORE} FROM (SELECT *, array({', '.join(bins)}) AS {_VECTOR} FROM __THIS__)"
+        trees = f"from_json('{ensemble.to_json()}', '{ENSEMBLE_TYPE}')"
+        statement = f"SELECT *, {score_sql(trees, bins, settings.max_depth)} AS {SCORE} FROM __THIS__"
         return self._forecaster([SQLTransformer(statement=statement)], asdict(settings), len(ensemble.trees))
 
     def _fit_on_cells(self, regressor: GBTRegressor | RandomForestRegressor) -> list[Transformer]:
-        assembler = VectorAssembler(inputCols=binning.bin_columns(self.inputs), outputCol=_VECTOR)
+        assembler = VectorAssembler(inputCols=binning.bin_columns(self.inputs), outputCol=_VECTOR, handleInvalid="keep")
         regressor.setParams(maxBins=self.max_bins + 1, **_MLLIB_COLUMNS)
         return [assembler, regressor.fit(assembler.transform(self.cells))]
 

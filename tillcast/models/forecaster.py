@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast import files
 from tillcast.functions.numbers import clip
-from tillcast.models.binning import value_columns, with_values
+from tillcast.models.binning import with_values
 from tillcast.models.examples import is_complete
 from tillcast.schema import quoted
 
@@ -50,7 +50,7 @@ class Forecaster:
         """
         if absent := [name for name in self.inputs if name not in rows.columns]:
             raise ValueError(f"the rows lack the model's inputs {absent}")
-        scored = self.pipeline.transform(with_values(rows, self.inputs).fillna(0.0, value_columns(self.inputs)))
+        scored = self.pipeline.transform(with_values(rows, self.inputs))
         otherwise = F.lit(None) if allow_missing else F.raise_error("cannot score a row with a missing input")
         score = F.when(is_complete(self.inputs), clip(SCORE) if clipped else F.col(SCORE)).otherwise(otherwise)
         return scored.select(*(quoted(name) for name in rows.columns if name != output), score.alias(output))

@@ -19,9 +19,9 @@ from tillcast.functions.numbers import clip, or_zero
 from tillcast.models import binning, trees
 from tillcast.models.boosting import ENSEMBLE_TYPE, boost, score_sql
 from tillcast.models.examples import LABEL, WEIGHT, input_names, weighted_mean
-from tillcast.models.parallel import side_by_side
 from tillcast.models.settings import STANDARD, BoostingSettings
 from tillcast.operators.joins import lookup, spread
+from tillcast.parallel import side_by_side
 from tillcast.schema import quoted
 from tillcast.scratch import materialize
 
@@ -44,10 +44,10 @@ class ShopModels:
     def score(self, examples: DataFrame) -> DataFrame:
         """Add the shop's `n_train` and clipped `prediction`; a shop without a model gets the mean label."""
         with_model = lookup(examples, self.table, ["shop_id"])
+        score = score_sql("ensemble", binning.bin_columns(self.inputs), self.settings.max_depth)
         return (
             binning.with_bins_from_edges(with_model, self.inputs, self.settings.max_bins)
-            .withColumn("bins", F.array(*binning.bin_columns(self.inputs)))
-            .withColumn("score", F.expr(score_sql("ensemble", "bins", self.settings.max_depth)))
+            .withColumn("score", F.expr(score))
             .select(
                 *map(quoted, examples.columns),
                 or_zero("n_train").alias("n_train"),
@@ -60,7 +60,7 @@ def _fit_within_tasks(cells: DataFrame, bin_names: list[str], settings: Boosting
     limits, n_trees, rate = trees.TreeLimits(settings.max_depth), settings.n_estimators, settings.learning_rate
 
     def fit_shop(shop: pd.DataFrame) -> pd.DataFrame:
-        bins, label, weight = shop[bin_names].to_numpy(), shop[LABEL].to_numpy(), shop[WEIGHT].to_numpy(float)
+        bins, label, weight = np.asfortranarray(shop[bin_names]), shop[LABEL].to_numpy(), shop[WEIGHT].to_numpy(float)
         start = float(np.average(label, weights=weight))
         residual, fitted, random = label - start, [], np.random.default_rng(0)
         for _ in range(n_trees):

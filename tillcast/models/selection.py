@@ -10,8 +10,8 @@ from tillcast.functions.numbers import rmse
 from tillcast.models.examples import LABEL
 from tillcast.models.fitting import TrainingSet, fit_boosted_trees
 from tillcast.models.forecaster import Forecaster
-from tillcast.models.parallel import side_by_side
 from tillcast.models.settings import STANDARD, BoostingSettings
+from tillcast.parallel import side_by_side
 from tillcast.schema import MONTH
 
 

@@ -48,10 +48,11 @@ class Tree:
 
     def leaves_of(self, bins: np.ndarray) -> np.ndarray:
         """The leaf that each row of `bins` reaches."""
-        inputs, cuts, rows = np.array(self.inputs), np.array(self.cuts), np.arange(len(bins))
-        node = np.zeros(len(bins), dtype=np.int64)
+        inputs, cuts = np.array(self.inputs, dtype=np.intp), np.array(self.cuts)
+        by_input, starts, rows = bins.ravel(order="F"), inputs * len(bins), np.arange(len(bins))
+        node = np.zeros(len(bins), dtype=np.intp)
         for _ in range(self.depth):
-            node = 2 * node + 1 + (bins[rows, inputs[node]] > cuts[node])
+            node = 2 * node + 1 + (by_input[starts[node] + rows] > cuts[node])
         return node - len(self.cuts)
 
 
@@ -114,7 +115,11 @@ def grow_tree(histogram_of: Histogram, limits: TreeLimits, random: np.random.Gen
 
 def histogram_in_memory(bins: np.ndarray, gradient: np.ndarray, weight: np.ndarray, tree: Tree) -> np.ndarray:
     """The histogram of rows that one task holds."""
-    shape = (len(tree.cuts) + 1, bins.shape[1], int(bins.max()) + 1)
-    slots = ((tree.leaves_of(bins)[:, None] * shape[1] + np.arange(shape[1])) * shape[2] + bins).ravel()
-    totals = [np.bincount(slots, amount.repeat(shape[1]), np.prod(shape)) for amount in (gradient * weight, weight)]
-    return np.reshape(totals, (2, *shape))
+    n_leaves, n_bins = len(tree.cuts) + 1, int(bins.max()) + 1
+    histogram, first_slots = np.empty((2, n_leaves, bins.shape[1], n_bins)), tree.leaves_of(bins) * n_bins
+    amounts = (gradient * weight, weight)
+    for number, column in enumerate(bins.T):
+        slots = first_slots + column
+        totals = [np.bincount(slots, amount, n_leaves * n_bins) for amount in amounts]
+        histogram[:, :, number] = np.reshape(totals, (2, n_leaves, n_bins))
+    return histogram

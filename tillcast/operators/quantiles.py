@@ -2,45 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import constant_array
-from tillcast.functions.numbers import band
+from tillcast.scratch import materialize
 
-# At this width all doubles together fill fewer than 1.5 million bands.
-_BAND_WIDTH = 0.001
 
-
-def _steps_within(steps: Column, parts: int) -> Column:
-    """The steps whose rank falls on the `n` observations that follow the first `n_before`."""
-    n_before, n, n_total = F.col("n_before"), F.col("n"), F.col("n_total")
-    return F.filter(steps, lambda step: (step * n_total).between(n_before * parts + 1, (n_before + n) * parts))
+def _once_per_step_within(rows: DataFrame, steps: Sequence[int], parts: int) -> DataFrame:
+    """A row for each `step` whose rank falls on the `n` observations that follow the first `n_before`."""
+    first, last = F.expr(f"n_before * {parts} div n_total + 1"), F.expr(f"(n_before + n) * {parts} div n_total")
+    within = rows.where(first <= last).withColumn("step", F.explode(F.sequence(first, last)))
+    return within.where(F.array_contains(constant_array(steps, "bigint"), F.col("step")))
 
 
 def exact_quantiles(frequencies: DataFrame, keys: Sequence[str], steps: Sequence[int], parts: int = 100) -> DataFrame:
     """For each group and step, the observation of rank ceil(n_total * step / parts).
 
-    `frequencies` says how often (`n`) each finite `value` occurs under the non-null `keys`. It is read
-    twice, so materialize it first. The result has the keys, `step`, `value` and the group's `n_total`.
+    `frequencies` says how often (`n`) each `value` occurs under the non-null `keys`. The result has the
+    keys, `step`, `value` and the group's `n_total`.
 
-    No task sorts a whole group. Totals per narrow band of values show which band holds a wanted rank,
-    and only the values of those bands are then sorted, each band apart.
+    The values are cut into evenly filled ranges, so a large group spans many. The ranges' totals show
+    which of them hold a wanted rank, and only those are then sorted, each on its own.
     """
-    banded = frequencies.select(*keys, "value", "n", band(F.col("value"), _BAND_WIDTH).alias("band"))
-    group = Window.partitionBy(*keys)
-    wanted_bands = (
-        banded.groupBy(*keys, "band")
+    ranged = materialize(frequencies.repartitionByRange(*keys, "value").withColumn("range_no", F.spark_partition_id()))
+    group, in_range = Window.partitionBy(*keys), [*keys, "range_no"]
+    ranges = (
+        ranged.groupBy(*in_range)
         .agg(F.sum("n").alias("n"))
         .withColumn("n_total", F.sum("n").over(group))
-        .withColumn("n_before", F.sum("n").over(group.orderBy("band")) - F.col("n"))
-        .withColumn("steps", _steps_within(constant_array(steps, "bigint"), parts))
-        .where(F.size("steps") > 0)
-        .drop("n")
-    )
-    so_far = Window.partitionBy(*keys, "band").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        banded.join(wanted_bands, [*keys, "band"])
-        .withColumn("n_before", F.col("n_before") + F.sum("n").over(so_far) - F.col("n"))
-        .select(*keys, F.explode(_steps_within(F.col("steps"), parts)).alias("step"), "value", "n_total")
+        .withColumn("n_before", F.sum("n").over(group.orderBy("range_no")) - F.col("n"))
     )
+    wanted = _once_per_step_within(ranges, steps, parts).drop("n", "step").distinct()
+    so_far = Window.partitionBy(*in_range).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    n_before = F.col("n_before") + F.sum("n").over(so_far) - F.col("n")
+    values = ranged.join(wanted, in_range).withColumn("n_before", n_before)
+    return _once_per_step_within(values, steps, parts).select(*keys, "step", "value", "n_total")

@@ -65,7 +65,7 @@ def price_quantiles(sales: DataFrame, catalog: Catalog, percents: Sequence[int]
         .groupBy("item_category_id", "value")
         .agg(*summed(["n"]))
     )
-    return exact_quantiles(materialize(frequencies), ["item_category_id"], percents).select(
+    return exact_quantiles(frequencies, ["item_category_id"], percents).select(
         "item_category_id",
         F.col("step").alias("pct"),
         F.col("n_total").alias("n_prices"),

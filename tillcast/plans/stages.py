@@ -23,6 +23,7 @@ from tillcast.models.settings import STANDARD, BoostingSettings
 from tillcast.operators.evaluation import grid_metrics
 from tillcast.operators.monthly import monthly_features
 from tillcast.operators.sales import OUTSIDE, UNREADABLE, assign_splits, valid_sales
+from tillcast.parallel import side_by_side
 from tillcast.periods import Windows, train_val_windows
 from tillcast.scratch import materialize
 from tillcast.sources.readers import read_catalog, read_features, read_grid, read_sales
@@ -91,10 +92,13 @@ def prepare_splits(
     'test' is created empty: the month to forecast has no sales to roll up, and is filled from the grid
     by `forecasts.prepare_test_folder`. Reports the feature rows per split.
     """
-    catalog, report = read_catalog(spark, source_folder), {}
-    for split, sales_folder in {"train": train_folder, "val": val_folder}.items():
-        features = monthly_features(valid_sales(read_sales(spark, sales_folder)), catalog)
-        report[split] = write_table(features, files.join(output_folder, split), file_format)
+    catalog, sales_folders = read_catalog(spark, source_folder), {"train": train_folder, "val": val_folder}
+
+    def prepare(split: str) -> tuple[str, int]:
+        features = monthly_features(valid_sales(read_sales(spark, sales_folders[split])), catalog)
+        return split, write_table(features, files.join(output_folder, split), file_format)
+
+    report = dict(side_by_side(spark, prepare, sales_folders))
     files.make_folder(spark, files.join(output_folder, "test"))
     log.info("prepared feature rows: %s", report)
     return report

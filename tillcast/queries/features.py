@@ -1,10 +1,11 @@
 """Queries that read the raw data and turn it into monthly features and grids."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.files import Location
+from tillcast.functions.date_guessing import guess_date
 from tillcast.operators import baselines, grid, monthly
-from tillcast.operators.date_guessing import guess_dates
 from tillcast.operators.sales import timed
 from tillcast.periods import FORECAST_MONTH, HISTORY, LAST_FULL_MONTH, TRADING_HISTORY, Period
 from tillcast.plans.forecasts import prepare_test_folder
@@ -36,7 +37,8 @@ def october_sale_dates(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 def parse_free_form_dates(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Every record's date text with its best guess, the layout guessed and any other possible reading."""
-    return guess_dates(Warehouse(spark, data_dir).raw_sales().select("row_seq", "sale_date"), "sale_date")
+    guessed = Warehouse(spark, data_dir).raw_sales().withColumn("guess", guess_date(F.col("sale_date")))
+    return guessed.select("row_seq", "sale_date", "guess.*").fillna({"date_layout": "unreadable"})
 
 
 def sorted_monthly_export(spark: SparkSession, data_dir: Location, output: Location | None = None) -> DataFrame:

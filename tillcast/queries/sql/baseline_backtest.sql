@@ -9,6 +9,7 @@ WITH errors AS (
     LEFT JOIN last_of_month l
         ON l.shop_id = g.shop_id AND l.item_id = g.item_id AND l.date_block_num = g.date_block_num - 1
 )
-SELECT date_block_num, method, count(*) AS n_rows, sqrt(avg(error * error)) AS rmse
-FROM errors UNPIVOT (error FOR method IN (last_value, previous_month, zero))
+SELECT date_block_num, method, count(error) AS n_rows, sqrt(avg(error * error)) AS rmse
+FROM (SELECT range AS date_block_num, unnest(['last_value', 'previous_month', 'zero']) AS method FROM range(2, 35))
+LEFT JOIN (FROM errors UNPIVOT (error FOR method IN (last_value, previous_month, zero))) USING (date_block_num, method)
 GROUP BY ALL

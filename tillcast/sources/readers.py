@@ -94,8 +94,9 @@ def read_table(
 
 
 def read_sales(spark: SparkSession, location: Location, multiline: bool | None = None) -> DataFrame:
-    """Daily records, as delivered or from a split folder."""
-    return read_table(spark, location, schema.SALES, optional=("row_seq", "loaded_at"), multiline=multiline)
+    """Daily records, as delivered or from a split folder. Columns that no forecast uses are left as they are."""
+    layout = {name: sql_type for name, sql_type in schema.SALES.items() if name != "loaded_at"}
+    return read_table(spark, location, layout, optional=["row_seq"], multiline=multiline)
 
 
 def read_catalog(spark: SparkSession, source_folder: Location) -> Catalog:

@@ -3,11 +3,10 @@
 Plain Parquet cannot replace files that a query is reading. So an update writes its partitions to a new
 folder, and then publishes a small numbered manifest that names the current folder of every partition.
 Until that last step readers see the previous table, and a stopped update can simply be run again.
-There must be one writer at a time.
+There must be one writer at a time, and the manifests must all be kept.
 """
 
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
@@ -19,7 +18,6 @@ from tillcast.scratch import cached
 from tillcast.sources.writers import write_partitioned
 
 _PARTITION = "part"
-_MOST_VERSIONS = 2**24
 
 
 @dataclass(frozen=True)
@@ -97,10 +95,7 @@ class VersionedTable:
         return files.join(self.folder, "versions", f"{version:08}.json")
 
     def _current(self) -> _Manifest:
-        def is_unpublished(version: int) -> bool:
-            return not files.exists(self.spark, self._manifest_file(version))
-
-        version = bisect_left(range(1, _MOST_VERSIONS), True, key=is_unpublished)
+        version = files.count_entries(self.spark, files.join(self.folder, "versions"), "*.json")
         return _Manifest(**files.read_json(self.spark, self._manifest_file(version))) if version else _Manifest()
 
     def _read(self, manifest: _Manifest, partitions: Collection) -> DataFrame:

@@ -122,8 +122,8 @@ class LiveScores(StreamJob):
     model_location: Location
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("scores"))
+        return self._appended("scores")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         scored = Forecaster.load(self.spark, self.model_location).score(stream, clipped=True, allow_missing=True)
-        return scored.writeStream.format("parquet").option("path", self._path("scores"))
+        return self._append_to("scores", scored)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillcast import files, schema
 from tillcast.files import Location
@@ -62,3 +63,12 @@ class StreamJob(ABC):
 
     def _table(self, name: str, partition: Column) -> VersionedTable:
         return VersionedTable(self.spark, self._path(name), partition)
+
+    def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        """Spark's file sink, which logs each batch's files so that readers never see a batch twice."""
+        files.write_json(self.spark, self._path(f"{name}_schema.json"), rows.schema.jsonValue())
+        return rows.writeStream.format("parquet").option("path", self._path(name))
+
+    def _appended(self, name: str) -> DataFrame:
+        columns = StructType.fromJson(files.read_json(self.spark, self._path(f"{name}_schema.json")))
+        return self.spark.read.schema(columns).parquet(self._path(name))

@@ -23,11 +23,10 @@ class SalesRouter(StreamJob):
     windows: Windows
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("sales"))
+        return self._appended("sales")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        routed = assign_splits(stream, self.windows)
-        return routed.writeStream.format("parquet").partitionBy("split").option("path", self._path("sales"))
+        return self._append_to("sales", assign_splits(stream, self.windows)).partitionBy("split")
 
 
 @dataclass(frozen=True)
