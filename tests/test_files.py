@@ -81,8 +81,9 @@ def test_submissions_are_in_id_order(spark, tmp_path, n_parts):
     assert n_parts in (None, len(list(tmp_path.glob("part-*"))))
 
 
-def test_only_a_jobs_own_kind_of_output_is_replaced(grid, tmp_path):
-    notes = tmp_path / "notes.txt"
+@pytest.mark.parametrize("name", ["notes.txt", ".hidden", "_drafts", "year=2015"])
+def test_only_a_jobs_own_kind_of_output_is_replaced(grid, tmp_path, name):
+    notes = tmp_path / name
     notes.write_text("keep me")
     for target in (tmp_path, notes):
         with pytest.raises(FileExistsError):

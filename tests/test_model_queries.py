@@ -9,7 +9,7 @@ from tests import exhaustive
 from tests.comparing import run_sql
 from tests.shop import read_csv_parts
 from tillcast.models.forecaster import Forecaster
-from tillcast.queries import models, steps, with_shared_views
+from tillcast.queries import models, sql_for, steps, with_shared_views
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +105,14 @@ def test_the_history_model_beats_forecasting_zero(spark, medium_tables, tmp_path
     assert [float(value) for _, value in read_csv_parts(tmp_path / "submission")[1]] == rows.forecast.tolist()
 
 
+def test_the_model_is_ranked_among_the_baselines_on_the_same_grid(spark, awkward_tables):
+    ranked = models.model_against_baselines(spark, awkward_tables).toPandas().set_index("method")
+    backtest = run_sql(sql_for("baseline_backtest"), awkward_tables).to_pandas().query("date_block_num == 34")
+    assert ranked.rmse[backtest.method].tolist() == pytest.approx(backtest.rmse.tolist())
+    assert set(ranked.index) == {*backtest.method, "smoothed", "boosted_trees"}
+    assert set(ranked.n_rows) == set(backtest.n_rows) and ranked.rmse.is_monotonic_increasing
+
+
 def test_fifty_stumps_equal_an_exhaustive_search(spark, small_tables):
     statement = "SELECT * FROM features WHERE split = 'train' AND item_price IS NOT NULL"
     train = run_sql(with_shared_views(statement), small_tables).to_pandas().astype({"item_price": "float32"})

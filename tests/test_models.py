@@ -126,6 +126,12 @@ def test_a_half_replaced_model_is_refused(spark, training, model, tmp_path):
         Forecaster.load(spark, tmp_path / "new")
 
 
+def test_saving_replaces_nothing_but_a_model(spark, model, tmp_path):
+    (tmp_path / "pipeline" / "scripts").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        model.save(spark, tmp_path)
+
+
 def test_missing_inputs_are_refused_unless_allowed(model, examples):
     with pytest.raises(ValueError, match="item_price"):
         model.score(examples.drop("item_price"))

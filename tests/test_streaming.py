@@ -67,11 +67,17 @@ def test_each_record_is_routed_once_with_its_date_text(spark, raw, deliver, tmp_
     assert len(list((tmp_path / "job" / "sales").glob("split=*"))) == 4
 
 
-def test_an_inbox_may_hold_csv(spark, raw, tmp_path):
+def test_a_running_job_picks_up_a_csv_file(spark, tmp_path):
     header = ["row_seq", "date", *list(schema.SALES)[2:]]
-    write_csv(tmp_path / "inbox" / "night.csv", header, [(*record, "2016-01-01 02:00:00") for record in RECORDS])
-    job = SalesRouter(spark, tmp_path / "job", TRAIN_VAL)
-    job.catch_up(read_inbox(spark, tmp_path / "inbox", file_format="csv"))
+    file = write_csv(tmp_path / "night.csv", header, [(*record, "2016-01-01 02:00:00") for record in RECORDS])
+    job, inbox = SalesRouter(spark, tmp_path / "job", TRAIN_VAL), tmp_path / "inbox"
+    inbox.mkdir()
+    query = job.start(read_inbox(spark, inbox, file_format="csv"), every="100 milliseconds")
+    try:
+        file.rename(inbox / file.name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
     assert rows_of(job.read(), *schema.SALES) == [(*record, datetime(2016, 1, 1, 2)) for record in RECORDS]
 
 

@@ -71,7 +71,7 @@ def test_losses_on_residuals_with_an_outlier(name, best_constant, mean):
 def test_settings_from_a_parameter_file():
     usual = BoostingSettings.from_mapping({"n_estimators": 50, "criterion": "friedman_mse", "random_state": 42})
     assert usual == STANDARD and usual.is_plain
-    robust = BoostingSettings.from_mapping({"loss": "lad"})
+    robust = BoostingSettings.from_mapping({"loss": "lad", "warm_start": False})
     assert robust.loss == "absolute_error" and not robust.is_plain
 
 

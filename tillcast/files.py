@@ -3,6 +3,7 @@
 import json
 import os
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 from typing import Any
 
@@ -35,7 +36,7 @@ def exists(spark: SparkSession, location: Location) -> bool:
     return file_system.exists(path)
 
 
-def is_file(spark: SparkSession, location: Location) -> bool:
+def _is_file(spark: SparkSession, location: Location) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
@@ -64,6 +65,13 @@ def entry_names(spark: SparkSession, folder: Location, pattern: str = "*") -> li
     return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
 
 
+def require_replaceable(spark: SparkSession, folder: Location, own_entries: Sequence[str]) -> None:
+    """Refuse a folder with entries that match none of a job's globs, so that a mistyped path destroys nothing."""
+    n_own = count_entries(spark, folder, "{" + ",".join(own_entries) + "}")
+    if _is_file(spark, folder) or count_entries(spark, folder) > n_own:
+        raise FileExistsError(f"{folder} holds something other than this job's output; name another folder")
+
+
 def read_json(spark: SparkSession, file: Location) -> Any:
     file_system, path = _locate(spark, file)
     with closing(file_system.open(path)) as stream:

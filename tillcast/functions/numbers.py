@@ -1,6 +1,7 @@
 """Numeric expressions and error measures with explicit rules for missing values."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def summed(names: Iterable[str]) -> list[Column]:
+    """Aggregates that add up the named columns under their own names."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def sum_where(condition: Column, value: ColumnOrName) -> Column:
     """Aggregate: the sum over the rows that meet the condition, 0 if there are none."""
     return or_zero(F.sum(F.when(condition, as_column(value))))

@@ -22,10 +22,12 @@ _SINGLE_PRECISION = 2.0**-24
 
 
 def value_columns(inputs: Sequence[str]) -> list[str]:
+    """Working names for the inputs as doubles, safe in SQL whatever the inputs are called."""
     return [f"_value_{number}" for number in range(len(inputs))]
 
 
 def bin_columns(inputs: Sequence[str]) -> list[str]:
+    """Working names for the inputs' bin numbers."""
     return [f"_bin_{number}" for number in range(len(inputs))]
 
 

@@ -64,6 +64,7 @@ def _with_leaf(rows: DataFrame, tree: Tree) -> DataFrame:
         f"2 * node_{level} + if(bins[{inputs}[node_{level}]] > {cuts}[node_{level}], 2, 1) AS node_{level + 1}"
         for level in range(tree.depth)
     )
+    # A constant root would let Spark fold the first split into the code, and compile it for every tree.
     return rows.selectExpr("*", "0 * size(bins) AS node_0", *path, f"node_{tree.depth} - {len(tree.cuts)} AS leaf")
 
 

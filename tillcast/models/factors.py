@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.monthly import summed
+from tillcast.functions.numbers import summed
 from tillcast.schema import COUNT, PAIR
 from tillcast.scratch import cached, materialize
 

@@ -43,6 +43,7 @@ class TrainingSet:
 
     @classmethod
     def of(cls, examples: DataFrame, max_bins: int = STANDARD.max_bins) -> TrainingSet:
+        """Read the examples once to find the bins, and once more to fill the cells."""
         inputs = input_names(examples)
         bucketizer = binning.fit_bucketizer(examples, inputs, max_bins)
         cells = checkpoint(binning.to_cells(bucketizer.transform(binning.with_values(examples, inputs)), inputs))

@@ -57,7 +57,9 @@ class Forecaster:
 
     def save(self, spark: SparkSession, location: files.Location) -> None:
         """Save the model in a folder, in place of an earlier one."""
-        self.pipeline.write().overwrite().save(files.join(location, _PIPELINE_FOLDER))
+        pipeline_folder = files.join(location, _PIPELINE_FOLDER)
+        files.require_replaceable(spark, pipeline_folder, ("metadata", "stages"))
+        self.pipeline.write().overwrite().save(pipeline_folder)
         files.write_json(spark, files.join(location, _CARD_FILE), self.card())
 
     @classmethod

@@ -18,6 +18,8 @@ from tillcast.models.settings import BoostingSettings
 
 
 class Distribution(NamedTuple):
+    """Values in any order, each standing for a number of examples."""
+
     values: np.ndarray
     weights: np.ndarray
 
@@ -46,6 +48,7 @@ class Loss:
         return residuals.mean_of(residuals.values)
 
     def mean(self, residuals: Distribution) -> float:
+        """The loss per example."""
         return residuals.mean_of(residuals.values**2)
 
 

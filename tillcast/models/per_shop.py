@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import clip, or_zero
 from tillcast.models import binning, trees
-from tillcast.models.boosting import ENSEMBLE_TYPE, boost, score_sql
+from tillcast.models.boosting import DEEPEST_TREE, ENSEMBLE_TYPE, boost, score_sql
 from tillcast.models.examples import LABEL, WEIGHT, input_names, weighted_mean
 from tillcast.models.settings import STANDARD, BoostingSettings
 from tillcast.operators.joins import lookup, spread
@@ -25,7 +25,8 @@ from tillcast.parallel import side_by_side
 from tillcast.schema import quoted
 from tillcast.scratch import materialize
 
-MOST_CELLS_PER_TASK = 1_000_000
+# A fit within one task needs about 100 bytes per cell.
+MOST_CELLS_PER_TASK = 2_000_000
 _FITS = "shop_id bigint, ensemble string"
 
 # Tasks carry the tree code with them, so that executors need not have this package installed.
@@ -87,8 +88,8 @@ def fit_per_shop(
     examples: DataFrame, settings: BoostingSettings = STANDARD, most_cells_per_task: int = MOST_CELLS_PER_TASK
 ) -> ShopModels:
     """Fit squared-error boosted trees for every shop that has examples."""
-    if not settings.is_plain:
-        raise ValueError("per-shop models take plain settings only: squared error, full trees, no sampling")
+    if not settings.is_plain or settings.max_depth > DEEPEST_TREE:
+        raise ValueError(f"per-shop models take plain settings only, with a max_depth of at most {DEEPEST_TREE}")
     inputs = [name for name in input_names(examples) if name != "shop_id"]
     bin_names = binning.bin_columns(inputs)
     edges = materialize(binning.bin_edges(examples, inputs, settings.max_bins, by=["shop_id"]))

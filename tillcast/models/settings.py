@@ -13,6 +13,8 @@ LOSSES = ("squared_error", "absolute_error", "huber", "quantile")
 LOSS_ALIASES = {"ls": "squared_error", "lad": "absolute_error"}
 # All of these rank splits by the drop in squared error.
 CRITERIA = ("friedman_mse", "squared_error", "mse")
+# Accepted in a parameter file, but they cannot change a fit that starts from scratch.
+WITHOUT_EFFECT = ("presort", "warm_start")
 _INPUT_RULES = {None: int, "auto": int, "sqrt": math.sqrt, "log2": math.log2}
 
 
@@ -77,6 +79,7 @@ class BoostingSettings:
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> BoostingSettings:
         """Settings from a parameter file. An unknown name is an error, so that a typo is not ignored."""
+        values = {name: value for name, value in values.items() if name not in WITHOUT_EFFECT}
         if unknown := sorted(set(values) - {field.name for field in fields(cls)}):
             raise ValueError(f"unknown model settings: {unknown}")
         loss = values.get("loss", cls.loss)

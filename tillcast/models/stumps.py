@@ -11,10 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.numbers import summed
 from tillcast.models import binning
 from tillcast.models.examples import LABEL
 from tillcast.models.trees import TIE_TOLERANCE
-from tillcast.operators.monthly import summed
 from tillcast.scratch import cached
 
 # An input's values are cut into ranges, called slices, so that many tasks share the running totals.

@@ -12,10 +12,13 @@ from tillcast.operators.sales import non_returns, valid_sales
 from tillcast.periods import Period
 from tillcast.schema import COUNT, MONTH, PAIR
 
+# What makes one record later than another: its sale time, and then its place in the order of arrival.
+RECENCY = ("sale_time", "row_seq")
+
 
 def recency(records: DataFrame) -> list[str]:
-    """The columns that order records in time: the sale time, then the arrival number if there is one."""
-    return [name for name in ("sale_time", "row_seq") if name in records.columns]
+    """The RECENCY columns that the records have; a source need not number its rows."""
+    return [name for name in RECENCY if name in records.columns]
 
 
 def latest_records(raw: DataFrame, period: Period, *values: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """How far forecasts on the target grid are from what was sold."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import clip, finite, or_zero, rmse, sum_where
+from tillcast.functions.numbers import clip, finite, or_zero, rmse, sum_where, summed
 from tillcast.operators.baselines import recency
 from tillcast.operators.catalog import Catalog
 from tillcast.operators.grid import listings, on_grid
 from tillcast.operators.joins import lookup
-from tillcast.operators.monthly import monthly_counts, summed
+from tillcast.operators.monthly import monthly_counts
 from tillcast.operators.ordering import top_per_group
 from tillcast.operators.sales import has_pair, is_bare_day, non_returns, valid_sales
 from tillcast.periods import Period
@@ -18,6 +21,11 @@ BASELINE_METHODS = ("last_value", "previous_month", "zero")
 SUBMISSION_FAULTS = ("missing_values", "missing_ids", "unknown_ids", "repeated_ids")
 
 
+def _error_measures() -> list[Column]:
+    bias = F.avg(F.col("prediction") - F.col(COUNT))
+    return [F.count("*").alias("n_rows"), bias.alias("mean_error"), rmse(COUNT, "prediction").alias("rmse")]
+
+
 def with_actuals(grid: DataFrame, raw: DataFrame, month: Period) -> DataFrame:
     """Add to each grid row its pair's capped count in a calendar month, 0 without sales."""
     return on_grid(grid, monthly_counts(valid_sales(raw, month)), COUNT)
@@ -38,6 +46,13 @@ def grid_metrics(grid: DataFrame, scored: DataFrame, mean_label: float) -> DataF
     )
 
 
+def rank_forecasts(forecasts: Mapping[str, DataFrame], actuals: DataFrame) -> DataFrame:
+    """The bias and RMSE per `method`, from each method's grid of predictions and the grid's `actuals`."""
+    offers = (rows.select(F.lit(method).alias("method"), "grid_id", "prediction") for method, rows in forecasts.items())
+    compared = reduce(DataFrame.union, offers).join(actuals.select("grid_id", COUNT), "grid_id")
+    return compared.groupBy("method").agg(*_error_measures()).orderBy("rmse", "method")
+
+
 def submission_report(submission: DataFrame, actuals: DataFrame) -> DataFrame:
     """One row: the grid's `n_rows`, a count of each of the SUBMISSION_FAULTS, `mse` and `rmse`.
 
@@ -64,12 +79,7 @@ def error_breakdown(compared: DataFrame, catalog: Catalog) -> DataFrame:
     return (
         lookup(compared, catalog.lowest_categories(), ["item_id"])
         .groupingSets([["shop_id"], ["item_category_id"], []], "shop_id", "item_category_id")
-        .agg(
-            grain.otherwise("all").alias("grain"),
-            F.count("*").alias("n_rows"),
-            F.avg(F.col("prediction") - F.col(COUNT)).alias("mean_error"),
-            rmse(COUNT, "prediction").alias("rmse"),
-        )
+        .agg(grain.otherwise("all").alias("grain"), *_error_measures())
         .select("grain", F.coalesce("shop_id", "item_category_id").alias("segment_id"), "n_rows", "mean_error", "rmse")
     )
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_of_index, year_of_index
-from tillcast.functions.numbers import or_zero
+from tillcast.functions.numbers import or_zero, summed
 from tillcast.operators.catalog import Catalog
 from tillcast.operators.joins import lookup, spread
-from tillcast.operators.monthly import mean_price, monthly_totals, summed
+from tillcast.operators.monthly import mean_price, monthly_totals
 from tillcast.operators.ordering import number_rows
 from tillcast.operators.sales import has_pair
 from tillcast.periods import Period

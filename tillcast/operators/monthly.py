@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_of_index, window_of, year_of_index
-from tillcast.functions.numbers import COUNT_CAP, clip, or_zero
+from tillcast.functions.numbers import COUNT_CAP, clip, or_zero, summed
 from tillcast.operators.catalog import Catalog
 from tillcast.periods import Windows
 from tillcast.schema import COUNT, MONTH, PAIR, PAIR_MONTH
@@ -25,11 +25,6 @@ def monthly_totals(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def summed(names: Sequence[str]) -> list[Column]:
-    """Aggregates that add up the named columns under their own names."""
-    return [F.sum(name).alias(name) for name in names]
-
-
 def merged_totals(totals: DataFrame, *more: Column) -> DataFrame:
     """Add up the totals of several deliveries, beside any `more` aggregates."""
     return totals.groupBy(*PAIR_MONTH).agg(*summed(TOTALS), *more)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import sum_where
+from tillcast.functions.numbers import sum_where, summed
 from tillcast.operators.catalog import Catalog
-from tillcast.operators.monthly import summed
 from tillcast.operators.ordering import top_per_group
 from tillcast.schema import MONTH
 from tillcast.scratch import materialize

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import dates
-from tillcast.functions.numbers import clip, or_zero, sum_where
+from tillcast.functions.numbers import clip, or_zero, sum_where, summed
 from tillcast.operators.catalog import Catalog
 from tillcast.operators.joins import lookup
-from tillcast.operators.monthly import summed
 from tillcast.operators.quantiles import exact_quantiles
 from tillcast.operators.sales import (
     OUTSIDE,

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import constant_array
+from tillcast.functions.numbers import summed
 from tillcast.operators.catalog import Catalog
 from tillcast.operators.joins import lookup
-from tillcast.operators.monthly import monthly_totals, summed
+from tillcast.operators.monthly import monthly_totals
 from tillcast.operators.quantiles import exact_quantiles
 from tillcast.operators.sales_audits import price_frequencies
 from tillcast.schema import MONTH, PAIR

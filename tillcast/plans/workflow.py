@@ -67,6 +67,10 @@ class Workflow:
     day_formats: Sequence[str] = SALE_DAY_FORMATS
     file_format: str = "csv"
 
+    def __post_init__(self) -> None:
+        if not {"train", "val"} <= set(self.windows):
+            raise ValueError(f"a workflow needs the windows 'train' and 'val', not {list(self.windows)}")
+
     @property
     def splits_folder(self) -> str:
         return files.join(self.work_folder, "splits")

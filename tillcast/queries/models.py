@@ -18,6 +18,7 @@ from tillcast.models.selection import rolling_origin
 from tillcast.models.settings import STANDARD, BoostingSettings
 from tillcast.models.stumps import fit_stumps
 from tillcast.models.unseen_months import score_future_month
+from tillcast.operators import baselines, evaluation
 from tillcast.periods import FORECAST_MONTH, HISTORY, THREE_WAY, TRADING_HISTORY, TRAIN_VAL, Period
 from tillcast.plans import forecasts
 from tillcast.queries.warehouse import Warehouse
@@ -65,6 +66,23 @@ def grid_forecast_from_history(spark: SparkSession, data_dir: Location, output:
     return forecasts.submit_from_history(tables.counts(TRADING_HISTORY), tables.grid(), output, TRADING_HISTORY)
 
 
+def model_against_baselines(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """The grid error of the boosted model and of each baseline, none knowing anything of the validation month.
+
+    The usual evaluation tells the model which pairs sold. This shows how it fares without being told.
+    """
+    tables, history, month = Warehouse(spark, data_dir), TRAIN_VAL["train"], TRAIN_VAL["val"]
+    raw, grid, examples = tables.raw_sales(), tables.grid(), tables.examples(history)
+    candidates = {
+        "boosted_trees": score_future_month(fit_boosted_trees(examples), grid, examples, month),
+        "last_value": baselines.last_value_forecast(raw, grid, month.month_before()),
+        "previous_month": baselines.previous_month_forecast(raw, grid, month.month_before()),
+        "smoothed": baselines.smoothed_forecast(raw, grid, history),
+        "zero": grid.withColumn("prediction", F.lit(0.0)),
+    }
+    return evaluation.rank_forecasts(candidates, evaluation.with_actuals(grid, raw, month))
+
+
 def boosting_loss_curve(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Training and validation error after each tree, to choose the number of trees."""
     train, val = train_and_val(spark, data_dir)

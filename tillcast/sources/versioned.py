@@ -22,6 +22,8 @@ _PARTITION = "part"
 
 @dataclass(frozen=True)
 class _Manifest:
+    """One version of a table: the folder of each partition, and the partitions that it `changed`."""
+
     version: int = 0
     schema: dict | None = None
     folders: dict[str, str] = field(default_factory=dict)

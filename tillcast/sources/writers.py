@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillcast import files, schema
@@ -22,28 +22,25 @@ _FORMAT_OPTIONS = {
     "parquet": {},
 }
 FILE_FORMATS = tuple(_FORMAT_OPTIONS)
-# Part files, partition folders, and the markers and checksums that go with them.
-_OUTPUT_ENTRIES = "{part-*,*=*,_*,.*}"
+# What Spark's writers leave in a folder, finished or not, apart from partition subfolders.
+_OUTPUT_ENTRIES = ("part-*", ".part-*", "_SUCCESS", "._SUCCESS.crc", "_temporary", ".spark-staging-*", "__magic*")
 
 
-def require_replaceable(spark: SparkSession, folder: Location) -> None:
-    """Refuse a folder that holds anything but Spark output, so that a mistyped path destroys nothing."""
-    n_other_entries = files.count_entries(spark, folder) - files.count_entries(spark, folder, _OUTPUT_ENTRIES)
-    if n_other_entries or files.is_file(spark, folder):
-        raise FileExistsError(f"{folder} holds something other than a job's output; name another folder")
-
-
-def _writer(rows: DataFrame, folder: Location, file_format: str) -> DataFrameWriter:
+def _save(rows: DataFrame, folder: Location, file_format: str, partition_column: str | None = None) -> None:
     if file_format not in FILE_FORMATS:
         raise ValueError(f"the file format must be one of {FILE_FORMATS}: {file_format!r}")
-    require_replaceable(rows.sparkSession, folder)
-    return rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format]).mode("overwrite")
+    writer, own_entries = rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format]), _OUTPUT_ENTRIES
+    if partition_column:
+        writer = writer.partitionBy(partition_column).option("partitionOverwriteMode", "static")
+        own_entries += (f"{partition_column}=*",)
+    files.require_replaceable(rows.sparkSession, folder, own_entries)
+    writer.mode("overwrite").save(str(folder))
 
 
 def write_table(rows: DataFrame, folder: Location, file_format: str = "csv") -> int:
     """Write rows and return their number. Sorted rows keep their order over the files' names."""
     written = Observation()
-    _writer(rows.observe(written, F.count(F.lit(1)).alias("n_rows")), folder, file_format).save(str(folder))
+    _save(rows.observe(written, F.count(F.lit(1)).alias("n_rows")), folder, file_format)
     return written.get["n_rows"]
 
 
@@ -56,11 +53,10 @@ def write_partitioned(
     rows: DataFrame, folder: Location, column: str, file_format: str = "csv", expected: Sequence[str] = ()
 ) -> None:
     """Write one subfolder per value of `column` in a single pass. `expected` values get one even if empty."""
-    spark = rows.sparkSession
-    _writer(rows, folder, file_format).option("partitionOverwriteMode", "static").partitionBy(column).save(str(folder))
+    _save(rows, folder, file_format, column)
     for subfolder in (partition_folder(folder, column, value) for value in expected):
-        if not files.exists(spark, subfolder):
-            _writer(rows.drop(column).limit(0), subfolder, file_format).save(subfolder)
+        if not files.exists(rows.sparkSession, subfolder):
+            _save(rows.drop(column).limit(0), subfolder, file_format)
 
 
 def write_grid(grid: DataFrame, folder: Location) -> int:

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.files import Location
-from tillcast.functions.numbers import clip, sum_where
+from tillcast.functions.numbers import clip, sum_where, summed
 from tillcast.models.forecaster import Forecaster
-from tillcast.operators.baselines import latest_records
+from tillcast.operators.baselines import RECENCY
 from tillcast.operators.joins import lookup
-from tillcast.operators.monthly import summed
 from tillcast.operators.ordering import latest_per_key
-from tillcast.operators.sales import valid_sales
+from tillcast.operators.sales import non_returns, valid_sales
 from tillcast.periods import Period
 from tillcast.schema import COUNT, PAIR
 from tillcast.sources.versioned import VersionedTable
@@ -47,15 +46,12 @@ class LiveLastValues(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         no_record = {"sale_time": F.lit(None).cast("timestamp_ntz"), "row_seq": F.lit(None).cast("bigint")}
         self._forecast.replace(_OPENING, self.grid.withColumns({**no_record, COUNT: F.lit(0.0)}))
-        return stream.writeStream.foreachBatch(self._take_batch)
-
-    def _take_batch(self, raw: DataFrame, batch_no: int) -> None:
-        latest = latest_records(raw, self.month, "item_cnt_day").withColumn(COUNT, clip("item_cnt_day"))
-        self._forecast.merge(
-            batch_no,
-            lookup(self.grid, latest.drop("item_cnt_day"), PAIR, "inner"),
-            lambda rows: latest_per_key(rows, self.grid.columns, ["sale_time", "row_seq"]),
-        )
+        records = non_returns(stream, self.month).select(*PAIR, *RECENCY, clip("item_cnt_day").alias(COUNT))
+        return records.writeStream.foreachBatch(self._take_batch)
+
+    def _take_batch(self, records: DataFrame, batch_no: int) -> None:
+        listed = lookup(self.grid, latest_per_key(records, PAIR, RECENCY), PAIR, "inner")
+        self._forecast.merge(batch_no, listed, lambda rows: latest_per_key(rows, self.grid.columns, RECENCY))
 
 
 @dataclass(frozen=True)
@@ -92,10 +88,11 @@ class LiveForecastError(StreamJob):
         )
         self._pairs.replace(_OPENING, pairs.withColumn("units", F.lit(0.0)))
         self._errors.follow(_OPENING, self._pairs, self._shop_errors)
-        return stream.writeStream.foreachBatch(self._take_batch)
+        sales = valid_sales(stream, self.month).select(*PAIR, "item_cnt_day")
+        return sales.writeStream.foreachBatch(self._take_batch)
 
-    def _take_batch(self, raw: DataFrame, batch_no: int) -> None:
-        sold = valid_sales(raw, self.month).groupBy(*PAIR).agg(F.sum("item_cnt_day").alias("units"))
+    def _take_batch(self, sales: DataFrame, batch_no: int) -> None:
+        sold = sales.groupBy(*PAIR).agg(F.sum("item_cnt_day").alias("units"))
         self._pairs.merge(batch_no, sold, self._add_units)
         self._errors.follow(batch_no, self._pairs, self._shop_errors)
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillcast.functions.numbers import summed
 from tillcast.operators.catalog import Catalog
-from tillcast.operators.monthly import counts_from_totals, merged_totals, monthly_totals, summed
+from tillcast.operators.monthly import counts_from_totals, merged_totals, monthly_totals
 from tillcast.operators.sales import assign_splits, valid_sales
 from tillcast.periods import Windows
-from tillcast.schema import MONTH
+from tillcast.schema import MONTH, PAIR_MONTH
 from tillcast.sources.versioned import VersionedTable
 from tillcast.sources.writers import partition_folder, write_table
 from tillcast.streaming.jobs import StreamJob
@@ -43,11 +44,12 @@ class LiveFeatures(StreamJob):
         return self._table("features", F.col(MONTH))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._take_batch)
+        sales = valid_sales(stream).select(*PAIR_MONTH, "item_price", "item_cnt_day")
+        return sales.writeStream.foreachBatch(self._take_batch)
 
-    def _take_batch(self, raw: DataFrame, batch_no: int) -> None:
+    def _take_batch(self, sales: DataFrame, batch_no: int) -> None:
         totals = self._table("totals", F.col(MONTH))
-        totals.merge(batch_no, monthly_totals(valid_sales(raw)), merged_totals)
+        totals.merge(batch_no, monthly_totals(sales), merged_totals)
         self._features.follow(batch_no, totals, lambda rows: self.catalog.describe(counts_from_totals(rows)))
 
 
@@ -73,10 +75,10 @@ class DailyShopTotals(StreamJob):
         return self._table("totals", F.year("sale_day"))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._take_batch)
+        return valid_sales(stream).writeStream.foreachBatch(self._take_batch)
 
-    def _take_batch(self, raw: DataFrame, batch_no: int) -> None:
-        sales, quantity = valid_sales(raw), F.col("item_cnt_day")
+    def _take_batch(self, sales: DataFrame, batch_no: int) -> None:
+        quantity = F.col("item_cnt_day")
         is_late = F.datediff("loaded_at", "sale_day") > self.grace_days
         amounts = {
             "n_sales": F.when(is_late, 0).otherwise(1),
@@ -86,7 +88,7 @@ class DailyShopTotals(StreamJob):
         }
 
         def add_up(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("shop_id", "sale_day").agg(*summed(list(amounts)))
+            return rows.groupBy("shop_id", "sale_day").agg(*summed(amounts))
 
         write_table(sales.where(is_late), partition_folder(self._path("late"), "batch", batch_no), "parquet")
         self._totals.merge(batch_no, add_up(sales.withColumns(amounts)), add_up)
