@@ -14,6 +14,11 @@ SALES_HEADER = ("date", "shop_id", "item_id", "item_price", "item_cnt_day")
 NAMED = list(enumerate(AWKWARD_NAMES))
 
 
+@pytest.fixture(autouse=True)
+def treat_all_files_as_large(monkeypatch):
+    monkeypatch.setattr(readers, "_TOO_SMALL_TO_SPLIT", 0)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_names_are_read_verbatim_in_any_column_order(spark, tmp_path, line_end):
     rows = [(name, number) for number, name in NAMED]

@@ -1,6 +1,7 @@
 """The model queries at their full settings on the stock tables, judged on months that the fit never saw."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -11,6 +12,41 @@ from tests.shop import read_csv_parts
 from tillcast.models.forecaster import Forecaster
 from tillcast.queries import models, sql_for, steps, with_shared_views
 
+VALIDATION_SCORERS = (
+    steps.clipped_validation_scores,
+    models.random_forest_forecast,
+    models.per_shop_models,
+    models.train_with_custom_settings,
+)
+WRITERS = (
+    models.tune_model_settings,
+    models.score_with_saved_model,
+    models.score_test_grid,
+    models.grid_forecast_from_history,
+)
+OTHERS = (
+    models.rolling_origin_evaluation,
+    models.boosting_loss_curve,
+    models.feature_importance,
+    models.model_against_baselines,
+    steps.fitted_model_summary,
+    steps.reloaded_model_scores,
+)
+
+
+@pytest.fixture(scope="module")
+def output(tmp_path_factory):
+    return {query: tmp_path_factory.mktemp(query.__name__) for query in WRITERS}
+
+
+@pytest.fixture(scope="module")
+def rows_from(spark, medium_tables, output):
+    """The queries run side by side, since a fit on small data mostly waits for its next job."""
+    calls = {query: [output[query]] if query in output else [] for query in WRITERS + VALIDATION_SCORERS + OTHERS}
+    with ThreadPoolExecutor(4) as pool:
+        started = {query: pool.submit(query, spark, medium_tables, *extra) for query, extra in calls.items()}
+        yield lambda query: started[query].result().toPandas()
+
 
 @pytest.fixture(scope="module")
 def examples(medium_tables):
@@ -27,30 +63,39 @@ def rmse(actual, predicted):
     return float(np.sqrt(np.mean((actual - predicted) ** 2)))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        steps.clipped_validation_scores,
-        models.random_forest_forecast,
-        models.per_shop_models,
-        models.train_with_custom_settings,
-    ],
-)
-def test_validation_scores_beat_the_mean_label(spark, medium_tables, examples, base_rmse, query):
-    scored = query(spark, medium_tables).toPandas()
+def submitted_values(folder):
+    return [float(value) for _, value in read_csv_parts(folder)[1]]
+
+
+@pytest.mark.parametrize("query", VALIDATION_SCORERS)
+def test_validation_scores_beat_the_mean_label(rows_from, examples, base_rmse, query):
+    scored = rows_from(query)
     assert len(scored) == len(examples["val"]) and scored.prediction.notna().all()
     assert rmse(scored.item_cnt_month, scored.prediction) < 0.9 * base_rmse
 
 
-def test_a_saved_model_scores_all_examples_as_before(spark, medium_tables, examples):
-    scored = models.score_with_saved_model(spark, medium_tables).toPandas()
+def test_a_saved_model_scores_all_examples_as_before(rows_from, examples):
+    scored = rows_from(models.score_with_saved_model)
     assert len(scored) == len(examples["train"]) + len(examples["val"])
     assert scored.prediction.equals(scored.prediction_before_save)
     assert scored.clipped_prediction.equals(scored.prediction.clip(0, 20))
 
 
-def test_the_loss_curve_falls(spark, medium_tables, base_rmse):
-    curve = models.boosting_loss_curve(spark, medium_tables).toPandas()
+def test_separate_fits_and_a_reloaded_one_score_alike(rows_from):
+    reloaded = rows_from(steps.reloaded_model_scores)
+    assert reloaded.prediction.equals(reloaded.prediction_before_save)
+    clipped = rows_from(steps.clipped_validation_scores).prediction
+    assert sorted(reloaded.prediction.clip(0, 20)) == pytest.approx(sorted(clipped))
+
+
+def test_the_standard_model_fits_its_examples(rows_from, examples):
+    [summary] = rows_from(steps.fitted_model_summary).itertuples()
+    assert (summary.n_trees, summary.n_train) == (50, len(examples["train"]))
+    assert summary.rmse < 0.8 * summary.base_rmse
+
+
+def test_the_loss_curve_falls(rows_from, base_rmse):
+    curve = rows_from(models.boosting_loss_curve)
     assert curve.n_trees.tolist() == list(range(1, 51)) and curve.train_mse.is_monotonic_decreasing
     assert curve.index[curve.is_best].tolist() == [curve.val_mse.idxmin()]
     last = curve.iloc[-1]
@@ -58,31 +103,31 @@ def test_the_loss_curve_falls(spark, medium_tables, base_rmse):
     assert last.train_mse < 0.8 * last.base_train_mse and last.val_mse < 0.8 * last.base_val_mse
 
 
-def test_the_price_matters_most(spark, medium_tables, examples):
-    ranked = models.feature_importance(spark, medium_tables).toPandas().sort_values("importance_rank")
+def test_the_price_matters_most(rows_from, examples):
+    ranked = rows_from(models.feature_importance).sort_values("importance_rank")
     assert len(ranked) == 7 and ranked.feature.iloc[0] == "item_price"
     assert ranked.importance.sum() == pytest.approx(1) and set(ranked.n_train) == {len(examples["train"])}
 
 
-def test_only_the_best_settings_are_tested_and_saved(spark, medium_tables, tmp_path):
-    trials = models.tune_model_settings(spark, medium_tables, tmp_path).toPandas()
+def test_only_the_best_settings_are_tested_and_saved(spark, rows_from, output):
+    trials, folder = rows_from(models.tune_model_settings), output[models.tune_model_settings]
     [best] = trials[trials.is_best].itertuples()
     assert best.val_rmse == trials.val_rmse.min() < 0.9 * best.base_val_rmse
     assert trials.test_rmse.notna().equals(trials.is_best)
-    saved = Forecaster.load(spark, tmp_path / "model")
+    saved = Forecaster.load(spark, folder / "model")
     assert (saved.n_trees, saved.settings["max_depth"]) == (best.n_trees, best.max_depth)
-    assert len(json.loads((tmp_path / "metrics.json").read_text())["candidates"]) == len(trials) == 4
+    assert len(json.loads((folder / "metrics.json").read_text())["candidates"]) == len(trials) == 4
 
 
-def test_the_error_is_stable_over_three_months(spark, medium_tables):
-    months = models.rolling_origin_evaluation(spark, medium_tables).toPandas()
+def test_the_error_is_stable_over_three_months(rows_from):
+    months = rows_from(models.rolling_origin_evaluation)
     assert months.date_block_num.tolist() == [32, 33, 34]
     assert (months.n_train + months.n_val).tolist()[:-1] == months.n_train.tolist()[1:]
     assert (months.rmse < 0.9 * months.base_rmse).all()
 
 
-def test_the_future_month_is_scored_from_each_items_latest_examples(spark, medium_tables, tmp_path):
-    scored = models.score_test_grid(spark, medium_tables, tmp_path).toPandas().sort_values("grid_id")
+def test_the_future_month_is_scored_from_each_items_latest_examples(rows_from, output, medium_tables):
+    scored = rows_from(models.score_test_grid).sort_values("grid_id")
     statement = """
         SELECT grid_id, CASE WHEN shop_id IS NOT NULL THEN price END AS price FROM forecast_grid LEFT JOIN (
             SELECT item_id, avg(item_price) AS price FROM features WHERE date_block_num < 35 AND item_price IS NOT NULL
@@ -94,20 +139,20 @@ def test_the_future_month_is_scored_from_each_items_latest_examples(spark, mediu
     assert scored.prediction.between(0, 20).all() and (scored.prediction[scored.item_price.isna()] == 0).all()
     median = scored.item_price.median()
     assert scored.prediction[scored.item_price < median].mean() > scored.prediction[scored.item_price > median].mean()
-    assert [float(value) for _, value in read_csv_parts(tmp_path)[1]] == scored.prediction.tolist()
+    assert submitted_values(output[models.score_test_grid]) == scored.prediction.tolist()
 
 
-def test_the_history_model_beats_forecasting_zero(spark, medium_tables, tmp_path):
-    rows = models.grid_forecast_from_history(spark, medium_tables, tmp_path).toPandas().sort_values("grid_id")
-    error = rmse(rows.item_cnt_month, rows.val_prediction)
+def test_the_history_model_beats_forecasting_zero(rows_from, output):
+    rows = rows_from(models.grid_forecast_from_history).sort_values("grid_id")
+    error, folder = rmse(rows.item_cnt_month, rows.val_prediction), output[models.grid_forecast_from_history]
     assert error < rmse(rows.item_cnt_month, 0)
-    assert json.loads((tmp_path / "metrics.json").read_text())["rmse"] == pytest.approx(error)
-    assert [float(value) for _, value in read_csv_parts(tmp_path / "submission")[1]] == rows.forecast.tolist()
+    assert json.loads((folder / "metrics.json").read_text())["rmse"] == pytest.approx(error)
+    assert submitted_values(folder / "submission") == rows.forecast.tolist()
 
 
-def test_the_model_is_ranked_among_the_baselines_on_the_same_grid(spark, awkward_tables):
-    ranked = models.model_against_baselines(spark, awkward_tables).toPandas().set_index("method")
-    backtest = run_sql(sql_for("baseline_backtest"), awkward_tables).to_pandas().query("date_block_num == 34")
+def test_the_model_is_ranked_among_the_baselines_on_the_same_grid(rows_from, medium_tables):
+    ranked = rows_from(models.model_against_baselines).set_index("method")
+    backtest = run_sql(sql_for("baseline_backtest"), medium_tables).to_pandas().query("date_block_num == 34")
     assert ranked.rmse[backtest.method].tolist() == pytest.approx(backtest.rmse.tolist())
     assert set(ranked.index) == {*backtest.method, "smoothed", "boosted_trees"}
     assert set(ranked.n_rows) == set(backtest.n_rows) and ranked.rmse.is_monotonic_increasing

@@ -136,6 +136,7 @@ def test_a_stopped_run_continues_at_the_unfinished_stage(spark, source_folder, t
     assert ran(workflow.run(until="prepare")) == ["prepare"]
     assert stamps(workflow.splits_folder) == split_files
 
+    # Made-up damage: first a part file that was cut short, then a receipt.
     next(Path(workflow.prepared_folder, "train").glob("part-*")).write_text("cut sho")
     assert workflow.run_stage("prepare") == (True, {"train": 2, "val": 3})
     Path(workflow.work_folder, "receipts", "prepare.json").write_text("")

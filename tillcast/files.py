@@ -55,6 +55,12 @@ def make_temporary_folder(spark: SparkSession, parent: Location, prefix: str) ->
     return folder
 
 
+def total_size(spark: SparkSession, location: Location) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def count_entries(spark: SparkSession, folder: Location, pattern: str = "*") -> int:
     """How many entries of a folder match a glob; 0 if the folder is missing."""
     return len(_matches(spark, folder, pattern))

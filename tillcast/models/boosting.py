@@ -9,7 +9,6 @@ import logging
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import constant_array
 from tillcast.functions.numbers import band
 from tillcast.models.examples import LABEL, WEIGHT, weight_of, weighted_mean
-from tillcast.models.losses import Distribution, loss_for
+from tillcast.models.losses import Distribution, Loss, loss_for
 from tillcast.models.settings import BoostingSettings
 from tillcast.models.trees import Tree, grow_tree
 from tillcast.scratch import checkpoint
@@ -77,17 +76,20 @@ def _is_drawn(share: float, seed: int, draw_no: int) -> Column:
 
 
 class _Residuals:
-    """The cached rows, each with what the trees so far leave of its label and whether it is `sampled`."""
+    """The cached rows, each with the `residual` that the trees so far leave of its label."""
 
-    def __init__(self, rows: DataFrame, settings: BoostingSettings) -> None:
-        self._rows, self._settings, self._n_updates = rows.withColumn("sampled", ~F.col("held_out")), settings, 0
+    def __init__(self, rows: DataFrame, n_inputs: int, settings: BoostingSettings) -> None:
+        self._rows = rows.withColumns({"sampled": ~F.col("held_out"), "gradient": F.lit(0.0)})
+        self._n_inputs, self._settings, self._n_updates = n_inputs, settings, 0
         self._cached: list[DataFrame] = []
 
-    def subtract(self, tree: Tree) -> None:
-        """Take a tree's values off the residuals, and draw the sample for the next tree."""
+    def subtract(self, tree: Tree, next_loss: Loss) -> None:
+        """Take a tree's values off the residuals, and set the gradient and the sample for the next tree."""
         self._n_updates += 1
+        residual = F.col("residual") - constant_array(tree.values, "double")[F.col("leaf")]
         changes = {
-            "residual": F.col("residual") - constant_array(tree.values, "double")[F.col("leaf")],
+            "residual": residual,
+            "gradient": next_loss.gradient(residual) * F.col(WEIGHT),
             "sampled": ~F.col("held_out") & _is_drawn(self._settings.subsample, self._settings.seed, self._n_updates),
         }
         rows = _with_leaf(self._rows, tree).withColumns(changes).select(*self._rows.columns)
@@ -97,15 +99,15 @@ class _Residuals:
         if len(self._cached) > 2:
             self._cached.pop(0).unpersist()
 
-    def histogram(self, gradient: Column, shape: tuple[int, int], tree: Tree) -> np.ndarray:
+    def histogram(self, tree: Tree) -> np.ndarray:
         """The sampled rows' summed gradients and weights per leaf, input and bin."""
         totals = (
-            _with_leaf(self._rows.where("sampled").withColumn("gradient", gradient), tree)
+            _with_leaf(self._rows.where("sampled"), tree)
             .selectExpr("leaf", "gradient", WEIGHT, "posexplode_outer(bins) AS (input_no, bin_no)")
             .groupBy("leaf", "input_no", "bin_no")
             .sum("gradient", WEIGHT)
         )
-        histogram = np.zeros((2, len(tree.cuts) + 1, *shape))
+        histogram = np.zeros((2, len(tree.cuts) + 1, self._n_inputs, self._settings.max_bins + 1))
         for leaf, input_no, bin_no, *sums in totals.collect():
             histogram[:, leaf, input_no, bin_no] = sums
         return histogram
@@ -141,10 +143,9 @@ def _add_trees(residuals: _Residuals, n_inputs: int, settings: BoostingSettings)
     summary["residual"] -= ensemble.start
 
     for tree_no in range(1, settings.n_estimators + 1):
-        residuals.subtract(tree)
         loss = loss.adapted_to(_distribution(summary[~summary.held_out]))
-        gradient = loss.gradient(F.col("residual")) * F.col(WEIGHT)
-        tree = grow_tree(partial(residuals.histogram, gradient, (n_inputs, settings.max_bins + 1)), limits, random)
+        residuals.subtract(tree, loss)
+        tree = grow_tree(residuals.histogram, limits, random)
 
         summary, steps = residuals.summary(tree), np.zeros(len(tree.values))
         for leaf, sample in summary[summary.sampled].groupby("leaf"):
@@ -176,5 +177,5 @@ def boost(binned: DataFrame, bins: Sequence[str], settings: BoostingSettings, id
         weight_of(binned).alias(WEIGHT),
         F.xxhash64(*(F.col(name).cast("float") for name in (*bins, LABEL, *identity))).alias("row_key"),
     ).withColumn("held_out", _is_drawn(held_out_share, settings.seed, 0))
-    with closing(_Residuals(checkpoint(rows), settings)) as residuals:
+    with closing(_Residuals(checkpoint(rows), len(bins), settings)) as residuals:
         return _add_trees(residuals, len(bins), settings)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.models.binning import with_values
 from tillcast.models.examples import LABEL, WEIGHT, weight_of, weighted_mean
 from tillcast.models.forecaster import Forecaster
+from tillcast.sources.results import result_table
 
 
 def _boosted_trees(model: Forecaster) -> GBTRegressionModel:
@@ -38,7 +39,8 @@ def loss_curve(model: Forecaster, train: DataFrame, val: DataFrame) -> DataFrame
     train_mse, val_mse = staged_errors(model, train), staged_errors(model, val)
     sizes = range(1, model.n_trees + 1)
     best = None if val_mse[0] is None else min(sizes, key=val_mse.__getitem__)
-    return train.sparkSession.createDataFrame(
+    return result_table(
+        train.sparkSession,
         [(size, train_mse[size], val_mse[size], train_mse[0], val_mse[0], size == best) for size in sizes],
         "n_trees bigint, train_mse double, val_mse double, base_train_mse double, base_val_mse double, is_best boolean",
     )
@@ -55,7 +57,8 @@ def feature_importance(model: Forecaster, train: DataFrame) -> DataFrame:
     removed = sum(drop * tree.featureImportances.toArray() for drop, tree in zip(drops, trees, strict=True))
     shares = dict(zip(model.inputs, (removed / (removed.sum() or 1.0)).tolist(), strict=True))
     ranking = sorted(shares, key=lambda name: (-shares[name], name))
-    return train.sparkSession.createDataFrame(
+    return result_table(
+        train.sparkSession,
         [(name, shares[name], rank, model.n_train) for rank, name in enumerate(ranking, 1)],
         "feature string, importance double, importance_rank bigint, n_train bigint",
     )

@@ -24,6 +24,7 @@ from tillcast.operators.joins import lookup, spread
 from tillcast.parallel import side_by_side
 from tillcast.schema import quoted
 from tillcast.scratch import materialize
+from tillcast.sources.results import result_table
 
 # A fit within one task needs about 100 bytes per cell.
 MOST_CELLS_PER_TASK = 2_000_000
@@ -81,7 +82,7 @@ def _fit_across_the_cluster(
         return shop_id, boost(cells.where(F.col("shop_id") == shop_id), bin_names, settings).to_json()
 
     spark = cells.sparkSession
-    return spark.createDataFrame(side_by_side(spark, fit_shop, shops), _FITS)
+    return result_table(spark, side_by_side(spark, fit_shop, shops), _FITS)
 
 
 def fit_per_shop(

@@ -13,6 +13,7 @@ from tillcast.models.forecaster import Forecaster
 from tillcast.models.settings import STANDARD, BoostingSettings
 from tillcast.parallel import side_by_side
 from tillcast.schema import MONTH
+from tillcast.sources.results import result_table
 
 
 @dataclass(frozen=True)
@@ -63,4 +64,4 @@ def rolling_origin(examples: DataFrame, months: Sequence[int], settings: Boostin
 
     spark = examples.sparkSession
     columns = f"{MONTH} bigint, n_train bigint, n_val bigint, base_rmse double, rmse double"
-    return spark.createDataFrame(side_by_side(spark, run, months), columns)
+    return result_table(spark, side_by_side(spark, run, months), columns)

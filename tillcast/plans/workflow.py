@@ -46,7 +46,7 @@ class _Stage(NamedTuple):
 def fingerprint(spark: SparkSession, locations: Sequence[str]) -> list[int] | None:
     """A digest of the names, sizes and change times of all files below the locations; None if one is missing.
 
-    Executors list the files and no content is read.
+    Only the listing is read, so this stays cheap however large the files are.
     """
     if not all(files.exists(spark, location) for location in locations):
         return None

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
+from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from tillcast.plans import forecasts
 from tillcast.queries.warehouse import Warehouse
 from tillcast.schema import COUNT, MONTH, PAIR
 from tillcast.scratch import materialize, output_location
+from tillcast.sources.results import result_table
 from tillcast.sources.writers import write_submission
 
 EXAMPLE_COLUMNS = (*PAIR, "item_category_id", COUNT)
@@ -100,8 +102,10 @@ def tune_model_settings(spark: SparkSession, data_dir: Location, output: Locatio
     examples = Warehouse(spark, data_dir).examples(HISTORY)
     train, val, test = (in_months(examples, period) for period in THREE_WAY.values())
     records = forecasts.choose_settings(train, val, test, TUNING_CANDIDATES, output or output_location(spark, "tuning"))
-    return spark.createDataFrame(
-        [record | record["settings"] | {"n_trees": record["settings"]["n_estimators"]} for record in records],
+    reported = itemgetter("n_estimators", "max_depth", "base_val_rmse", "val_rmse", "is_best", "test_rmse")
+    return result_table(
+        spark,
+        [reported(record | record["settings"]) for record in records],
         "n_trees bigint, max_depth bigint, base_val_rmse double, val_rmse double, is_best boolean, test_rmse double",
     )
 
@@ -141,7 +145,8 @@ def exact_boosted_stumps(spark: SparkSession, data_dir: Location) -> DataFrame:
     """
     train = Warehouse(spark, data_dir).examples(TRAIN_VAL["train"])
     model = fit_stumps(train.withColumn("item_price", F.col("item_price").cast("float")), STUMP_INPUTS)
-    return spark.createDataFrame(
+    return result_table(
+        spark,
         [(number, *stump) for number, stump in enumerate(model.stumps, 1)],
         "round_no bigint, input_no bigint, threshold double, left_step double, right_step double, train_mse double",
     )

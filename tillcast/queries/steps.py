@@ -23,6 +23,7 @@ from tillcast.queries.warehouse import Warehouse
 from tillcast.schema import COUNT, MONTH, PAIR, PAIR_MONTH, SUBMISSION
 from tillcast.scratch import temporary_folder
 from tillcast.sources import readers, writers
+from tillcast.sources.results import result_table
 
 
 def _raw(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -87,7 +88,7 @@ def last_month_flags(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 
 def flagged_records(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """The records that `last_month_flags` marks."""
+    """The records that are flagged as lying in the last full month."""
     return last_month_flags(spark, data_dir).where("is_last_month")
 
 
@@ -151,7 +152,8 @@ def fitted_model_summary(spark: SparkSession, data_dir: Location) -> DataFrame:
     train = Warehouse(spark, data_dir).examples(TRAIN_VAL["train"])
     model = fit_boosted_trees(train)
     error = hold_out_error(model, train)
-    return spark.createDataFrame(
+    return result_table(
+        spark,
         [(model.n_trees, model.n_train, error.base_rmse, error.rmse)],
         "n_trees bigint, n_train bigint, base_rmse double, rmse double",
     )
@@ -205,13 +207,13 @@ def grid_with_scores(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 
 def zero_filled_scores(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """`grid_with_scores` with 0 for a missing count or prediction."""
+    """The scored grid with 0 for a missing count or prediction."""
     tables = Warehouse(spark, data_dir)
     return grid.on_grid(tables.grid(), _scored_by_shop_mean(tables), COUNT, "prediction")
 
 
 def counts_by_id(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """`zero_filled_scores` cut down to the two columns of a submission."""
+    """The zero-filled grid, cut down to the two columns of a submission."""
     return zero_filled_scores(spark, data_dir).select(*SUBMISSION)
 
 
@@ -227,7 +229,7 @@ def last_value_mse(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 
 def last_value_rmse(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """The root of `last_value_mse`."""
+    """The last-value forecast's RMSE over the grid in the validation month."""
     return last_value_against_actuals(Warehouse(spark, data_dir)).agg(numbers.rmse(COUNT, "prediction").alias("rmse"))
 
 
@@ -254,7 +256,7 @@ def written_submission(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 
 def written_metrics(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """`last_value_rmse` as it reads back from a metrics file."""
+    """The last-value forecast's RMSE as it reads back from a metrics file."""
     file = files.join(temporary_folder(spark), "metrics.json")
     files.write_json(spark, file, last_value_rmse(spark, data_dir).first().asDict())
     return spark.read.schema("rmse double").json(file, multiLine=True)

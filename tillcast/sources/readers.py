@@ -22,6 +22,7 @@ SOURCE_HEADERS = {"sale_date": "date", "grid_id": "ID"}
 CSV_DIALECT = {"header": True, "escape": '"', "enforceSchema": False}
 # Other tools' spellings of a missing number, in lower case.
 MISSING_NUMBERS = ("na", "n/a", "#n/a", "<na>", "null")
+_TOO_SMALL_TO_SPLIT = 4 * 2**20
 _TASK_SIZED_FILE = 256 * 2**20
 
 
@@ -32,9 +33,11 @@ def _is_parquet(spark: SparkSession, location: Location) -> bool:
 def _should_read_whole_files(spark: SparkSession, location: Location) -> bool:
     """Whether to give each CSV file to one task, which is the only way to follow quoted line breaks.
 
-    That costs nothing if there are many modest files. Otherwise a quick pass over the bare text looks
-    for a line that ends within quotes.
+    That costs nothing if the files are tiny, or many and modest. Otherwise a quick pass over the bare
+    text looks for a line that ends within quotes.
     """
+    if files.total_size(spark, location) <= _TOO_SMALL_TO_SPLIT:
+        return True
     if files.count_entries(spark, location, "[^_.]*") >= spark.sparkContext.defaultParallelism:
         [largest] = spark.read.format("binaryFile").load(str(location)).agg(F.max("length")).first()
         if largest <= _TASK_SIZED_FILE:
@@ -102,21 +105,21 @@ def read_sales(spark: SparkSession, location: Location, multiline: bool | None =
 def read_catalog(spark: SparkSession, source_folder: Location) -> Catalog:
     """The item and category files of a source folder, with their names exactly as written."""
     return Catalog(
-        read_table(spark, files.join(source_folder, ITEMS_FILE), schema.ITEMS, multiline=True),
-        read_table(spark, files.join(source_folder, CATEGORIES_FILE), schema.CATEGORIES, multiline=True),
+        read_table(spark, files.join(source_folder, ITEMS_FILE), schema.ITEMS),
+        read_table(spark, files.join(source_folder, CATEGORIES_FILE), schema.CATEGORIES),
     )
 
 
 def read_grid(spark: SparkSession, source_folder: Location) -> DataFrame:
     """The target grid of a source folder."""
-    return read_table(spark, files.join(source_folder, GRID_FILE), schema.GRID, multiline=False).select(*schema.GRID)
+    return read_table(spark, files.join(source_folder, GRID_FILE), schema.GRID).select(*schema.GRID)
 
 
 def read_features(spark: SparkSession, folder: Location) -> DataFrame:
     """One prepared folder of monthly features."""
-    return read_table(spark, folder, schema.FEATURES, optional=("item_name", "item_category_name"), multiline=True)
+    return read_table(spark, folder, schema.FEATURES, optional=("item_name", "item_category_name"))
 
 
 def read_submission(spark: SparkSession, location: Location) -> DataFrame:
     """A submission, as `grid_id` and the submitted count."""
-    return read_table(spark, location, schema.SUBMISSION, multiline=False)
+    return read_table(spark, location, schema.SUBMISSION)
