@@ -19,7 +19,7 @@ from tillcast.models.factors import fit_factors
 from tillcast.models.fitting import TrainingSet, fit_boosted_trees
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.per_shop import fit_per_shop
-from tillcast.models.selection import rolling_origin
+from tillcast.models.selection import rolling_origin, try_settings
 from tillcast.models.settings import BoostingSettings
 from tillcast.models.stumps import fit_stumps
 from tillcast.models.unseen_months import forecast_from_history, lagged_examples
@@ -214,6 +214,14 @@ def test_stumps_equal_an_exhaustive_search(examples, frame, n_stumps, examples_p
     assert np.mean((scores(fitted, with_twin) - label) ** 2) == pytest.approx(fitted.stumps[-1].train_mse)
 
 
+def test_a_candidate_cut_from_a_longer_fit_equals_its_own_fit(spark, model, examples, tmp_path):
+    candidates = [SMALL, replace(SMALL, n_estimators=5), replace(SMALL, n_estimators=1, init="zero")]
+    trials = try_settings(examples, examples, candidates)
+    assert [trial.model.n_trees for trial in trials] == [trial.settings.n_estimators for trial in trials] == [5, 3, 1]
+    trials[1].model.save(spark, tmp_path)
+    assert scores(Forecaster.load(spark, tmp_path), examples) == pytest.approx(scores(model, examples), rel=1e-12)
+
+
 def test_a_held_out_month_sees_only_earlier_months(examples, frame):
     found = rolling_origin(examples, [3, 7], SMALL).collect()
     earlier, held_out = frame[LABEL][frame[MONTH] < 3], frame[LABEL][frame[MONTH] == 3]

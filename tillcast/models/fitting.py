@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.ml import PipelineModel, Transformer
@@ -27,6 +27,7 @@ _MLLIB_COLUMNS = {"featuresCol": _VECTOR, "labelCol": LABEL, "weightCol": WEIGHT
 # Boosting starts a job per tree level, so tiny tasks cost more in scheduling than they save.
 _FEWEST_CELLS_PER_TASK = 20_000
 _MOST_CELLS_PER_TASK = 1_000_000
+_TREES_PER_CHECKPOINT = 20
 
 
 @dataclass(frozen=True)
@@ -75,6 +76,7 @@ class TrainingSet:
             maxDepth=settings.max_depth,
             stepSize=settings.learning_rate / 2,
             seed=settings.seed,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
         )
         assembler, trees = self._fit_on_cells(regressor)
         return self._forecaster([assembler, trees], asdict(settings), trees.getNumTrees)
@@ -102,6 +104,21 @@ def fit_boosted_trees(examples: DataFrame, settings: BoostingSettings = STANDARD
     return TrainingSet.of(examples, settings.max_bins).fit_boosted_trees(settings)
 
 
+def leading_trees(model: Forecaster, n_trees: int) -> Forecaster:
+    """The model that a fit under the same plain settings would have given had it stopped at `n_trees`."""
+    if n_trees >= model.n_trees:
+        return model
+    *encoders, boosted = model.pipeline.stages
+    trees = [
+        tree.setFeaturesCol(_VECTOR).setPredictionCol(f"_tree_{number}")
+        for number, tree in enumerate(boosted.trees[:n_trees])
+    ]
+    terms = (f"{weight!r}d * _tree_{number}" for number, weight in enumerate(boosted.treeWeights[:n_trees]))
+    total = SQLTransformer(statement=f"SELECT *, {' + '.join(terms)} AS {SCORE} FROM __THIS__")
+    settings = model.settings | {"n_estimators": n_trees}
+    return replace(model, pipeline=PipelineModel([*encoders, *trees, total]), settings=settings, n_trees=n_trees)
+
+
 def fit_random_forest(examples: DataFrame, n_trees: int = 100, max_depth: int = 5, seed: int = 42) -> Forecaster:
     """Fit a random forest. It averages labels, so its scores never leave their range."""
     return TrainingSet.of(examples).fit_random_forest(n_trees, max_depth, seed)

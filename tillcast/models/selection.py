@@ -1,14 +1,16 @@
 """Choosing settings, and seeing how stable a model's error is, on months that the fit never saw."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import rmse
 from tillcast.models.examples import LABEL
-from tillcast.models.fitting import TrainingSet, fit_boosted_trees
+from tillcast.models.fitting import TrainingSet, fit_boosted_trees, leading_trees
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.settings import STANDARD, BoostingSettings
 from tillcast.parallel import side_by_side
@@ -41,16 +43,24 @@ def hold_out_error(model: Forecaster, examples: DataFrame, clipped: bool = False
 
 
 def try_settings(train: DataFrame, val: DataFrame, candidates: Sequence[BoostingSettings]) -> list[Trial]:
-    """Fit every candidate and rank them by clipped validation RMSE; ties go to the smaller model."""
+    """Rank the candidates by clipped validation RMSE; ties go to the smaller model.
+
+    Plain candidates that differ only in their number of trees share one fit, the longest.
+    """
     if val.isEmpty():
         raise ValueError("there are no validation examples to compare the settings on")
     training_sets = {bins: TrainingSet.of(train, bins) for bins in {settings.max_bins for settings in candidates}}
+    families = defaultdict(list)
+    for settings in candidates:
+        families[replace(settings, n_estimators=1) if settings.is_plain else settings].append(settings)
 
-    def run(settings: BoostingSettings) -> Trial:
-        model = training_sets[settings.max_bins].fit_boosted_trees(settings)
-        return Trial(settings, model, hold_out_error(model, val, clipped=True))
+    def run(family: list[BoostingSettings]) -> list[Trial]:
+        longest = max(family, key=lambda settings: settings.n_estimators)
+        fitted = training_sets[longest.max_bins].fit_boosted_trees(longest)
+        models = {settings: leading_trees(fitted, settings.n_estimators) for settings in family}
+        return [Trial(settings, model, hold_out_error(model, val, clipped=True)) for settings, model in models.items()]
 
-    trials = side_by_side(train.sparkSession, run, candidates)
+    trials = chain.from_iterable(side_by_side(train.sparkSession, run, families.values()))
     return sorted(trials, key=lambda t: (t.validation.rmse, t.settings.n_estimators, t.settings.max_depth))
 
 

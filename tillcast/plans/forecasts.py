@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast import files
 from tillcast.files import Location
+from tillcast.functions.columns import computed_once
 from tillcast.functions.dates import parse_moment
 from tillcast.functions.numbers import clip, rmse
 from tillcast.models.fitting import fit_boosted_trees
@@ -43,12 +44,21 @@ class InvalidSubmission(ValueError):
 
 
 def submit_last_values(spark: SparkSession, source_folder: Location, output_folder: Location, month: Period) -> Report:
-    """Write the last-value forecast from `month` as a submission, setting aside unreadable dates."""
-    raw = read_sales(spark, files.join(source_folder, SALES_FILE))
-    forecast = last_value_forecast(raw, read_grid(spark, source_folder), month)
+    """Write the last-value forecast from `month` as a submission, setting aside unreadable dates.
+
+    The sales files are parsed once, keeping only the rows that either output needs.
+    """
+    moment = F.col("sale_time")
+    needed = materialize(
+        read_sales(spark, files.join(source_folder, SALES_FILE))
+        .withColumn("sale_time", computed_once(parse_moment("sale_date")))
+        .where(moment.isNull() | month.contains(moment))
+    )
+    forecast = last_value_forecast(needed, read_grid(spark, source_folder), month)
+    unreadable = needed.where(moment.isNull()).drop("sale_time")
     report = {
         "n_rows": write_submission(forecast, files.join(output_folder, SUBMISSION)),
-        "n_set_aside": write_table(raw.where(parse_moment("sale_date").isNull()), files.join(output_folder, SET_ASIDE)),
+        "n_set_aside": write_table(unreadable, files.join(output_folder, SET_ASIDE)),
     }
     log.info("last-value submission: %s", report)
     return report
