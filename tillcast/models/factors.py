@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import summed
+from tillcast.operators.joins import laid_out_for_many_passes
 from tillcast.schema import COUNT, PAIR
 from tillcast.scratch import cached, materialize
 
@@ -26,9 +27,9 @@ def fit_factors(counts: DataFrame, n_sweeps: int = 10) -> DataFrame:
     item_factor = F.sum("total").over(of_item) / F.sum(n_cells * F.col("shop_factor")).over(of_item)
     per_shop = (*summed(["n_cells"]), (F.sum("total") / F.sum(n_cells * F.col("item_factor"))).alias("shop_factor"))
     per_item = (*summed(["n_cells"]), F.max("item_factor").alias("item_factor"))
-    pairs = counts.groupBy(*PAIR).agg(F.count("*").alias("n_cells"), F.sum(COUNT).alias("total"))
+    pairs = materialize(counts.groupBy(*PAIR).agg(F.count("*").alias("n_cells"), F.sum(COUNT).alias("total")))
 
-    with cached(pairs.repartition("item_id").sortWithinPartitions("item_id")) as pairs:
+    with cached(laid_out_for_many_passes(pairs, pairs.count(), "item_id")) as pairs:
         with_shops = pairs.withColumn("shop_factor", F.lit(1.0))
         for _ in range(n_sweeps):
             with_items = with_shops.withColumn("item_factor", item_factor)

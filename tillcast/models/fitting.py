@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -18,15 +17,13 @@ from tillcast.models.boosting import ENSEMBLE_TYPE, boost, score_sql
 from tillcast.models.examples import LABEL, WEIGHT, input_names
 from tillcast.models.forecaster import SCORE, Forecaster
 from tillcast.models.settings import STANDARD, BoostingSettings
+from tillcast.operators.joins import laid_out_for_many_passes
 from tillcast.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 _VECTOR = "_bins"
 _MLLIB_COLUMNS = {"featuresCol": _VECTOR, "labelCol": LABEL, "weightCol": WEIGHT, "predictionCol": SCORE}
-# Boosting starts a job per tree level, so tiny tasks cost more in scheduling than they save.
-_FEWEST_CELLS_PER_TASK = 20_000
-_MOST_CELLS_PER_TASK = 1_000_000
 _TREES_PER_CHECKPOINT = 20
 
 
@@ -49,12 +46,8 @@ class TrainingSet:
         bucketizer = binning.fit_bucketizer(examples, inputs, max_bins)
         cells = checkpoint(binning.to_cells(bucketizer.transform(binning.with_values(examples, inputs)), inputs))
         n_cells, n_examples, total = cells.agg(F.count("*"), F.sum(WEIGHT), F.sum(F.col(LABEL) * F.col(WEIGHT))).first()
-
-        n_cores = examples.sparkSession.sparkContext.defaultParallelism
-        n_tasks = math.ceil(min(n_cells / _FEWEST_CELLS_PER_TASK, max(n_cores, n_cells / _MOST_CELLS_PER_TASK)))
         # MLlib draws its samples by position, so a layout that follows from the content makes fits repeat.
-        bins = binning.bin_columns(inputs)
-        cells = cells.repartition(n_tasks, *bins).sortWithinPartitions(*bins)
+        cells = laid_out_for_many_passes(cells, n_cells, *binning.bin_columns(inputs))
         return cls(examples, inputs, max_bins, bucketizer, cells, n_examples, total / n_examples)
 
     def fit_boosted_trees(self, settings: BoostingSettings) -> Forecaster:

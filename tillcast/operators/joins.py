@@ -1,5 +1,6 @@
 """Joins and repartitioning that hold up when one key has a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,10 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import ColumnOrName
 
+# An iterative fit starts every task hundreds of times, so tiny tasks cost more than they save.
+_FEWEST_ROWS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, among which one key or the null key may be very frequent, to a table on numeric keys.
@@ -29,3 +34,10 @@ def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(n_partitions, *keys)
+
+
+def laid_out_for_many_passes(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Partition and sort rows by the keys: a task per core, unless tasks would then be tiny or huge."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_rows / _FEWEST_ROWS_PER_TASK, max(n_cores, n_rows / _MOST_ROWS_PER_TASK))
+    return rows.repartition(max(1, math.ceil(n_tasks)), *keys).sortWithinPartitions(*keys)
