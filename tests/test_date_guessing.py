@@ -65,7 +65,7 @@ def test_ambiguous_texts_follow_the_preference_and_show_the_other_reading(spark,
     assert [row.other_reading for row in unambiguous] == [None, None]
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.datetimes(datetime(1970, 1, 1), datetime(2068, 1, 1)), min_size=10))
 def test_formatted_moments_come_back(spark, moments):
     layouts = ("%Y-%m-%dT%H:%M:%S", "%d.%m.%y %H:%M:%S", "%m/%d/%Y %I:%M:%S %p", "%A %d %B %Y %H:%M:%S", "%c")

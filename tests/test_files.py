@@ -58,6 +58,20 @@ def test_a_malformed_number_fails_the_read(spark, tmp_path):
         readers.read_sales(spark, file).collect()
 
 
+def test_an_unquoted_decimal_comma_does_not_shift_the_fields(spark, tmp_path):
+    file = write_csv(tmp_path / "sales.csv", SALES_HEADER, [("2013-01-02", 7, 1, 3, 50, 1)])
+    with pytest.raises(Exception, match="MALFORMED"):
+        readers.read_sales(spark, file).collect()
+
+
+@pytest.mark.parametrize("line_ends", [("\n", "\r\n"), ("\r\n", "\n")])
+def test_parts_may_differ_in_their_line_endings(spark, tmp_path, line_ends):
+    rows = [(1, "the longer\nname"), (2, "short")]
+    for row, line_end in zip(rows, line_ends, strict=True):
+        write_csv(tmp_path / f"{row[0]}.csv", list(schema.CATEGORIES), [row], line_end)
+    assert rows_of(readers.read_table(spark, tmp_path, schema.CATEGORIES)) == rows
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     with pytest.raises(ValueError, match="item_cnt_day"):
         readers.read_sales(spark, write_csv(tmp_path / "sales.csv", SALES_HEADER[:-1], []))

@@ -12,7 +12,7 @@ from tests.shop import BROKEN_DATES, table
 from tillcast.functions import dates, numbers
 from tillcast.periods import LAST_FULL_MONTH, THREE_WAY, Period, consecutive_windows, span
 
-few_examples = settings(max_examples=10, deadline=None, database=None)
+few_examples = settings(max_examples=10, deadline=None, derandomize=True)
 
 
 def applied(spark, sql_type, values, expression):

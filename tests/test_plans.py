@@ -106,9 +106,12 @@ def test_only_the_stages_after_a_change_run_again(spark, source_folder, tmp_path
 
     write_csv(source_folder / GRID_FILE, ("ID", "shop_id", "item_id"), shop.GRID[:3])
     assert ran(workflow.run()) == ["evaluate"]
-    assert ran(replace(workflow, settings=replace(ONE_TREE, n_estimators=2)).run()) == ["train", "evaluate"]
-    saved = Forecaster.load(spark, workflow.model_location)
-    assert files.read_json(spark, workflow.metrics_file)["model_id"] == saved.model_id
+    retuned = replace(workflow, settings=replace(ONE_TREE, n_estimators=2))
+    assert ran(retuned.run(until="train")) == ["train"]
+    with pytest.raises(RuntimeError, match="earlier model"):
+        retuned.metrics()
+    assert ran(retuned.run()) == ["evaluate"]
+    assert retuned.metrics()["model_id"] == Forecaster.load(spark, workflow.model_location).model_id
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
@@ -154,6 +157,20 @@ def test_the_command_line_runs_the_stages_from_a_parameter_file(spark, source_fo
     assert json.loads(capsys.readouterr().out)["evaluate"]["report"]["rmse"] == 7.5
 
 
+def test_the_command_line_runs_single_stages_on_any_folders(spark, source_folder, tmp_path, capsys):
+    def command(*arguments):
+        cli.main(list(map(str, arguments)), spark)
+        return json.loads(capsys.readouterr().out)
+
+    splits, prepared, model, parameters = (tmp_path / name for name in ("splits", "prepared", "model", "run.json"))
+    parameters.write_text(json.dumps({"train": {"n_estimators": 1, "loss": "lad"}}))
+    assert command("split", source_folder / SALES_FILE, splits, "--three-way")["validation"] == 1
+    train, val = (stages.split_folder(splits, name) for name in ("train", "validation"))
+    assert command("prepare", train, val, source_folder, prepared) == {"train": 1, "val": 1}
+    assert command("train", prepared / "train", model, "--params", parameters)["settings"]["loss"] == "absolute_error"
+    assert command("evaluate", prepared / "val", source_folder, model, tmp_path / "scores.json")["rmse"] == 7.5
+
+
 def test_the_last_value_submission(spark, source_folder, tmp_path, capsys):
     for month in ("2015-09", "2015-10"):
         cli.main(["last-value", str(source_folder), str(tmp_path / "out"), "--month", month], spark)

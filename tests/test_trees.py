@@ -22,7 +22,7 @@ def fitted(bins, target, limits, weight=None, seed=0):
     return np.array(tree.values)[tree.leaves_of(bins)]
 
 
-@settings(max_examples=50, deadline=None, database=None)
+@settings(max_examples=50, deadline=None, derandomize=True)
 @given(st.integers(0, 10**6), st.integers(1, 60), st.integers(1, 4), st.integers(1, 5))
 def test_trees_equal_an_exhaustive_search(seed, n_rows, depth, min_leaf):
     draw = np.random.default_rng(seed)

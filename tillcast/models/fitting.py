@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillcast.models import binning
 from tillcast.models.boosting import ENSEMBLE_TYPE, boost, score_sql
-from tillcast.models.examples import LABEL, WEIGHT, input_names
+from tillcast.models.examples import LABEL, WEIGHT, input_names, weight_of
 from tillcast.models.forecaster import SCORE, Forecaster
 from tillcast.models.settings import STANDARD, BoostingSettings
 from tillcast.operators.joins import laid_out_for_many_passes
@@ -76,8 +76,16 @@ class TrainingSet:
 
     def _boost_with_sql(self, settings: BoostingSettings) -> Forecaster:
         bins = binning.bin_columns(self.inputs)
-        binned = self.bucketizer.transform(binning.with_values(self.examples, self.inputs))
-        ensemble = boost(binned, bins, settings, identity=binning.value_columns(self.inputs))
+        rows, identity = self.bucketizer.transform(binning.with_values(self.examples, self.inputs)), []
+        # The examples are merged as far as the settings allow: a sample draws single ones, and a robust
+        # loss needs each label rather than their mean.
+        if settings.subsample < 1 or settings.n_iter_no_change:
+            identity = binning.value_columns(self.inputs)
+        elif settings.loss == "squared_error":
+            rows = self.cells
+        else:
+            rows = rows.groupBy(*bins, LABEL).agg(F.sum(weight_of(rows)).alias(WEIGHT))
+        ensemble = boost(rows, bins, settings, identity)
         trees = f"from_json('{ensemble.to_json()}', '{ENSEMBLE_TYPE}')"
         statement = f"SELECT *, {score_sql(trees, bins, settings.max_depth)} AS {SCORE} FROM __THIS__"
         return self._forecaster([SQLTransformer(statement=statement)], asdict(settings), len(ensemble.trees))

@@ -98,6 +98,13 @@ class Workflow:
                 raise RuntimeError(f"stage {name} needs the complete output of stage {earlier}")
         return self._bring_up_to_date(name)
 
+    def metrics(self) -> Report:
+        """The recorded metrics, provided that the model has not been replaced since they were measured."""
+        metrics, trained = files.read_json(self.spark, self.metrics_file), self._receipt_if_intact("train")
+        if not trained or trained["report"]["model_id"] != metrics["model_id"]:
+            raise RuntimeError("the recorded metrics are those of an earlier model; run the evaluate stage")
+        return metrics
+
     def _stage(self, name: str) -> _Stage:
         source, model = self.source_folder, self.model_location
         sales = files.join(source, SALES_FILE)

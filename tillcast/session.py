@@ -11,7 +11,9 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per month. Beyond this many groups a task would sort its rows instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # The JVM never compiles a longer method, so code that is fused beyond this would run interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every column expression takes several extra calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -18,8 +18,9 @@ CATEGORIES_FILE = "item_categories.csv"
 GRID_FILE = "test.csv"
 SOURCE_HEADERS = {"sale_date": "date", "grid_id": "ID"}
 
-# Inner quotes are doubled. A file whose header differs from the expected one fails the read.
-CSV_DIALECT = {"header": True, "escape": '"', "enforceSchema": False}
+# Inner quotes are doubled. An unexpected header fails the read, as does a line with more or fewer fields
+# than the header when all columns are read.
+CSV_DIALECT = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
 # Other tools' spellings of a missing number, in lower case.
 MISSING_NUMBERS = ("na", "n/a", "#n/a", "<na>", "null")
 _TOO_SMALL_TO_SPLIT = 4 * 2**20
@@ -30,6 +31,11 @@ def _is_parquet(spark: SparkSession, location: Location) -> bool:
     return str(location).endswith(".parquet") or files.count_entries(spark, location, "*.parquet") > 0
 
 
+def _has_line(lines: DataFrame, condition: Column) -> bool:
+    """Searches all partitions at once, where `isEmpty` would try a few at a time."""
+    return lines.where(condition).limit(1).count() > 0
+
+
 def _should_read_whole_files(spark: SparkSession, location: Location) -> bool:
     """Whether to give each CSV file to one task, which is the only way to follow quoted line breaks.
 
@@ -44,18 +50,22 @@ def _should_read_whole_files(spark: SparkSession, location: Location) -> bool:
             return True
     line = F.col("value")
     ends_within_quotes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return spark.read.text(str(location)).where(ends_within_quotes).limit(1).count() > 0
+    return _has_line(spark.read.text(str(location)), ends_within_quotes)
 
 
 def _csv_as_text(spark: SparkSession, location: Location, multiline: bool | None) -> DataFrame:
-    first = spark.read.text(str(location), lineSep="\n").where(F.col("value").rlike(r"\S")).first()
+    lines = spark.read.text(str(location), lineSep="\n")
+    first = lines.where(F.col("value").rlike(r"\S")).first()
     if first is None:
         raise ValueError(f"{location} has no header")
-    [header] = csv.reader([first.value])
     options = dict(CSV_DIALECT)
     if multiline or (multiline is None and _should_read_whole_files(spark, location)):
-        # Left to detect the line ending itself, the parser would also rewrite it inside quoted names.
-        options.update(multiLine=True, lineSep="\r\n" if first.value.endswith("\r") else "\n")
+        options["multiLine"] = True
+        # Left to detect CRLF itself, the parser also turns it into LF inside quoted names. So it is told,
+        # unless another file ends its header differently.
+        if first.value.endswith("\r") and not _has_line(lines, F.col("value") == first.value[:-1]):
+            options["lineSep"] = "\r\n"
+    [header] = csv.reader([first.value])
     return spark.read.schema(schema.ddl(dict.fromkeys(header, "string"))).options(**options).csv(str(location))
 
 

@@ -30,7 +30,7 @@ def read_inbox(
     if file_format != "csv":
         return reader.schema(schema.ddl(layout)).load(str(folder))
     headers = {SOURCE_HEADERS.get(name, name): sql_type for name, sql_type in layout.items()}
-    reader = reader.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
+    reader = reader.options(**CSV_DIALECT, multiLine=True)
     return reader.schema(schema.ddl(headers)).load(str(folder)).toDF(*layout)
 
 
