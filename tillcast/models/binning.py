@@ -13,7 +13,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import constant_array
 from tillcast.functions.numbers import finite
 from tillcast.models.examples import LABEL, WEIGHT, as_number, weight_of
 from tillcast.operators.quantiles import exact_quantiles
@@ -79,18 +78,22 @@ def fit_bucketizer(examples: DataFrame, inputs: Sequence[str], max_bins: int) ->
 
 
 def with_bins_from_edges(rows: DataFrame, inputs: Sequence[str], max_bins: int) -> DataFrame:
-    """Add the `bin_columns` to rows that carry their own group's `edges`, by binary search."""
-    strides = constant_array((1 << shift for shift in reversed(range((max_bins - 1).bit_length()))), "int")
+    """Add the `bin_columns` to rows that carry their own group's `edges`.
 
-    def bin_of(value: str, edges: Column) -> Column:
-        def advance(last_passed: Column, stride: Column) -> Column:
-            probe = last_passed + stride
-            return F.when(F.col(value) >= F.get(edges, probe), probe).otherwise(last_passed)
-
-        return F.aggregate(strides, F.lit(-1), advance) + 2
-
-    bins = (bin_of(value, F.col("edges")[number]) for number, value in enumerate(value_columns(inputs)))
-    return with_values(rows, inputs).withColumns(dict(zip(bin_columns(inputs), bins, strict=True)))
+    A binary search finds the number of edges up to each value, one bit per projection. Written out like
+    this it stays in generated code, which is four times as fast as a higher-order function.
+    """
+    bins, edges = bin_columns(inputs), {f"_edges_{number}": F.get("edges", number) for number in range(len(inputs))}
+    searches = list(zip(bins, value_columns(inputs), edges, strict=True))
+    rows = with_values(rows, inputs).withColumns(edges | dict.fromkeys(bins, F.lit(0)))
+    for bit in (1 << shift for shift in reversed(range((max_bins - 1).bit_length()))):
+        rows = rows.withColumns(
+            {
+                passed: F.expr(f"if({value} >= get({own_edges}, {passed} | {bit - 1}), {passed} | {bit}, {passed})")
+                for passed, value, own_edges in searches
+            }
+        )
+    return rows.withColumns({name: F.col(name) + 1 for name in bins}).drop(*edges)
 
 
 def to_cells(binned: DataFrame, inputs: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

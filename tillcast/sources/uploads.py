@@ -117,16 +117,10 @@ def infer_schemas(uploads: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) ->
     This shows where a read without a schema would give one column different types from file to file.
     """
     chunks = _chunks(uploads, lines_per_chunk).where(F.col("header").isNotNull())
-    # The header is counted as line 1 of the first chunk, so that it names its columns in the same pass.
-    is_first = F.col("first_line_no") == 2
-    chunks = chunks.withColumns(
-        {
-            "lines": F.when(is_first, F.array_prepend("lines", F.col("header_line"))).otherwise(F.col("lines")),
-            "first_line_no": F.when(is_first, 1).otherwise(F.col("first_line_no")),
-        }
-    )
-    field, is_header = F.col("field"), F.col("line_no") == 1
-    value = F.when(~is_header & (field != ""), field)
+    # The header joins the lines of each chunk, uncounted, so that columns without any field are listed too.
+    lines = _lines(chunks.withColumn("lines", F.array_prepend("lines", F.col("header_line"))), "header")
+    field = F.when(F.col("offset") > 0, F.col("named.fields"))
+    value = F.nullif(field, F.lit(""))
     inferred = (
         F.when(F.col("n_values") == 0, "empty")
         .when(F.col("n_integers") == F.col("n_values"), "bigint")
@@ -134,13 +128,12 @@ def infer_schemas(uploads: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) ->
         .otherwise("string")
     )
     return (
-        _lines(chunks)
-        .select("upload_id", "line_no", F.posexplode("fields").alias("place", "field"))
-        .groupBy("upload_id", (F.col("place") + 1).cast("bigint").alias("column_no"))
+        lines.select("upload_id", "offset", F.posexplode(F.arrays_zip("header", "fields")).alias("place", "named"))
+        .withColumns({"column_no": (F.col("place") + 1).cast("bigint"), "column_name": F.col("named.header")})
+        .groupBy("upload_id", "column_no", "column_name")
         .agg(
-            F.max(F.when(is_header, field)).alias("column_name"),
             F.count(value).alias("n_values"),
-            F.count_if(~is_header & (field == "")).alias("n_missing"),
+            F.count_if(field == "").alias("n_missing"),
             F.count(strict_integer(value)).alias("n_integers"),
             F.count(strict_decimal(value)).alias("n_decimals"),
         )
