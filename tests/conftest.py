@@ -12,7 +12,8 @@ from tillcast.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[4]",
+        # Four cores, and a second attempt for a task that fails, as on a cluster.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

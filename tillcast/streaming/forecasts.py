@@ -98,6 +98,7 @@ class LiveForecastError(StreamJob):
 
     @staticmethod
     def _add_units(rows: DataFrame) -> DataFrame:
+        """Only a stored row has more than `units`, so sums keep its values, and unlisted pairs have none."""
         pairs = rows.groupBy(*PAIR).agg(*summed(["n_rows", "mean", "variance", "units"]))
         return pairs.where(F.col("n_rows").isNotNull())
 
