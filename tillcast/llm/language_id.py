@@ -98,8 +98,9 @@ class LanguageModel:
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred` and `score`, the share of bits that it saves over the next best language (0 to 1).
 
-        The whole text is parsed. A tie goes to the first name, with score 0. A text that is null or has no letter
-        is `und` with score 0, as is every text if no language was learned.
+        The whole text is parsed. A tie goes to the first name with score 0, and a text that no language can compress
+        also scores 0. A text that is null or has no letter is `und` with score 0, as is every text if no language
+        was learned.
         """
         return annotate(docs, self._predict, "lang_pred: string, score: double", LANE_BYTES * _LANES_AT_ONCE // 2)
 
@@ -134,8 +135,9 @@ class LanguageModel:
         has_letter = pc.match_substring_regex(letters, r"\pL").to_numpy(zero_copy_only=False)
         weights = np.array([counter.bits_per_phrase for counter in self.counters.values()])
         bits = self.phrase_counts(letters) * weights[:, None]
-        # A phrase for every byte is the rival that even a single language has.
-        best, rival = np.sort(np.vstack([bits, pc.binary_length(letters).to_numpy() * weights.max()]), axis=0)[:2]
+        # Spelling the text out, at eight bits a byte, is a rival that every language has to beat.
+        spelled = 8 * pc.binary_length(letters).to_numpy().astype(float)
+        best, rival = np.sort(np.vstack([np.minimum(bits, spelled), spelled]), axis=0)[:2]
         names = pa.array([*self.counters, UNDETERMINED])
         return arrays.pack_structs(
             lang_pred=names.take(np.where(has_letter, bits.argmin(axis=0), len(self.counters))),

@@ -67,8 +67,10 @@ class SumOfSquaresPacker:
             window = self.windows[level].pop()
             self.counts[level] -= 1
             self.n_open -= 1
-        window.append(piece)
-        level += len(piece.ids)
+        return self.keep([*window, piece], level + len(piece.ids))
+
+    def keep(self, window: list[Piece], level: int) -> list[list[Piece]]:
+        """Keep a window open at its fill level, or return it if it is full."""
         if level == self.capacity:
             return [window]
         self.windows[level].append(window)
@@ -149,7 +151,8 @@ def _pack_task(
             for start in range(0, len(own), capacity):
                 finished += packer.place(whole.part(start, start + capacity))
             if packer.n_open > max_open:
-                finished += packer.close()
+                *full, last = packer.close()
+                finished += full + packer.keep(last, sum(len(piece.ids) for piece in last))
         if finished:
             yield _piece_rows(finished, next_id, capacity)
             next_id += len(finished)

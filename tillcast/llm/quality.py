@@ -40,7 +40,7 @@ class QualitySettings:
     seed: int = 42
 
 
-class _Features:
+class SubwordFeatures:
     """The table rows of a block of texts. Those of a word's n-grams are listed once per distinct word."""
 
     def __init__(self, texts: pa.Array, settings: QualitySettings):
@@ -51,7 +51,8 @@ class _Features:
         self.subwords, self.subword_offsets = self._character_ngrams(vocabulary)
         hashes = words.hashes()
         previous = np.roll(hashes, 1)
-        previous[self.offsets[:-1][np.diff(self.offsets) > 0]] = 0
+        # The first word of a text follows a mark of its own rather than the text before.
+        previous[self.offsets[:-1][np.diff(self.offsets) > 0]] = 1
         self.repeats = hashes == previous
         self.word_rows, self.pair_rows = self._rows(hashes), self._rows(arrays.scramble(previous) + hashes)
         self.n_subwords = np.diff(self.subword_offsets)[self.words]
@@ -107,7 +108,7 @@ class QualityModel:
         settings, margins = self.settings, self.embeddings @ (self.output[1] - self.output[0])
 
         def score_block(texts: pa.Array) -> pa.StructArray:
-            margin = _Features(texts, settings).means(margins.astype(np.float64))
+            margin = SubwordFeatures(texts, settings).means(margins.astype(np.float64))
             return arrays.pack_structs(score=0.5 + 0.5 * np.tanh(margin / 2))
 
         return annotate(docs, score_block, "score: double")
@@ -126,7 +127,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings =
     sample = bounded_sample(docs, candidates, F.pmod("draw", F.lit(n_parts)), bounds)
     texts, bags = sample["text"].combine_chunks(), []
     for block in text_slices(texts):
-        features = _Features(texts[block], settings)
+        features = SubwordFeatures(texts[block], settings)
         bags += [features.bag(text) for text in range(block.stop - block.start)]
     return _descend(bags, sample["label"].to_pylist(), settings)
 
