@@ -44,6 +44,14 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def join_to_texts(texts: DataFrame, findings: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join wide rows to a narrow table of findings by hashing, which spares sorting the texts.
+
+    Findings grow with the corpus and compress so well that their file size understates them, so they are never broadcast.
+    """
+    return texts.join(findings.hint("shuffle_hash"), list(keys), how)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """`name`, lengthened until no column of `rows` has it."""
     taken = {column.lower() for column in rows.columns}
@@ -63,7 +71,7 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of `findings`, which has at most one row per document `key`. They are null without one."""
     key = unused_name(docs, "_key")
     docs = docs.withColumn(key, document_key()).drop(*findings.drop("key").columns)
-    return docs.join(findings.withColumnRenamed("key", key), key, "left").drop(key)
+    return join_to_texts(docs, findings.withColumnRenamed("key", key), [key], "left").drop(key)
 
 
 def merged_spans(spans: DataFrame, name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tillcast.llm.frames import (
     attach,
     document_key,
     gaps_between,
+    join_to_texts,
     merged_spans,
     or_no_spans,
     stage,
@@ -111,7 +112,7 @@ def _suspects(texts: DataFrame, chunks: DataFrame) -> DataFrame:
     def cut_out(lines: Column) -> Column:
         return F.transform("spans", lambda span: span.withField("content", F.array_join(_part(lines, span), "\n")))
 
-    suspects = texts.join(stage(wanted), "key").select("key", F.inline(let(F.split("text", "\n"), cut_out)))
+    suspects = join_to_texts(texts, stage(wanted), ["key"]).select("key", F.inline(let(F.split("text", "\n"), cut_out)))
     return stage(suspects.where(F.col("content").rlike(r"\S")).withColumn("content", F.col("content").cast("binary")))
 
 

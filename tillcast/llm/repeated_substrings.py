@@ -31,6 +31,7 @@ from tillcast.llm.frames import (
     attach,
     document_key,
     gaps_between,
+    join_to_texts,
     merged_spans,
     or_no_spans,
     stage,
@@ -113,7 +114,7 @@ def _shared_stretches(texts: DataFrame, window: int, anchor_bytes: int) -> DataF
         .agg(F.collect_list(F.struct("skipped", "n_bytes", "anchor", "n_stretches")).alias("wanted"))
     )
     return (
-        texts.join(stage(wanted), ["key", "start"])
+        join_to_texts(texts, stage(wanted), ["key", "start"])
         .select("key", "start", "text", F.inline("wanted"))
         .select(
             "key",
