@@ -24,6 +24,9 @@ _DATE_LAYOUTS = [
         rf"(?P<month>{_MONTH_NAME}) (?P<day>\d\d?), (?P<year>\d{{4}})",
     )
 ]
+_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß"
+_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, _ACCENTED, _ACCENTED[:-1].upper() + "ẞ")
+_LETTERS = "".join(_ALPHABETS)
 _SSN_AREAS = [area for area in range(1, 900) if area != 666]
 
 
@@ -78,16 +81,20 @@ def _permute_ssn(text: str, cipher: Feistel) -> str | None:
 
 
 def _permute_phone(text: str, cipher: Feistel) -> str | None:
-    """A North American area code starts with 2 to 9, before and after. Other numbers keep their first three digits."""
+    """A North American area code starts with 2 to 9, before and after. Other numbers keep their first three digits.
+
+    A plus or brackets show a phone number even if its area code is mistyped. It then gets another such code.
+    """
     digits = _digits(text)
     if text.startswith("+") and digits[0] != 1:
         kept, rest = digits[:3], digits[3:]
         return _with_digits(text, kept + cipher.permute_digits(rest, [10] * len(rest), f"phone {kept}"))
     lead, *rest = digits[-10:]
-    if lead < 2:
+    if lead < 2 and not {"+", "("} & set(text):
         return None
-    lead, *rest = cipher.permute_digits([lead - 2, *rest], [8] + [10] * 9, "phone")
-    return _with_digits(text, [*digits[:-10], lead + 2, *rest])
+    leads = range(2) if lead < 2 else range(2, 10)
+    lead, *rest = cipher.permute_digits([leads.index(lead), *rest], [len(leads)] + [10] * 9, "phone")
+    return _with_digits(text, [*digits[:-10], leads[lead], *rest])
 
 
 def _permute_ipv4(text: str, cipher: Feistel) -> str | None:
@@ -126,11 +133,7 @@ def _permute_date(text: str, cipher: Feistel) -> str | None:
 def _permute_email(text: str, cipher: Feistel) -> str:
     """Letters stay letters in the same case and digits stay digits. Punctuation and the top-level domain stay."""
     name, _, top_level = text.rpartition(".")
-    alphabets = {
-        place: next(own for own in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if character in own)
-        for place, character in enumerate(name)
-        if character.isalnum()
-    }
+    alphabets = {place: own for place, character in enumerate(name) for own in _ALPHABETS if character in own}
     ranks, sizes = [own.index(name[place]) for place, own in alphabets.items()], [*map(len, alphabets.values())]
     ranks = dict(zip(alphabets, cipher.permute_digits(ranks, sizes, f"email {top_level.lower()}"), strict=True))
     return "".join(alphabets[place][ranks[place]] if place in ranks else own for place, own in enumerate(text))
@@ -138,7 +141,7 @@ def _permute_email(text: str, cipher: Feistel) -> str:
 
 # In order of precedence. A match never begins or ends inside a word or a longer number.
 FORMATS = {
-    "email": Format(r"(?<![.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _permute_email),
+    "email": Format(rf"[{_LETTERS}_.%+-]{{1,64}}+@(?:[{_LETTERS}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}", _permute_email),
     "iban": Format(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4})(?: \d{4}){1,6}(?: \d{1,3})?)", _permute_iban),
     "phone": Format(
         r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}|\+[2-9](?:[ -]?\d){7,14}",
