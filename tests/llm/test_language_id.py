@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -22,9 +24,10 @@ def model(spark):
 @given(st.text("abé ", min_size=1, max_size=60), st.lists(st.text("abéz ", max_size=40), min_size=1), st.integers(1, 20))
 def test_phrase_counts_equal_those_of_substring_searches(sample, texts, repeats):
     sample, texts = sample.encode(), [(text * repeats).encode() for text in texts]
-    [found] = LanguageModel({"only": PhraseCounter(sample)}).phrase_counts(pa.array(texts))
+    [found], _, offsets = LanguageModel({"only": PhraseCounter(sample)}).phrase_counts(pa.array(texts))
     lanes = ([text[start : start + LANE_BYTES] for start in range(0, len(text), LANE_BYTES)] for text in texts)
-    assert found.tolist() == [sum(brute_force.count_phrases(lane, sample) for lane in own) for own in lanes]
+    expected = [[brute_force.count_phrases(lane, sample) for lane in own] for own in lanes]
+    assert [found[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
 def test_only_lower_case_letters_and_single_spaces_are_parsed():
@@ -47,11 +50,14 @@ def test_odd_rows_and_the_whole_of_a_long_text(spark, model):
     assert_rows(found.where("score > 0"), "doc_id lang_pred", [(4, "south"), (None, "east"), (5, "north"), (5, "north")])
 
 
-def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model):
-    docs = documents(spark, [(1, prose(1, 30)), (2, None), (3, "404"), (4, "没有人教过这种语言" * 20)])
+def test_texts_without_letters_or_in_an_unknown_script_are_rejected_but_mixed_ones_stay(spark, model):
+    mixed = " ".join(prose(5, 30, language) for language in SYLLABLES)
+    rows = [(1, prose(1, 30)), (2, None), (3, "404"), (4, "没有人教过这种语言" * 20), (5, mixed), (6, prose(6, 9, "east"))]
+    docs = documents(spark, rows)
     kept = model.keep_identified(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept, "doc_id", [(1,)])
+    assert_rows(kept, "doc_id", [(1,), (5,), (6,)])
+    assert_rows(model.keep_identified(docs.where("doc_id != 5"), ["east"]), "doc_id", [(6,)])
     assert_extras_kept(kept)
 
 

@@ -5,6 +5,7 @@ logarithm of the sample's length estimates the bits needed to encode the text in
 Only letters count: texts are lower-cased, and any run of other characters is one space.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -96,52 +97,56 @@ class LanguageModel:
     counters: dict[str, PhraseCounter]
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Add `lang_pred` and `score`, the share of bits that it saves over the next best language (0 to 1).
+        """Add `lang_pred` for the whole text, and two shares of bits saved, each from 0 to 1.
 
-        The whole text is parsed. A tie goes to the first name with score 0, and a text that no language can compress
-        also scores 0. A text that is null or has no letter is `und` with score 0, as is every text if no language
-        was learned.
+        `score` is what that language saves over the next best, so it is low for a mixed text. `fit` is what the best
+        language of each lane saves over spelling it out, so it is low only for gibberish or an unknown script.
+
+        A tie goes to the first name. A text that is null or has no letter is `und` with both shares 0, as is every
+        text if no language was learned.
         """
-        return annotate(docs, self._predict, "lang_pred: string, score: double", LANE_BYTES * _LANES_AT_ONCE // 2)
+        fields = "lang_pred: string, score: double, fit: double"
+        return annotate(docs, self._predict, fields, LANE_BYTES * _LANES_AT_ONCE // 2)
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.05) -> DataFrame:
-        """Drop the rows that are `und` or fit no language clearly. Without a learned language, all rows stay."""
+    def keep_identified(self, docs: DataFrame, languages: Collection[str] = (), min_fit: float = 0.2) -> DataFrame:
+        """Keep the rows that fit one of `languages`, by default any learned one. If none was learned, all stay."""
         if not self.counters:
             return docs
         row = unused_name(docs, "_row")
         identified = self.identify(docs.select(F.struct("*").alias(row), "text"))
-        return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select(f"{row}.*")
+        is_wanted = F.col("lang_pred").isin(*(languages or self.counters))
+        return identified.where(is_wanted & (F.col("fit") >= min_fit)).select(f"{row}.*")
 
-    def phrase_counts(self, letters: pa.Array) -> np.ndarray:
-        """The number of phrases by language and text."""
+    def phrase_counts(self, letters: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of phrases by language and lane, the bytes in each lane, and the offsets of each text's lanes."""
         data, offsets = arrays.unpack_bytes(letters)
         n_lanes = -(-np.diff(offsets) // LANE_BYTES)
-        texts = np.repeat(np.arange(len(letters)), n_lanes)
-        starts = offsets[texts] + LANE_BYTES * arrays.ranges(np.zeros_like(n_lanes), n_lanes)
+        starts = np.repeat(offsets[:-1], n_lanes) + LANE_BYTES * arrays.ranges(np.zeros_like(n_lanes), n_lanes)
+        lengths = np.diff(starts, append=len(data))
         from_each_byte = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, LANE_BYTES)), LANE_BYTES)
-        counts = np.zeros((len(self.counters), len(letters)))
+        counts = np.zeros((len(self.counters), len(starts)), np.int64)
         for first in range(0, len(starts), _LANES_AT_ONCE):
             part = slice(first, first + _LANES_AT_ONCE)
-            in_text = np.arange(LANE_BYTES) < (offsets[texts[part] + 1] - starts[part])[:, None]
-            lanes = np.ascontiguousarray((from_each_byte[starts[part]] * in_text).T)
-            for total, counter in zip(counts, self.counters.values(), strict=True):
-                total += np.bincount(texts[part], counter.count(lanes), len(letters))
-        return counts
+            lanes = from_each_byte[starts[part]] * (np.arange(LANE_BYTES) < lengths[part, None])
+            lanes = np.ascontiguousarray(lanes.T)
+            for own, counter in zip(counts, self.counters.values(), strict=True):
+                own[part] = counter.count(lanes)
+        return counts, lengths, arrays.offsets_of(n_lanes)
 
     def _predict(self, texts: pa.Array) -> pa.StructArray:
-        if not self.counters:
-            return arrays.pack_structs(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
         letters = letters_of(texts.fill_null(""))
         has_letter = pc.match_substring_regex(letters, r"\pL").to_numpy(zero_copy_only=False)
-        weights = np.array([counter.bits_per_phrase for counter in self.counters.values()])
-        bits = self.phrase_counts(letters) * weights[:, None]
-        # Spelling the text out, at eight bits a byte, is a rival that every language has to beat.
-        spelled = 8 * pc.binary_length(letters).to_numpy().astype(float)
-        best, rival = np.sort(np.vstack([np.minimum(bits, spelled), spelled]), axis=0)[:2]
-        names = pa.array([*self.counters, UNDETERMINED])
+        counts, lengths, offsets = self.phrase_counts(letters)
+        by_lane = [own * counter.bits_per_phrase for own, counter in zip(counts, self.counters.values(), strict=True)]
+        bits = [arrays.row_sums(own, offsets) for own in by_lane]
+        spelled = arrays.row_sums(8.0 * lengths, offsets)
+        cheapest = arrays.row_sums(np.min([*by_lane, 8.0 * lengths], axis=0), offsets)
+        best, rival = np.sort([*bits, spelled, spelled], axis=0)[:2]
+        winners = np.where(has_letter, np.argmin(bits, axis=0) if bits else 0, len(self.counters))
         return arrays.pack_structs(
-            lang_pred=names.take(np.where(has_letter, bits.argmin(axis=0), len(self.counters))),
-            score=np.where(has_letter, 1 - best / np.maximum(rival, 1), 0.0),
+            lang_pred=pa.array([*self.counters, UNDETERMINED]).take(winners),
+            score=has_letter * (1 - best / np.maximum(rival, 1)),
+            fit=has_letter * (1 - cheapest / np.maximum(spelled, 1)),
         )
 
 
