@@ -1,5 +1,7 @@
 """Slow and obvious tree fitting that tries every threshold, for checking the real fits on small data."""
 
+from itertools import permutations
+
 import numpy as np
 
 
@@ -51,3 +53,20 @@ def stumps(inputs: np.ndarray, label: np.ndarray, n_stumps: int, rate: float) ->
         residual = residual - np.where(left, *steps)
         found.append((number + 1, threshold, *steps, np.mean(residual**2)))
     return found
+
+
+def shapley_values(tree, bins: np.ndarray) -> np.ndarray:
+    """Each input's mean effect on one row's score over all orders in which the inputs could become known."""
+
+    def expected(known: tuple[int, ...], node: int = 0) -> float:
+        number, left = tree.inputs[node], tree.lefts[node]
+        if left == node:
+            return tree.values[node]
+        if number in known:
+            return expected(known, left + int(bins[number] > tree.cuts[node]))
+        return sum(tree.weights[child] * expected(known, child) for child in (left, left + 1)) / tree.weights[node]
+
+    orders, effects = list(permutations(range(len(bins)))), np.zeros(len(bins))
+    for order in orders:
+        effects[list(order)] += np.diff([expected(order[:n_known]) for n_known in range(len(order) + 1)])
+    return effects / len(orders)

@@ -9,7 +9,9 @@ import pytest
 from tests import exhaustive
 from tests.comparing import run_sql
 from tests.shop import read_csv_parts
+from tillcast.models.binning import bin_edges
 from tillcast.models.forecaster import Forecaster
+from tillcast.models.settings import STANDARD
 from tillcast.queries import models, sql_for, steps, with_shared_views
 
 VALIDATION_SCORERS = (
@@ -28,6 +30,7 @@ OTHERS = (
     models.rolling_origin_evaluation,
     models.boosting_loss_curve,
     models.feature_importance,
+    models.explain_predictions,
     models.model_against_baselines,
     steps.fitted_model_summary,
     steps.reloaded_model_scores,
@@ -98,6 +101,8 @@ def test_the_loss_curve_falls(rows_from, base_rmse):
     curve = rows_from(models.boosting_loss_curve)
     assert curve.n_trees.tolist() == list(range(1, 51)) and curve.train_mse.is_monotonic_decreasing
     assert curve.index[curve.is_best].tolist() == [curve.val_mse.idxmin()]
+    # At rate 0.1 a tree removes at most 19% of the error.
+    assert curve.train_mse[0] >= 0.81 * curve.base_train_mse[0]
     last = curve.iloc[-1]
     assert last.base_val_mse == pytest.approx(base_rmse**2)
     assert last.train_mse < 0.8 * last.base_train_mse and last.val_mse < 0.8 * last.base_val_mse
@@ -109,6 +114,26 @@ def test_the_price_matters_most(rows_from, examples):
     assert ranked.importance.sum() == pytest.approx(1) and set(ranked.n_train) == {len(examples["train"])}
 
 
+def test_contributions_add_up_to_the_prediction_and_the_price_contributes_most(rows_from, examples):
+    explained = rows_from(models.explain_predictions)
+    contributions = np.stack(explained.contributions)
+    assert contributions.shape == (len(examples["val"]), 7) and abs(contributions).mean(axis=0).argmax() == 6
+    np.testing.assert_allclose(explained.base_value, examples["train"].item_cnt_month.mean())
+    np.testing.assert_allclose(explained.base_value + contributions.sum(axis=1), explained.prediction)
+
+
+def test_the_robust_fit_is_ended_by_early_stopping(rows_from):
+    [n_trees] = set(rows_from(models.train_with_custom_settings).n_trees)
+    assert 12 < n_trees < models.ROBUST_SETTINGS["n_estimators"]
+
+
+def test_the_standard_bins_tell_all_shops_and_categories_apart(spark, medium_tables, examples):
+    names, (train, _) = ["shop_id", "item_category_id"], models.train_and_val(spark, medium_tables)
+    for name, edges in zip(names, bin_edges(train, names, STANDARD.max_bins).first().edges, strict=True):
+        values = examples["train"][name].unique()
+        assert len(set(np.searchsorted(edges, values, "right"))) == len(values)
+
+
 def test_only_the_best_settings_are_tested_and_saved(spark, rows_from, output):
     trials, folder = rows_from(models.tune_model_settings), output[models.tune_model_settings]
     [best] = trials[trials.is_best].itertuples()
@@ -161,7 +186,7 @@ def test_the_model_is_ranked_among_the_baselines_on_the_same_grid(rows_from, med
 def test_fifty_stumps_equal_an_exhaustive_search(spark, small_tables):
     statement = "SELECT * FROM features WHERE split = 'train' AND item_price IS NOT NULL"
     train = run_sql(with_shared_views(statement), small_tables).to_pandas().astype({"item_price": "float32"})
-    inputs, label = train[list(models.STUMP_INPUTS)].to_numpy(float), train.item_cnt_month.to_numpy()
+    inputs, label = train[list(models.MODEL_INPUTS)].to_numpy(float), train.item_cnt_month.to_numpy()
     found = models.exact_boosted_stumps(spark, small_tables).toPandas().set_index("round_no")
     assert found.index.tolist() == list(range(1, 51))
     np.testing.assert_allclose(found, exhaustive.stumps(inputs, label, n_stumps=50, rate=0.1), rtol=1e-9)

@@ -1,28 +1,32 @@
 """The distributed fits on small made-up examples, mostly against an exhaustive search."""
 
 import math
-import shutil
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import exhaustive
-from tests.shop import rows_of, table
-from tillcast import schema
-from tillcast.models import binning, diagnostics
+from tests.shop import rows_of, stop, table
+from tillcast import files, schema
+from tillcast.models import binning, blocks, diagnostics
+from tillcast.models.boosting import TrainingSet
+from tillcast.models.ensemble import input_array, to_bins
 from tillcast.models.examples import LABEL, WEIGHT, as_arrays, to_examples, unusable_rows
+from tillcast.models.explanations import explain
 from tillcast.models.factors import fit_factors
-from tillcast.models.fitting import TrainingSet, fit_boosted_trees
+from tillcast.models.fitting import fit_boosted_trees, fit_random_forest
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.per_shop import fit_per_shop
 from tillcast.models.selection import rolling_origin, try_settings
 from tillcast.models.settings import BoostingSettings
 from tillcast.models.stumps import fit_stumps
 from tillcast.models.unseen_months import forecast_from_history, lagged_examples
+from tillcast.operators import joins
 from tillcast.periods import Period
 from tillcast.schema import MONTH
 
@@ -59,7 +63,7 @@ def training(examples):
 
 @pytest.fixture(scope="module")
 def model(training):
-    return training.fit_boosted_trees(SMALL)
+    return fit_boosted_trees(training, SMALL)
 
 
 def scores(fitted, rows):
@@ -77,10 +81,15 @@ def test_every_column_but_names_and_label_is_an_input(spark):
     assert unusable_rows(features).count() == 2
 
 
-def test_the_fit_on_cells_equals_exact_boosting_on_the_examples(model, training, examples, frame):
-    assert training.cells.count() < len(frame)
-    assert (model.n_train, model.mean_label) == (len(frame), pytest.approx(frame[LABEL].mean()))
-    assert scores(model, examples) == pytest.approx(exhaustive.boosted(*arrays(frame), 0, [1, 0.5, 0.5], depth=2))
+def test_the_fit_starts_from_the_mean_and_shrinks_every_tree(model, examples, frame):
+    inputs, label = arrays(frame)
+    assert (model.n_train, model.mean_label) == (len(frame), pytest.approx(label.mean()))
+    assert scores(model, examples) == pytest.approx(exhaustive.boosted(inputs, label, label.mean(), [0.5] * 3, depth=2))
+
+
+def test_settings_without_effect_change_no_prediction(model, training, examples):
+    idle = replace(SMALL, tol=1e-3, alpha=0.5, validation_fraction=0.4, criterion="mse", random_state=None)
+    assert scores(fit_boosted_trees(training, idle), examples).tolist() == scores(model, examples).tolist()
 
 
 def test_row_order_and_partitioning_do_not_change_a_fit(spark):
@@ -93,10 +102,16 @@ def test_row_order_and_partitioning_do_not_change_a_fit(spark):
 def test_both_ways_of_binning_agree_and_a_dominant_value_leaves_bins_for_the_rest(spark):
     rows = spark.range(2000).selectExpr("if(id < 1900, 0d, id / 7) AS x")
     by_stage = binning.fit_bucketizer(rows, ["x"], 10).transform(binning.with_values(rows, ["x"]))
-    with_edges = rows.withColumn("edges", F.array(F.lit(binning.bin_edges(rows, ["x"], 10).first().edges[0])))
-    found = rows_of(binning.with_bins_from_edges(with_edges, ["x"], 10), "x", "_bin_0")
-    assert found == rows_of(by_stage, "x", "_bin_0")
-    assert 7 <= len({number for _, number in found}) <= 10
+    values, expected = by_stage.select(input_array(["x"]), F.col("_bin_0") - 1).toArrow().columns
+    [found] = to_bins(values.combine_chunks(), binning.bin_edges(rows, ["x"], 10).first().edges)
+    assert found.tolist() == expected.to_pylist()
+    assert 7 <= len(set(found)) <= 10
+
+
+def test_an_input_with_no_more_values_than_bins_gets_a_bin_for_each(spark):
+    rows = spark.range(5000).selectExpr("least(id, 9) AS x")
+    [edges] = binning.bin_edges(rows, ["x"], 10).first().edges
+    assert np.searchsorted(edges, range(10), "right").tolist() == list(range(10))
 
 
 def test_a_single_example_is_predicted_as_itself(examples):
@@ -111,27 +126,37 @@ def test_having_no_examples_is_an_error(examples, fit):
 
 
 def test_a_loaded_model_scores_alike_in_any_column_order(spark, training, model, examples, tmp_path):
-    for fitted in (training.fit_boosted_trees(replace(SMALL, loss="huber", n_estimators=1)), model):
+    for fitted in (fit_boosted_trees(training, replace(SMALL, loss="huber", n_estimators=1)), model):
         fitted.save(spark, tmp_path)
         loaded = Forecaster.load(spark, tmp_path)
         assert loaded.card() == fitted.card()
         assert scores(loaded, examples.select(INPUTS[::-1])).tolist() == scores(fitted, examples).tolist()
 
 
-def test_a_half_replaced_model_is_refused(spark, training, model, tmp_path):
-    model.save(spark, tmp_path / "old")
-    training.fit_random_forest(n_trees=2, max_depth=1, seed=1).save(spark, tmp_path / "new")
-    shutil.copytree(tmp_path / "old", tmp_path / "new", ignore=shutil.ignore_patterns("pipeline"), dirs_exist_ok=True)
-    with pytest.raises(ValueError, match="not saved completely"):
-        Forecaster.load(spark, tmp_path / "new")
+def test_a_stopped_save_leaves_the_earlier_model_loadable(spark, model, examples, tmp_path, monkeypatch):
+    model.save(spark, tmp_path)
+    forest = fit_random_forest(examples, n_trees=2, max_depth=1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_json", stop)
+        forest.save(spark, tmp_path)
+    assert scores(Forecaster.load(spark, tmp_path), examples).tolist() == scores(model, examples).tolist()
+    forest.save(spark, tmp_path)
+    assert scores(Forecaster.load(spark, tmp_path), examples).tolist() == scores(forest, examples).tolist()
 
 
 def test_saving_replaces_nothing_but_a_model(spark, model, tmp_path):
-    (tmp_path / "pipeline" / "scripts").mkdir(parents=True)
+    (tmp_path / "card.json").write_text('{"suit": "hearts"}')
     with pytest.raises(FileExistsError):
         model.save(spark, tmp_path)
 
 
+def test_a_forest_draws_single_examples_whatever_their_layout(spark):
+    alike = spark.range(400).selectExpr("1 AS x", f"1d * (id % 2) AS {LABEL}")
+    first, second = (fit_random_forest(rows, n_trees=1, max_depth=1) for rows in (alike, alike.repartition(3)))
+    [score] = {*scores(first, alike), *scores(second, alike)}
+    assert 0 < abs(score - 0.5) < 0.1
+
+
 def test_missing_inputs_are_refused_unless_allowed(model, examples):
     with pytest.raises(ValueError, match="item_price"):
         model.score(examples.drop("item_price"))
@@ -143,7 +168,8 @@ def test_missing_inputs_are_refused_unless_allowed(model, examples):
 
 def test_the_loss_curve_equals_the_errors_of_shorter_fits(model, examples, frame):
     inputs, label = arrays(frame)
-    expected = [np.mean((exhaustive.boosted(inputs, label, 0, [1, 0.5, 0.5][:n], 2) - label) ** 2) for n in (1, 2, 3)]
+    shorter_fits = (exhaustive.boosted(inputs, label, label.mean(), [0.5] * n, depth=2) for n in (1, 2, 3))
+    expected = [np.mean((predictions - label) ** 2) for predictions in shorter_fits]
     curve = diagnostics.loss_curve(model, examples, examples.limit(0)).toPandas()
     assert curve.train_mse.tolist() == pytest.approx(expected)
     assert curve.base_train_mse.tolist() == pytest.approx([label.var()] * 3)
@@ -165,8 +191,8 @@ def test_importance_is_each_inputs_share_of_the_error_removed(spark):
 
 def test_limited_trees_equal_an_exhaustive_search_beyond_a_checkpoint(training, examples, frame):
     inputs, label = arrays(frame)
-    fitted = training.fit_boosted_trees(replace(SMALL, n_estimators=6, min_samples_leaf=45))
-    expected = exhaustive.boosted(inputs, label, label.mean(), [0.5] * 6, depth=2, min_leaf=45)
+    fitted = fit_boosted_trees(training, replace(SMALL, n_estimators=10, min_samples_leaf=45))
+    expected = exhaustive.boosted(inputs, label, label.mean(), [0.5] * 10, depth=2, min_leaf=45)
     assert scores(fitted, examples) == pytest.approx(expected)
 
 
@@ -177,7 +203,7 @@ def test_quantile_losses_equal_an_exhaustive_search(training, examples, frame, l
 
     inputs, label = arrays(frame)
     expected = exhaustive.boosted(inputs, label, quantile(label), [0.5] * 3, 2, lambda r: 1.0 * (r > 0), quantile)
-    assert scores(training.fit_boosted_trees(replace(SMALL, loss=loss)), examples) == pytest.approx(expected)
+    assert scores(fit_boosted_trees(training, replace(SMALL, loss=loss)), examples) == pytest.approx(expected)
 
 
 def test_the_huber_loss_shrugs_off_wild_labels(examples, frame):
@@ -188,13 +214,33 @@ def test_the_huber_loss_shrugs_off_wild_labels(examples, frame):
 
 def test_early_stopping_ends_a_fit_that_no_longer_improves(training):
     settings = replace(SMALL, n_estimators=50, learning_rate=1.0, n_iter_no_change=1, tol=0.5, validation_fraction=0.3)
-    assert 2 <= training.fit_boosted_trees(settings).n_trees <= 4
+    assert 2 <= fit_boosted_trees(training, settings).n_trees <= 4
+
+
+def test_shapley_values_equal_their_definition(training, examples, frame):
+    fitted = fit_boosted_trees(training, replace(SMALL, max_depth=4))
+    explained = explain(fitted, examples).toPandas()
+    assert explained.base_value[0] == pytest.approx(explained.prediction.mean())
+    assert (explained.base_value + explained.contributions.map(sum)).tolist() == pytest.approx(explained.prediction)
+    bins = to_bins(pa.array(arrays(frame)[0][:10].tolist()), fitted.ensemble.edges)
+    for row, found in zip(bins.T, explained.contributions, strict=False):
+        assert found == pytest.approx(sum(exhaustive.shapley_values(tree, row) for tree in fitted.ensemble.trees))
+
+
+def test_the_number_of_passes_does_not_grow_with_the_shops(examples, monkeypatch):
+    passes, add_up = [], blocks.Residuals.add_up
+    monkeypatch.setattr(blocks.Residuals, "add_up", lambda *arguments: passes.append(1) or add_up(*arguments))
+    many = examples.withColumn("shop_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(49))))
+    assert len(fit_per_shop(many, SMALL).ensembles) == 50
+    assert len(passes) == 1 + SMALL.n_estimators * SMALL.max_depth
 
 
-def test_each_shop_gets_its_own_exact_fit_whether_small_or_large(examples, frame):
-    models = fit_per_shop(examples, SMALL, most_cells_per_task=100)
-    cells_per_shop = frame.drop_duplicates(INPUTS).groupby("shop_id").size()
-    assert cells_per_shop.min() < 100 < cells_per_shop.max()
+def test_each_shop_gets_its_own_exact_fit_although_it_spans_tasks(examples, frame, monkeypatch):
+    monkeypatch.setattr(joins, "_FEWEST_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(blocks, "_MOST_TASKS_TO_COLLECT_FROM", 2)
+    largest_shop = TrainingSet.of(examples, by="shop_id").blocks.where("group = 0")
+    assert largest_shop.select(F.spark_partition_id()).distinct().count() >= 3
+    models = fit_per_shop(examples, SMALL)
     for _, shop in models.score(examples).toPandas().groupby("shop_id"):
         inputs, label = arrays(shop)
         expected = exhaustive.boosted(inputs, label, label.mean(), [0.5] * 3, depth=2)

@@ -1,7 +1,5 @@
 """The parts of boosting that work on histograms and settings, and need no Spark."""
 
-from functools import partial
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -10,16 +8,20 @@ from hypothesis import strategies as st
 from tests import exhaustive
 from tillcast.models.losses import Distribution, loss_for
 from tillcast.models.settings import STANDARD, BoostingSettings
-from tillcast.models.trees import TreeLimits, grow_tree, histogram_in_memory
+from tillcast.models.trees import TreeGrower, TreeLimits
 
 # Per example, the cut in the middle gains 132.25, the upper one 2 and the lower one 0.125.
 STAIR_BINS, STAIR_LABELS = np.arange(4).reshape(4, 1), np.array([0.0, 1.0, 21.5, 25.5])
 
 
 def fitted(bins, target, limits, weight=None, seed=0):
-    histogram = partial(histogram_in_memory, bins, target, np.ones(len(target)) if weight is None else weight)
-    tree = grow_tree(histogram, limits, np.random.default_rng(seed))
-    return np.array(tree.values)[tree.leaves_of(bins)]
+    weight = np.ones(len(target)) if weight is None else weight
+    grower = TreeGrower(limits, np.random.default_rng(seed))
+    while grower.open:
+        draft, open_leaves = grower.draft()
+        in_leaf, in_bin = draft.leaves_of(bins.T)[:, None] == open_leaves, bins[..., None] == range(bins.max() + 1)
+        grower.take(np.einsum("ar,rl,rib->alib", [target * weight, weight], in_leaf, in_bin))
+    return grower.finish().values_of(bins.T)
 
 
 @settings(max_examples=50, deadline=None, derandomize=True)
@@ -53,6 +55,12 @@ def test_limits_drop_the_weakest_splits(limit, expected):
     assert fitted(STAIR_BINS, STAIR_LABELS, TreeLimits(3, **limit)).tolist() == expected
 
 
+def test_a_limit_on_leaves_alone_lets_a_tree_grow_deep_where_it_gains_most():
+    target = 4.0 ** np.arange(20)
+    expected = [target[:6].mean()] * 6 + target[6:].tolist()
+    assert fitted(np.arange(20).reshape(20, 1), target, TreeLimits(None, max_leaves=15)) == pytest.approx(expected)
+
+
 def test_a_split_may_be_offered_only_some_inputs():
     bins, limits = np.array([[0, 0], [0, 1], [1, 0], [1, 1]]), TreeLimits(1, inputs_per_split=1)
     assert {fitted(bins, STAIR_LABELS, limits, seed=seed)[0] for seed in range(20)} == {0.5, 10.75}
@@ -70,12 +78,14 @@ def test_losses_on_residuals_with_an_outlier(name, best_constant, mean):
 
 def test_settings_from_a_parameter_file():
     usual = BoostingSettings.from_mapping({"n_estimators": 50, "criterion": "friedman_mse", "random_state": 42})
-    assert usual == STANDARD and usual.is_plain
+    assert usual == STANDARD
     robust = BoostingSettings.from_mapping({"loss": "lad", "warm_start": False})
-    assert robust.loss == "absolute_error" and not robust.is_plain
+    assert robust.loss == "absolute_error"
 
 
-@pytest.mark.parametrize("wrong", [{"n_estimator": 5}, {"loss": "hinge"}, {"subsample": 0}, {"max_features": "half"}])
+@pytest.mark.parametrize(
+    "wrong", [{"n_estimator": 5}, {"loss": "hinge"}, {"subsample": 0}, {"max_features": "half"}, {"max_depth": None}]
+)
 def test_unknown_or_invalid_settings_are_named(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         BoostingSettings.from_mapping(wrong)

@@ -41,9 +41,11 @@ def _is_file(spark: SparkSession, location: Location) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
-def make_folder(spark: SparkSession, folder: Location) -> None:
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
+def rename(spark: SparkSession, old: Location, new: Location) -> None:
+    """Give a file or folder a name that is not yet in use."""
+    file_system, path = _locate(spark, new)
+    if file_system.exists(path) or not file_system.rename(_path(spark, old), path):
+        raise FileExistsError(f"cannot rename {old}, as {new} is taken")
 
 
 def make_temporary_folder(spark: SparkSession, parent: Location, prefix: str) -> str:
@@ -55,12 +57,6 @@ def make_temporary_folder(spark: SparkSession, parent: Location, prefix: str) ->
     return folder
 
 
-def total_size(spark: SparkSession, location: Location) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    file_system, path = _locate(spark, location)
-    return file_system.getContentSummary(path).getLength()
-
-
 def count_entries(spark: SparkSession, folder: Location, pattern: str = "*") -> int:
     """How many entries of a folder match a glob; 0 if the folder is missing."""
     return len(_matches(spark, folder, pattern))
@@ -84,18 +80,26 @@ def read_json(spark: SparkSession, file: Location) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
 
 
-def write_json(spark: SparkSession, file: Location, content: Any) -> None:
-    """Write one JSON document, in place of any earlier one."""
+def _draft_json(spark: SparkSession, file: Location, content: Any) -> str:
+    """Write a document beside `file`, under a name that Spark's readers ignore."""
     text = json.dumps(content, indent=2, allow_nan=False) + "\n"
     file_system, path = _locate(spark, file)
-    with closing(file_system.create(path, True)) as stream:
+    draft = join(file_system.makeQualified(path).getParent().toString(), f"_{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(_path(spark, draft))) as stream:
         stream.write(text.encode())
+    return draft
+
+
+def write_json(spark: SparkSession, file: Location, content: Any) -> None:
+    """Write one JSON document in place of any earlier one, which stays whole until a rename replaces it."""
+    draft, hadoop = _draft_json(spark, file, content), spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    file_system, path = _locate(spark, file)
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(_path(spark, draft), file_system.makeQualified(path), overwrite)
 
 
 def publish_json(spark: SparkSession, file: Location, content: Any) -> None:
     """Create a JSON file that readers see whole or not at all. Fails if the file exists."""
-    draft = f"{file}.{uuid.uuid4().hex}.draft"
-    write_json(spark, draft, content)
-    file_system, path = _locate(spark, file)
-    if file_system.exists(path) or not file_system.rename(_path(spark, draft), path):
-        raise FileExistsError(f"another writer has already published {file}")
+    rename(spark, _draft_json(spark, file, content), file)

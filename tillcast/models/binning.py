@@ -1,9 +1,4 @@
-"""Cutting each input into a bounded number of bins, and merging the examples that share all their bins.
-
-A tree cannot tell such examples apart, so a squared-error fit on one weighted row per combination of
-bins, a cell, gives the same trees as a fit on the examples. The examples are then read only twice,
-and the many passes of boosting read cells, whose number stops growing once the bins have filled up.
-"""
+"""Cutting each input into a bounded number of bins, between which trees place their splits."""
 
 import math
 import sys
@@ -14,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import finite
-from tillcast.models.examples import LABEL, WEIGHT, as_number, weight_of
+from tillcast.models.examples import as_number, weight_of
+from tillcast.operators.joins import lookup
 from tillcast.operators.quantiles import exact_quantiles
+from tillcast.scratch import materialize
 
 _SINGLE_PRECISION = 2.0**-24
 
@@ -47,18 +44,18 @@ def _just_above(value: Column) -> Column:
 def bin_edges(examples: DataFrame, inputs: Sequence[str], max_bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Per group: `edges`, for each input the ascending values at which a new bin starts.
 
-    The edges are exact quantiles, so they depend neither on row order nor on partitioning. A value
-    weighs as the root of its frequency, which keeps a dominant one from using up all the bins.
+    The edges are exact quantiles, so they depend neither on row order nor on partitioning. An input
+    with at most `max_bins` values gets a bin for each. In any other, a value weighs as the root of its
+    frequency, which keeps a dominant one from using up all the bins.
     """
     values = F.posexplode(F.array(*(_steady(as_number(name)) for name in inputs))).alias("input_no", "value")
-    frequencies = (
-        examples.select(*by, weight_of(examples).alias("n"), values)
-        .groupBy(*by, "input_no", "value")
-        .agg(F.ceil(F.sqrt(F.sum("n"))).alias("n"))
-    )
+    keys, rows = [*by, "input_no"], examples.select(*by, weight_of(examples).alias("n"), values)
+    frequencies = materialize(rows.groupBy(*keys, "value").agg(F.sum("n").alias("n")))
+    weight = F.when(F.col("count") > max_bins, F.ceil(F.sqrt("n"))).otherwise(1)
+    weighted = lookup(frequencies, frequencies.groupBy(*keys).count(), keys).select(*keys, "value", weight.alias("n"))
     return (
-        exact_quantiles(frequencies, [*by, "input_no"], range(1, max_bins), max_bins)
-        .groupBy(*by, "input_no")
+        exact_quantiles(weighted, keys, range(1, max_bins), max_bins)
+        .groupBy(*keys)
         .agg(F.sort_array(F.collect_set(finite(_just_above(F.col("value"))))).alias("edges"))
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list(F.struct("input_no", "edges")))["edges"].alias("edges"))
@@ -75,32 +72,3 @@ def fit_bucketizer(examples: DataFrame, inputs: Sequence[str], max_bins: int) ->
     return Bucketizer(
         splitsArray=splits, inputCols=value_columns(inputs), outputCols=bin_columns(inputs), handleInvalid="keep"
     )
-
-
-def with_bins_from_edges(rows: DataFrame, inputs: Sequence[str], max_bins: int) -> DataFrame:
-    """Add the `bin_columns` to rows that carry their own group's `edges`.
-
-    A binary search finds the number of edges up to each value, one bit per projection. Written out like
-    this it stays in generated code, which is four times as fast as a higher-order function.
-    """
-    bins, edges = bin_columns(inputs), {f"_edges_{number}": F.get("edges", number) for number in range(len(inputs))}
-    searches = list(zip(bins, value_columns(inputs), edges, strict=True))
-    rows = with_values(rows, inputs).withColumns(edges | dict.fromkeys(bins, F.lit(0)))
-    for bit in (1 << shift for shift in reversed(range((max_bins - 1).bit_length()))):
-        rows = rows.withColumns(
-            {
-                passed: F.expr(f"if({value} >= get({own_edges}, {passed} | {bit - 1}), {passed} | {bit}, {passed})")
-                for passed, value, own_edges in searches
-            }
-        )
-    return rows.withColumns({name: F.col(name) + 1 for name in bins}).drop(*edges)
-
-
-def to_cells(binned: DataFrame, inputs: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per combination of bins, with the mean label and the number of its examples."""
-    weight = weight_of(binned)
-    # Bucketizer marks its output as categorical, and MLlib would then ignore the order of the bins.
-    bins = (F.col(name).cast("int").alias(name, metadata={}) for name in bin_columns(inputs))
-    return binned.groupBy(*by, *bins).agg(
-        (F.sum(F.col(LABEL) * weight) / F.sum(weight)).alias(LABEL), F.sum(weight).alias(WEIGHT)
-    )

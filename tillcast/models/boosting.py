@@ -1,181 +1,193 @@
-"""Gradient boosting as a series of Spark aggregations, for the losses and limits that MLlib lacks.
+"""Gradient boosting after Friedman (2001): start from the best constant, and shrink every tree by the learning rate.
 
-Each level of a tree is one aggregation over the cached rows. It returns a histogram whose size depends
-on the settings alone, and the rows themselves stay where they are.
+Each level of a tree is one pass over the blocks, which adds up gradients by node, input and bin. Any number of
+groups, such as shops, grow their own trees in the same passes, so the number of jobs does not depend on them.
 """
 
-import json
 import logging
-from collections.abc import Sequence
 from contextlib import closing
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import constant_array
-from tillcast.functions.numbers import band
-from tillcast.models.examples import LABEL, WEIGHT, weight_of, weighted_mean
+from tillcast.models.binning import bin_edges
+from tillcast.models.blocks import Block, Residuals, Totals, pack_blocks
+from tillcast.models.ensemble import Ensemble
+from tillcast.models.examples import LABEL, WEIGHT, input_names, weight_of
 from tillcast.models.losses import Distribution, Loss, loss_for
-from tillcast.models.settings import BoostingSettings
-from tillcast.models.trees import Tree, grow_tree
-from tillcast.scratch import checkpoint
+from tillcast.models.settings import STANDARD, BoostingSettings
+from tillcast.models.trees import Tree, TreeGrower
+from tillcast.operators.joins import tasks_for_many_passes
 
 log = logging.getLogger(__name__)
 
-_TREE_TYPE = "struct<inputs: array<int>, cuts: array<int>, values: array<double>>"
-ENSEMBLE_TYPE = f"struct<start: double, trees: array<{_TREE_TYPE}>>"
-# Histograms double with every level, and one machine has to hold them.
-DEEPEST_TREE = 10
-# Quantiles of the residuals are exact to about 1% of (1 + their size).
-_BAND_WIDTH = 0.01
-_TREES_PER_CHECKPOINT = 5
-_DRAW_RESOLUTION = 2**32
+# One machine chooses the splits of all groups, and every task receives all their trees.
+MOST_GROUPS = 2000
+# What an example is to the current tree.
+_SAMPLED, _NOT_SAMPLED, _HELD_OUT = _ROLES = range(3)
 
 
 @dataclass(frozen=True)
-class Ensemble:
-    """A starting value and the trees whose leaves are added to it."""
-
-    start: float
-    trees: list[Tree]
-
-    def to_json(self) -> str:
-        """The ensemble as text that `from_json` reads as ENSEMBLE_TYPE."""
-        return json.dumps(asdict(self))
-
-
-def score_sql(ensemble: str, bins: Sequence[str], depth: int) -> str:
-    """SQL for the score that a value of ENSEMBLE_TYPE gives to the named bin columns."""
-    descend = "(node, level) -> 2 * node + if(row_bins[tree.inputs[node]] > tree.cuts[node], 2, 1)"
-    leaf = f"aggregate(sequence(1, {depth}), 0, {descend}) - {2**depth - 1}"
-    score = f"aggregate({ensemble}.trees, {ensemble}.start, (total, tree) -> total + tree.values[{leaf}])"
-    # Binding the bins to a variable keeps Spark from computing them again at every node.
-    return f"transform(array(array({', '.join(bins)})), row_bins -> {score})[0]"
-
-
-def _with_leaf(rows: DataFrame, tree: Tree) -> DataFrame:
-    """Add each row's `leaf`. The tree travels as arrays, so all trees share the same generated code."""
-    inputs, cuts = (f"array({', '.join(map(str, numbers))})" for numbers in (tree.inputs, tree.cuts))
-    path = (
-        f"2 * node_{level} + if(bins[{inputs}[node_{level}]] > {cuts}[node_{level}], 2, 1) AS node_{level + 1}"
-        for level in range(tree.depth)
-    )
-    # A constant root would let Spark fold the first split into the code, and compile it for every tree.
-    return rows.selectExpr("*", "0 * size(bins) AS node_0", *path, f"node_{tree.depth} - {len(tree.cuts)} AS leaf")
-
-
-def _is_drawn(share: float, seed: int, draw_no: int) -> Column:
-    """Picks a share of the rows by their content, so that a task that is run again picks the same."""
-    if share in (0, 1):
-        return F.lit(share == 1)
-    draw = F.xxhash64("row_key", constant_array([seed, draw_no], "bigint"))
-    return F.pmod(draw, _DRAW_RESOLUTION) < share * _DRAW_RESOLUTION
-
-
-class _Residuals:
-    """The cached rows, each with the `residual` that the trees so far leave of its label."""
-
-    def __init__(self, rows: DataFrame, n_inputs: int, settings: BoostingSettings) -> None:
-        self._rows = rows.withColumns({"sampled": ~F.col("held_out"), "gradient": F.lit(0.0)})
-        self._n_inputs, self._settings, self._n_updates = n_inputs, settings, 0
-        self._cached: list[DataFrame] = []
-
-    def subtract(self, tree: Tree, next_loss: Loss) -> None:
-        """Take a tree's values off the residuals, and set the gradient and the sample for the next tree."""
-        self._n_updates += 1
-        residual = F.col("residual") - constant_array(tree.values, "double")[F.col("leaf")]
-        changes = {
-            "residual": residual,
-            "gradient": next_loss.gradient(residual) * F.col(WEIGHT),
-            "sampled": ~F.col("held_out") & _is_drawn(self._settings.subsample, self._settings.seed, self._n_updates),
-        }
-        rows = _with_leaf(self._rows, tree).withColumns(changes).select(*self._rows.columns)
-        self._rows = (rows if self._n_updates % _TREES_PER_CHECKPOINT else checkpoint(rows)).persist()
-        # The new rows are yet to be computed from the previous ones, so only older ones can go.
-        self._cached.append(self._rows)
-        if len(self._cached) > 2:
-            self._cached.pop(0).unpersist()
-
-    def histogram(self, tree: Tree) -> np.ndarray:
-        """The sampled rows' summed gradients and weights per leaf, input and bin."""
-        totals = (
-            _with_leaf(self._rows.where("sampled"), tree)
-            .selectExpr("leaf", "gradient", WEIGHT, "posexplode_outer(bins) AS (input_no, bin_no)")
-            .groupBy("leaf", "input_no", "bin_no")
-            .sum("gradient", WEIGHT)
+class TrainingSet:
+    """Binned examples, ready for any number of fits. `edges` and `n_examples` are by group."""
+
+    inputs: list[str]
+    max_bins: int
+    edges: dict[int, list[list[float]]]
+    n_examples: dict[int, int]
+    mean_label: float
+    blocks: DataFrame
+    n_tasks: int
+
+    @classmethod
+    def of(cls, examples: DataFrame, max_bins: int = STANDARD.max_bins, by: str | None = None) -> "TrainingSet":
+        """With `by`, each value of that integer column is a group with bins of its own. Otherwise all is group 0."""
+        inputs = [name for name in input_names(examples) if name != by]
+        examples = examples.withColumns({"_group": F.col(by) if by else F.lit(0), WEIGHT: weight_of(examples)})
+        measures = F.count("*").alias("rows"), F.sum(WEIGHT).alias("n"), F.sum(F.col(LABEL) * F.col(WEIGHT)).alias("sum")
+        sizes = examples.groupBy("_group").agg(*measures).limit(MOST_GROUPS + 1).collect()
+        if not sizes:
+            raise ValueError("there are no examples to fit a model on")
+        if len(sizes) > MOST_GROUPS:
+            raise ValueError(f"{by} has more than {MOST_GROUPS} values; fit them in several runs")
+        n_examples = {size["_group"]: size.n for size in sizes}
+        mean_label = sum(size.sum for size in sizes) / sum(n_examples.values())
+        edges = dict(bin_edges(examples, inputs, max_bins, by=["_group"]).collect())
+        n_tasks = tasks_for_many_passes(examples.sparkSession, sum(size.rows for size in sizes))
+        blocks = pack_blocks(examples, inputs, F.col("_group").cast("long"), edges, n_tasks)
+        return cls(inputs, max_bins, edges, n_examples, mean_label, blocks, n_tasks)
+
+
+def _roles(block: Block, settings: BoostingSettings, tree_no: int) -> np.ndarray:
+    held_out = block.is_drawn(settings.validation_fraction if settings.n_iter_no_change else 0, settings.seed, 0)
+    sampled = block.is_drawn(settings.subsample, settings.seed, tree_no)
+    return np.where(held_out, _HELD_OUT, np.where(sampled, _SAMPLED, _NOT_SAMPLED))
+
+
+def _histogram(
+    settings: BoostingSettings, tree_no: int, loss: Loss, draft: Tree, open_leaves: list[int], block: Block
+) -> Totals:
+    """The sampled examples' gradients and weights by open leaf, input and bin."""
+    n_open, n_bins = len(open_leaves), settings.max_bins
+    place_of = np.full(len(draft.cuts), n_open)
+    place_of[open_leaves] = np.arange(n_open)
+    first_slots = place_of[draft.leaves_of(block.bins)] * n_bins
+    weights = block.weights * (_roles(block, settings, tree_no) == _SAMPLED)
+    amounts = loss.gradient(block.residuals) * weights, weights
+    histogram = np.empty((2, n_open + 1, len(block.bins), n_bins))
+    for number, bins in enumerate(block.bins):
+        sums = [np.bincount(first_slots + bins, own, (n_open + 1) * n_bins) for own in amounts]
+        histogram[:, :, number] = np.reshape(sums, (2, -1, n_bins))
+    histogram = histogram[:, :n_open].reshape(2, -1)
+    filled = np.flatnonzero(histogram[1])
+    return Totals(filled, *histogram[:, filled])
+
+
+def _residual_bands(settings: BoostingSettings, tree_no: int, tree: Tree, block: Block) -> Totals:
+    """The residuals and weights by narrow band of residuals, leaf and role."""
+    residuals = block.residuals
+    bands = np.floor(np.sign(residuals) * np.log1p(abs(residuals)) / settings.quantile_precision).astype(np.int64)
+    slots = (bands * len(tree.cuts) + tree.leaves_of(block.bins)) * len(_ROLES) + _roles(block, settings, tree_no)
+    return Totals.of(slots, residuals * block.weights, block.weights)
+
+
+class _Summary(NamedTuple):
+    """One entry for each band of residuals in each leaf and role."""
+
+    leaves: np.ndarray
+    roles: np.ndarray
+    residuals: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, bands: Totals, tree: Tree) -> "_Summary":
+        rest, roles = np.divmod(bands.slots, len(_ROLES))
+        return cls(rest % len(tree.cuts), roles, bands.amounts / bands.weights, bands.weights)
+
+    def where(self, chosen: np.ndarray) -> Distribution:
+        return Distribution(self.residuals[chosen], self.weights[chosen])
+
+    def less(self, tree: Tree) -> "_Summary":
+        return self._replace(residuals=self.residuals - np.array(tree.values)[self.leaves])
+
+
+class _Fit:
+    """What is known of one group's model between the passes."""
+
+    def __init__(self, settings: BoostingSettings, n_inputs: int, labels: _Summary) -> None:
+        self.settings, self.loss, self.random = settings, loss_for(settings), np.random.default_rng(settings.seed)
+        training = labels.where(labels.roles != _HELD_OUT)
+        self.limits = settings.tree_limits(training.weights.sum(), n_inputs)
+        self.start = 0.0 if settings.init == "zero" else self.loss.best_constant(training)
+        self.loss = self.loss.adapted_to(Distribution(training.values - self.start, training.weights))
+        self.trees: list[Tree] = []
+        self.held_out_losses: list[float] = []
+
+    def add(self, tree: Tree, bands: Totals | None) -> Tree:
+        """Shrink a grown tree and add it. With its residuals' `bands`, each leaf first gets its best constant."""
+        values, summary = np.array(tree.values), bands and _Summary.of(bands, tree)
+        if summary:
+            sampled = summary.roles == _SAMPLED
+            for leaf in np.unique(summary.leaves[sampled]):
+                values[leaf] = self.loss.best_constant(summary.where(sampled & (summary.leaves == leaf)))
+        self.trees.append(tree._replace(values=(self.settings.learning_rate * values).tolist()))
+        if summary:
+            summary, held_out = summary.less(self.trees[-1]), summary.roles == _HELD_OUT
+            if held_out.any():
+                self.held_out_losses.append(self.loss.mean(summary.where(held_out)))
+            self.loss = self.loss.adapted_to(summary.where(~held_out))
+        return self.trees[-1]
+
+    def has_stalled(self) -> bool:
+        losses, patience = self.held_out_losses, self.settings.n_iter_no_change or 0
+        return len(losses) > patience and losses[-1] + self.settings.tol >= max(losses[-patience - 1 : -1])
+
+
+def _start_fits(residuals: Residuals, training: TrainingSet, settings: BoostingSettings) -> dict[int, _Fit]:
+    root = Tree.constant(0.0)
+    bands = residuals.add_up(dict.fromkeys(training.edges, partial(_residual_bands, settings, 1, root)))
+    labels = {group: _Summary.of(own, root) for group, own in bands.items()}
+    n_inputs = len(training.inputs)
+    fits = {group: _Fit(settings, n_inputs, own) for group, own in labels.items() if (own.roles != _HELD_OUT).any()}
+    if not fits:
+        raise ValueError("there are no examples to fit a model on besides those held out")
+    residuals.subtract({group: Tree.constant(fit.start) for group, fit in fits.items()})
+    return fits
+
+
+def _grow_trees(residuals: Residuals, fits: dict[int, _Fit], tree_no: int, shape: tuple[int, int]) -> dict[int, Tree]:
+    growers = {group: TreeGrower(fit.limits, fit.random) for group, fit in fits.items()}
+    growing = list(growers)
+    while growing:
+        histograms = residuals.add_up(
+            {g: partial(_histogram, fits[g].settings, tree_no, fits[g].loss, *growers[g].draft()) for g in growing}
         )
-        histogram = np.zeros((2, len(tree.cuts) + 1, self._n_inputs, self._settings.max_bins + 1))
-        for leaf, input_no, bin_no, *sums in totals.collect():
-            histogram[:, leaf, input_no, bin_no] = sums
-        return histogram
-
-    def summary(self, tree: Tree) -> pd.DataFrame:
-        """The mean residual and the weight per `leaf`, `held_out`, `sampled` and narrow band of residuals."""
-        residual = F.col("residual")
-        bands = _with_leaf(self._rows, tree).groupBy("leaf", "held_out", "sampled", band(residual, _BAND_WIDTH))
-        return bands.agg(weighted_mean(residual).alias("residual"), F.sum(WEIGHT).alias(WEIGHT)).toPandas()
-
-    def close(self) -> None:
-        for rows in self._cached:
-            rows.unpersist()
-
-
-def _distribution(summary: pd.DataFrame) -> Distribution:
-    return Distribution(summary["residual"].to_numpy(), summary[WEIGHT].to_numpy())
-
-
-def _has_stalled(losses: Sequence[float], settings: BoostingSettings) -> bool:
-    patience = settings.n_iter_no_change
-    return len(losses) > patience and losses[-1] + settings.tol >= max(losses[-patience - 1 : -1])
-
-
-def _add_trees(residuals: _Residuals, n_inputs: int, settings: BoostingSettings) -> Ensemble:
-    loss, summary = loss_for(settings), residuals.summary(Tree())
-    training = summary[~summary.held_out]
-    if training.empty:
-        raise ValueError("there are no examples to fit a model on")
-    ensemble = Ensemble(0.0 if settings.init == "zero" else loss.best_constant(_distribution(training)), [])
-    limits, random = settings.tree_limits(training[WEIGHT].sum(), n_inputs), np.random.default_rng(settings.seed)
-    tree, held_out_losses = Tree(values=[ensemble.start]), []
-    summary["residual"] -= ensemble.start
-
-    for tree_no in range(1, settings.n_estimators + 1):
-        loss = loss.adapted_to(_distribution(summary[~summary.held_out]))
-        residuals.subtract(tree, loss)
-        tree = grow_tree(residuals.histogram, limits, random)
-
-        summary, steps = residuals.summary(tree), np.zeros(len(tree.values))
-        for leaf, sample in summary[summary.sampled].groupby("leaf"):
-            steps[leaf] = settings.learning_rate * loss.best_constant(_distribution(sample))
-        tree = replace(tree, values=steps.tolist())
-        ensemble.trees.append(tree)
-
-        summary["residual"] -= steps[summary.leaf]
-        if settings.verbose:
-            log.info("tree %d: training loss %.6g", tree_no, loss.mean(_distribution(summary[~summary.held_out])))
-        if summary.held_out.any():
-            held_out_losses.append(loss.mean(_distribution(summary[summary.held_out])))
-            if _has_stalled(held_out_losses, settings):
+        for group, totals in histograms.items():
+            histogram = np.zeros((2, len(growers[group].open), *shape))
+            histogram.reshape(2, -1)[:, totals.slots] = totals.amounts, totals.weights
+            growers[group].take(histogram)
+        growing = [group for group in histograms if growers[group].open]
+    return {group: grower.finish() for group, grower in growers.items()}
+
+
+def boost(training: TrainingSet, settings: BoostingSettings) -> dict[int, Ensemble]:
+    """Fit each group's trees on its own examples. A group whose examples are all held out gets none."""
+    if settings.max_bins != training.max_bins:
+        raise ValueError(f"this training set was cut into {training.max_bins} bins, not {settings.max_bins}")
+    log.info("fitting %d examples on %s with %s", sum(training.n_examples.values()), training.inputs, settings)
+    # Under squared error, the histograms already give each leaf's best constant.
+    needs_bands = settings.loss != "squared_error" or settings.n_iter_no_change
+    with closing(Residuals(training.blocks, training.n_tasks)) as residuals:
+        fits = active = _start_fits(residuals, training, settings)
+        for tree_no in range(1, settings.n_estimators + 1):
+            trees = _grow_trees(residuals, active, tree_no, (len(training.inputs), settings.max_bins))
+            measures = {group: partial(_residual_bands, settings, tree_no, tree) for group, tree in trees.items()}
+            bands = residuals.add_up(measures) if needs_bands else {}
+            residuals.subtract({group: fits[group].add(tree, bands.get(group)) for group, tree in trees.items()})
+            if not (active := {group: fit for group, fit in active.items() if not fit.has_stalled()}):
                 break
-    return ensemble
-
-
-def boost(binned: DataFrame, bins: Sequence[str], settings: BoostingSettings, identity: Sequence[str] = ()) -> Ensemble:
-    """Fit trees to rows with a label, the named bin columns and optionally a weight.
-
-    Rows are sampled and held out whole, by a hash of their bins, label and `identity` columns.
-    """
-    if settings.max_depth > DEEPEST_TREE:
-        raise ValueError(f"max_depth can be at most {DEEPEST_TREE} under these settings")
-    held_out_share = settings.validation_fraction if settings.n_iter_no_change else 0
-    rows = binned.select(
-        F.array(*bins).cast("array<int>").alias("bins"),
-        F.col(LABEL).alias("residual"),
-        weight_of(binned).alias(WEIGHT),
-        F.xxhash64(*(F.col(name).cast("float") for name in (*bins, LABEL, *identity))).alias("row_key"),
-    ).withColumn("held_out", _is_drawn(held_out_share, settings.seed, 0))
-    with closing(_Residuals(checkpoint(rows), len(bins), settings)) as residuals:
-        return _add_trees(residuals, len(bins), settings)
+    return {group: Ensemble(training.edges[group], fit.start, fit.trees) for group, fit in fits.items()}

@@ -1,37 +1,37 @@
-"""What each tree and each input contributes to a model that was boosted under plain settings."""
+"""What each tree and each input contributes to a boosted model."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressionModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.binning import with_values
-from tillcast.models.examples import LABEL, WEIGHT, weight_of, weighted_mean
+from tillcast.models.ensemble import input_array, to_bins
+from tillcast.models.examples import LABEL, weight_of
 from tillcast.models.forecaster import Forecaster
 from tillcast.sources.results import result_table
 
 
-def _boosted_trees(model: Forecaster) -> GBTRegressionModel:
-    trees = model.pipeline.stages[-1]
-    if not isinstance(trees, GBTRegressionModel):
-        raise ValueError("this needs a model that was boosted under plain settings")
-    return trees
-
-
 def staged_errors(model: Forecaster, examples: DataFrame) -> list[float | None]:
     """The mean squared error of the mean training label, then of the first 1, 2, ... trees.
 
     All trees are measured in one pass. Without examples every error is None.
     """
-    trees = _boosted_trees(model)
-    examples = examples.withColumn(WEIGHT, weight_of(examples))
-    [base] = examples.agg(weighted_mean(F.pow(F.col(LABEL) - model.mean_label, 2))).first()
-    if base is None:
-        return [None] * (model.n_trees + 1)
-    encoded = PipelineModel(model.pipeline.stages[:-1]).transform(with_values(examples, model.inputs))
-    return [base, *trees.evaluateEachIteration(encoded, "squared")]
+    ensemble, mean_label, sizes = model.ensemble, model.mean_label, np.arange(model.n_trees + 1)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for inputs, labels, weights in (batch.columns for batch in batches):
+            labels, weights = labels.to_numpy(), weights.to_numpy()
+            _, *staged = ensemble.staged_scores(to_bins(inputs, ensemble.edges))
+            errors = [((labels - scores) ** 2 * weights).sum() for scores in (mean_label, *staged)]
+            yield pa.record_batch({"size": sizes, "error": errors, "weight": np.full(len(sizes), weights.sum())})
+
+    rows = examples.select(input_array(model.inputs), F.col(LABEL).cast("double"), weight_of(examples).cast("double"))
+    totals = rows.toDF("inputs", "label", "weight").mapInArrow(add_up, "size long, error double, weight double")
+    errors = dict(totals.groupBy("size").agg(F.sum("error") / F.sum("weight")).collect())
+    return [errors.get(size) for size in sizes.tolist()]
 
 
 def loss_curve(model: Forecaster, train: DataFrame, val: DataFrame) -> DataFrame:
@@ -49,12 +49,12 @@ def loss_curve(model: Forecaster, train: DataFrame, val: DataFrame) -> DataFrame
 def feature_importance(model: Forecaster, train: DataFrame) -> DataFrame:
     """Each input's share of the squared error that the model removes from its training examples.
 
-    The drop in error that a tree brings is divided among the inputs by the gains of its splits. MLlib's
-    own total would overrate all trees but the first, because it fits those to doubled residuals.
+    The drop in error that a tree brings is divided among the inputs by the gains of its splits.
     """
-    drops = (max(0.0, before - after) for before, after in pairwise(staged_errors(model, train)))
-    trees = _boosted_trees(model).trees
-    removed = sum(drop * tree.featureImportances.toArray() for drop, tree in zip(drops, trees, strict=True))
+    removed = np.zeros(len(model.inputs))
+    for (before, after), tree in zip(pairwise(staged_errors(model, train)), model.ensemble.trees, strict=True):
+        gains = np.bincount(tree.inputs, tree.gains, len(model.inputs))
+        removed += max(0.0, before - after) * gains / (gains.sum() or 1.0)
     shares = dict(zip(model.inputs, (removed / (removed.sum() or 1.0)).tolist(), strict=True))
     ranking = sorted(shares, key=lambda name: (-shares[name], name))
     return result_table(

@@ -1,125 +1,38 @@
-"""Fitting tree ensembles on examples. The examples are read twice, so store them if they are costly."""
+"""Fitting tree ensembles on examples. The examples are read several times, so store them if they are costly."""
 
-from __future__ import annotations
+from dataclasses import asdict, replace
 
-import logging
-from dataclasses import asdict, dataclass, replace
-from typing import Any
-
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models import binning
-from tillcast.models.boosting import ENSEMBLE_TYPE, boost, score_sql
-from tillcast.models.examples import LABEL, WEIGHT, input_names, weight_of
-from tillcast.models.forecaster import SCORE, Forecaster
+from tillcast.models.boosting import TrainingSet, boost
+from tillcast.models.examples import LABEL, WEIGHT, input_names, weight_of, weighted_mean
+from tillcast.models.forecaster import Forecaster
+from tillcast.models.forest import Forest
 from tillcast.models.settings import STANDARD, BoostingSettings
-from tillcast.operators.joins import laid_out_for_many_passes
-from tillcast.scratch import checkpoint
-
-log = logging.getLogger(__name__)
-
-_VECTOR = "_bins"
-_MLLIB_COLUMNS = {"featuresCol": _VECTOR, "labelCol": LABEL, "weightCol": WEIGHT, "predictionCol": SCORE}
-_TREES_PER_CHECKPOINT = 20
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Examples cut into bins and merged into cells, ready for any number of fits."""
-
-    examples: DataFrame
-    inputs: list[str]
-    max_bins: int
-    bucketizer: Bucketizer
-    cells: DataFrame
-    n_examples: int
-    mean_label: float
-
-    @classmethod
-    def of(cls, examples: DataFrame, max_bins: int = STANDARD.max_bins) -> TrainingSet:
-        """Read the examples once to find the bins, and once more to fill the cells."""
-        inputs = input_names(examples)
-        bucketizer = binning.fit_bucketizer(examples, inputs, max_bins)
-        cells = checkpoint(binning.to_cells(bucketizer.transform(binning.with_values(examples, inputs)), inputs))
-        n_cells, n_examples, total = cells.agg(F.count("*"), F.sum(WEIGHT), F.sum(F.col(LABEL) * F.col(WEIGHT))).first()
-        # MLlib draws its samples by position, so a layout that follows from the content makes fits repeat.
-        cells = laid_out_for_many_passes(cells, n_cells, *binning.bin_columns(inputs))
-        return cls(examples, inputs, max_bins, bucketizer, cells, n_examples, total / n_examples)
-
-    def fit_boosted_trees(self, settings: BoostingSettings) -> Forecaster:
-        """Fit with MLlib where it has the settings, and with `boosting.boost` otherwise."""
-        if settings.max_bins != self.max_bins:
-            raise ValueError(f"this training set was cut into {self.max_bins} bins, not {settings.max_bins}")
-        log.info("fitting %d examples on %s with %s", self.n_examples, self.inputs, settings)
-        return self._boost_with_mllib(settings) if settings.is_plain else self._boost_with_sql(settings)
-
-    def fit_random_forest(self, n_trees: int, max_depth: int, seed: int) -> Forecaster:
-        """Fit a forest whose bootstrap draws cells."""
-        settings = {"numTrees": n_trees, "maxDepth": max_depth, "seed": seed, "featureSubsetStrategy": "0.5"}
-        return self._forecaster(self._fit_on_cells(RandomForestRegressor(**settings)), settings, n_trees)
-
-    def _boost_with_mllib(self, settings: BoostingSettings) -> Forecaster:
-        # MLlib fits each tree to twice the residual, so half the step gives the stated learning rate.
-        regressor = GBTRegressor(
-            maxIter=settings.n_estimators,
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate / 2,
-            seed=settings.seed,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-        )
-        assembler, trees = self._fit_on_cells(regressor)
-        return self._forecaster([assembler, trees], asdict(settings), trees.getNumTrees)
-
-    def _boost_with_sql(self, settings: BoostingSettings) -> Forecaster:
-        bins = binning.bin_columns(self.inputs)
-        rows, identity = self.bucketizer.transform(binning.with_values(self.examples, self.inputs)), []
-        # The examples are merged as far as the settings allow: a sample draws single ones, and a robust
-        # loss needs each label rather than their mean.
-        if settings.subsample < 1 or settings.n_iter_no_change:
-            identity = binning.value_columns(self.inputs)
-        elif settings.loss == "squared_error":
-            rows = self.cells
-        else:
-            rows = rows.groupBy(*bins, LABEL).agg(F.sum(weight_of(rows)).alias(WEIGHT))
-        ensemble = boost(rows, bins, settings, identity)
-        trees = f"from_json('{ensemble.to_json()}', '{ENSEMBLE_TYPE}')"
-        statement = f"SELECT *, {score_sql(trees, bins, settings.max_depth)} AS {SCORE} FROM __THIS__"
-        return self._forecaster([SQLTransformer(statement=statement)], asdict(settings), len(ensemble.trees))
-
-    def _fit_on_cells(self, regressor: GBTRegressor | RandomForestRegressor) -> list[Transformer]:
-        assembler = VectorAssembler(inputCols=binning.bin_columns(self.inputs), outputCol=_VECTOR, handleInvalid="keep")
-        regressor.setParams(maxBins=self.max_bins + 1, **_MLLIB_COLUMNS)
-        return [assembler, regressor.fit(assembler.transform(self.cells))]
 
-    def _forecaster(self, stages: list[Transformer], settings: dict[str, Any], n_trees: int) -> Forecaster:
-        pipeline = PipelineModel([self.bucketizer, *stages])
-        return Forecaster(pipeline, self.inputs, settings, n_trees, self.n_examples, self.mean_label)
 
+def fit_boosted_trees(examples: DataFrame | TrainingSet, settings: BoostingSettings = STANDARD) -> Forecaster:
+    """Fit boosted regression trees. Having no examples is an error.
 
-def fit_boosted_trees(examples: DataFrame, settings: BoostingSettings = STANDARD) -> Forecaster:
-    """Fit boosted regression trees. Having no examples is an error."""
-    return TrainingSet.of(examples, settings.max_bins).fit_boosted_trees(settings)
+    Pass a `TrainingSet` to bin the examples only once for several fits.
+    """
+    training = examples if isinstance(examples, TrainingSet) else TrainingSet.of(examples, settings.max_bins)
+    [ensemble], [n_train] = boost(training, settings).values(), training.n_examples.values()
+    return Forecaster(ensemble, training.inputs, asdict(settings), len(ensemble.trees), n_train, training.mean_label)
 
 
 def leading_trees(model: Forecaster, n_trees: int) -> Forecaster:
-    """The model that a fit under the same plain settings would have given had it stopped at `n_trees`."""
-    if n_trees >= model.n_trees:
-        return model
-    *encoders, boosted = model.pipeline.stages
-    trees = [
-        tree.setFeaturesCol(_VECTOR).setPredictionCol(f"_tree_{number}")
-        for number, tree in enumerate(boosted.trees[:n_trees])
-    ]
-    terms = (f"{weight!r}d * _tree_{number}" for number, weight in enumerate(boosted.treeWeights[:n_trees]))
-    total = SQLTransformer(statement=f"SELECT *, {' + '.join(terms)} AS {SCORE} FROM __THIS__")
+    """The model that a boosted fit under the same settings would have given had it ended at `n_trees`."""
+    ensemble = replace(model.ensemble, trees=model.ensemble.trees[:n_trees])
     settings = model.settings | {"n_estimators": n_trees}
-    return replace(model, pipeline=PipelineModel([*encoders, *trees, total]), settings=settings, n_trees=n_trees)
+    return Forecaster(ensemble, model.inputs, settings, len(ensemble.trees), model.n_train, model.mean_label)
 
 
 def fit_random_forest(examples: DataFrame, n_trees: int = 100, max_depth: int = 5, seed: int = 42) -> Forecaster:
     """Fit a random forest. It averages labels, so its scores never leave their range."""
-    return TrainingSet.of(examples).fit_random_forest(n_trees, max_depth, seed)
+    inputs, weighted = input_names(examples), examples.withColumn(WEIGHT, weight_of(examples))
+    n_rows, n_train, mean_label = weighted.agg(F.count("*"), F.sum(WEIGHT), weighted_mean(F.col(LABEL))).first()
+    settings = {"numTrees": n_trees, "maxDepth": max_depth, "seed": seed, "featureSubsetStrategy": "0.5"}
+    forest = Forest.fit(examples, inputs, n_rows, STANDARD.max_bins, **settings)
+    return Forecaster(forest, inputs, settings, n_trees, n_train, mean_label)

@@ -2,44 +2,46 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import files
 from tillcast.functions.numbers import clip
-from tillcast.models.binning import with_values
+from tillcast.models.ensemble import SCORE, Ensemble
 from tillcast.models.examples import is_complete
+from tillcast.models.forest import Forest
 from tillcast.schema import quoted
 
-# The column in which the last stage of every pipeline leaves its score.
-SCORE = "_score"
-_PIPELINE_FOLDER = "pipeline"
 _CARD_FILE = "card.json"
+_KINDS = {"boosted": Ensemble, "forest": Forest}
 
 
 @dataclass(frozen=True)
 class Forecaster:
-    """An MLlib pipeline with its inputs, its settings and a summary of its training data."""
+    """Fitted trees with their inputs, their settings and a summary of their training data."""
 
-    pipeline: PipelineModel
+    trees: Ensemble | Forest
     inputs: list[str]
     settings: dict[str, Any]
     n_trees: int
     n_train: int
     mean_label: float
+    # Differs from fit to fit and survives saving, so a metric can name the model it belongs to.
+    model_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @property
-    def model_id(self) -> str:
-        """Differs from fit to fit and survives saving, so a metric can name the model it belongs to."""
-        return self.pipeline.uid
+    def ensemble(self) -> Ensemble:
+        if not isinstance(self.trees, Ensemble):
+            raise ValueError("this needs a boosted model")
+        return self.trees
 
     def card(self) -> dict[str, Any]:
         """Everything but the trees, as plain values."""
-        return {"model_id": self.model_id} | {name: value for name, value in vars(self).items() if name != "pipeline"}
+        return {name: value for name, value in vars(self).items() if name != "trees"}
 
     def score(
         self, rows: DataFrame, output: str = "prediction", clipped: bool = False, allow_missing: bool = False
@@ -50,23 +52,27 @@ class Forecaster:
         """
         if absent := [name for name in self.inputs if name not in rows.columns]:
             raise ValueError(f"the rows lack the model's inputs {absent}")
-        scored = self.pipeline.transform(with_values(rows, self.inputs))
+        scored = self.trees.with_score(rows, self.inputs)
         otherwise = F.lit(None) if allow_missing else F.raise_error("cannot score a row with a missing input")
         score = F.when(is_complete(self.inputs), clip(SCORE) if clipped else F.col(SCORE)).otherwise(otherwise)
         return scored.select(*(quoted(name) for name in rows.columns if name != output), score.alias(output))
 
     def save(self, spark: SparkSession, location: files.Location) -> None:
-        """Save the model in a folder, in place of an earlier one."""
-        pipeline_folder = files.join(location, _PIPELINE_FOLDER)
-        files.require_replaceable(spark, pipeline_folder, ("metadata", "stages"))
-        self.pipeline.write().overwrite().save(pipeline_folder)
-        files.write_json(spark, files.join(location, _CARD_FILE), self.card())
+        """Save the model in a folder, in place of an earlier one.
+
+        The trees go to a new subfolder, and only then does the card name it. A save that stops therefore leaves
+        the earlier model loadable.
+        """
+        card_file, folder = files.join(location, _CARD_FILE), f"trees/{uuid.uuid4().hex}"
+        if files.exists(spark, card_file) and "model_id" not in files.read_json(spark, card_file):
+            raise FileExistsError(f"{card_file} is not a model's card; name another folder")
+        self.trees.save(spark, files.join(location, folder))
+        [kind] = (name for name, own in _KINDS.items() if isinstance(self.trees, own))
+        files.write_json(spark, card_file, self.card() | {"kind": kind, "folder": folder})
 
     @classmethod
     def load(cls, spark: SparkSession, location: files.Location) -> Forecaster:
-        """Load a saved model. The card is written last, so one that names other trees shows a stopped save."""
+        """Load the model whose save was the last to finish."""
         card = files.read_json(spark, files.join(location, _CARD_FILE))
-        pipeline = PipelineModel.load(files.join(location, _PIPELINE_FOLDER))
-        if card.pop("model_id") != pipeline.uid:
-            raise ValueError(f"the model in {location} was not saved completely")
-        return cls(pipeline, **card)
+        trees = _KINDS[card.pop("kind")].load(spark, files.join(location, card.pop("folder")))
+        return cls(trees, **card)

@@ -1,7 +1,7 @@
 """The losses of gradient boosting, after Friedman, "Greedy Function Approximation" (2001).
 
-A residual is the label minus the prediction so far. Gradients are taken per row, in Spark. All else
-needs only the distribution of the residuals, which Spark condenses to a few hundred weighted values.
+A residual is the label minus the prediction so far. Gradients are taken per row, in the tasks. All else
+needs only the distribution of the residuals, which the tasks condense to some thousand weighted values.
 """
 
 from __future__ import annotations
@@ -10,10 +10,7 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import clip
 from tillcast.models.settings import BoostingSettings
 
 
@@ -39,9 +36,9 @@ class Loss:
         """The loss for the next tree."""
         return self
 
-    def gradient(self, residual: Column) -> Column:
+    def gradient(self, residuals: np.ndarray) -> np.ndarray:
         """The target of the next tree: the direction in which a prediction lowers the loss."""
-        return residual
+        return residuals
 
     def best_constant(self, residuals: Distribution) -> float:
         """The amount that, added to all these predictions, lowers the loss most."""
@@ -59,8 +56,8 @@ class QuantileLoss(Loss):
     alpha: float
     scale: float = 1.0
 
-    def gradient(self, residual: Column) -> Column:
-        return F.when(residual > 0, self.scale * self.alpha).otherwise(self.scale * (self.alpha - 1))
+    def gradient(self, residuals: np.ndarray) -> np.ndarray:
+        return self.scale * (self.alpha - (residuals <= 0))
 
     def best_constant(self, residuals: Distribution) -> float:
         return residuals.quantile(self.alpha)
@@ -79,8 +76,8 @@ class HuberLoss(Loss):
     def adapted_to(self, residuals: Distribution) -> Loss:
         return replace(self, delta=Distribution(abs(residuals.values), residuals.weights).quantile(self.alpha))
 
-    def gradient(self, residual: Column) -> Column:
-        return clip(residual, -self.delta, self.delta)
+    def gradient(self, residuals: np.ndarray) -> np.ndarray:
+        return residuals.clip(-self.delta, self.delta)
 
     def best_constant(self, residuals: Distribution) -> float:
         median = residuals.quantile(0.5)

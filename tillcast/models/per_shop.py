@@ -1,118 +1,50 @@
-"""One boosted model per shop, each fitted on that shop's examples alone.
+"""One boosted model per shop, each fitted on that shop's examples alone and under its own bins.
 
-Spark first merges each shop's examples into cells under the shop's own bins. Shops with few cells are
-then fitted side by side, each within a task. A shop with too many for one task gets the same fit from
-aggregations over the whole cluster instead.
+All shops grow their trees in the same passes. A large shop is spread over many tasks, and small ones share a task.
 """
 
-import json
-from dataclasses import asdict, dataclass, replace
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import clip, or_zero
-from tillcast.models import binning, trees
-from tillcast.models.boosting import DEEPEST_TREE, ENSEMBLE_TYPE, boost, score_sql
-from tillcast.models.examples import LABEL, WEIGHT, input_names, weighted_mean
+from tillcast.functions.numbers import clip
+from tillcast.models.blocks import by_group
+from tillcast.models.boosting import TrainingSet, boost
+from tillcast.models.ensemble import Ensemble, input_array, to_bins
 from tillcast.models.settings import STANDARD, BoostingSettings
-from tillcast.operators.joins import lookup, spread
-from tillcast.parallel import side_by_side
-from tillcast.schema import quoted
-from tillcast.scratch import materialize
-from tillcast.sources.results import result_table
-
-# A fit within one task needs about 100 bytes per cell.
-MOST_CELLS_PER_TASK = 2_000_000
-_FITS = "shop_id bigint, ensemble string"
-
-# Tasks carry the tree code with them, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(trees)
 
 
 @dataclass(frozen=True)
 class ShopModels:
-    """`table` has one row per shop: its `n_train`, the `edges` of its bins and its `ensemble`."""
+    """The trees and the number of training examples of each shop, and the mean label of all shops."""
 
-    table: DataFrame
+    ensembles: dict[int, Ensemble]
+    n_train: dict[int, int]
     inputs: list[str]
-    settings: BoostingSettings
     mean_label: float
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add the shop's `n_train` and clipped `prediction`; a shop without a model gets the mean label."""
-        with_model = lookup(examples, self.table, ["shop_id"])
-        score = score_sql("ensemble", binning.bin_columns(self.inputs), self.settings.max_depth)
-        return (
-            binning.with_bins_from_edges(with_model, self.inputs, self.settings.max_bins)
-            .withColumn("score", F.expr(score))
-            .select(
-                *map(quoted, examples.columns),
-                or_zero("n_train").alias("n_train"),
-                F.coalesce(clip("score"), F.lit(self.mean_label)).alias("prediction"),
-            )
-        )
-
-
-def _fit_within_tasks(cells: DataFrame, bin_names: list[str], settings: BoostingSettings) -> DataFrame:
-    limits, n_trees, rate = trees.TreeLimits(settings.max_depth), settings.n_estimators, settings.learning_rate
-
-    def fit_shop(shop: pd.DataFrame) -> pd.DataFrame:
-        bins, label, weight = np.asfortranarray(shop[bin_names]), shop[LABEL].to_numpy(), shop[WEIGHT].to_numpy(float)
-        start = float(np.average(label, weights=weight))
-        residual, fitted, random = label - start, [], np.random.default_rng(0)
-        for _ in range(n_trees):
-            tree = trees.grow_tree(partial(trees.histogram_in_memory, bins, residual, weight), limits, random)
-            steps = rate * np.array(tree.values)
-            residual = residual - steps[tree.leaves_of(bins)]
-            fitted.append(asdict(replace(tree, values=steps.tolist())))
-        return shop[["shop_id"]].head(1).assign(ensemble=json.dumps({"start": start, "trees": fitted}))
-
-    return spread(cells, "shop_id").groupBy("shop_id").applyInPandas(fit_shop, _FITS)
-
-
-def _fit_across_the_cluster(
-    cells: DataFrame, shops: list[int], bin_names: list[str], settings: BoostingSettings
-) -> DataFrame:
-    def fit_shop(shop_id: int) -> tuple[int, str]:
-        return shop_id, boost(cells.where(F.col("shop_id") == shop_id), bin_names, settings).to_json()
-
-    spark = cells.sparkSession
-    return result_table(spark, side_by_side(spark, fit_shop, shops), _FITS)
-
-
-def fit_per_shop(
-    examples: DataFrame, settings: BoostingSettings = STANDARD, most_cells_per_task: int = MOST_CELLS_PER_TASK
-) -> ShopModels:
-    """Fit squared-error boosted trees for every shop that has examples."""
-    if not settings.is_plain or settings.max_depth > DEEPEST_TREE:
-        raise ValueError(f"per-shop models take plain settings only, with a max_depth of at most {DEEPEST_TREE}")
-    inputs = [name for name in input_names(examples) if name != "shop_id"]
-    bin_names = binning.bin_columns(inputs)
-    edges = materialize(binning.bin_edges(examples, inputs, settings.max_bins, by=["shop_id"]))
-    binned = binning.with_bins_from_edges(lookup(examples, edges, ["shop_id"]), inputs, settings.max_bins)
-    cells = materialize(binning.to_cells(binned, inputs, by=["shop_id"]))
-
-    sizes = materialize(
-        cells.groupBy("shop_id").agg(
-            F.count("*").alias("n_cells"), F.sum(WEIGHT).alias(WEIGHT), weighted_mean(F.col(LABEL)).alias(LABEL)
-        )
-    )
-    [mean_label] = sizes.agg(weighted_mean(F.col(LABEL))).first()
-    if mean_label is None:
-        raise ValueError("there are no examples to fit a model on")
-
-    large_shops = [row.shop_id for row in sizes.where(F.col("n_cells") > most_cells_per_task).collect()]
-    fits = _fit_within_tasks(cells.where(~F.col("shop_id").isin(large_shops)), bin_names, settings)
-    if large_shops:
-        fits = fits.union(_fit_across_the_cluster(cells, large_shops, bin_names, settings))
-    table = (
-        fits.withColumn("ensemble", F.from_json("ensemble", ENSEMBLE_TYPE))
-        .join(edges, "shop_id")
-        .join(sizes.select("shop_id", F.col(WEIGHT).alias("n_train")), "shop_id")
-    )
-    return ShopModels(materialize(table), inputs, settings, mean_label)
+        ensembles, n_train, mean_label = self.ensembles, self.n_train, self.mean_label
+
+        @F.arrow_udf("struct<n_train: bigint, score: double>")
+        def from_own_trees(shops: pa.Array, inputs: pa.Array) -> pa.Array:
+            sizes, scores = np.zeros(len(shops), np.int64), np.full(len(shops), mean_label)
+            rows = pa.record_batch({"group": shops, "inputs": inputs, "place": np.arange(len(shops))})
+            for shop, own in by_group(rows.drop_null()):
+                if ensemble := ensembles.get(shop):
+                    sizes[own["place"]] = n_train[shop]
+                    scores[own["place"]] = ensemble.scores(to_bins(own["inputs"], ensemble.edges))
+            return pa.StructArray.from_arrays([sizes, scores], ["n_train", "score"])
+
+        result = from_own_trees(F.col("shop_id"), input_array(self.inputs))
+        return examples.withColumns({"n_train": result["n_train"], "prediction": clip(result["score"])})
+
+
+def fit_per_shop(examples: DataFrame, settings: BoostingSettings = STANDARD) -> ShopModels:
+    """Fit boosted trees for every shop that has examples. Having none at all is an error."""
+    training = TrainingSet.of(examples, settings.max_bins, by="shop_id")
+    return ShopModels(boost(training, settings), training.n_examples, training.inputs, training.mean_label)

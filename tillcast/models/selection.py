@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import rmse
+from tillcast.models.boosting import TrainingSet
 from tillcast.models.examples import LABEL
-from tillcast.models.fitting import TrainingSet, fit_boosted_trees, leading_trees
+from tillcast.models.fitting import fit_boosted_trees, leading_trees
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.settings import STANDARD, BoostingSettings
 from tillcast.parallel import side_by_side
@@ -45,18 +46,18 @@ def hold_out_error(model: Forecaster, examples: DataFrame, clipped: bool = False
 def try_settings(train: DataFrame, val: DataFrame, candidates: Sequence[BoostingSettings]) -> list[Trial]:
     """Rank the candidates by clipped validation RMSE; ties go to the smaller model.
 
-    Plain candidates that differ only in their number of trees share one fit, the longest.
+    Candidates that differ only in their number of trees share one fit, the longest.
     """
     if val.isEmpty():
         raise ValueError("there are no validation examples to compare the settings on")
     training_sets = {bins: TrainingSet.of(train, bins) for bins in {settings.max_bins for settings in candidates}}
     families = defaultdict(list)
     for settings in candidates:
-        families[replace(settings, n_estimators=1) if settings.is_plain else settings].append(settings)
+        families[replace(settings, n_estimators=1)].append(settings)
 
     def run(family: list[BoostingSettings]) -> list[Trial]:
         longest = max(family, key=lambda settings: settings.n_estimators)
-        fitted = training_sets[longest.max_bins].fit_boosted_trees(longest)
+        fitted = fit_boosted_trees(training_sets[longest.max_bins], longest)
         models = {settings: leading_trees(fitted, settings.n_estimators) for settings in family}
         return [Trial(settings, model, hold_out_error(model, val, clipped=True)) for settings, model in models.items()]
 

@@ -24,8 +24,10 @@ class BoostingSettings:
 
     n_estimators: int = 100
     learning_rate: float = 0.1
-    max_depth: int = 3
-    max_bins: int = 64
+    # None leaves the depth open, and then needs `max_leaf_nodes`.
+    max_depth: int | None = 3
+    # An input with more values than this is split only between as many quantiles of them.
+    max_bins: int = 256
     random_state: int | None = 42
     criterion: str = "friedman_mse"
     verbose: bool = False
@@ -33,6 +35,8 @@ class BoostingSettings:
     loss: str = "squared_error"
     # The quantile to predict, or the share of residuals that the Huber loss treats as ordinary.
     alpha: float = 0.9
+    # Quantiles of the residuals, and the held-out loss, are exact to this share of (1 + a residual's size).
+    quantile_precision: float = 0.001
     # "zero" starts from 0 instead of the best constant.
     init: str | None = None
     subsample: float = 1.0
@@ -55,11 +59,13 @@ class BoostingSettings:
         is_valid = {
             "n_estimators": self.n_estimators >= 1,
             "learning_rate": 0 < self.learning_rate <= 2,
-            "max_depth": self.max_depth is not None and 1 <= self.max_depth <= 30,
-            "max_bins": self.max_bins >= 2,
+            "max_depth": self.max_leaf_nodes is not None if self.max_depth is None else 1 <= self.max_depth <= 30,
+            "max_bins": 2 <= self.max_bins <= 2**16,
+            "random_state": self.seed >= 0,
             "criterion": self.criterion in CRITERIA,
             "loss": self.loss in LOSSES,
             "alpha": 0 < self.alpha < 1,
+            "quantile_precision": 1e-6 <= self.quantile_precision < 1,
             "init": self.init in (None, "zero"),
             "subsample": 0 < self.subsample <= 1,
             "max_features": features > 0 if isinstance(features, int | float) else features in _INPUT_RULES,
@@ -89,12 +95,6 @@ class BoostingSettings:
     def seed(self) -> int:
         return self.random_state or 0
 
-    @property
-    def is_plain(self) -> bool:
-        """Whether this is squared-error boosting of full trees on all rows, as MLlib provides it."""
-        free = ("n_estimators", "learning_rate", "max_depth", "max_bins", "random_state", "criterion", "verbose")
-        return self == BoostingSettings(**{name: getattr(self, name) for name in free})
-
     def tree_limits(self, n_examples: int, n_inputs: int) -> TreeLimits:
         """The limits on each tree, with shares turned into counts."""
 

@@ -1,28 +1,33 @@
-"""Regression trees grown from histograms, for the fits that MLlib does not offer.
+"""Regression trees grown from histograms.
 
 A histogram holds the summed gradients and weights per node, input and bin, so its size does not depend
-on the number of examples. This module runs inside tasks as well and therefore imports only NumPy.
+on the number of examples.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from __future__ import annotations
+
+import heapq
+from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
-# The cut of a node that is not split: no bin lies above it, so all rows go left.
+# The cut of a leaf: no bin lies above it.
 NO_CUT = 2**31 - 1
 # Gains this close to the best tie, and the earliest input and lowest cut wins. Without the tolerance,
 # the order in which partial sums arrive would choose between equivalent splits.
 TIE_TOLERANCE = 1e-9
 # A gain per example that is no more than the noise of floating-point sums.
 _NEGLIGIBLE_GAIN = 1e-20
+_MOST_NODES_PER_HISTOGRAM = 512
 
 
 @dataclass(frozen=True)
 class TreeLimits:
     """What a split must satisfy. `min_gain` and `split_cost` are in squared error per example."""
 
-    depth: int
+    depth: int | None
     min_leaf: float = 1
     min_split: float = 2
     min_gain: float = 0.0
@@ -31,95 +36,113 @@ class TreeLimits:
     inputs_per_split: int | None = None
 
 
-@dataclass(frozen=True)
-class Tree:
-    """A full binary tree. Node i has the children 2i+1 and 2i+2, and `values` lists the leaves in order.
+class Tree(NamedTuple):
+    """A row goes from node i to `lefts[i]`, or to the node after that if its bin of `inputs[i]` is above `cuts[i]`.
 
-    A row goes right at node i if its bin of input `inputs[i]` is above `cuts[i]`.
+    Node 0 is the root, and a leaf leads to itself. `weights` counts the training examples of each node, and `gains`
+    is the drop in their mean squared error that its split brings.
     """
 
-    inputs: list[int] = field(default_factory=list)
-    cuts: list[int] = field(default_factory=list)
-    values: list[float] = field(default_factory=list)
+    depth: int
+    inputs: list[int]
+    cuts: list[int]
+    lefts: list[int]
+    values: list[float]
+    weights: list[float]
+    gains: list[float]
 
-    @property
-    def depth(self) -> int:
-        return len(self.cuts).bit_length()
+    @classmethod
+    def constant(cls, value: float) -> Tree:
+        return cls(0, [0], [NO_CUT], [0], [value], [1.0], [0.0])
 
     def leaves_of(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf that each row of `bins` reaches."""
-        inputs, cuts = np.array(self.inputs, dtype=np.intp), np.array(self.cuts)
-        by_input, starts, rows = bins.ravel(order="F"), inputs * len(bins), np.arange(len(bins))
-        node = np.zeros(len(bins), dtype=np.intp)
+        """The leaf of each example. `bins` has a row for each input."""
+        n_examples = bins.shape[1]
+        starts, cuts, lefts = np.array(self.inputs) * n_examples, np.array(self.cuts), np.array(self.lefts)
+        nodes, examples = np.zeros(n_examples, np.intp), np.arange(n_examples)
         for _ in range(self.depth):
-            node = 2 * node + 1 + (by_input[starts[node] + rows] > cuts[node])
-        return node - len(self.cuts)
-
-
-# For the leaves of a partly grown tree: an array of shape (2, leaves, inputs, bins), gradients first.
-Histogram = Callable[[Tree], np.ndarray]
-
-
-def _best_splits(histogram: np.ndarray, limits: TreeLimits, random: np.random.Generator):
-    """Per node: the best input, cut and gain (0 if it stays whole), and the totals of its two children."""
-    _, n_nodes, n_inputs, n_bins = histogram.shape
-    left = histogram.cumsum(axis=3)
-    whole = left[..., -1:]
-    right = whole - left
-    allowed = (np.minimum(left[1], right[1]) >= limits.min_leaf) & (whole[1] >= limits.min_split)
-    allowed &= random.random((n_nodes, n_inputs, 1)).argsort(axis=1) < (limits.inputs_per_split or n_inputs)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gains = (left[0] / left[1] - right[0] / right[1]) ** 2 * left[1] * right[1] / whole[1] / whole[1, :, 0].sum()
-    gains = np.where(allowed & (gains >= max(limits.min_gain, _NEGLIGIBLE_GAIN)), gains, 0).reshape(n_nodes, -1)
-
-    nodes = np.arange(n_nodes)
-    best = (gains >= gains.max(axis=1, keepdims=True) * (1 - TIE_TOLERANCE)).argmax(axis=1)
-    gain = gains[nodes, best]
-    inputs, cuts = np.divmod(np.where(gain > 0, best, n_bins - 1), n_bins)
-    children = np.stack([left[:, nodes, inputs, cuts], right[:, nodes, inputs, cuts]], axis=2)
-    return inputs.tolist(), cuts.tolist(), gain.tolist(), children.reshape(2, -1)
-
-
-def _splits_to_keep(gains: list[float], limits: TreeLimits) -> np.ndarray:
-    """Drop the branches that gain less than their splits cost, then keep the best up to `max_leaves`."""
-    profit = np.zeros(2 * len(gains) + 1)
-    for node in np.flatnonzero(gains)[::-1]:
-        profit[node] = max(0, gains[node] - limits.split_cost + profit[2 * node + 1] + profit[2 * node + 2])
-    kept = np.zeros(len(gains), dtype=bool)
-    frontier = [0] if profit[0] else []
-    while frontier and kept.sum() + 1 != limits.max_leaves:
-        node = max(frontier, key=gains.__getitem__)
-        kept[node] = True
-        frontier.remove(node)
-        frontier += [child for child in (2 * node + 1, 2 * node + 2) if profit[child]]
-    return kept
-
-
-def grow_tree(histogram_of: Histogram, limits: TreeLimits, random: np.random.Generator) -> Tree:
-    """Grow a least-squares tree with one histogram per level. Each leaf holds its mean gradient."""
-    tree, gains = Tree(), []
-    for _ in range(limits.depth):
-        inputs, cuts, level_gains, leaf_totals = _best_splits(histogram_of(tree), limits, random)
-        tree, gains = Tree(tree.inputs + inputs, tree.cuts + cuts), gains + level_gains
-    kept = _splits_to_keep(gains, limits)
-
-    # The bits of a leaf's number are its turns. Where a split is dropped, its rows turn left instead.
-    leaves = np.arange(len(gains) + 1)
-    node = np.zeros_like(leaves)
-    for shift in reversed(range(limits.depth)):
-        node = 2 * node + 1 + ((leaves >> shift) & kept[node])
-    gradient, weight = (np.bincount(node - len(gains), totals, len(leaves)) for totals in leaf_totals)
-    means = np.divide(gradient, weight, out=np.zeros(len(leaves)), where=weight > 0)
-    return Tree(tree.inputs, np.where(kept, tree.cuts, NO_CUT).tolist(), means.tolist())
-
-
-def histogram_in_memory(bins: np.ndarray, gradient: np.ndarray, weight: np.ndarray, tree: Tree) -> np.ndarray:
-    """The histogram of rows that one task holds."""
-    n_leaves, n_bins = len(tree.cuts) + 1, int(bins.max()) + 1
-    histogram, first_slots = np.empty((2, n_leaves, bins.shape[1], n_bins)), tree.leaves_of(bins) * n_bins
-    amounts = (gradient * weight, weight)
-    for number, column in enumerate(bins.T):
-        slots = first_slots + column
-        totals = [np.bincount(slots, amount, n_leaves * n_bins) for amount in amounts]
-        histogram[:, :, number] = np.reshape(totals, (2, n_leaves, n_bins))
-    return histogram
+            nodes = lefts[nodes] + (bins.ravel()[starts[nodes] + examples] > cuts[nodes])
+        return nodes
+
+    def values_of(self, bins: np.ndarray) -> np.ndarray:
+        return np.array(self.values)[self.leaves_of(bins)]
+
+
+@dataclass(eq=False)
+class _Node:
+    depth: int
+    gradient: float = 0.0
+    weight: float = 1.0
+    # The best split; the gain is None until the node's histogram has been seen.
+    gain: float | None = None
+    input: int = 0
+    cut: int = NO_CUT
+    children: tuple[_Node, ...] = ()
+
+
+class TreeGrower:
+    """Grows one least-squares tree, best splits first, from a histogram of its `open` leaves at a time."""
+
+    def __init__(self, limits: TreeLimits, random: np.random.Generator) -> None:
+        self._limits, self._random, self._root = limits, random, _Node(0)
+        self._chosen: list[_Node] = []
+        self.open = [self._root]
+
+    def draft(self) -> tuple[Tree, list[int]]:
+        """The tree so far, and the numbers of the open leaves in it."""
+        tree, numbers = self._as_tree(set(self._chosen))
+        return tree, [numbers[node] for node in self.open]
+
+    def take(self, histogram: np.ndarray) -> None:
+        """Split the open leaves by an array of shape (2, leaves, inputs, bins), gradients first."""
+        if self._root.gain is None:
+            self._root.gradient, self._root.weight = histogram[:, 0, 0].sum(axis=1).tolist()
+        left = histogram.cumsum(axis=3)
+        right = left[..., -1:] - left
+        for place, (node, gains) in enumerate(zip(self.open, self._gains(left, right), strict=True)):
+            node.input, node.cut = divmod(int((gains >= gains.max() * (1 - TIE_TOLERANCE)).argmax()), gains.shape[1])
+            node.gain = float(gains[node.input, node.cut])
+            sides = (side[:, place, node.input, node.cut].tolist() for side in (left, right))
+            node.children = tuple(_Node(node.depth + 1, *totals) for totals in sides)
+        self._chosen = self._best_first()
+        unseen = [child for node in self._chosen for child in node.children if child.gain is None]
+        self.open = [node for node in unseen if node.depth != self._limits.depth][:_MOST_NODES_PER_HISTOGRAM]
+
+    def finish(self) -> Tree:
+        """The tree without the branches that gain less than their splits cost. Nodes hold their mean gradient."""
+        profits: dict[_Node, float] = {}
+        for node in reversed(self._chosen):
+            below = sum(profits.get(child, 0.0) for child in node.children)
+            profits[node] = max(0.0, node.gain - self._limits.split_cost + below)
+        return self._as_tree({node for node, profit in profits.items() if profit})[0]
+
+    def _gains(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        limits, (_, n_nodes, n_inputs, _), weight = self._limits, left.shape, left[1] + right[1]
+        allowed = (np.minimum(left[1], right[1]) >= limits.min_leaf) & (weight >= limits.min_split)
+        allowed &= self._random.random((n_nodes, n_inputs, 1)).argsort(axis=1) < (limits.inputs_per_split or n_inputs)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gains = (left[0] / left[1] - right[0] / right[1]) ** 2 * left[1] * right[1] / weight / self._root.weight
+        return np.where(allowed & (gains >= max(limits.min_gain, _NEGLIGIBLE_GAIN)), gains, 0)
+
+    def _best_first(self) -> list[_Node]:
+        chosen, frontier, offered, arrivals = [], [], (self._root,), count()
+        while len(chosen) + 1 != self._limits.max_leaves:
+            for node in offered:
+                if node.gain:
+                    heapq.heappush(frontier, (-node.gain, next(arrivals), node))
+            if not frontier:
+                break
+            chosen.append(heapq.heappop(frontier)[-1])
+            offered = chosen[-1].children
+        return chosen
+
+    def _as_tree(self, splits: set[_Node]) -> tuple[Tree, dict[_Node, int]]:
+        nodes, rows = [self._root], []
+        for number, node in enumerate(nodes):
+            if node in splits:
+                rows.append((node.input, node.cut, len(nodes), node.gradient / node.weight, node.weight, node.gain))
+                nodes.extend(node.children)
+            else:
+                rows.append((0, NO_CUT, number, node.gradient / node.weight, node.weight, 0.0))
+        tree = Tree(nodes[-1].depth, *map(list, zip(*rows, strict=True)))
+        return tree, {node: number for number, node in enumerate(nodes)}

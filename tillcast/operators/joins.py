@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import ColumnOrName
@@ -21,7 +21,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     sides come straight from a shuffle. A table that was just grouped by the same keys would skip
     its shuffle and so switch the splitting off; joining on a hash of the keys as well prevents that.
     """
-    key_hash = F.hash(*(F.col(key).cast("double") for key in keys))
+    key_hash = F.hash(*(F.col(key).try_cast("double") for key in keys))
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
@@ -36,8 +36,12 @@ def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return rows.repartition(n_partitions, *keys)
 
 
+def tasks_for_many_passes(spark: SparkSession, n_rows: int) -> int:
+    """A task per core, unless tasks would then be tiny or huge."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return max(1, math.ceil(min(n_rows / _FEWEST_ROWS_PER_TASK, max(n_cores, n_rows / _MOST_ROWS_PER_TASK))))
+
+
 def laid_out_for_many_passes(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
-    """Partition and sort rows by the keys: a task per core, unless tasks would then be tiny or huge."""
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_rows / _FEWEST_ROWS_PER_TASK, max(n_cores, n_rows / _MOST_ROWS_PER_TASK))
-    return rows.repartition(max(1, math.ceil(n_tasks)), *keys).sortWithinPartitions(*keys)
+    """Partition and sort rows by the keys, for a fit that reads them again and again."""
+    return rows.repartition(tasks_for_many_passes(rows.sparkSession, n_rows), *keys).sortWithinPartitions(*keys)

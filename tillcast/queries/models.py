@@ -12,8 +12,10 @@ from tillcast import files
 from tillcast.files import Location
 from tillcast.models import diagnostics
 from tillcast.models.examples import in_months
+from tillcast.models.explanations import explain
 from tillcast.models.factors import fit_factors
 from tillcast.models.fitting import fit_boosted_trees, fit_random_forest
+from tillcast.models.forecaster import Forecaster
 from tillcast.models.per_shop import fit_per_shop
 from tillcast.models.selection import rolling_origin
 from tillcast.models.settings import STANDARD, BoostingSettings
@@ -29,10 +31,10 @@ from tillcast.sources.results import result_table
 from tillcast.sources.writers import write_submission
 
 EXAMPLE_COLUMNS = (*PAIR, "item_category_id", COUNT)
-STUMP_INPUTS = (*PAIR, "item_category_id", MONTH, "date_year", "date_month", "item_price")
+MODEL_INPUTS = (*PAIR, "item_category_id", MONTH, "date_year", "date_month", "item_price")
 TUNING_CANDIDATES = tuple(replace(STANDARD, n_estimators=n, max_depth=depth) for n in (50, 100) for depth in (3, 5))
-# A robust fit on sampled rows that stops by itself: few large steps suit a loss that damps outliers.
-ROBUST_SETTINGS = {"loss": "huber", "n_estimators": 12, "learning_rate": 0.4, "subsample": 0.8, "n_iter_no_change": 3}
+# A robust fit on sampled rows. It stops once five trees together have lowered the held-out loss by less than 0.01.
+ROBUST_SETTINGS = {"loss": "huber", "n_estimators": 200, "subsample": 0.8, "n_iter_no_change": 5, "tol": 0.01}
 
 
 def train_and_val(spark: SparkSession, data_dir: Location) -> tuple[DataFrame, DataFrame]:
@@ -97,6 +99,20 @@ def feature_importance(spark: SparkSession, data_dir: Location) -> DataFrame:
     return diagnostics.feature_importance(fit_boosted_trees(train), train)
 
 
+def explain_predictions(spark: SparkSession, data_dir: Location, model_location: Location | None = None) -> DataFrame:
+    """What each of the MODEL_INPUTS adds to a saved model's forecast for each validation example.
+
+    Without a `model_location`, the standard model is fitted and saved first.
+    """
+    train, val = train_and_val(spark, data_dir)
+    if model_location is None:
+        model_location = output_location(spark, "model")
+        fit_boosted_trees(train).save(spark, model_location)
+    model = Forecaster.load(spark, model_location)
+    in_order = F.array(*(F.col("contributions")[model.inputs.index(name)] for name in MODEL_INPUTS))
+    return explain(model, val).select(*EXAMPLE_COLUMNS, "prediction", "base_value", in_order.alias("contributions"))
+
+
 def tune_model_settings(spark: SparkSession, data_dir: Location, output: Location | None = None) -> DataFrame:
     """Compare tree counts and depths on the three-way split, then test and save only the winner."""
     examples = Warehouse(spark, data_dir).examples(HISTORY)
@@ -144,7 +160,7 @@ def exact_boosted_stumps(spark: SparkSession, data_dir: Location) -> DataFrame:
     Prices are taken in single precision, so that the order of adding them up cannot move a threshold.
     """
     train = Warehouse(spark, data_dir).examples(TRAIN_VAL["train"])
-    model = fit_stumps(train.withColumn("item_price", F.col("item_price").cast("float")), STUMP_INPUTS)
+    model = fit_stumps(train.withColumn("item_price", F.col("item_price").cast("float")), MODEL_INPUTS)
     return result_table(
         spark,
         [(number, *stump) for number, stump in enumerate(model.stumps, 1)],
