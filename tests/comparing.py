@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-TABLES = ("daily_sales", "catalog_items", "item_categories", "forecast_grid", "sales_uploads")
+TABLES = ("daily_sales", "catalog_items", "item_categories", "forecast_grid", "sales_uploads", "till_records")
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:

@@ -45,6 +45,16 @@ BROKEN_DATES = [
     *(None, "", "unknown", "2015-1", "2015-10-1", " 2015-10-01", "2015-10-01 ", "2015-10-01\n", "1.10.2015"),
     *("2015-02-29", "31.04.2015", "0000-01-01", "2015-10-01T10:00:00", "2015-10-01 25:00:00", "٢٠١٥-١٠-٠١"),
 ]
+# Readable spellings first, then near misses.
+TILL_SPELLINGS = [
+    *("%Y%m%d", "%Y/%-m/%-d", "%Y.%m.%d", "%m/%d/%Y", "%d/%m/%Y", "%-m-%-d-%y", "%-d.%-m.%y"),
+    *("%d %B %Y", "%-d-%b-%y", "%B %-d, %Y", "%b %d %y"),
+    *("%Y-%m/%d", "%d %m %Y", "%d-%b %Y", "%d.%b.%Y", "%y%m%d", "%B %Y", "%b %d,%Y"),
+]
+TILL_TIMES = [
+    *("T00:00:00", " 0:00", " 12:00:00 AM", " 12:00 PM", " 9:05", "T23:59:59", " 1:30:00 pm", " 00:00:01"),
+    *(" 24:00", " 0:30 AM", " 13:00 PM", " 10:60", " 10", "  10:00"),
+]
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -78,6 +88,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(value is not None, value) for value in row])
 
 
+def stop(*_) -> None:
+    """Stands in for a step at which a job is stopped."""
+    raise InterruptedError
+
+
 def write_csv(file: Path, header: Sequence[str], rows: Iterable[Sequence], line_end: str = "\n") -> Path:
     file.parent.mkdir(parents=True, exist_ok=True)
     with file.open("w", encoding="utf-8", newline="") as stream:
@@ -122,6 +137,12 @@ def write_awkward_tables(folder: Path, n_records: int = 3000) -> None:
         loaded_at = datetime.combine(day, time()) + timedelta(draw.choice([1, 2, 7, 8, 40]), 0, draw.choice([0, -1]))
         return *draw.choices(spellings, [12, 4, 1, 1, 1]), *pair, price, quantity, draw.choice([loaded_at] * 9 + [None])
 
+    def till_record() -> tuple:
+        till, day = draw.choice([None, 2**40, *range(40)]), date(2015, 11, 3) - timedelta(days=draw.randrange(400))
+        day = day.replace(draw.choice([1677, 1678, 1969, 1970, 2069, 2261, 2262])) if draw.random() < 0.1 else day
+        text = day.strftime(draw.choice(TILL_SPELLINGS)) + draw.choice([""] * len(TILL_TIMES) + TILL_TIMES)
+        return till, draw.choice([text] * 6 + [text.upper(), f"  {text} ", draw.choice(BROKEN_DATES)]), *record()[1:-1]
+
     records = [record() for _ in range(n_records)]
     catalog = [(item, draw.choice([None, "", *AWKWARD_NAMES]), (item or 0) % 3) for item in items if item != 4]
     catalog = [row for row in catalog if row[0] not in (5, 6)] + [(5, "no category", None), (6, "unlisted", 77)]
@@ -133,6 +154,7 @@ def write_awkward_tables(folder: Path, n_records: int = 3000) -> None:
         "item_categories": (schema.CATEGORIES, [(0, ""), (1, "x"), (1, "y"), (2, None), (3, "empty"), (None, "lost")]),
         "forecast_grid": (schema.GRID, numbered(pairs + [(0, 0)] * 3, first=0)),
         "sales_uploads": (schema.UPLOADS, []),
+        "till_records": (schema.TILL_RECORDS, numbered(till_record() for _ in range(n_records))),
     }
     for name, (layout, rows) in contents.items():
         pq.write_table(arrow_table(layout, rows), folder / f"{name}.parquet", row_group_size=500)

@@ -14,16 +14,11 @@ SALES_HEADER = ("date", "shop_id", "item_id", "item_price", "item_cnt_day")
 NAMED = list(enumerate(AWKWARD_NAMES))
 
 
-@pytest.fixture(autouse=True)
-def treat_all_files_as_large(monkeypatch):
-    monkeypatch.setattr(readers, "_TOO_SMALL_TO_SPLIT", 0)
-
-
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_names_are_read_verbatim_in_any_column_order(spark, tmp_path, line_end):
     rows = [(name, number) for number, name in NAMED]
     file = write_csv(tmp_path / "names.csv", ("item_category_name", "item_category_id"), rows, line_end)
-    found = readers.read_table(spark, file, schema.CATEGORIES)
+    found = readers.read_table(spark, file, schema.CATEGORIES, multiline=True)
     assert rows_of(found, *schema.CATEGORIES) == NAMED
 
 
@@ -34,7 +29,7 @@ def test_written_names_are_standard_csv(spark, tmp_path):
 
 def test_line_breaks_are_followed_in_a_folder_of_many_parts(spark, tmp_path):
     writers.write_table(table(spark, schema.CATEGORIES, NAMED).repartition(6), tmp_path)
-    assert rows_of(readers.read_table(spark, tmp_path, schema.CATEGORIES)) == NAMED
+    assert rows_of(readers.read_table(spark, tmp_path, schema.CATEGORIES, multiline=True)) == NAMED
 
 
 @pytest.mark.parametrize("file_format", writers.FILE_FORMATS)
@@ -58,10 +53,11 @@ def test_a_malformed_number_fails_the_read(spark, tmp_path):
         readers.read_sales(spark, file).collect()
 
 
-def test_an_unquoted_decimal_comma_does_not_shift_the_fields(spark, tmp_path):
+@pytest.mark.parametrize(("column", "condition"), [("*", "true"), ("count(*)", "true"), ("shop_id", "sale_date > '3'")])
+def test_an_unquoted_decimal_comma_is_refused_whatever_is_selected(spark, tmp_path, column, condition):
     file = write_csv(tmp_path / "sales.csv", SALES_HEADER, [("2013-01-02", 7, 1, 3, 50, 1)])
     with pytest.raises(Exception, match="MALFORMED"):
-        readers.read_sales(spark, file).collect()
+        readers.read_sales(spark, file).where(condition).selectExpr(column).collect()
 
 
 @pytest.mark.parametrize("line_ends", [("\n", "\r\n"), ("\r\n", "\n")])
@@ -69,7 +65,7 @@ def test_parts_may_differ_in_their_line_endings(spark, tmp_path, line_ends):
     rows = [(1, "the longer\nname"), (2, "short")]
     for row, line_end in zip(rows, line_ends, strict=True):
         write_csv(tmp_path / f"{row[0]}.csv", list(schema.CATEGORIES), [row], line_end)
-    assert rows_of(readers.read_table(spark, tmp_path, schema.CATEGORIES)) == rows
+    assert rows_of(readers.read_table(spark, tmp_path, schema.CATEGORIES, multiline=True)) == rows
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
@@ -84,9 +80,10 @@ def test_parts_with_different_column_orders_are_not_mixed_up(spark, tmp_path):
         readers.read_table(spark, tmp_path, schema.GRID).collect()
 
 
-def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
+def test_one_large_file_is_read_by_many_tasks_despite_stray_quotes(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    file = write_csv(tmp_path / "sales.csv", SALES_HEADER, [("2013-01-02", 1, item, 1, 1) for item in range(1000)])
+    file, lines = tmp_path / "sales.csv", (f'2013-01-02,1,{item},1,1,12" disc' for item in range(1000))
+    file.write_text("\n".join([",".join([*SALES_HEADER, "note"]), *lines]))
     sales = readers.read_sales(spark, file)
     assert sales.selectExpr("spark_partition_id()").distinct().count() > 5
     assert rows_of(sales, "item_id") == list(zip(range(1000)))

@@ -10,9 +10,11 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+from tillcast.functions.dates import SALE_DAY_FORMATS
 from tillcast.models.settings import STANDARD, BoostingSettings
 from tillcast.periods import LAST_FULL_MONTH, THREE_WAY, TRAIN_VAL, Period, Windows, train_val_windows
 from tillcast.plans import forecasts, stages
+from tillcast.plans.model_store import ModelStore
 from tillcast.plans.workflow import STAGES, Workflow
 from tillcast.session import build_session
 from tillcast.sources.writers import FILE_FORMATS
@@ -51,19 +53,23 @@ def calendar_month(text: str) -> Period:
 
 def _run(spark: SparkSession, args: Namespace) -> Any:
     """Bring all stages up to date, skipping those that are."""
-    workflow = Workflow(spark, args.source_folder, args.work_folder, *args.params, file_format=args.format)
+    reading = args.day_formats, args.format, args.infer_dates_by, args.multiline
+    workflow = Workflow(spark, args.source_folder, args.work_folder, *args.params, *reading)
     return {stage: outcome._asdict() for stage, outcome in workflow.run(args.until).items()}
 
 
 def _split(spark: SparkSession, args: Namespace) -> Any:
     """Split raw sales by date."""
-    windows = THREE_WAY if args.three_way else args.params.windows
-    return stages.split_sales(spark, args.sales, args.output_folder, windows)
+    places = spark, args.sales, args.output_folder, THREE_WAY if args.three_way else args.params.windows
+    if args.infer_dates_by:
+        return stages.split_with_inferred_dates(*places, args.infer_dates_by, args.format, args.multiline)
+    return stages.split_sales(*places, args.day_formats, args.format, args.multiline)
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> Any:
     """Roll two splits up to monthly features."""
-    return stages.prepare_splits(spark, args.train_folder, args.val_folder, args.source_folder, args.output_folder)
+    folders = (args.train_folder, args.val_folder, args.source_folder, args.output_folder)
+    return stages.prepare_splits(spark, *folders, args.format, args.multiline)
 
 
 def _train(spark: SparkSession, args: Namespace) -> Any:
@@ -76,6 +82,17 @@ def _evaluate(spark: SparkSession, args: Namespace) -> Any:
     return stages.evaluate_model(spark, args.val_folder, args.source_folder, args.model, args.metrics_file)
 
 
+def _retrain(spark: SparkSession, args: Namespace) -> Any:
+    """Store a new version of the model, and make it live if it beats the live one."""
+    folders = (args.train_folder, args.val_folder, args.source_folder)
+    return ModelStore(spark, args.store).retrain(*folders, args.params.settings)
+
+
+def _restore(spark: SparkSession, args: Namespace) -> Any:
+    """Make an earlier version of the model live again."""
+    return ModelStore(spark, args.store).restore(args.version)
+
+
 def _forecast(spark: SparkSession, args: Namespace) -> Any:
     """Fit 100 trees and submit their clipped scores for the validation month."""
     folders = (args.train_folder, args.val_folder, args.source_folder, args.output_folder)
@@ -103,12 +120,19 @@ def _parser() -> ArgumentParser:
 
     run = command("run", _run, "source_folder", "work_folder", has_parameters=True)
     run.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage to run")
-    run.add_argument("--format", choices=FILE_FORMATS, default="csv", help="of the splits and the features")
     split = command("split", _split, "sales", "output_folder", has_parameters=True)
     split.add_argument("--three-way", action="store_true", help="hold out the last two full months instead")
-    command("prepare", _prepare, "train_folder", "val_folder", "source_folder", "output_folder")
+    prepare = command("prepare", _prepare, "train_folder", "val_folder", "source_folder", "output_folder")
+    for options in (run, split, prepare):
+        options.add_argument("--format", choices=FILE_FORMATS, default="csv", help="of the splits and the features")
+        options.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields of the sales")
+    for dates in (run.add_mutually_exclusive_group(), split.add_mutually_exclusive_group()):
+        dates.add_argument("--day-formats", nargs="+", default=SALE_DAY_FORMATS, help="such as yyyy/MM/dd")
+        dates.add_argument("--infer-dates-by", metavar="COLUMN", help="infer the format for each till in this column")
     command("train", _train, "train_folder", "model", has_parameters=True)
     command("evaluate", _evaluate, "val_folder", "source_folder", "model", "metrics_file")
+    command("retrain", _retrain, "train_folder", "val_folder", "source_folder", "store", has_parameters=True)
+    command("restore", _restore, "store").add_argument("version", type=int)
     command("forecast", _forecast, "train_folder", "val_folder", "source_folder", "output_folder")
     last_value = command("last-value", _last_value, "source_folder", "output_folder")
     last_value.add_argument("--month", type=calendar_month, default=LAST_FULL_MONTH, help="as yyyy-MM")

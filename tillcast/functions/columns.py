@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -13,6 +13,14 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `rows` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def computed_once(expression: Column) -> Column:
     """The value of a costly expression, as a column that later filters read instead of recomputing.
 

@@ -62,17 +62,17 @@ def non_returns(raw: DataFrame, period: Period | None = None) -> DataFrame:
     return timed(kept, period).withColumn("item_price", finite("item_price"))
 
 
-def assign_splits(raw: DataFrame, windows: Windows, formats: Sequence[str] = dates.SALE_DAY_FORMATS) -> DataFrame:
-    """Give every row its `sale_day` and its `split`: a window's name, OUTSIDE or UNREADABLE."""
+def split_of(day: Column, windows: Windows) -> Column:
+    """The name of the window that holds a day, OUTSIDE, or UNREADABLE for null."""
     if {OUTSIDE, UNREADABLE} & set(windows):
         raise ValueError(f"{OUTSIDE!r} and {UNREADABLE!r} cannot name a window")
-    day = F.col("sale_day")
-    leftover = F.when(day.isNull(), UNREADABLE).otherwise(OUTSIDE)
-    return (
-        with_finite_numbers(raw)
-        .withColumn("sale_day", computed_once(dates.parse_day("sale_date", formats)))
-        .withColumn("split", F.coalesce(dates.window_of(day, windows), leftover))
-    )
+    return F.coalesce(dates.window_of(day, windows), F.when(day.isNull(), UNREADABLE).otherwise(OUTSIDE))
+
+
+def assign_splits(raw: DataFrame, windows: Windows, formats: Sequence[str] = dates.SALE_DAY_FORMATS) -> DataFrame:
+    """Give every row its `sale_day` and its `split`."""
+    dated_rows = with_finite_numbers(raw).withColumn("sale_day", computed_once(dates.parse_day("sale_date", formats)))
+    return dated_rows.withColumn("split", split_of(F.col("sale_day"), windows))
 
 
 def calendar_days(spark: SparkSession, period: Period) -> DataFrame:

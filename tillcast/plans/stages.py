@@ -9,36 +9,54 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import files
 from tillcast.files import Location
-from tillcast.functions.dates import SALE_DAY_FORMATS
+from tillcast.functions.columns import computed_once, unused_name
+from tillcast.functions.dates import SALE_DAY_FORMATS, parse_day
 from tillcast.models.diagnostics import staged_errors
-from tillcast.models.examples import to_examples, unusable_rows, without_names
+from tillcast.models.examples import LABEL, to_examples, unusable_rows, without_names
 from tillcast.models.fitting import fit_boosted_trees
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.settings import STANDARD, BoostingSettings
 from tillcast.operators.evaluation import grid_metrics
 from tillcast.operators.monthly import monthly_features
-from tillcast.operators.sales import OUTSIDE, UNREADABLE, assign_splits, valid_sales
+from tillcast.operators.sales import OUTSIDE, UNREADABLE, split_of, valid_sales, with_finite_numbers
+from tillcast.operators.till_dates import has_time_of_day, with_inferred_days
 from tillcast.parallel import side_by_side
 from tillcast.periods import Windows, train_val_windows
 from tillcast.scratch import materialize
-from tillcast.sources.readers import read_catalog, read_features, read_grid, read_sales
-from tillcast.sources.writers import partition_folder, write_partitioned, write_table
+from tillcast.sources.readers import as_sales, open_table, read_catalog, read_features, read_grid, read_sales
+from tillcast.sources.writers import partition_folder, write_nothing, write_partitioned, write_table
 
 log = logging.getLogger(__name__)
 
 Report = dict[str, Any]
 
+# `split_with_inferred_dates` puts all rows outside the windows in this split, among them those that are TIMED.
+SET_ASIDE = "set_aside"
+TIMED = "timed"
+
 
 def split_folder(output_folder: Location, split: str) -> str:
-    """Where `split_sales` puts the rows of one window, or the UNREADABLE ones."""
+    """Where a split stage puts the rows of one window, or those that it sets aside."""
     return partition_folder(output_folder, "split", split)
 
 
+def _require_a_readable_date(raw: DataFrame, day: Column, location: Location) -> None:
+    """Stop before any earlier output is replaced. This reads only as far as the first readable date."""
+    if raw.where(day.isNotNull()).isEmpty() and (texts := raw.select("sale_date").head(3)):
+        raise ValueError(f"no date in {location} is readable; they look like {[text for (text,) in texts]}")
+
+
+def _with_iso_dates(rows: DataFrame, day: str, headers: Sequence[str]) -> DataFrame:
+    """Put each readable `day` in place of its text, and give the leading columns their `headers` back."""
+    rows = rows.withColumn("sale_date", F.coalesce(F.col(day).cast("string"), "sale_date")).drop(day)
+    return rows.toDF(*headers, *rows.columns[len(headers) :])
+
+
 def split_sales(
     spark: SparkSession,
     sales_location: Location,
@@ -46,23 +64,59 @@ def split_sales(
     windows: Windows,
     day_formats: Sequence[str] = SALE_DAY_FORMATS,
     file_format: str = "csv",
-    multiline: bool | None = None,
+    multiline: bool = False,
 ) -> Report:
     """Copy each raw record into the folder of its window, in one pass and without a shuffle.
 
-    Days are rewritten as yyyy-MM-dd and all other columns are kept. Records whose date is no bare day
-    are set aside with their text. Reports the rows per window, OUTSIDE the windows and UNREADABLE.
-    `multiline=False` promises that no field holds a line break, which saves checking large files for one.
+    Days are rewritten as yyyy-MM-dd, and every column is kept under its own header. Records whose date fits none of
+    the `day_formats` are set aside with their text, and it is an error if all do. Reports the rows per window,
+    OUTSIDE the windows and UNREADABLE. `multiline` allows line breaks in quoted fields, at one task per file.
     """
-    split, seen = F.col("split"), Observation()
+    table, seen = open_table(spark, sales_location, multiline), Observation()
+    raw, parsed = with_finite_numbers(as_sales(table)), parse_day("sale_date", day_formats)
+    _require_a_readable_date(raw, parsed, sales_location)
+    day, split = unused_name(table, "sale_day"), unused_name(table, "split")
     rows = (
-        assign_splits(read_sales(spark, sales_location, multiline), windows, day_formats)
-        .observe(seen, *(F.count_if(split == name).alias(name) for name in (*windows, OUTSIDE, UNREADABLE)))
-        .where(split != OUTSIDE)
-        .withColumn("sale_date", F.coalesce(F.col("sale_day").cast("string"), "sale_date"))
-        .drop("sale_day")
+        raw.withColumn(day, computed_once(parsed))
+        .withColumn(split, split_of(F.col(day), windows))
+        .observe(seen, *(F.count_if(F.col(split) == name).alias(name) for name in (*windows, OUTSIDE, UNREADABLE)))
+        .where(F.col(split) != OUTSIDE)
     )
-    write_partitioned(rows, output_folder, "split", file_format, expected=[*windows, UNREADABLE])
+    rows = _with_iso_dates(rows, day, table.columns)
+    write_partitioned(rows, output_folder, split, file_format, expected=[*windows, UNREADABLE], shown_as="split")
+    log.info("split %s into %s", sales_location, seen.get)
+    return seen.get
+
+
+def split_with_inferred_dates(
+    spark: SparkSession,
+    sales_location: Location,
+    output_folder: Location,
+    windows: Windows,
+    till: str = "till_id",
+    file_format: str = "csv",
+    multiline: bool = False,
+) -> Report:
+    """Like `split_sales` for dates of undeclared format, read as `with_inferred_days` reads them for each `till`.
+
+    Rows that are UNREADABLE, TIMED or OUTSIDE the windows go to the split SET_ASIDE with their date text, followed
+    by their `sale_day` and that `reason`. Reports the rows per window and per reason.
+    """
+    table, seen = open_table(spark, sales_location, multiline), Observation()
+    if till not in table.columns:
+        raise ValueError(f"{sales_location} has no column {till} to infer the order of day and month by")
+    raw = with_finite_numbers(as_sales(table))
+    day, reason = unused_name(table, "sale_day"), unused_name(table, "reason")
+    verdict = F.when(F.col(day).isNotNull() & has_time_of_day(), TIMED).otherwise(split_of(F.col(day), windows))
+    counts = (F.count_if(F.col(reason) == name).alias(name) for name in (*windows, OUTSIDE, TIMED, UNREADABLE))
+    rows = materialize(with_inferred_days(raw, till, day).withColumn(reason, verdict).observe(seen, *counts))
+    _require_a_readable_date(rows, F.col(day), sales_location)
+
+    is_kept, split = F.col(reason).isin(*windows), unused_name(table, "split")
+    kept = _with_iso_dates(rows.where(is_kept).withColumnRenamed(reason, split), day, table.columns)
+    write_partitioned(kept, output_folder, split, file_format, expected=list(windows), shown_as="split")
+    set_aside = rows.where(~is_kept).toDF(*table.columns, day, reason)
+    write_table(set_aside, split_folder(output_folder, SET_ASIDE), file_format)
     log.info("split %s into %s", sales_location, seen.get)
     return seen.get
 
@@ -74,9 +128,18 @@ def split_train_val(
     train_start: date | str,
     train_end: date | str,
     val_end: date | str,
+    day_formats: Sequence[str] = SALE_DAY_FORMATS,
+    infer_dates_by: str | None = None,
+    multiline: bool = False,
 ) -> Report:
-    """Split raw sales into 'train', [train_start, train_end), and 'val', [train_end, val_end)."""
-    return split_sales(spark, sales_location, output_folder, train_val_windows(train_start, train_end, val_end))
+    """Split raw sales into 'train', [train_start, train_end), and 'val', [train_end, val_end).
+
+    Dates are read strictly by `day_formats`, unless `infer_dates_by` names the column of their till.
+    """
+    places = spark, sales_location, output_folder, train_val_windows(train_start, train_end, val_end)
+    if infer_dates_by:
+        return split_with_inferred_dates(*places, infer_dates_by, multiline=multiline)
+    return split_sales(*places, day_formats, multiline=multiline)
 
 
 def prepare_splits(
@@ -86,27 +149,31 @@ def prepare_splits(
     source_folder: Location,
     output_folder: Location,
     file_format: str = "csv",
+    multiline: bool = False,
 ) -> Report:
     """Write the monthly features of both splits to 'train' and 'val' in the output folder.
 
-    'test' is created empty: the month to forecast has no sales to roll up, and is filled from the grid
+    'test' is left empty: the month to forecast has no sales to roll up, and is filled from the grid
     by `forecasts.prepare_test_folder`. Reports the feature rows per split.
     """
     catalog, sales_folders = read_catalog(spark, source_folder), {"train": train_folder, "val": val_folder}
 
     def prepare(split: str) -> tuple[str, int]:
-        features = monthly_features(valid_sales(read_sales(spark, sales_folders[split])), catalog)
+        features = monthly_features(valid_sales(read_sales(spark, sales_folders[split], multiline)), catalog)
         return split, write_table(features, files.join(output_folder, split), file_format)
 
+    write_nothing(spark, files.join(output_folder, "test"))
     report = dict(side_by_side(spark, prepare, sales_folders))
-    files.make_folder(spark, files.join(output_folder, "test"))
     log.info("prepared feature rows: %s", report)
     return report
 
 
 def load_examples(spark: SparkSession, prepared_folder: Location, set_aside_folder: Location) -> tuple[DataFrame, int]:
     """The examples in a prepared folder, and the number of rows that were set aside for a missing input."""
-    numeric = materialize(without_names(read_features(spark, prepared_folder)))
+    features = read_features(spark, prepared_folder)
+    if LABEL not in features.columns:
+        raise ValueError(f"{prepared_folder} has no {LABEL}, so it can be scored but not learned from or measured")
+    numeric = materialize(without_names(features))
     n_set_aside = write_table(unusable_rows(numeric), set_aside_folder)
     log.info("set aside %d rows of %s in %s", n_set_aside, prepared_folder, set_aside_folder)
     return to_examples(numeric), n_set_aside
@@ -119,7 +186,7 @@ def train_model(
     examples, n_set_aside = load_examples(spark, train_folder, files.join(model_location, "set_aside"))
     model = fit_boosted_trees(examples, settings)
     model.save(spark, model_location)
-    if settings.verbose and settings.is_plain:
+    if settings.verbose:
         for n_trees, error in enumerate(staged_errors(model, examples)):
             log.info("tree %d: training loss %.6g", n_trees, error)
     return model.card() | {"n_set_aside": n_set_aside}

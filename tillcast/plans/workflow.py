@@ -57,7 +57,11 @@ def fingerprint(spark: SparkSession, locations: Sequence[str]) -> list[int] | No
 
 @dataclass(frozen=True)
 class Workflow:
-    """A run from the four files in `source_folder` to splits, features, a model and metrics in `work_folder`."""
+    """A run from the four files in `source_folder` to splits, features, a model and metrics in `work_folder`.
+
+    Dates are read by `day_formats`, unless `infer_dates_by` names the column of their till. `multiline` allows line
+    breaks in quoted fields of the sales.
+    """
 
     spark: SparkSession
     source_folder: Location
@@ -66,6 +70,8 @@ class Workflow:
     settings: BoostingSettings = STANDARD
     day_formats: Sequence[str] = SALE_DAY_FORMATS
     file_format: str = "csv"
+    infer_dates_by: str | None = None
+    multiline: bool = False
 
     def __post_init__(self) -> None:
         if not {"train", "val"} <= set(self.windows):
@@ -111,18 +117,19 @@ class Workflow:
         splits = [stages.split_folder(self.splits_folder, split) for split in ("train", "val")]
         train, val = (files.join(self.prepared_folder, split) for split in ("train", "val"))
         bounds = {split: [str(period.start), str(period.end)] for split, period in self.windows.items()}
+        dates, formats = self.infer_dates_by or list(self.day_formats), [self.file_format, self.multiline]
         return {
             "split": _Stage(
-                stages.split_sales,
-                arguments=(sales, self.splits_folder, self.windows, self.day_formats, self.file_format),
-                parameters={"windows": bounds, "day_formats": list(self.day_formats), "format": self.file_format},
+                stages.split_with_inferred_dates if self.infer_dates_by else stages.split_sales,
+                arguments=(sales, self.splits_folder, self.windows, dates, *formats),
+                parameters={"windows": bounds, "dates": dates, "formats": formats},
                 reads=[sales],
                 writes=splits,
             ),
             "prepare": _Stage(
                 stages.prepare_splits,
-                arguments=(*splits, source, self.prepared_folder, self.file_format),
-                parameters={"format": self.file_format},
+                arguments=(*splits, source, self.prepared_folder, *formats),
+                parameters={"formats": formats},
                 reads=[*splits, files.join(source, ITEMS_FILE), files.join(source, CATEGORIES_FILE)],
                 writes=[train, val],
             ),

@@ -7,6 +7,7 @@ from tillcast.files import Location
 from tillcast.functions.date_guessing import guess_date
 from tillcast.operators import baselines, grid, monthly
 from tillcast.operators.sales import timed
+from tillcast.operators.till_dates import has_time_of_day, with_inferred_days
 from tillcast.periods import FORECAST_MONTH, HISTORY, LAST_FULL_MONTH, TRADING_HISTORY, Period
 from tillcast.plans.forecasts import prepare_test_folder
 from tillcast.plans.monthly_tables import export_sorted_counts
@@ -41,6 +42,12 @@ def parse_free_form_dates(spark: SparkSession, data_dir: Location) -> DataFrame:
     return guessed.select("row_seq", "sale_date", "guess.*").fillna({"date_layout": "unreadable"})
 
 
+def till_record_days(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """The day of every till record under its till's own order of day and month, and whether it carries a time."""
+    timed = F.when(F.col("sale_day").isNotNull(), has_time_of_day()).alias("has_time_of_day")
+    return with_inferred_days(Warehouse(spark, data_dir).till_records()).select("record_id", "till_id", "sale_day", timed)
+
+
 def sorted_monthly_export(spark: SparkSession, data_dir: Location, output: Location | None = None) -> DataFrame:
     """Export the monthly counts as CSV, numbered in the order of month, shop and item."""
     output = output or output_location(spark, "monthly-export")

@@ -23,6 +23,9 @@ class Warehouse:
     def raw_sales(self) -> DataFrame:
         return self._read("daily_sales", schema.SALES)
 
+    def till_records(self) -> DataFrame:
+        return self._read("till_records", schema.TILL_RECORDS)
+
     def catalog(self) -> Catalog:
         return Catalog(self._read("catalog_items", schema.ITEMS), self._read("item_categories", schema.CATEGORIES))
 

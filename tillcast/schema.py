@@ -18,6 +18,15 @@ SALES: Layout = {
     "item_cnt_day": "double",
     "loaded_at": "timestamp_ntz",
 }
+TILL_RECORDS: Layout = {
+    "record_id": "bigint",
+    "till_id": "bigint",
+    "sale_date": "string",
+    "shop_id": "bigint",
+    "item_id": "bigint",
+    "item_price": "double",
+    "item_cnt_day": "double",
+}
 ITEMS: Layout = {"item_id": "bigint", "item_name": "string", "item_category_id": "bigint"}
 CATEGORIES: Layout = {"item_category_id": "bigint", "item_category_name": "string"}
 GRID: Layout = {"grid_id": "bigint", "shop_id": "bigint", "item_id": "bigint"}

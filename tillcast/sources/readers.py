@@ -1,7 +1,12 @@
-"""Reading delivered and intermediate files by column name. Each may be one file or a folder of parts."""
+"""Reading delivered and intermediate files by column name. Each may be one file or a folder of parts.
+
+How CSV is parsed depends on the table and never on its size. Sales, grids and submissions hold one record per line, so
+any number of tasks can share a file. Tables with names are `multiline`: a quoted field may hold line breaks, which
+only a task that reads a whole file can follow, so deliver a large one as many parts.
+"""
 
 import csv
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,105 +23,98 @@ CATEGORIES_FILE = "item_categories.csv"
 GRID_FILE = "test.csv"
 SOURCE_HEADERS = {"sale_date": "date", "grid_id": "ID"}
 
-# Inner quotes are doubled. An unexpected header fails the read, as does a line with more or fewer fields
-# than the header when all columns are read.
-CSV_DIALECT = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+# Inner quotes are doubled. An unexpected header fails the read, as does a line with more or fewer fields than
+# the header. The parser would not count the fields if it were allowed to skip those that a query does not use.
+CSV_DIALECT = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
 # Other tools' spellings of a missing number, in lower case.
 MISSING_NUMBERS = ("na", "n/a", "#n/a", "<na>", "null")
-_TOO_SMALL_TO_SPLIT = 4 * 2**20
-_TASK_SIZED_FILE = 256 * 2**20
 
 
 def _is_parquet(spark: SparkSession, location: Location) -> bool:
     return str(location).endswith(".parquet") or files.count_entries(spark, location, "*.parquet") > 0
 
 
-def _has_line(lines: DataFrame, condition: Column) -> bool:
-    """Searches all partitions at once, where `isEmpty` would try a few at a time."""
-    return lines.where(condition).limit(1).count() > 0
-
-
-def _should_read_whole_files(spark: SparkSession, location: Location) -> bool:
-    """Whether to give each CSV file to one task, which is the only way to follow quoted line breaks.
-
-    That costs nothing if the files are tiny, or many and modest. Otherwise a quick pass over the bare
-    text looks for a line that ends within quotes.
-    """
-    if files.total_size(spark, location) <= _TOO_SMALL_TO_SPLIT:
-        return True
-    if files.count_entries(spark, location, "[^_.]*") >= spark.sparkContext.defaultParallelism:
-        [largest] = spark.read.format("binaryFile").load(str(location)).agg(F.max("length")).first()
-        if largest <= _TASK_SIZED_FILE:
-            return True
-    line = F.col("value")
-    ends_within_quotes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return _has_line(spark.read.text(str(location)), ends_within_quotes)
-
-
-def _csv_as_text(spark: SparkSession, location: Location, multiline: bool | None) -> DataFrame:
-    lines = spark.read.text(str(location), lineSep="\n")
+def _csv_as_text(spark: SparkSession, location: Location, multiline: bool) -> DataFrame:
+    lines = spark.read.text(str(location), lineSep="\n" if multiline else None)
     first = lines.where(F.col("value").rlike(r"\S")).first()
     if first is None:
         raise ValueError(f"{location} has no header")
-    options = dict(CSV_DIALECT)
-    if multiline or (multiline is None and _should_read_whole_files(spark, location)):
-        options["multiLine"] = True
-        # Left to detect CRLF itself, the parser also turns it into LF inside quoted names. So it is told,
-        # unless another file ends its header differently.
-        if first.value.endswith("\r") and not _has_line(lines, F.col("value") == first.value[:-1]):
-            options["lineSep"] = "\r\n"
+    options = CSV_DIALECT | {"multiLine": multiline}
+    # Left to detect CRLF itself, the parser also turns it into LF inside quoted names. So it is told,
+    # unless another file ends its header differently.
+    if first.value.endswith("\r") and lines.where(F.col("value") == first.value[:-1]).isEmpty():
+        options["lineSep"] = "\r\n"
     [header] = csv.reader([first.value])
-    return spark.read.schema(schema.ddl(dict.fromkeys(header, "string"))).options(**options).csv(str(location))
+    table = spark.read.schema(schema.ddl(dict.fromkeys(header, "string"))).options(**options).csv(str(location))
+    # A generator keeps later filters out of the parser, where they would drop a faulty line unnoticed.
+    return table.select(F.inline(F.array(F.struct(*map(quoted, header)))))
+
 
+def open_table(spark: SparkSession, location: Location, multiline: bool = False) -> DataFrame:
+    """CSV or Parquet under its own headers. All columns of a CSV file are text."""
+    return spark.read.parquet(str(location)) if _is_parquet(spark, location) else _csv_as_text(spark, location, multiline)
 
-def _from_text(name: str, sql_type: str) -> Column:
-    """A text column as its type. Text that is neither a value nor a missing one fails the job."""
-    text = F.col(quoted(name))
+
+def column_names(headers: Sequence[str], layout: Layout) -> list[str]:
+    """The headers, with our name in place of the source system's for each column of the layout."""
+    renames = {header: name for name, header in SOURCE_HEADERS.items() if name in layout and name not in headers}
+    return [renames.get(header, header) for header in headers]
+
+
+def parse_field(text: Column, sql_type: str) -> Column:
+    """A field as its type; null if it holds no such value."""
     # Tools without nullable integers write an id column that has gaps as 1.0, 2.0 and so on.
-    as_whole_number = F.regexp_replace(text, r"\.0*\z", "").try_cast(sql_type)
-    complaint = F.raise_error(F.concat(F.lit(f"{name} must be a {sql_type} but is: "), text))
-    is_missing = F.lower(text).isin(*MISSING_NUMBERS)
-    return F.coalesce(text.try_cast(sql_type), as_whole_number, F.when(~is_missing, complaint))
+    return F.coalesce(text.try_cast(sql_type), F.regexp_replace(text, r"\.0*\z", "").try_cast(sql_type))
 
 
-def read_table(
-    spark: SparkSession,
-    location: Location,
-    layout: Layout,
-    optional: Collection[str] = (),
-    multiline: bool | None = None,
-) -> DataFrame:
-    """Read CSV or Parquet with the types of `layout`, in any column order. Other columns are kept.
+def is_given(text: Column) -> Column:
+    """Whether a field is neither empty nor a spelling of a missing number."""
+    return text.isNotNull() & ~F.lower(text).isin(*MISSING_NUMBERS)
 
-    `multiline` says whether quoted fields may hold line breaks; if it is None, the files are checked.
+
+def with_layout(table: DataFrame, layout: Layout, optional: Collection[str] = ()) -> DataFrame:
+    """Give the columns of `layout` their names and types, and keep all columns in their order.
+
+    Text that is neither a value nor a missing one fails the job.
     """
-    is_parquet = _is_parquet(spark, location)
-    table = spark.read.parquet(str(location)) if is_parquet else _csv_as_text(spark, location, multiline)
-    renames = {header: name for name, header in SOURCE_HEADERS.items() if name in layout and name not in table.columns}
-    table = table.withColumnsRenamed(renames)
+    table = table.toDF(*column_names(table.columns, layout))
     found = dict(table.dtypes)
     if absent := [name for name in layout if name not in found and name not in optional]:
-        raise ValueError(f"{location} lacks the columns {absent}")
-    return table.withColumns(
-        {
-            name: _from_text(name, sql_type) if found[name] == "string" else F.col(name).cast(sql_type)
-            for name, sql_type in layout.items()
-            if found.get(name, sql_type) != sql_type
-        }
-    )
+        raise ValueError(f"a table with the columns {table.columns} lacks {absent}")
 
+    def typed(name: str, sql_type: str) -> Column:
+        field = F.col(quoted(name))
+        if found[name] != "string":
+            return field.cast(sql_type)
+        complaint = F.raise_error(F.concat(F.lit(f"{name} must be a {sql_type} but is: "), field))
+        return F.coalesce(parse_field(field, sql_type), F.when(is_given(field), complaint))
 
-def read_sales(spark: SparkSession, location: Location, multiline: bool | None = None) -> DataFrame:
-    """Daily records, as delivered or from a split folder. Columns that no forecast uses are left as they are."""
+    return table.withColumns({name: typed(name, own) for name, own in layout.items() if found.get(name, own) != own})
+
+
+def read_table(
+    spark: SparkSession, location: Location, layout: Layout, optional: Collection[str] = (), multiline: bool = False
+) -> DataFrame:
+    """Read CSV or Parquet with the types of `layout`, in any column order. Other columns are kept."""
+    return with_layout(open_table(spark, location, multiline), layout, optional)
+
+
+def as_sales(table: DataFrame) -> DataFrame:
+    """An opened table as daily records. Columns that no forecast uses are left as they are."""
     layout = {name: sql_type for name, sql_type in schema.SALES.items() if name != "loaded_at"}
-    return read_table(spark, location, layout, optional=["row_seq"], multiline=multiline)
+    return with_layout(table, layout, optional=["row_seq"])
+
+
+def read_sales(spark: SparkSession, location: Location, multiline: bool = False) -> DataFrame:
+    """Daily records, as delivered or from a split folder."""
+    return as_sales(open_table(spark, location, multiline))
 
 
 def read_catalog(spark: SparkSession, source_folder: Location) -> Catalog:
     """The item and category files of a source folder, with their names exactly as written."""
     return Catalog(
-        read_table(spark, files.join(source_folder, ITEMS_FILE), schema.ITEMS),
-        read_table(spark, files.join(source_folder, CATEGORIES_FILE), schema.CATEGORIES),
+        read_table(spark, files.join(source_folder, ITEMS_FILE), schema.ITEMS, multiline=True),
+        read_table(spark, files.join(source_folder, CATEGORIES_FILE), schema.CATEGORIES, multiline=True),
     )
 
 
@@ -126,8 +124,9 @@ def read_grid(spark: SparkSession, source_folder: Location) -> DataFrame:
 
 
 def read_features(spark: SparkSession, folder: Location) -> DataFrame:
-    """One prepared folder of monthly features."""
-    return read_table(spark, folder, schema.FEATURES, optional=("item_name", "item_category_name"))
+    """One prepared folder of monthly features. That of the month to forecast has no label and no names."""
+    optional = (schema.COUNT, "item_name", "item_category_name")
+    return read_table(spark, folder, schema.FEATURES, optional, multiline=True)
 
 
 def read_submission(spark: SparkSession, location: Location) -> DataFrame:

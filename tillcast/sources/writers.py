@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import files, schema
@@ -26,21 +26,19 @@ FILE_FORMATS = tuple(_FORMAT_OPTIONS)
 _OUTPUT_ENTRIES = ("part-*", ".part-*", "_SUCCESS", "._SUCCESS.crc", "_temporary", ".spark-staging-*", "__magic*")
 
 
-def _save(rows: DataFrame, folder: Location, file_format: str, partition_column: str | None = None) -> None:
+def _writer(rows: DataFrame, folder: Location, file_format: str, *more_own_entries: str) -> DataFrameWriter:
+    """A writer that replaces the folder, once it is known to hold nothing but such output."""
     if file_format not in FILE_FORMATS:
         raise ValueError(f"the file format must be one of {FILE_FORMATS}: {file_format!r}")
-    writer, own_entries = rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format]), _OUTPUT_ENTRIES
-    if partition_column:
-        writer = writer.partitionBy(partition_column).option("partitionOverwriteMode", "static")
-        own_entries += (f"{partition_column}=*",)
-    files.require_replaceable(rows.sparkSession, folder, own_entries)
-    writer.mode("overwrite").save(str(folder))
+    files.require_replaceable(rows.sparkSession, folder, _OUTPUT_ENTRIES + more_own_entries)
+    writer = rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format])
+    return writer.mode("overwrite").option("partitionOverwriteMode", "static").option("path", str(folder))
 
 
 def write_table(rows: DataFrame, folder: Location, file_format: str = "csv") -> int:
     """Write rows and return their number. Sorted rows keep their order over the files' names."""
     written = Observation()
-    _save(rows.observe(written, F.count(F.lit(1)).alias("n_rows")), folder, file_format)
+    _writer(rows.observe(written, F.count(F.lit(1)).alias("n_rows")), folder, file_format).save()
     return written.get["n_rows"]
 
 
@@ -49,14 +47,33 @@ def partition_folder(folder: Location, column: str, value: object) -> str:
     return files.join(folder, f"{column}={value}")
 
 
+def write_nothing(spark: SparkSession, folder: Location) -> None:
+    """Leave an empty folder, in place of what `write_table` may have put there."""
+    no_rows = spark.range(0).withColumn("part", F.col("id"))
+    writer = _writer(no_rows, folder, "csv").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.partitionBy("part").save()
+
+
 def write_partitioned(
-    rows: DataFrame, folder: Location, column: str, file_format: str = "csv", expected: Sequence[str] = ()
+    rows: DataFrame,
+    folder: Location,
+    column: str,
+    file_format: str = "csv",
+    expected: Sequence[str] = (),
+    shown_as: str | None = None,
 ) -> None:
-    """Write one subfolder per value of `column` in a single pass. `expected` values get one even if empty."""
-    _save(rows, folder, file_format, column)
-    for subfolder in (partition_folder(folder, column, value) for value in expected):
-        if not files.exists(rows.sparkSession, subfolder):
-            _save(rows.drop(column).limit(0), subfolder, file_format)
+    """Write one subfolder per value of `column` in a single pass. `expected` values get one even if empty.
+
+    `shown_as` names the subfolders differently, for when the rows have a column of that name to keep.
+    """
+    spark, shown_as = rows.sparkSession, shown_as or column
+    _writer(rows, folder, file_format, f"{column}=*", f"{shown_as}=*").partitionBy(column).save()
+    if shown_as != column:
+        for name in files.entry_names(spark, folder, f"{column}=*"):
+            files.rename(spark, files.join(folder, name), files.join(folder, shown_as + name.removeprefix(column)))
+    for subfolder in (partition_folder(folder, shown_as, value) for value in expected):
+        if not files.exists(spark, subfolder):
+            _writer(rows.drop(column).limit(0), subfolder, file_format).save()
 
 
 def write_grid(grid: DataFrame, folder: Location) -> int:
