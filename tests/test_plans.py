@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import shop
-from tests.shop import raw_sales, read_csv_parts, rows_of, write_csv
+from tests.shop import raw_sales, read_csv_parts, rows_of, stop, write_csv
 from tillcast import cli, files, schema
 from tillcast.functions.dates import MONTH_FIRST_FORMATS
 from tillcast.models.forecaster import Forecaster
@@ -19,11 +19,15 @@ from tillcast.operators.monthly import monthly_counts
 from tillcast.operators.sales import valid_sales
 from tillcast.periods import LAST_FULL_MONTH, THREE_WAY, TRAIN_VAL, train_val_windows
 from tillcast.plans import forecasts, monthly_tables, stages
+from tillcast.plans.model_store import ModelStore
 from tillcast.plans.workflow import STAGES, Workflow
 from tillcast.schema import COUNT, MONTH, PAIR_MONTH
+from tillcast.sources.merged import MergedTable
 from tillcast.sources.readers import GRID_FILE, SALES_FILE, read_features
 
 ONE_TREE = BoostingSettings(n_estimators=1, max_depth=1)
+BOUNDS = ("2000-01-01", "2015-10-01", "2015-11-01")
+SALES_HEADER = ["date", "shop_id", "item_id", "item_price", "item_cnt_day"]
 SUBMISSION_HEADER = ["ID", "item_cnt_month"]
 
 
@@ -35,33 +39,112 @@ def ran(outcomes):
     return [name for name, outcome in outcomes.items() if outcome.ran]
 
 
-def stop(*_):
-    raise InterruptedError
-
-
 def write_prepared(folder, rows):
     """Feature rows from (shop, item, count, price)."""
     features = [(*pair, 33, count, 2015, 9, price, "name", 1, "group") for *pair, count, price in rows]
     return write_csv(folder / "data.csv", list(schema.FEATURES), features).parent
 
 
-def test_the_split_keeps_extra_columns_and_sets_unreadable_dates_aside(spark, tmp_path):
-    header = ["note", "date", "shop_id", "item_id", "item_price", "item_cnt_day"]
+@pytest.mark.parametrize("extra", ["note", "split", "sale_day"])
+def test_the_split_keeps_headers_and_extra_columns_and_sets_unreadable_dates_aside(spark, tmp_path, extra):
+    header = [extra, *SALES_HEADER]
     rows = [
         ('a,\n"b"', "30.09.2015", "", 1, "NaN", -1),
         ("c", "2015-10-01 08:00:00", 1, 1, 1, 1),
         ("d", "1999-01-01", 1, 1, 1, 1),
     ]
     sales, output = write_csv(tmp_path / "sales.csv", header, rows), tmp_path / "out"
-    report = stages.split_train_val(spark, sales, output, "2000-01-01", "2015-10-01", "2015-11-01")
+    for _ in range(2):
+        report = stages.split_train_val(spark, sales, output, *BOUNDS, multiline=True)
     assert report == {"train": 1, "val": 0, "outside": 1, "unreadable": 1}
-    header[1] = "sale_date"
     kept = ['a,\n"b"', "2015-09-30", "", "1", "", "-1.0"]
     assert read_csv_parts(stages.split_folder(output, "train")) == (header, [kept])
     assert read_csv_parts(stages.split_folder(output, "val")) == (header, [])
     assert read_csv_parts(stages.split_folder(output, "unreadable"))[1][0][:2] == ["c", "2015-10-01 08:00:00"]
 
 
+@pytest.mark.parametrize("n_lines", [3, 8000], ids=["tiny", "8 MB"])
+def test_odd_lines_act_alike_at_every_size(spark, source_folder, tmp_path, n_lines):
+    def write(*last_lines):
+        ordinary = f"2015-09-01,1,10,5,1,{'x' * 1000}\n" * n_lines
+        sales.write_bytes("".join([",".join(SALES_HEADER), ",note\n", ordinary, *last_lines]).encode())
+
+    sales, prepared = tmp_path / "sales.csv", tmp_path / "prepared"
+    jobs = (
+        lambda: stages.split_train_val(spark, sales, tmp_path / "splits", *BOUNDS),
+        lambda: stages.prepare_splits(spark, sales, sales, source_folder, prepared),
+    )
+    write(" \n", '2015-10-01,2,10,9,3,12" disc\r\n', "\r\n", "2015-10-02,2,10,7,4,\n")
+    assert [job() for job in jobs] == [{"train": n_lines, "val": 2, "outside": 0, "unreadable": 0}, {"train": 2, "val": 2}]
+    assert rows_of(read_features(spark, prepared / "val").where("shop_id = 2"), COUNT, "item_price") == [(7, 8)]
+    write("2015-10-01,2,10,9,17,3,a decimal comma\n")
+    for job in jobs:
+        with pytest.raises(Exception, match="MALFORMED"):
+            job()
+
+
+def test_other_date_spellings_need_a_format_or_inference(spark, source_folder, tmp_path, capsys):
+    def command(*arguments):
+        cli.main(list(map(str, arguments)), spark)
+        return json.loads(capsys.readouterr().out)
+
+    records = [("2015/10/02", 1), ("13/09/15", 1), ("2/10/15", 1), ("2/10/15", 2), ("2 Oct 2015 9:30", 2), ("soon", 2)]
+    sales = write_csv(source_folder / SALES_FILE, SALES_HEADER, [(*record, 10, 1, 1) for record in records])
+    with pytest.raises(ValueError, match="no date .* is readable.*2015/10/02"):
+        command("split", sales, tmp_path / "out")
+    assert command("split", sales, tmp_path / "out", "--day-formats", "yyyy/MM/dd")["val"] == 1
+    report = command("split", sales, tmp_path / "out", "--infer-dates-by", "shop_id")
+    assert report == {"train": 2, "val": 2, "outside": 0, "timed": 1, "unreadable": 1}
+    assert {folder.name for folder in tmp_path.glob("out/split=*")} == {"split=train", "split=val", "split=set_aside"}
+    header, rows = read_csv_parts(stages.split_folder(tmp_path / "out", stages.SET_ASIDE))
+    assert header == [*SALES_HEADER, "sale_day", "reason"]
+    assert {(row[0], *row[-2:]) for row in rows} == {(records[4][0], "2015-10-02", "timed"), ("soon", "", "unreadable")}
+    outcomes = command("run", source_folder, tmp_path / "work", "--infer-dates-by", "shop_id", "--until", "prepare")
+    assert outcomes["prepare"]["report"] == {"train": 2, "val": 1}
+
+    write_csv(sales, SALES_HEADER, [("soon", 1, 1, 1, 1)])
+    with pytest.raises(ValueError, match="no date"):
+        command("split", sales, tmp_path / "out", "--infer-dates-by", "shop_id")
+
+
+def test_a_saved_model_scores_the_test_folder_and_a_rerun_empties_it(spark, source_folder, raw, grid, catalog, tmp_path):
+    sales, prepared, model = source_folder / SALES_FILE, tmp_path / "prepared", tmp_path / "model"
+    stages.prepare_splits(spark, sales, sales, source_folder, prepared)
+    stages.train_model(spark, prepared / "train", model, ONE_TREE)
+    forecasts.prepare_test_folder(grid, valid_sales(raw), catalog, prepared, LAST_FULL_MONTH.month_after())
+    scored = Forecaster.load(spark, model).score(read_features(spark, prepared / "test"), allow_missing=True)
+    assert rows_of(scored.where("prediction > 0"), "item_id") == [(10,), (10,), (11,)]
+    stages.prepare_splits(spark, sales, sales, source_folder, prepared)
+    assert list((prepared / "test").iterdir()) == []
+
+
+def test_only_a_better_version_goes_live_and_any_can_be_restored(spark, source_folder, tmp_path, monkeypatch):
+    def retrain(learned_count, actual_count):
+        train = write_prepared(tmp_path / "train", [(1, 10, learned_count, 5)])
+        val = write_prepared(tmp_path / "val", [(1, 10, actual_count, 5)])
+        return ModelStore(spark, store.folder).retrain(train, val, source_folder, ONE_TREE)
+
+    store = ModelStore(spark, tmp_path / "store")
+    with pytest.raises(FileNotFoundError):
+        store.load()
+    assert retrain(4, 6)["settings"]["n_estimators"] == 1
+    retrain(8, 6)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "publish_json", stop)
+        retrain(6, 6)
+    assert store.load().mean_label == 4
+    retrain(10, 20)
+    assert (store.load().mean_label, store.load(1).mean_label) == (10, 4)
+    cli.main(["restore", str(store.folder), "2"], spark)
+    assert store.load().mean_label == 8
+    assert rows_of(store.history(), "entry", "version", "last_month", "rmse", "rival_rmse", "live_version") == [
+        (1, 1, 33, 1, None, 1),
+        (2, 2, 33, 1, 1, 1),
+        (3, 3, 33, 5, 8, 3),
+        (4, 2, None, None, None, 2),
+    ]
+
+
 def test_a_second_split_leaves_nothing_of_the_first(spark, source_folder, tmp_path):
     output = tmp_path / "out"
     stages.split_sales(spark, source_folder / SALES_FILE, output, THREE_WAY)
@@ -239,7 +322,7 @@ def test_merged_deliveries_equal_one_computation_in_any_order(spark, raw, tmp_pa
     assert rows_of(counts.read().where(f"{MONTH} = 1"), "n_sales", "last_delivery") == [(2, 2)]
 
 
-def test_a_merge_rewrites_only_its_months_and_a_stopped_one_changes_nothing(spark, raw, tmp_path, monkeypatch):
+def test_a_merge_writes_only_its_rows_and_a_stopped_one_changes_nothing(spark, raw, tmp_path, monkeypatch):
     counts, late = monthly_tables.RunningCounts(spark, tmp_path), raw_sales(spark, [("2013-01-09", 1, 10, 0, 1)])
     counts.merge(1, raw)
     before = counts.read()
@@ -250,5 +333,16 @@ def test_a_merge_rewrites_only_its_months_and_a_stopped_one_changes_nothing(spar
 
     counts.merge(2, late)
     assert rows_of(counts.read().exceptAll(before)) == [(1, 10, 1, 3, 6, 100, 2)]
-    assert len(set(counts.read().inputFiles()) - set(before.inputFiles())) == 1
-    assert [Path(folder).name for folder in counts.table.superseded_folders()] == ["part=1"] * 2
+    assert spark.read.parquet(*set(counts.read().inputFiles()) - set(before.inputFiles())).count() == 1
+    assert len(counts.table.superseded_folders()) == 1
+
+
+def test_deliveries_are_compacted_at_intervals_without_disturbing_readers(spark, tmp_path):
+    table = MergedTable(spark, tmp_path, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
+    readers, n_stored = [], []
+    for delivery in (1, 2, 3, 3, 4):
+        table.append(delivery, spark.range(2).selectExpr("id", "1L AS n"))
+        readers.append(table.read())
+        n_stored.append(table.uncombined().count())
+    assert [rows_of(rows) for rows in readers] == [[(0, n), (1, n)] for n in (1, 2, 3, 3, 4)]
+    assert n_stored == [2, 4, 2, 2, 4] and len(table.superseded_folders()) == 3

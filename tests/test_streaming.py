@@ -18,7 +18,7 @@ from tillcast.operators.monthly import monthly_features
 from tillcast.operators.sales import assign_splits, valid_sales
 from tillcast.periods import LAST_FULL_MONTH, TRAIN_VAL
 from tillcast.streaming.forecasts import LiveForecastError, LiveLastValues, LiveScores
-from tillcast.streaming.jobs import read_inbox
+from tillcast.streaming.inbox import Inbox
 from tillcast.streaming.sales import DailyShopTotals, LiveFeatures, SalesRouter
 
 RECORDS = numbered(shop.SALES)
@@ -35,7 +35,7 @@ def deliver(spark, tmp_path):
     def run(job, *batches, layout=schema.SALES):
         for rows in batches:
             pq.write_table(arrow_table(layout, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        job.catch_up(read_inbox(spark, inbox, layout, files_per_batch=1))
+        job.catch_up(Inbox(spark, inbox, layout, files_per_batch=1))
         return job.read()
 
     return run
@@ -72,7 +72,7 @@ def test_a_running_job_picks_up_a_csv_file(spark, tmp_path):
     file = write_csv(tmp_path / "night.csv", header, [(*record, "2016-01-01 02:00:00") for record in RECORDS])
     job, inbox = SalesRouter(spark, tmp_path / "job", TRAIN_VAL), tmp_path / "inbox"
     inbox.mkdir()
-    query = job.start(read_inbox(spark, inbox, file_format="csv"), every="100 milliseconds")
+    query = job.start(Inbox(spark, inbox, file_format="csv"), every="100 milliseconds")
     try:
         file.rename(inbox / file.name)
         query.processAllAvailable()
@@ -81,11 +81,51 @@ def test_a_running_job_picks_up_a_csv_file(spark, tmp_path):
     assert rows_of(job.read(), *schema.SALES) == [(*record, datetime(2016, 1, 1, 2)) for record in RECORDS]
 
 
-@pytest.mark.parametrize("failing_table", ["totals", "features"])
-def test_features_survive_a_failure_in_mid_batch(spark, raw, catalog, deliver, fail_once, tmp_path, failing_table):
+def test_bad_csv_files_are_set_aside_and_the_stream_goes_on(spark, tmp_path):
+    header, rows = ["row_seq", "date", *list(schema.SALES)[2:]], [(*record, None) for record in RECORDS]
+    job, folder = SalesRouter(spark, tmp_path / "job", TRAIN_VAL), tmp_path / "in box"
+    write_csv(folder / "no price.csv", header[:4], [rows[0][:4]])
+    job.catch_up(Inbox(spark, folder, file_format="csv"))
+    write_csv(folder / "reordered [2].csv", [*header[::-1], "note"], [(*row[::-1], "x") for row in rows[:5]], "\r\n")
+    write_csv(folder / "surplus 5%+.csv", header, [rows[0], (*rows[1], 1)])
+    write_csv(folder / "letters.csv", header, [rows[0], ("one", *rows[1][1:])])
+    write_csv(folder / "plain.csv", header, rows[5:])
+    job.catch_up(Inbox(spark, folder, file_format="csv"))
+    assert rows_of(job.read(), *schema.SALES) == rows
+    expected = [("letters.csv", 1), ("no price.csv", 0), ("surplus 5%+.csv", 1)]
+    assert rows_of(job.set_aside_files(), "file", "batch") == expected
+
+
+@pytest.mark.parametrize("kind", [LiveFeatures, LiveLastValues, LiveForecastError])
+def test_a_batch_writes_what_it_holds_however_large_the_grid(spark, catalog, deliver, tmp_path, kind):
+    def rows_written():
+        return sum(pq.read_metadata(file).num_rows for file in job.folder.rglob("*.parquet"))
+
+    pairs = [(shop_id, item_id) for item_id in range(200) for shop_id in range(20)]
+    grid = shop.table(spark, schema.GRID, numbered(pairs)).withColumn("prediction", F.lit(1.0))
+    job = kind(spark, tmp_path / "job", *([catalog] if kind is LiveFeatures else [grid, LAST_FULL_MONTH]))
+    sales = numbered(("2015-10-02", *pair, 1, 1) for pair in pairs)
+    deliver(job, sales)
+    before = rows_written()
+    deliver(job, sales[:20])
+    assert 20 <= rows_written() - before <= 40
+
+
+@pytest.mark.parametrize("failing_table", ["errors", "pairs"])
+def test_errors_survive_a_failure_in_mid_batch(spark, deliver, fail_once, tmp_path, failing_table):
+    forecast = shop.table(spark, {**schema.GRID, "prediction": "double"}, [(0, 1, 10, 0.1 + 0.1 + 0.1)])
+    job, sale = LiveForecastError(spark, tmp_path / "job", forecast, LAST_FULL_MONTH), (1, "2015-10-02", 1, 10, 1, 0.1)
+    deliver(job, [sale])
+    fail_once(failing_table)
+    with pytest.raises(StreamingQueryException):
+        deliver(job, [sale])
+    assert rows_of(deliver(job, [sale])) == [(1, 1, 1, 0)]
+
+
+def test_features_survive_a_failure_in_mid_batch(spark, raw, catalog, deliver, fail_once, tmp_path):
     job = LiveFeatures(spark, tmp_path / "job", catalog)
     so_far = rows_of(deliver(job, LATER))
-    fail_once(failing_table)
+    fail_once("totals")
     with pytest.raises(StreamingQueryException):
         deliver(job, EARLIER)
     assert rows_of(job.read()) == so_far

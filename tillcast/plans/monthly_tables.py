@@ -13,7 +13,7 @@ from tillcast.operators.sales import valid_sales
 from tillcast.periods import Period
 from tillcast.schema import COUNT, MONTH, PAIR, PAIR_MONTH
 from tillcast.scratch import materialize
-from tillcast.sources.versioned import VersionedTable
+from tillcast.sources.merged import MergedTable
 from tillcast.sources.writers import partition_folder, write_partitioned, write_table
 
 _COLUMNS = (*PAIR_MONTH, COUNT, "item_price")
@@ -69,21 +69,21 @@ def backfill_month(raw: DataFrame, folder: Location, year: int, month: int) -> N
 class RunningCounts:
     """Monthly counts into which numbered deliveries of raw sales are merged, late sales included.
 
-    The table holds uncapped totals, so a merge needs only the delivery and the months that it touches.
+    The table holds uncapped totals, which add up, so a merge writes only the rows that the delivery touches.
     """
 
     spark: SparkSession
     folder: Location
 
     @property
-    def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.folder, F.col(MONTH))
+    def table(self) -> MergedTable:
+        last_delivery = F.max("last_delivery").alias("last_delivery")
+        return MergedTable(self.spark, self.folder, lambda rows: merged_totals(rows, last_delivery))
 
     def merge(self, delivery: int, raw: DataFrame) -> None:
         """Add a delivery. One that has been merged before changes nothing."""
         totals = monthly_totals(valid_sales(raw)).withColumn("last_delivery", F.lit(delivery).cast("bigint"))
-        last_delivery = F.max("last_delivery").alias("last_delivery")
-        self.table.merge(delivery, totals, lambda rows: merged_totals(rows, last_delivery))
+        self.table.append(delivery, totals)
 
     def read(self) -> DataFrame:
         """The current counts, with `n_sales` and the highest delivery that holds one of those sales."""

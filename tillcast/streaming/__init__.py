@@ -1,6 +1,6 @@
 """Jobs that keep their output current while sales files arrive.
 
 Sales can be months late and none may be dropped, so a watermark could never release any state. The
-running totals therefore live in Parquet tables rather than in Spark's state store. Each batch is merged
+running totals therefore live in Parquet tables rather than in Spark's state store. Each batch is added
 under its batch number, so one that Spark replays after a failure is counted only once.
 """

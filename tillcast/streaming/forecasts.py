@@ -1,116 +1,106 @@
 """Streaming jobs that make forecasts, or measure them, as the data arrives."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.files import Location
-from tillcast.functions.numbers import clip, sum_where, summed
+from tillcast.functions.numbers import clip, or_zero, sum_where, summed
 from tillcast.models.forecaster import Forecaster
-from tillcast.operators.baselines import RECENCY
+from tillcast.operators.baselines import RECENCY, latest_records
 from tillcast.operators.joins import lookup
 from tillcast.operators.ordering import latest_per_key
-from tillcast.operators.sales import non_returns, valid_sales
+from tillcast.operators.sales import valid_sales
 from tillcast.periods import Period
 from tillcast.schema import COUNT, PAIR
-from tillcast.sources.versioned import VersionedTable
+from tillcast.scratch import materialize
+from tillcast.sources.merged import MergedTable
 from tillcast.streaming.jobs import StreamJob
 
 # Batches are numbered from 0. A table's starting rows go in under the number before.
 _OPENING = -1
-# Fixed for the life of a table: changing it would look for stored rows in the wrong bucket.
-_SHOP_BUCKETS = 16
-
-
-def _shop_bucket() -> Column:
-    """Divides a table by shop, so that a batch from a few shops rewrites only a few parts of it."""
-    return F.pmod(F.hash("shop_id"), _SHOP_BUCKETS)
+# Errors are added and later taken off again, which only fixed-point numbers do without a remainder.
+_EXACT = "decimal(37, 18)"
 
 
 @dataclass(frozen=True)
 class LiveLastValues(StreamJob):
-    """Keeps each grid row's last-value forecast from `month`. An older record never replaces a newer one."""
+    """Keeps each grid row's last-value forecast from `month`. An older record never replaces a newer one.
+
+    A batch stores the latest record of each pair in it, and does not touch the grid.
+    """
 
     grid: DataFrame
     month: Period
 
     def read(self) -> DataFrame:
-        return self._forecast.read().select("grid_id", COUNT, "row_seq")
+        listed = lookup(self.grid, self._latest.read(), PAIR)
+        return listed.select("grid_id", or_zero(clip("item_cnt_day")).alias(COUNT), "row_seq")
 
     @property
-    def _forecast(self) -> VersionedTable:
-        return self._table("forecast", _shop_bucket())
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        no_record = {"sale_time": F.lit(None).cast("timestamp_ntz"), "row_seq": F.lit(None).cast("bigint")}
-        self._forecast.replace(_OPENING, self.grid.withColumns({**no_record, COUNT: F.lit(0.0)}))
-        records = non_returns(stream, self.month).select(*PAIR, *RECENCY, clip("item_cnt_day").alias(COUNT))
-        return records.writeStream.foreachBatch(self._take_batch)
+    def _latest(self) -> MergedTable:
+        return self._table("latest", lambda records: latest_per_key(records, PAIR, RECENCY))
 
-    def _take_batch(self, records: DataFrame, batch_no: int) -> None:
-        listed = lookup(self.grid, latest_per_key(records, PAIR, RECENCY), PAIR, "inner")
-        self._forecast.merge(batch_no, listed, lambda rows: latest_per_key(rows, self.grid.columns, RECENCY))
+    def _take_batch(self, rows: DataFrame, batch_no: int) -> None:
+        self._latest.append(batch_no, latest_records(rows, self.month, "item_cnt_day"))
 
 
 @dataclass(frozen=True)
 class LiveForecastError(StreamJob):
     """Tracks each shop's RMSE while the sales of `month` come in.
 
-    `forecast` is the grid with a `prediction`. It is stored at the first start and not read again.
+    `forecast` is the grid with a `prediction`. It is stored at the first start and not read again. A batch looks up
+    the pairs that it has sales for, and stores their new counts and the change in their shops' errors.
     """
 
     forecast: DataFrame
     month: Period
 
     def read(self) -> DataFrame:
-        return self._errors.read()
+        rmse = F.sqrt(F.col("squared_error").cast("double") / F.col("n_rows"))
+        return self._errors.read().select("shop_id", "n_rows", "n_sold", rmse.alias("rmse"))
 
     @property
-    def _pairs(self) -> VersionedTable:
-        return self._table("pairs", _shop_bucket())
+    def _pairs(self) -> MergedTable:
+        """A pair's units only grow, so its latest row is the one with the most."""
+        return self._table("pairs", lambda rows: latest_per_key(rows, PAIR, ["units"]))
 
     @property
-    def _errors(self) -> VersionedTable:
-        return self._table("errors", _shop_bucket())
+    def _errors(self) -> MergedTable:
+        amounts = summed(["n_rows", "n_sold", "squared_error"])
+        return self._table("errors", lambda changes: changes.groupBy("shop_id").agg(*amounts))
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _open(self) -> None:
         # The mean and variance of a pair's predictions give their squared error against any count.
-        pairs = (
-            self.forecast.where(F.col("shop_id").isNotNull())
-            .groupBy(*PAIR)
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.avg("prediction").alias("mean"),
-                F.var_pop("prediction").alias("variance"),
-            )
-        )
-        self._pairs.replace(_OPENING, pairs.withColumn("units", F.lit(0.0)))
-        self._errors.follow(_OPENING, self._pairs, self._shop_errors)
-        sales = valid_sales(stream, self.month).select(*PAIR, "item_cnt_day")
-        return sales.writeStream.foreachBatch(self._take_batch)
-
-    def _take_batch(self, sales: DataFrame, batch_no: int) -> None:
-        sold = sales.groupBy(*PAIR).agg(F.sum("item_cnt_day").alias("units"))
-        self._pairs.merge(batch_no, sold, self._add_units)
-        self._errors.follow(batch_no, self._pairs, self._shop_errors)
-
-    @staticmethod
-    def _add_units(rows: DataFrame) -> DataFrame:
-        """Only a stored row has more than `units`, so sums keep its values, and unlisted pairs have none."""
-        pairs = rows.groupBy(*PAIR).agg(*summed(["n_rows", "mean", "variance", "units"]))
-        return pairs.where(F.col("n_rows").isNotNull())
-
-    @staticmethod
-    def _shop_errors(pairs: DataFrame) -> DataFrame:
-        n_rows = F.col("n_rows")
-        squared_error = F.col("variance") + F.pow(F.col("mean") - clip("units"), 2)
-        return pairs.groupBy("shop_id").agg(
-            F.sum(n_rows).alias("n_rows"),
-            sum_where(F.col("units") > 0, n_rows).alias("n_sold"),
-            F.sqrt(F.sum(n_rows * squared_error) / F.sum(n_rows)).alias("rmse"),
+        predictions = F.avg("prediction").alias("mean"), F.var_pop("prediction").alias("variance")
+        pairs = self.forecast.dropna(subset=["shop_id"]).groupBy(*PAIR).agg(F.count("*").alias("n_rows"), *predictions)
+        self._pairs.append(_OPENING, pairs.withColumn("units", F.lit(0.0)))
+        errors = self._pairs.uncombined().groupBy("shop_id").agg(*summed(["n_rows"]), _squared_error("units"))
+        self._errors.append(_OPENING, errors.withColumn("n_sold", F.lit(0).cast("bigint")))
+
+    def _take_batch(self, rows: DataFrame, batch_no: int) -> None:
+        sold = materialize(valid_sales(rows, self.month).groupBy(*PAIR).agg(F.sum("item_cnt_day").alias("sold")))
+        touched = self._pairs.combine(self._pairs.uncombined().join(sold, list(PAIR)))
+        changed = materialize(touched.withColumns({"before": F.col("units"), "units": F.col("units") + F.col("sold")}))
+        changes = changed.groupBy("shop_id").agg(
+            F.lit(0).cast("bigint").alias("n_rows"),
+            sum_where(F.col("before") == 0, "n_rows").alias("n_sold"),
+            _squared_error("units", instead_of="before"),
         )
+        # The errors go first: until the pairs are stored, a repeated batch still finds their earlier counts.
+        self._errors.append(batch_no, changes)
+        self._pairs.append(batch_no, changed.drop("sold", "before"))
+
+
+def _squared_error(units: str, instead_of: str | None = None) -> Column:
+    """Aggregate: the squared error of some pairs' grid rows at the named count, less that at another."""
+
+    def at(count: str) -> Column:
+        return (F.col("n_rows") * (F.col("variance") + F.pow(F.col("mean") - clip(count), 2))).cast(_EXACT)
+
+    return F.sum(at(units) - at(instead_of) if instead_of else at(units)).alias("squared_error")
 
 
 @dataclass(frozen=True)
@@ -120,8 +110,11 @@ class LiveScores(StreamJob):
     model_location: Location
 
     def read(self) -> DataFrame:
-        return self._appended("scores")
+        return self._appended("scores").drop("batch")
+
+    @cached_property
+    def _model(self) -> Forecaster:
+        return Forecaster.load(self.spark, self.model_location)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        scored = Forecaster.load(self.spark, self.model_location).score(stream, clipped=True, allow_missing=True)
-        return self._append_to("scores", scored)
+    def _take_batch(self, rows: DataFrame, batch_no: int) -> None:
+        self._append_to("scores", self._model.score(rows, clipped=True, allow_missing=True), batch_no)

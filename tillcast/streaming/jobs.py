@@ -1,37 +1,24 @@
-"""What all streaming jobs share: reading an inbox of files, and starting or resuming a query."""
+"""What all streaming jobs share: following an inbox batch by batch, and storing each batch exactly once."""
 
+import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillcast import files, schema
+from tillcast import files
 from tillcast.files import Location
-from tillcast.sources.readers import CSV_DIALECT, SOURCE_HEADERS
-from tillcast.sources.versioned import VersionedTable
-
-
-def read_inbox(
-    spark: SparkSession,
-    folder: Location,
-    layout: schema.Layout = schema.SALES,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """The files that arrive in a folder, as a stream.
-
-    A CSV file must have the layout's columns in the layout's order, under the source system's headers.
-    """
-    reader = spark.readStream.format(file_format)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_format != "csv":
-        return reader.schema(schema.ddl(layout)).load(str(folder))
-    headers = {SOURCE_HEADERS.get(name, name): sql_type for name, sql_type in layout.items()}
-    reader = reader.options(**CSV_DIALECT, multiLine=True)
-    return reader.schema(schema.ddl(headers)).load(str(folder)).toDF(*layout)
+from tillcast.sources.merged import MergedTable
+from tillcast.sources.results import result_table
+from tillcast.streaming.inbox import Inbox
+
+log = logging.getLogger(__name__)
+
+_SET_ASIDE = "file string, fault string, batch bigint"
 
 
 @dataclass(frozen=True)
@@ -41,33 +28,56 @@ class StreamJob(ABC):
     spark: SparkSession
     folder: Location
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, inbox: Inbox, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '5 minutes', or else stop after those already there."""
+
+        def take(batch: DataFrame, batch_no: int) -> None:
+            rows, faults = inbox.open(batch)
+            if faults:
+                log.warning("batch %d: set aside %d files: %s", batch_no, len(faults), faults)
+                listed = [{"file": file, "fault": fault, "batch": batch_no} for file, fault in faults.items()]
+                files.write_json(self.spark, self._path(f"set_aside/{batch_no}.json"), listed)
+            self._take_batch(rows, batch_no)
+
+        self._open()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self._writer(stream).option("checkpointLocation", self._path("progress")).trigger(**trigger).start()
+        writer = inbox.stream().writeStream.foreachBatch(take)
+        return writer.option("checkpointLocation", self._path("progress")).trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, inbox: Inbox) -> None:
         """Work through all files that have arrived since the last run, and return."""
-        self.start(stream).awaitTermination()
+        self.start(inbox).awaitTermination()
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
+    def set_aside_files(self) -> DataFrame:
+        """Each `file` that was left unread in the inbox, with its `fault` and `batch`. Resend it under a new name."""
+        if not files.exists(self.spark, self._path("set_aside")):
+            return result_table(self.spark, [], _SET_ASIDE)
+        return self.spark.read.json(self._path("set_aside"), _SET_ASIDE, multiLine=True)
+
+    def _open(self) -> None:
+        """Store what the job starts from. This runs at every start, before any batch."""
+
     @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's transforms and its sink."""
+    def _take_batch(self, rows: DataFrame, batch_no: int) -> None:
+        """Store what follows from a batch. After a failure, this runs again with the same rows and number."""
 
     def _path(self, name: str) -> str:
         return files.join(self.folder, name)
 
-    def _table(self, name: str, partition: Column) -> VersionedTable:
-        return VersionedTable(self.spark, self._path(name), partition)
+    def _table(self, name: str, combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
+        return MergedTable(self.spark, self._path(name), combine)
 
-    def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
-        """Spark's file sink, which logs each batch's files so that readers never see a batch twice."""
-        files.write_json(self.spark, self._path(f"{name}_schema.json"), rows.schema.jsonValue())
-        return rows.writeStream.format("parquet").option("path", self._path(name))
+    def _append_to(self, name: str, rows: DataFrame, batch_no: int, *partition_columns: str) -> None:
+        """Write the rows as the partitions of their `batch`, which a repeated batch replaces."""
+        rows = rows.withColumn("batch", F.lit(batch_no).cast("bigint"))
+        if not files.exists(self.spark, self._path(f"{name}_schema.json")):
+            files.write_json(self.spark, self._path(f"{name}_schema.json"), rows.schema.jsonValue())
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_columns, "batch").parquet(self._path(name))
 
     def _appended(self, name: str) -> DataFrame:
         columns = StructType.fromJson(files.read_json(self.spark, self._path(f"{name}_schema.json")))

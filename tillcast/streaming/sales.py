@@ -4,16 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.functions.numbers import summed
 from tillcast.operators.catalog import Catalog
 from tillcast.operators.monthly import counts_from_totals, merged_totals, monthly_totals
 from tillcast.operators.sales import assign_splits, valid_sales
 from tillcast.periods import Windows
-from tillcast.schema import MONTH, PAIR_MONTH
-from tillcast.sources.versioned import VersionedTable
-from tillcast.sources.writers import partition_folder, write_table
+from tillcast.scratch import cached
+from tillcast.sources.merged import MergedTable
 from tillcast.streaming.jobs import StreamJob
 
 
@@ -24,33 +22,27 @@ class SalesRouter(StreamJob):
     windows: Windows
 
     def read(self) -> DataFrame:
-        return self._appended("sales")
+        return self._appended("sales").drop("batch")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._append_to("sales", assign_splits(stream, self.windows)).partitionBy("split")
+    def _take_batch(self, rows: DataFrame, batch_no: int) -> None:
+        self._append_to("sales", assign_splits(rows, self.windows), batch_no, "split")
 
 
 @dataclass(frozen=True)
 class LiveFeatures(StreamJob):
-    """Keeps the monthly features current. A batch rewrites only the months that it has sales for."""
+    """Keeps the monthly features current. A batch stores one row for each shop, item and month that it has sales for."""
 
     catalog: Catalog
 
     def read(self) -> DataFrame:
-        return self._features.read()
+        return self.catalog.describe(counts_from_totals(self._totals.read()))
 
     @property
-    def _features(self) -> VersionedTable:
-        return self._table("features", F.col(MONTH))
+    def _totals(self) -> MergedTable:
+        return self._table("totals", merged_totals)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        sales = valid_sales(stream).select(*PAIR_MONTH, "item_price", "item_cnt_day")
-        return sales.writeStream.foreachBatch(self._take_batch)
-
-    def _take_batch(self, sales: DataFrame, batch_no: int) -> None:
-        totals = self._table("totals", F.col(MONTH))
-        totals.merge(batch_no, monthly_totals(sales), merged_totals)
-        self._features.follow(batch_no, totals, lambda rows: self.catalog.describe(counts_from_totals(rows)))
+    def _take_batch(self, rows: DataFrame, batch_no: int) -> None:
+        self._totals.append(batch_no, monthly_totals(valid_sales(rows)))
 
 
 @dataclass(frozen=True)
@@ -68,16 +60,14 @@ class DailyShopTotals(StreamJob):
 
     def late_sales(self) -> DataFrame:
         """The late sales, with the `batch` in which they came."""
-        return self.spark.read.parquet(self._path("late"))
+        return self._appended("late")
 
     @property
-    def _totals(self) -> VersionedTable:
-        return self._table("totals", F.year("sale_day"))
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return valid_sales(stream).writeStream.foreachBatch(self._take_batch)
+    def _totals(self) -> MergedTable:
+        amounts = summed(["n_sales", "units", "n_late", "late_units"])
+        return self._table("totals", lambda rows: rows.groupBy("shop_id", "sale_day").agg(*amounts))
 
-    def _take_batch(self, sales: DataFrame, batch_no: int) -> None:
+    def _take_batch(self, rows: DataFrame, batch_no: int) -> None:
         quantity = F.col("item_cnt_day")
         is_late = F.datediff("loaded_at", "sale_day") > self.grace_days
         amounts = {
@@ -86,9 +76,6 @@ class DailyShopTotals(StreamJob):
             "n_late": F.when(is_late, 1).otherwise(0),
             "late_units": F.when(is_late, quantity).otherwise(0.0),
         }
-
-        def add_up(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("shop_id", "sale_day").agg(*summed(amounts))
-
-        write_table(sales.where(is_late), partition_folder(self._path("late"), "batch", batch_no), "parquet")
-        self._totals.merge(batch_no, add_up(sales.withColumns(amounts)), add_up)
+        with cached(valid_sales(rows)) as sales:
+            self._append_to("late", sales.where(is_late), batch_no)
+            self._totals.append(batch_no, self._totals.combine(sales.withColumns(amounts)))
