@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.operators.joins import lookup
 from tillcast.queries import audits, baselines, features, reports
 from tillcast.queries.warehouse import Warehouse
-from tillcast.schema import PAIR
+from tillcast.schema import MONTH, PAIR
 from tillcast.sources.uploads import parse_uploads
 
 
@@ -82,6 +82,14 @@ def test_a_pair_with_a_third_of_the_rows_is_joined_by_several_tasks(spark, small
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("query", [features.build_target_grid, features.zero_filled_panel])
+def test_all_tasks_share_in_making_a_months_pairs(spark, medium_tables, configure, query):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = query(spark, medium_tables).withColumn("task", F.spark_partition_id()).toPandas()
+    rows = rows[rows[MONTH] == 34] if MONTH in rows else rows
+    assert rows.task.value_counts().max() < 0.45 * len(rows)
+
+
 def test_one_long_upload_is_parsed_by_several_tasks(spark):
     text = "date,shop_id,item_id,item_price,item_cnt_day" + "\n2015-10-02,1,2,3.5,4" * 20_000
     lines = parse_uploads(spark.range(1).select(F.col("id").alias("upload_id"), F.lit(text).alias("csv_text")))

@@ -19,6 +19,7 @@ from tillcast.scratch import materialize
 # To pair shops with items, the shops travel as arrays of about this length, called tiles. An item is
 # joined to each tile, and the tile is unpacked in place, so the pairs themselves are never shuffled.
 SHOPS_PER_TILE = 256
+_COPIES_PER_PARTITION = 8
 
 
 def listings(grid: DataFrame) -> DataFrame:
@@ -50,18 +51,25 @@ def _once_per_tile(rows: DataFrame, n_tiles: int) -> DataFrame:
     return rows.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
 
 
+def _with_tile(slots: DataFrame, tiles: DataFrame, *keys: str) -> DataFrame:
+    """Join each item's slot to its tile. There may be a single tile, so each has copies over which the items spread."""
+    n_copies = _COPIES_PER_PARTITION * int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = tiles.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
+    slots = slots.withColumn("copy", F.pmod(F.hash("item_id"), n_copies))
+    return spread(slots, *keys, "copy").join(spread(copies, *keys, "copy"), [*keys, "copy"])
+
+
 def build_grid(sales: DataFrame, shops_per_tile: int = SHOPS_PER_TILE) -> DataFrame:
     """Every shop with every item that occurs in `sales`, numbered from 0 by item and then by shop."""
     pairs = materialize(sales.select(*PAIR).distinct())
     shops = number_rows(pairs.select("shop_id").distinct().orderBy("shop_id"), "shop_no")
     items = number_rows(pairs.select("item_id").distinct().orderBy("item_id"), "item_no")
     n_shops = shops.count()
-    tile = F.floor(F.col("shop_no") / shops_per_tile).alias("tile")
+    tile = F.floor(F.col("shop_no") / shops_per_tile).cast("int").alias("tile")
     tiles = materialize(shops.groupBy(tile).agg(F.collect_list(F.struct("shop_no", "shop_id")).alias("shops")))
     slots = _once_per_tile(items, max(1, math.ceil(n_shops / shops_per_tile)))
     return (
-        spread(slots, "item_no", "tile")
-        .join(tiles, "tile")
+        _with_tile(slots, tiles, "tile")
         .select("item_no", "item_id", F.inline("shops"))
         .select((F.col("item_no") * n_shops + F.col("shop_no")).alias("grid_id"), *PAIR)
     )
@@ -79,12 +87,8 @@ def zero_filled_panel(counts: DataFrame, shops_per_tile: int = SHOPS_PER_TILE) -
     slot = (MONTH, "item_id", "tile")
     slots = _once_per_tile(counts.select(MONTH, "item_id").distinct(), n_tiles).join(sellers, list(slot), "left")
     idle_shops = F.coalesce(F.array_except("shops", "sellers"), "shops")
-    zeros = (
-        spread(slots, *slot)
-        .join(tiles, [MONTH, "tile"])
-        .select(MONTH, F.explode(idle_shops).alias("shop_id"), "item_id", F.lit(0.0).alias(COUNT))
-    )
-    return counts.unionByName(zeros)
+    idle = _with_tile(slots, tiles, MONTH, "tile").select(MONTH, F.explode(idle_shops).alias("shop_id"), "item_id")
+    return counts.unionByName(idle.withColumn(COUNT, F.lit(0.0)))
 
 
 def future_features(grid: DataFrame, sales: DataFrame, catalog: Catalog, month: Period) -> DataFrame:

@@ -22,14 +22,15 @@ def sales_rollup(sales: DataFrame, catalog: Catalog) -> DataFrame:
         .when(F.grouping(MONTH) == 0, F.lit(["month_category", "month"]))
         .otherwise(F.lit(["all"]))
     )
-    per_item = sales.groupingSets(
-        [["item_id", MONTH, "shop_id"], ["item_id", MONTH], ["item_id"]], "item_id", MONTH, "shop_id"
-    ).agg(
-        grains.alias("grains"),
+    # Grouping sets copy each row once per set, so they get the monthly totals rather than the sales.
+    totals = sales.groupBy("item_id", MONTH, "shop_id").agg(
         F.count("*").alias("n_sales"),
         F.sum("item_cnt_day").alias("units"),
         sum_where(price > 0, price * F.col("item_cnt_day")).alias("revenue"),
     )
+    per_item = totals.groupingSets(
+        [["item_id", MONTH, "shop_id"], ["item_id", MONTH], ["item_id"]], "item_id", MONTH, "shop_id"
+    ).agg(grains.alias("grains"), *summed(["n_sales", "units", "revenue"]))
     category = F.when(F.col("grain").endswith("_category"), F.col("item_category_id"))
     return (
         per_item.join(catalog.lowest_categories(), "item_id", "left")
