@@ -104,13 +104,6 @@ def test_clipping_keeps_nulls_and_is_idempotent(spark):
     assert applied(spark, "double", values, numbers.clip(numbers.clip("x"))) == expected
 
 
-@few_examples
-@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=20))
-def test_bands_never_fall(spark, values):
-    bands = applied(spark, "double", sorted(values), numbers.band(F.col("x"), 0.001))
-    assert bands == sorted(bands)
-
-
 def test_rmse_agrees_with_mllib(spark):
     rows = table(spark, {"label": "double", "prediction": "double"}, [(20, 23), (3, -1), (0, 0), (0, 0)])
     assert rows.agg(numbers.rmse("label", "prediction")).first()[0] == RegressionEvaluator().evaluate(rows) == 2.5

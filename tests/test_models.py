@@ -206,6 +206,14 @@ def test_quantile_losses_equal_an_exhaustive_search(training, examples, frame, l
     assert scores(fit_boosted_trees(training, replace(SMALL, loss=loss)), examples) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("precision", [1e-6, 0.01])
+def test_a_quantile_is_as_exact_as_the_settings_ask(spark, precision):
+    rows = spark.range(1, 1001).selectExpr("0 AS x", f"sqrt(id) - 20 AS {LABEL}")
+    settings = replace(SMALL, n_estimators=1, loss="quantile", alpha=0.25, quantile_precision=precision)
+    exact = math.sqrt(250) - 20
+    assert fit_boosted_trees(rows, settings).ensemble.start == pytest.approx(exact, abs=precision * (1 + abs(exact)))
+
+
 def test_the_huber_loss_shrugs_off_wild_labels(examples, frame):
     spoiled = examples.union(examples.limit(8).withColumn(LABEL, F.lit(5000.0)))
     fitted = fit_boosted_trees(spoiled, replace(SMALL, loss="huber", subsample=0.7, max_features=3))

@@ -31,6 +31,17 @@ SALES_HEADER = ["date", "shop_id", "item_id", "item_price", "item_cnt_day"]
 SUBMISSION_HEADER = ["ID", "item_cnt_month"]
 
 
+@pytest.fixture
+def command(spark, capsys):
+    """Runs the command line and gives its report."""
+
+    def run(*arguments):
+        cli.main(list(map(str, arguments)), spark)
+        return json.loads(capsys.readouterr().out)
+
+    return run
+
+
 def stamps(folder):
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
 
@@ -75,7 +86,8 @@ def test_odd_lines_act_alike_at_every_size(spark, source_folder, tmp_path, n_lin
         lambda: stages.prepare_splits(spark, sales, sales, source_folder, prepared),
     )
     write(" \n", '2015-10-01,2,10,9,3,12" disc\r\n', "\r\n", "2015-10-02,2,10,7,4,\n")
-    assert [job() for job in jobs] == [{"train": n_lines, "val": 2, "outside": 0, "unreadable": 0}, {"train": 2, "val": 2}]
+    reports = [{"train": n_lines, "val": 2, "outside": 0, "unreadable": 0}, {"train": 2, "val": 2}]
+    assert [job() for job in jobs] == reports
     assert rows_of(read_features(spark, prepared / "val").where("shop_id = 2"), COUNT, "item_price") == [(7, 8)]
     write("2015-10-01,2,10,9,17,3,a decimal comma\n")
     for job in jobs:
@@ -83,11 +95,7 @@ def test_odd_lines_act_alike_at_every_size(spark, source_folder, tmp_path, n_lin
             job()
 
 
-def test_other_date_spellings_need_a_format_or_inference(spark, source_folder, tmp_path, capsys):
-    def command(*arguments):
-        cli.main(list(map(str, arguments)), spark)
-        return json.loads(capsys.readouterr().out)
-
+def test_other_date_spellings_need_a_format_or_inference(command, source_folder, tmp_path):
     records = [("2015/10/02", 1), ("13/09/15", 1), ("2/10/15", 1), ("2/10/15", 2), ("2 Oct 2015 9:30", 2), ("soon", 2)]
     sales = write_csv(source_folder / SALES_FILE, SALES_HEADER, [(*record, 10, 1, 1) for record in records])
     with pytest.raises(ValueError, match="no date .* is readable.*2015/10/02"):
@@ -107,7 +115,7 @@ def test_other_date_spellings_need_a_format_or_inference(spark, source_folder, t
         command("split", sales, tmp_path / "out", "--infer-dates-by", "shop_id")
 
 
-def test_a_saved_model_scores_the_test_folder_and_a_rerun_empties_it(spark, source_folder, raw, grid, catalog, tmp_path):
+def test_the_test_folder_can_be_scored_and_a_rerun_empties_it(spark, source_folder, raw, grid, catalog, tmp_path):
     sales, prepared, model = source_folder / SALES_FILE, tmp_path / "prepared", tmp_path / "model"
     stages.prepare_splits(spark, sales, sales, source_folder, prepared)
     stages.train_model(spark, prepared / "train", model, ONE_TREE)
@@ -240,11 +248,7 @@ def test_the_command_line_runs_the_stages_from_a_parameter_file(spark, source_fo
     assert json.loads(capsys.readouterr().out)["evaluate"]["report"]["rmse"] == 7.5
 
 
-def test_the_command_line_runs_single_stages_on_any_folders(spark, source_folder, tmp_path, capsys):
-    def command(*arguments):
-        cli.main(list(map(str, arguments)), spark)
-        return json.loads(capsys.readouterr().out)
-
+def test_the_command_line_runs_single_stages_on_any_folders(command, source_folder, tmp_path):
     splits, prepared, model, parameters = (tmp_path / name for name in ("splits", "prepared", "model", "run.json"))
     parameters.write_text(json.dumps({"train": {"n_estimators": 1, "loss": "lad"}}))
     assert command("split", source_folder / SALES_FILE, splits, "--three-way")["validation"] == 1

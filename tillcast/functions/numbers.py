@@ -37,11 +37,6 @@ def clip(value: ColumnOrName, low: float = COUNT_FLOOR, high: float = COUNT_CAP)
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def band(value: Column, width: float) -> Column:
-    """Numbers the ranges of values in order. A range spans about `width` times (1 + its magnitude)."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) / width)
-
-
 def or_zero(value: ColumnOrName) -> Column:
     """The value, or 0 where it is missing."""
     return F.coalesce(value, F.lit(0))

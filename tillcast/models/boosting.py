@@ -48,7 +48,8 @@ class TrainingSet:
         """With `by`, each value of that integer column is a group with bins of its own. Otherwise all is group 0."""
         inputs = [name for name in input_names(examples) if name != by]
         examples = examples.withColumns({"_group": F.col(by) if by else F.lit(0), WEIGHT: weight_of(examples)})
-        measures = F.count("*").alias("rows"), F.sum(WEIGHT).alias("n"), F.sum(F.col(LABEL) * F.col(WEIGHT)).alias("sum")
+        weight = F.col(WEIGHT)
+        measures = F.count("*").alias("rows"), F.sum(weight).alias("n"), F.sum(weight * F.col(LABEL)).alias("sum")
         sizes = examples.groupBy("_group").agg(*measures).limit(MOST_GROUPS + 1).collect()
         if not sizes:
             raise ValueError("there are no examples to fit a model on")

@@ -32,8 +32,8 @@ def explain(model: Forecaster, examples: DataFrame) -> DataFrame:
         values = shapley_values(ensemble, bins).T.ravel()
         return pa.FixedSizeListArray.from_arrays(values, len(bins)).cast(pa.list_(pa.float64()))
 
-    contributions = ensemble.column(model.inputs, as_lists, "array<double>")
-    return model.score(examples).withColumns({"base_value": F.lit(base_value(ensemble)), "contributions": contributions})
+    scored = model.score(examples).withColumn("base_value", F.lit(base_value(ensemble)))
+    return scored.withColumn("contributions", ensemble.column(model.inputs, as_lists, "array<double>"))
 
 
 def base_value(ensemble: Ensemble) -> float:

@@ -57,7 +57,8 @@ class ModelStore:
         is_better = not entries or rival_rmse is not None and metrics["rmse"] < rival_rmse
         months = train.agg(F.min(MONTH).alias("first_month"), F.max(MONTH).alias("last_month")).first().asDict()
         verdict = {"rival_rmse": rival_rmse, "live_version": version if is_better else entries[-1]["live_version"]}
-        return self._publish(entries, {"action": "train", "version": version} | model.card() | months | metrics | verdict)
+        entry = {"action": "train", "version": version} | model.card() | months | metrics | verdict
+        return self._publish(entries, entry)
 
     def restore(self, version: int) -> Report:
         """Make an earlier version live again, without refitting it."""

@@ -45,7 +45,8 @@ def parse_free_form_dates(spark: SparkSession, data_dir: Location) -> DataFrame:
 def till_record_days(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The day of every till record under its till's own order of day and month, and whether it carries a time."""
     timed = F.when(F.col("sale_day").isNotNull(), has_time_of_day()).alias("has_time_of_day")
-    return with_inferred_days(Warehouse(spark, data_dir).till_records()).select("record_id", "till_id", "sale_day", timed)
+    records = with_inferred_days(Warehouse(spark, data_dir).till_records())
+    return records.select("record_id", "till_id", "sale_day", timed)
 
 
 def sorted_monthly_export(spark: SparkSession, data_dir: Location, output: Location | None = None) -> DataFrame:

@@ -52,7 +52,9 @@ def _csv_as_text(spark: SparkSession, location: Location, multiline: bool) -> Da
 
 def open_table(spark: SparkSession, location: Location, multiline: bool = False) -> DataFrame:
     """CSV or Parquet under its own headers. All columns of a CSV file are text."""
-    return spark.read.parquet(str(location)) if _is_parquet(spark, location) else _csv_as_text(spark, location, multiline)
+    if _is_parquet(spark, location):
+        return spark.read.parquet(str(location))
+    return _csv_as_text(spark, location, multiline)
 
 
 def column_names(headers: Sequence[str], layout: Layout) -> list[str]:

@@ -30,7 +30,7 @@ class SalesRouter(StreamJob):
 
 @dataclass(frozen=True)
 class LiveFeatures(StreamJob):
-    """Keeps the monthly features current. A batch stores one row for each shop, item and month that it has sales for."""
+    """Keeps the monthly features current. A batch stores one row for each shop, item and month with sales in it."""
 
     catalog: Catalog
 
