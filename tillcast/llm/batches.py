@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import bounded_slices, offsets_of, run_offsets
-from tillcast.llm.frames import with_fields
-from tillcast.operators.joins import spread
+from tillcast.llm.frames import shuffle_partitions, with_fields
 
 # Working arrays are many times the size of their text. At this size they stay in the processor's cache.
 BLOCK_BYTES = 1 << 20
@@ -52,6 +51,7 @@ def map_groups(
     """Apply `process` to the rows of each value of an integer key. The caller keeps these groups small.
 
     Unlike `applyInArrow`, this moves many groups per Arrow batch, which matters when most hold a few rows.
+    Consecutive keys go to consecutive tasks, so the parts of a large job spread more evenly than hashing would.
     """
 
     def process_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,4 +71,6 @@ def map_groups(
         if group:
             yield from process(pa.concat_batches(group))
 
-    return spread(rows, key).sortWithinPartitions(key).mapInArrow(process_partition, schema)
+    n_partitions = shuffle_partitions(rows)
+    dealt = rows.repartitionById(n_partitions, F.pmod(key, F.lit(n_partitions)).cast("int"))
+    return dealt.sortWithinPartitions(key).mapInArrow(process_partition, schema)

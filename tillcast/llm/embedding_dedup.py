@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillcast.llm import arrays, proximity_graph
 from tillcast.llm.batches import map_groups, numbers
 from tillcast.llm.components import connected_components
-from tillcast.llm.frames import attach, stage
+from tillcast.llm.frames import attach, stage, tile_number
 from tillcast.llm.vector_shards import overlapping_cells, unit_vectors
 
 # The search works in single precision and follows nodes this far outside the range, so that it can cross small gaps.
@@ -120,7 +120,7 @@ def _search_clusters(points: DataFrame, search: GraphSearch) -> DataFrame:
         shards.join(united.join(points.select("point", "vec_id", "copies"), "point"), ["point", "vec_id"])
         .withColumn("earlier_cells", F.filter("cells", lambda other: other < F.xxhash64("cell")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-        .withColumn("tile", F.xxhash64("cell", F.least("shard", "other"), F.greatest("shard", "other")))
+        .withColumn("tile", tile_number("cell", "shard", "other"))
         .drop("cell", "cells", "n_shards")
     )
     search_tile = partial(_search_tile, search=search)

@@ -34,6 +34,16 @@ def stage_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     return stage(rows.observe(seen, F.count_if(condition).alias("n"))), seen.get["n"]
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tile_number(group: str, one: str, other: str) -> Column:
+    """Numbers the unordered pairs of a group's parts consecutively, from a start that is a hash of the group."""
+    low, high = F.least(one, other), F.greatest(one, other)
+    return F.shiftright(F.xxhash64(group), 1) + F.shiftright(high * (high + 1), 1) + low
+
+
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, among which one key may be very frequent, to a table with one row per key.
 

@@ -4,7 +4,11 @@
 2. The corpus-wide inverted lists decide who must meet whom. A set of size n shares one of any n - ceil(t * n) + 1
    of its shingles with every partner, so it follows only that many of its shortest lists. Lists with the same first
    member form a *block*: near copies then meet once rather than once per shingle.
-3. A block is cut into tiles of bounded size, and each tile is searched with DivideSkip on the whole sets.
+3. A block is cut into slices of bounded size. A *tile* of one or two slices is searched with DivideSkip on the whole
+   sets.
+
+A crowd of near copies is a block of many slices. For groups, each slice first meets only its neighbours in a binary
+tree, which is linear work. After that, only the members outside the block's largest group still meet all others.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -16,14 +20,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm import arrays
 from tillcast.llm.batches import map_groups, numbers, text_blocks, text_slices
 from tillcast.llm.components import connected_components
 from tillcast.llm.divide_skip import InvertedIndex
-from tillcast.llm.frames import DOCUMENT_KEY, attach, document_key, stage, unused_name
+from tillcast.llm.frames import (
+    DOCUMENT_KEY,
+    attach,
+    document_key,
+    join_to_texts,
+    shuffle_partitions,
+    stage,
+    tile_number,
+    unused_name,
+)
 from tillcast.llm.words import WHITESPACE, split_words
 
 # Sets up to this size post all their shingles. See `_signatures`.
@@ -44,7 +57,7 @@ class Similarity:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    slice_documents: int = 256
+    slice_documents: int = 128
     slice_shingles: int = 1 << 18
 
     def __post_init__(self):
@@ -63,11 +76,31 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     A null text has no shingles. A row with a null id links with nothing and has a null component. Rows that share
     an id are one node of the graph, with the links of all their texts.
     """
-    members, tiles = _members_and_tiles(docs, similarity)
-    links = map_groups(tiles, "tile", partial(_spanning_links, similarity=similarity), "doc_id long, other_id long")
-    components = connected_components(links.union(members.select("doc_id", "class_id")))
-    placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return placed.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    members, blocks, texts = _members_blocks_and_texts(docs, similarity)
+
+    def links(seats: DataFrame) -> DataFrame:
+        search = partial(_spanning_links, similarity=similarity)
+        return stage(map_groups(_tiles(texts, seats), "tile", search, "doc_id long, other_id long"))
+
+    own, n_slices = F.col("slice"), F.col("n_slices")
+    sliced = _sliced(blocks, similarity)
+    in_tree = F.array_distinct(F.array(own, F.shiftright(own, 1), 2 * own, 2 * own + 1))
+    first_links = links(_seats(sliced, F.filter(in_tree, lambda other: other < n_slices)))
+    components = connected_components(first_links.union(members.select("doc_id", "class_id")))
+
+    # In a block of up to two slices, all have met already.
+    crowds = stage(_with_component(sliced.where(n_slices > 2).select(blocks.columns), components))
+    if not crowds.isEmpty():
+        groups = crowds.groupBy("block", "component_id").count()
+        largest = groups.groupBy("block").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
+        sliced = _sliced(attach(crowds, largest, ["block"]), similarity, F.col("component_id") == F.col("largest"))
+        components = connected_components(components.union(links(_seats(sliced, _slices_to_meet()))))
+    return _with_component(members, components).select("doc_id", "n_shingles", "component_id")
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    placed = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return placed.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -76,7 +109,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     A class is named by its least id. Many near copies of one text give quadratically many pairs, so prefer
     `near_duplicate_groups` unless the pairs themselves are needed.
     """
-    members, tiles = _members_and_tiles(docs, similarity)
+    members, blocks, texts = _members_blocks_and_texts(docs, similarity)
+    tiles = _tiles(texts, _seats(_sliced(blocks, similarity), _slices_to_meet()))
     search = partial(_all_links, similarity=similarity)
     return map_groups(tiles, "tile", search, "class_id long, other_id long, jaccard double").distinct(), members
 
@@ -92,10 +126,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .where(~F.col(leads) | (F.col("count") > 1))
         .drop("count")
     )
-    kept = docs.join(exceptions, "doc_id", "left_anti")
+    kept = join_to_texts(docs, exceptions, ["doc_id"], "left_anti")
     if not (repeated_ids := exceptions.where(leads)).isEmpty():
         place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
-        repeated = docs.join(repeated_ids, "doc_id", "left_semi")
+        repeated = join_to_texts(docs, repeated_ids, ["doc_id"], "left_semi")
         kept = kept.union(repeated.withColumn(leads, place == 1).where(leads).drop(leads))
     return kept.to(docs.schema)
 
@@ -126,7 +160,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> It
     Any order of shingles that all documents agree on loses no link. Small sets are ordered by list length alone
     (lane 0). Large sets put a fixed range of hashes first and order only that by list length (lane 1), so they need
     not post the rest. A set whose partners may be of either kind posts to both lanes; the lane is a posting's
-    lowest bit. `n_spare` says per lane how many of the posted lists the document need not follow.
+    lowest bit. `n_spare` says per lane how many of the posted lists the document need not follow. Later copies
+    of a set within a batch post nothing.
     """
     numerator, denominator = similarity.ratio.as_integer_ratio()
     hash_range = np.uint64(int(min(1, 1 - similarity.ratio + _EXTRA_SHARE) * (2**64 - 1)))
@@ -136,10 +171,11 @@ def _signatures(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> It
         n_followed = sizes * (denominator - numerator) // denominator + 1
         as_small = np.where(sizes * numerator <= _SMALL_SET * denominator, sizes, 0)
         as_large = np.where(sizes > _SMALL_SET, np.maximum(arrays.row_sums(hashes <= hash_range, offsets), n_followed), 0)
-        n_posted = np.column_stack([as_small, as_large])
+        digests = np.column_stack([arrays.row_sums(values, offsets) for values in (hashes, arrays.scramble(hashes))])
+        is_first = np.isin(np.arange(len(sizes)), np.unique(digests, axis=0, return_index=True)[1])
+        n_posted = np.column_stack([as_small, as_large]) * is_first[:, None]
         lanes = np.repeat(np.tile(np.uint64([0, 1]), len(sizes)), n_posted.ravel())
         postings = hashes[arrays.ranges(np.repeat(offsets[:-1], 2), n_posted.ravel())] << np.uint64(1) | lanes
-        digests = np.column_stack([arrays.row_sums(values, offsets) for values in (hashes, arrays.scramble(hashes))])
         in_twos = 2 * np.arange(len(sizes) + 1)
         yield pa.record_batch(
             {
@@ -152,32 +188,38 @@ def _signatures(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> It
         )
 
 
-def _members_and_tiles(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Every row with its class, and the texts of the classes that have to be compared, by tile."""
+def _members_blocks_and_texts(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row with its class, the blocks of the classes that must be compared, and a text for each of those.
+
+    A class goes by the `entry` of its first row in the last two tables, and by its least id as `doc_id`.
+    """
     texts = docs.select(document_key().alias("key"), F.col("text").cast("string"))
     layout = f"key {DOCUMENT_KEY}, n_shingles long, digest binary, n_spare array<long>, postings binary"
     signatures = texts.mapInArrow(partial(_signatures, similarity=similarity), layout)
     signatures = stage(signatures.withColumn("entry", F.monotonically_increasing_id()))
-    can_link = (F.col("n_shingles") > 0) & F.col("key.doc_id").isNotNull()
-    classes = stage(signatures.where(can_link).groupBy("digest").agg(F.min(F.struct("key", "entry")).alias("head")))
-    class_id = F.when(can_link, F.col("head.key.doc_id")).otherwise(F.col("key.doc_id"))
-    members = attach(signatures, classes, ["digest"], "left").select("key.doc_id", "n_shingles", class_id.alias("class_id"))
+    doc_id, firsts = F.col("key.doc_id"), (F.min("key.doc_id").alias("doc_id"), F.min("entry").alias("entry"))
+    can_link = (F.col("n_shingles") > 0) & doc_id.isNotNull()
+    classes = stage(signatures.where(can_link).groupBy("digest").agg(*firsts))
+    class_id = F.when(can_link, F.col("doc_id")).otherwise(doc_id).alias("class_id")
+    members = stage(attach(signatures, classes.drop("entry"), ["digest"], "left").select(doc_id, "n_shingles", class_id))
 
-    heads = signatures.join(classes.select("head.entry"), "entry", "left_semi")
-    n_postings = signatures.agg(F.sum(F.length("postings") / 8)).first()[0] or 0
-    blocks = _blocks(heads, _shared_postings(heads, int(n_postings)))
-    wanted = _tiles(stage(blocks.join(signatures.select("entry", "key", "n_shingles"), "entry")), similarity)
-    return members, texts.join(stage(wanted), "key").select("key.doc_id", "text", F.inline("seats"))
+    heads = stage(signatures.drop("digest", "postings").join(classes.drop("digest"), "entry"))
+    followed = stage(_blocks(heads, _shared_postings(signatures)))
+    shared = followed.groupBy("block").count().where("count > 1").drop("count")
+    blocks = stage(attach(followed, shared, ["block"]).join(heads.drop("n_spare"), "entry"))
+    candidates = join_to_texts(texts, blocks.select("key", "entry", "doc_id").distinct(), ["key"])
+    return members, blocks, stage(candidates.dropDuplicates(["key"]).drop("key"))
 
 
-def _shared_postings(heads: DataFrame, n_postings: int) -> DataFrame:
+def _shared_postings(signatures: DataFrame) -> DataFrame:
     """The (`entry`, `shingle`) postings of all lists with more than one member.
 
     Most lists have a single member, so postings travel in packed arrays until those have been sorted out.
     """
-    n_partitions = int(heads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    deal = partial(_deal_postings, n_buckets=max(8 * n_partitions, n_postings // _POSTINGS_PER_BUCKET))
-    dealt = heads.select("entry", "postings").mapInArrow(deal, "bucket long, shingles binary, entries binary, hot binary")
+    [n_postings] = signatures.agg(F.sum(F.length("postings") / 8)).first()
+    n_buckets = max(shuffle_partitions(signatures), int(n_postings or 0) // _POSTINGS_PER_BUCKET)
+    packed = "bucket long, shingles binary, entries binary, hot binary"
+    dealt = signatures.select("entry", "postings").mapInArrow(partial(_deal_postings, n_buckets=n_buckets), packed)
     return stage(map_groups(dealt, "bucket", _drop_lone_postings, "entry long, shingle long"))
 
 
@@ -223,20 +265,36 @@ def _blocks(heads: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document `key`, its `seats`: a tile for each slice of each of its blocks, and its own slice there."""
-    n_members = F.count("*")
-    n_slices = F.greatest(n_members / similarity.slice_documents, F.sum("n_shingles") / similarity.slice_shingles)
-    sizes = blocks.groupBy("block").agg(n_members.alias("n"), F.least(F.ceil(n_slices), n_members).alias("n_slices"))
-    tile = F.xxhash64("block", F.least("slice", "other"), F.greatest("slice", "other"))
-    seat = F.struct(tile.alias("tile"), "slice", (F.col("slice") != F.col("other")).alias("across"))
-    return (
-        attach(blocks, sizes.where("n > 1"), ["block"])
-        .withColumn("slice", F.pmod(F.xxhash64("key"), "n_slices"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-        .groupBy("key")
-        .agg(F.collect_list(seat).alias("seats"))
-    )
+def _sliced(blocks: DataFrame, similarity: Similarity, settled: Column | bool = False) -> DataFrame:
+    """Give each member a `slice` of its block's `n_slices`. Those that are not `settled` fill the first `n_open`."""
+    blocks = blocks.withColumn("settled", F.lit(settled))
+
+    def n_slices(part: Column) -> Column:
+        n_members, n_shingles = F.count_if(part), F.sum(F.when(part, F.col("n_shingles")))
+        needed = F.greatest(n_members / similarity.slice_documents, n_shingles / similarity.slice_shingles)
+        return F.least(F.ceil(needed), n_members)
+
+    settled, draw = F.col("settled"), F.xxhash64("key")
+    sizes = blocks.groupBy("block").agg(n_slices(~settled).alias("n_open"), n_slices(settled).alias("n_settled"))
+    own = F.when(settled, F.col("n_open") + F.pmod(draw, "n_settled")).otherwise(F.pmod(draw, "n_open"))
+    sized = attach(blocks, sizes.where("n_open > 0"), ["block"])
+    return sized.withColumns({"slice": own, "n_slices": F.col("n_open") + F.col("n_settled")})
+
+
+def _slices_to_meet() -> Column:
+    """All slices of the block, except that settled members need not meet each other."""
+    return F.sequence(F.lit(0), F.when(F.col("settled"), F.col("n_open")).otherwise(F.col("n_slices")) - 1)
+
+
+def _seats(sliced: DataFrame, others: Column) -> DataFrame:
+    """Per `entry`, its `seats`: the tile in which it meets each of the `others` slices, and its own slice there."""
+    across = (F.col("slice") != F.col("other")).alias("across")
+    seat = F.struct(tile_number("block", "slice", "other").alias("tile"), "slice", across)
+    return sliced.withColumn("other", F.explode(others)).groupBy("entry").agg(F.collect_list(seat).alias("seats"))
+
+
+def _tiles(texts: DataFrame, seats: DataFrame) -> DataFrame:
+    return join_to_texts(texts, seats, ["entry"]).select("doc_id", "text", F.inline("seats"))
 
 
 def _searches(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[InvertedIndex, int, np.ndarray]]:
