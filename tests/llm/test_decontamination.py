@@ -14,7 +14,7 @@ QUESTION = " ".join(f"q{number}" for number in range(30))
 def assert_equals_brute_force(spark, rows, items, screening):
     found = find_contamination(documents(spark, rows), table(spark, ITEMS, items), screening)
     results = brute_force.contamination([text for _, text in rows], items, screening.window_words)
-    expected = [(row[0], *own, sum(end - start for start, end in own[1])) for row, own in zip(rows, results, strict=True)]
+    expected = [(row[0], *own, brute_force.covered(own[1])) for row, own in zip(rows, results, strict=True)]
     assert_rows(found, "doc_id n_words hit_spans item_ids n_hit", expected)
     return found
 
@@ -31,10 +31,10 @@ def test_overlapping_windows_however_shards_and_portions_fall(spark, screening):
 
 def test_odd_rows_on_both_sides(spark):
     words = QUESTION.split()
-    items = [(10, QUESTION), (10, QUESTION), (9, " ".join(words[5:20])), (2, "Été short!"), (None, "no id"), (3, None)]
-    items += [(4, "?!"), (5, "la " * 15)]
-    texts = [" ".join(words[:9]), " ".join(words[9:18]), "--".join(words[4:16]).upper(), "Été, SHORT", "été short", "no id"]
-    texts += [f"{prose(1, 200_000)} {QUESTION}", "la " * 5000, *ODD_TEXTS]
+    items = [(10, QUESTION), (10, QUESTION), (9, " ".join(words[5:20])), (2, "Été short!"), (None, "no id")]
+    items += [(3, None), (4, "?!"), (5, "la " * 15)]
+    texts = [" ".join(words[:9]), " ".join(words[9:18]), "--".join(words[4:16]).upper(), "Été, SHORT", "été short"]
+    texts += ["no id", f"{prose(1, 200_000)} {QUESTION}", "la " * 5000, *ODD_TEXTS]
     rows = [*enumerate(texts), (None, QUESTION), (2, QUESTION), (2, QUESTION)]
     assert_extras_kept(assert_equals_brute_force(spark, rows, items, Screening()), replaced="n_words n_hit item_ids")
 

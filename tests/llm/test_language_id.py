@@ -21,7 +21,7 @@ def model(spark):
 
 
 @settings(max_examples=60, deadline=None, derandomize=True)
-@given(st.text("abé ", min_size=1, max_size=60), st.lists(st.text("abéz ", max_size=40), min_size=1), st.integers(1, 20))
+@given(st.text("abé ", min_size=1), st.lists(st.text("abéz ", max_size=40), min_size=1), st.integers(1, 60))
 def test_phrase_counts_equal_those_of_substring_searches(sample, texts, repeats):
     sample, texts = sample.encode(), [(text * repeats).encode() for text in texts]
     [found], _, offsets = LanguageModel({"only": PhraseCounter(sample)}).phrase_counts(pa.array(texts))
@@ -43,17 +43,17 @@ def test_unseen_texts_are_identified(spark, model):
 
 def test_odd_rows_and_the_whole_of_a_long_text(spark, model):
     long = prose(1, 20_000) + f" {prose(2, 1000, 'south')}" * 700
-    rows = [(1, None), (2, ""), (3, "12 + 3 🎁\0"), (4, long), (None, "ращеда"), (5, "thershing"), (5, "thershing")]
+    rows = [(1, None), (2, ""), (3, "12 + 3 🎁\0"), (4, long), (None, "ращеда"), *[(5, "thershing")] * 2]
     found = model.identify(documents(spark, rows))
     assert_extras_kept(found, replaced="score lang_pred")
     assert_rows(found.where("score = 0"), "doc_id lang_pred", [(1, "und"), (2, "und"), (3, "und")])
-    assert_rows(found.where("score > 0"), "doc_id lang_pred", [(4, "south"), (None, "east"), (5, "north"), (5, "north")])
+    assert_rows(found.where("score > 0"), "doc_id lang_pred", [(4, "south"), (None, "east"), *[(5, "north")] * 2])
 
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected_but_mixed_ones_stay(spark, model):
     mixed = " ".join(prose(5, 30, language) for language in SYLLABLES)
-    rows = [(1, prose(1, 30)), (2, None), (3, "404"), (4, "没有人教过这种语言" * 20), (5, mixed), (6, prose(6, 9, "east"))]
-    docs = documents(spark, rows)
+    texts = [prose(1, 30), None, "404", "没有人教过这种语言" * 20, mixed, prose(6, 9, "east")]
+    docs = documents(spark, enumerate(texts, 1))
     kept = model.keep_identified(docs)
     assert kept.columns == docs.columns
     assert_rows(kept, "doc_id", [(1,), (5,), (6,)])

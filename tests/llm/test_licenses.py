@@ -49,9 +49,10 @@ def test_layout_case_spelling_and_copyright_holders_do_not_matter(spark):
 
 def test_odd_rows_and_ties(spark):
     templates = [("second", "use it freely"), ("first", "Use it, freely!"), ("too short", "freely")]
-    matching = [(None, "use it freely"), (20, "use it freely"), (20, "use it freely"), (21, prose(1, 100_000) + "\nuse it freely")]
+    matching = [(None, "use it freely"), *[(20, "use it freely")] * 2, (21, prose(1, 100_000) + "\nuse it freely")]
     others = [*enumerate(ODD_TEXTS), (20, "freely"), (None, None)]
-    expected = [(doc_id, "first", 1.0, ["first"]) for doc_id, _ in matching] + [(doc_id, None, 0.0, []) for doc_id, _ in others]
+    expected = [(doc_id, "first", 1.0, ["first"]) for doc_id, _ in matching]
+    expected += [(doc_id, None, 0.0, []) for doc_id, _ in others]
     assert_rows(scan_licenses(documents(spark, matching + others), templates), "doc_id license dice licenses", expected)
 
 

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm import brute_force
+from tests.llm.brute_force import covered
 from tests.llm.texts import assert_rows
 from tillcast.llm import frames, queries
 from tillcast.llm.packing import tokenizer_file
@@ -30,17 +31,13 @@ def digest(content: bytes) -> str:
     return hashlib.sha256(content).hexdigest()
 
 
-def covered(spans: list[tuple[int, int]]) -> int:
-    return sum(end - start for start, end in spans)
-
-
 def in_fold(ids: pd.Series, fold: int, n_folds: int) -> list[bool]:
     return [zlib.crc32(str(doc_id).encode()) % n_folds == fold for doc_id in ids]
 
 
 def test_repeated_substring_report(spark, medium_tables, texts):
     results = zip(texts.items(), brute_force.repeated_substrings(list(texts.values()), 400), strict=True)
-    expected = [(n, len(text.encode()), covered(spans), len(spans), digest(kept)) for (n, text), (spans, kept) in results]
+    expected = [(n, len(text.encode()), covered(cuts), len(cuts), digest(kept)) for (n, text), (cuts, kept) in results]
     assert_rows(queries.repeated_substring_report(spark, medium_tables), "*", expected)
 
 

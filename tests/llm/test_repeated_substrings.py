@@ -9,8 +9,8 @@ from tillcast.llm.repeated_substrings import remove_repeated_substrings
 
 def assert_equals_brute_force(spark, rows, window, **settings):
     cleaned = remove_repeated_substrings(documents(spark, rows), window, **settings)
-    expected = brute_force.repeated_substrings([text for _, text in rows], window)
-    assert_rows(cleaned, "doc_id removed_spans kept_bytes", [(row[0], *own) for row, own in zip(rows, expected, strict=True)])
+    results = zip(rows, brute_force.repeated_substrings([text for _, text in rows], window), strict=True)
+    assert_rows(cleaned, "doc_id removed_spans kept_bytes", [(doc_id, *own) for (doc_id, _), own in results])
     return cleaned
 
 
@@ -22,7 +22,8 @@ def test_copies_passages_and_periodic_text_however_the_shards_fall(spark, settin
         *(edited(original, seed % 3, seed) for seed in range(9)),
         *("z" * 48, "y" * 49, "ab" * 3000, f"{prose(3, 20)} and again {prose(3, 20)}", prose(4, 300, "east")),
     ]
-    assert_equals_brute_force(spark, list(enumerate(texts)), 48, **settings)
+    rows = list(enumerate(texts))
+    assert_equals_brute_force(spark, rows + rows[31:33] * 2, 48, **settings)
 
 
 @pytest.mark.parametrize("window", [1, 13])
@@ -36,7 +37,8 @@ def test_a_match_never_crosses_documents_and_may_cut_a_character(spark):
     shared = "0123456789abcdefghij"
     rows = [(1, shared[:10]), (2, shared[10:]), (3, shared), (4, "é" + shared.upper()), (5, "©" + shared.upper())]
     cleaned = remove_repeated_substrings(documents(spark, rows, 1).sortWithinPartitions("doc_id"), window=20)
-    assert_rows(cleaned, "doc_id kept_bytes", [*((n, text.encode()) for n, text in rows[:3]), (4, b"\xc3"), (5, b"\xc2")])
+    whole = [(doc_id, text.encode()) for doc_id, text in rows[:3]]
+    assert_rows(cleaned, "doc_id kept_bytes", [*whole, (4, b"\xc3"), (5, b"\xc2")])
 
 
 def test_odd_rows(spark):

@@ -32,7 +32,8 @@ def test_the_search_finds_every_occurrence_of_every_part_of_the_pattern(text, pa
     symbols = np.array([*text, 9])
     order, found = suffix_array(symbols), set()
     for length, *matches in matching_ranges(symbols, order, np.array([*pattern, -1])):
-        found |= {(start, length, place) for start, low, high in zip(*matches, strict=True) for place in order[low:high]}
+        for start, low, high in zip(*matches, strict=True):
+            found |= {(start, length, place) for place in order[low:high]}
     assert found == {
         (start, length, place)
         for start in range(len(pattern))

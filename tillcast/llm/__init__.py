@@ -3,10 +3,3 @@
 The operators take DataFrames with `doc_id` and `text` (or `vec_id`, `embedding` and `label`). Those that
 annotate rows keep all other columns, and replace any whose name they need for their own results.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import let
+from tillcast.functions.columns import let, unused_name
 from tillcast.llm import arrays
 from tillcast.llm.batches import annotate, text_blocks
-from tillcast.llm.frames import SPANS, covered_length, unused_name, with_fields
+from tillcast.llm.frames import SPANS, covered_length, with_fields
 from tillcast.llm.suffix_array import matching_ranges, suffix_array
 from tillcast.llm.words import NON_ALPHANUMERIC, Words, split_words
 
@@ -58,6 +58,10 @@ class _Terminated:
     def word_at(self, places: np.ndarray) -> np.ndarray:
         return places - self.offsets[self.text_at[places]]
 
+    def list_per_text(self, values: pa.Array, texts: np.ndarray) -> pa.Array:
+        """The values of each text, given the ascending number of the text that each belongs to."""
+        return arrays.pack_lists(values, np.searchsorted(texts, np.arange(len(self.offsets))))
+
 
 class _Shard:
     """The suffix array of some training texts, and the items spelled in its vocabulary."""
@@ -97,7 +101,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, screening: Screeni
 
 
 def _combined(portions: Column) -> Column:
-    """The findings for all portions as one. With starts and ends each sorted, a gap lies where a start passes an end."""
+    """The findings of all portions as one. With starts and ends each sorted, a start beyond an end shows a gap."""
     spans = F.flatten(portions["hit_spans"])
 
     def union(edges: Column) -> Column:
@@ -129,7 +133,7 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, screening: Screening
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     layout = "item_id string, item_word long, length long, doc_id long, doc_word long"
-    searches = (partial(_longest_in_task, items=items, screening=screening) for items in _portions(benchmark, screening))
+    searches = (partial(_longest_in_task, items, screening.shard_bytes) for items in _portions(benchmark, screening))
     matches = reduce(DataFrame.union, [texts.mapInArrow(search, layout) for search in searches])
     best = F.max(F.struct("length", "doc_id", "doc_word")).alias("best")
     return matches.groupBy("item_id", "item_word").agg(best).select("item_id", "item_word", "best.*")
@@ -147,41 +151,48 @@ def _portions(benchmark: DataFrame, screening: Screening) -> Iterator[_Items]:
 
 def _screen_shard(texts: pa.Array, items: _Items, window: int) -> pa.StructArray:
     shard = _Shard(texts, items)
-    training, test = shard.training, shard.test
-    window_at = np.minimum(np.diff(items.words.offsets), window)[test.text_at]
+    window_at = np.minimum(np.diff(items.words.offsets), window)[shard.test.text_at]
     # For each training word, the longest match that starts there and holds a window, and where it starts in the items.
-    lengths, sources = np.zeros((2, len(training.symbols)), np.int64)
+    lengths, sources = np.zeros((2, len(shard.order)), np.int64)
     windows = [np.empty((0, 3), np.int64)]
     for length, starts, low, high in shard.matches():
-        if (held := np.flatnonzero(window_at[starts] <= length)[::-1]).size:
+        if (held := np.flatnonzero(window_at[starts] <= length)).size:
             distinct = held[np.unique(low[held], return_index=True)[1]]
             n_places = high[distinct] - low[distinct]
             places = shard.order[arrays.ranges(low[distinct], n_places)]
             lengths[places], sources[places] = length, np.repeat(starts[distinct], n_places)
-            windows.append(np.column_stack([low, high, test.text_at[starts]])[window_at[starts] == length])
+            windows.append(np.column_stack([low, high, shard.test.text_at[starts]])[window_at[starts] == length])
+    hit_documents, hit_items = _items_by_document(shard, np.concatenate(windows))
+    return arrays.pack_structs(
+        n_words=np.diff(shard.training.offsets) - 1,
+        hit_spans=_hit_spans(shard.training, lengths),
+        item_ids=shard.training.list_per_text(items.ids.take(hit_items), hit_documents),
+        longest_match=_longest_per_document(shard, items, lengths, sources),
+    )
+
 
+def _hit_spans(training: _Terminated, lengths: np.ndarray) -> pa.Array:
+    """Per document, the maximal word ranges that matches of the given lengths cover."""
     places = np.flatnonzero(lengths)
-    documents, each_document = training.text_at[places], np.arange(len(texts) + 1)
     reached = np.maximum.accumulate(places + lengths[places])
     firsts = np.flatnonzero(places > np.append(-1, reached[:-1]))
-    span_starts = training.word_at(places[firsts])
-    span_lengths = reached[np.append(firsts, len(places))[1:] - 1] - places[firsts]
-    spans = arrays.pack_structs(start=span_starts, end=span_starts + span_lengths)
+    starts = training.word_at(places[firsts])
+    n_words = reached[np.append(firsts, len(places))[1:] - 1] - places[firsts]
+    spans = arrays.pack_structs(start=starts, end=starts + n_words)
+    return training.list_per_text(spans, training.text_at[places[firsts]])
 
+
+def _longest_per_document(shard: _Shard, items: _Items, lengths: np.ndarray, sources: np.ndarray) -> pa.Array:
+    training, places = shard.training, np.flatnonzero(lengths)
+    documents = training.text_at[places]
     best = places[np.lexsort((lengths[places], documents))[arrays.run_offsets(documents)[1:] - 1]]
     longest = arrays.pack_structs(
         length=lengths[best],
         doc_word=training.word_at(best),
-        item_id=items.ids.take(test.text_at[sources[best]]),
-        item_word=test.word_at(sources[best]),
-    )
-    hit_documents, hit_items = _items_by_document(shard, np.concatenate(windows))
-    return arrays.pack_structs(
-        n_words=np.diff(training.offsets) - 1,
-        hit_spans=arrays.pack_lists(spans, np.searchsorted(documents[firsts], each_document)),
-        item_ids=arrays.pack_lists(items.ids.take(hit_items), np.searchsorted(hit_documents, each_document)),
-        longest_match=longest.take(pc.index_in(each_document[:-1], pa.array(training.text_at[best]))),
+        item_id=items.ids.take(shard.test.text_at[sources[best]]),
+        item_word=shard.test.word_at(sources[best]),
     )
+    return longest.take(pc.index_in(np.arange(len(training.offsets) - 1), pa.array(training.text_at[best])))
 
 
 def _items_by_document(shard: _Shard, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -196,10 +207,10 @@ def _items_by_document(shard: _Shard, windows: np.ndarray) -> tuple[np.ndarray,
     return np.divmod(np.unique(pairs), 1 << 32)
 
 
-def _longest_in_task(batches: Iterator[pa.RecordBatch], items: _Items, screening: Screening) -> Iterator[pa.RecordBatch]:
+def _longest_in_task(items: _Items, shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each match that is longer than any that this task has seen for its suffix."""
     record = np.zeros(items.words.offsets[-1] + len(items.ids), np.int64)
-    for block in text_blocks(batches, screening.shard_bytes):
+    for block in text_blocks(batches, shard_bytes):
         shard = _Shard(block["text"], items)
         lengths, places = np.zeros((2, len(record)), np.int64)
         for length, starts, low, _ in shard.matches():

@@ -20,7 +20,8 @@ class Feistel:
             raise ValueError("the number lies outside the range to permute")
         side = math.isqrt(size - 1) + 1
         n_bytes = side.bit_length() // 8 + 1
-        keyed = hashlib.shake_256(hashlib.sha256(self.secret).digest() + hashlib.sha256(f"{size}/{tweak}".encode()).digest())
+        key_parts = self.secret, f"{size}/{tweak}".encode()
+        keyed = hashlib.shake_256(b"".join(hashlib.sha256(part).digest() for part in key_parts))
 
         def offset(step: int, half: int) -> int:
             state = keyed.copy()

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import unused_name
 from tillcast.scratch import materialize
 
 DOCUMENT_KEY = "struct<doc_id: bigint, text_hash: bigint>"
@@ -57,19 +58,11 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def join_to_texts(texts: DataFrame, findings: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join wide rows to a narrow table of findings by hashing, which spares sorting the texts.
 
-    Findings grow with the corpus and compress so well that their file size understates them, so they are never broadcast.
+    Findings are never broadcast: they grow with the corpus, and compress so well that their files understate them.
     """
     return texts.join(findings.hint("shuffle_hash"), list(keys), how)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """`name`, lengthened until no column of `rows` has it."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of the struct `result` as a column, in place of any column of that name."""
     name = unused_name(rows, "_result")

@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import unused_name
 from tillcast.llm import arrays
 from tillcast.llm.batches import annotate
-from tillcast.llm.frames import unused_name
 from tillcast.llm.sampling import SampleBounds, bounded_sample, text_summary
 
 UNDETERMINED = "und"

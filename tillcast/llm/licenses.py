@@ -20,7 +20,9 @@ _MOST_TEMPLATE_CHARACTERS = 1 << 20
 _ROUNDING = 1e-9
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.8
+) -> DataFrame:
     """Per row: `doc_id`, the best matching `license` with its `dice`, and the sorted `licenses` of all passages.
 
     `templates` are pairs of a licence's name and a text of at least two words. A passage takes the licence of its

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import let
+from tillcast.functions.columns import let, unused_name
 from tillcast.llm.frames import (
     attach,
     document_key,
@@ -18,7 +18,6 @@ from tillcast.llm.frames import (
     merged_spans,
     or_no_spans,
     stage,
-    unused_name,
     with_findings,
 )
 
@@ -35,8 +34,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, hash_lines: int
         raise ValueError("min_lines must be at least 2, and hash_lines between 1 and 64")
     lines = F.split("text", "\n")
     texts = docs.select(document_key().alias("key"), "text")
-    line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    chunks = stage(texts.select("key", F.inline(let(line_hashes, lambda hashes: _chunks(hashes, min_lines, hash_lines)))))
+    cut = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _chunks(hashes, min_lines, hash_lines))
+    chunks = stage(texts.select("key", F.inline(cut)))
     removed = stage(merged_spans(_later_copies(_suspects(texts, chunks)), "removed_lines"))
 
     spans = F.col("removed_lines")
@@ -107,7 +106,7 @@ def _chunks(hashes: Column, min_lines: int, hash_lines: int) -> Column:
 def _suspects(texts: DataFrame, chunks: DataFrame) -> DataFrame:
     """The chunks whose fingerprint occurs more than once, with their bytes."""
     repeated = chunks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    wanted = attach(chunks, repeated, ["fingerprint"]).groupBy("key").agg(F.collect_list("span").alias("spans"))
+    wanted = attach(chunks, repeated, ["fingerprint"]).groupBy("key").agg(F.collect_set("span").alias("spans"))
 
     def cut_out(lines: Column) -> Column:
         return F.transform("spans", lambda span: span.withField("content", F.array_join(_part(lines, span), "\n")))

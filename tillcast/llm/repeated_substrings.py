@@ -98,8 +98,8 @@ def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int, crowd: int)
         texts = report.where(kind == "stretch").select("key", "start", "text")
     report = reduce(DataFrame.union, reports)
     runs = report.where(kind == "run").select("bucket", "text", "places")
-    across = map_groups(runs, "bucket", partial(_merge_runs, window=window), f"key {DOCUMENT_KEY}, start long, end long")
-    return report.where(kind == "span").select("key", "start", "end").union(across)
+    within = report.where(kind == "span").select("key", "start", "end")
+    return within.union(map_groups(runs, "bucket", partial(_merge_runs, window=window), within.schema.toDDL()))
 
 
 def _shared_stretches(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -111,7 +111,7 @@ def _shared_stretches(texts: DataFrame, window: int, anchor_bytes: int) -> DataF
     wanted = (
         attach(stretches, anchors.where("n_places > 1").drop("n_places"), ["anchor"])
         .groupBy("key", "start")
-        .agg(F.collect_list(F.struct("skipped", "n_bytes", "anchor", "n_stretches")).alias("wanted"))
+        .agg(F.collect_set(F.struct("skipped", "n_bytes", "anchor", "n_stretches")).alias("wanted"))
     )
     return (
         join_to_texts(texts, stage(wanted), ["key", "start"])

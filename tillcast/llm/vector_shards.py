@@ -44,8 +44,8 @@ def overlapping_cells(points: DataFrame, cell_size: int, overlap: int, min_cosin
     for level in range(n_levels):
         n_rows, growth = F.col("count"), 1 if level else overlap
         n_children = F.ceil((n_rows * growth / cell_size) ** (1 / (n_levels - level)))
-        cells = placed.groupBy("cell").count().withColumn("n_children", F.when(n_rows > cell_size, n_children).otherwise(1))
-        sized = attach(placed, cells.withColumn("n_children", F.least("n_children", F.lit(_MOST_CHILDREN))), ["cell"])
+        n_children = F.when(n_rows > cell_size, F.least(n_children, F.lit(_MOST_CHILDREN))).otherwise(1)
+        sized = attach(placed, placed.groupBy("cell").count().withColumn("n_children", n_children), ["cell"])
         sample = sized.where(F.pmod("point", n_rows) < _SAMPLE_PER_CHILD * F.col("n_children"))
         centroids = sample.groupBy("cell").applyInArrow(
             lambda own: _fit_centroids(own, min_cosine), "cell string, count long, centroids array<double>"
