@@ -35,16 +35,28 @@ def test_a_range_search_from_the_medoid_alone_finds_the_neighbours_of_new_vector
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     queries, nodes = vectors[:100], vectors[100:]
     graph, entries = proximity_graph.build_graph(nodes, 16, 1.2, 0), np.full((100, 1), proximity_graph.medoid(nodes))
-    found, expected = proximity_graph.range_search(nodes, graph, queries, entries, 0.9, beam=16), queries @ nodes.T >= 0.9
+    found = proximity_graph.range_search(nodes, graph, queries, entries, 0.9, beam=16)
+    expected = queries @ nodes.T >= 0.9
     assert not (found & ~expected).any() and (found == expected).all(axis=1).mean() >= 0.9
 
 
+def test_tight_clumps_that_lie_within_range_of_each_other_are_bridged():
+    draw = np.random.default_rng(2)
+    centres = np.repeat(draw.normal(size=64) + 0.15 * draw.normal(size=(3, 64)), [40, 100, 110], axis=0)
+    vectors = np.vstack([centres + 0.01 * draw.normal(size=centres.shape), draw.normal(size=(500, 64))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph, themselves = proximity_graph.build_graph(vectors, 16, 1.2, 0), np.arange(len(vectors))[:, None]
+    found = proximity_graph.range_search(vectors, graph, vectors, themselves, 0.9, beam=8)
+    assert np.array_equal(found, vectors @ vectors.T >= 0.9)
+
+
 @pytest.mark.parametrize("most_children", [256, 6])
 def test_links_near_the_threshold_are_recalled_and_none_is_invented(spark, monkeypatch, most_children):
     monkeypatch.setattr(vector_shards, "_MOST_CHILDREN", most_children)
     vectors = clustered([1] * 600 + [4] * 250 + [20] * 10, 0.26)
     labels = np.arange(len(vectors)) % 2
-    found, links = search(spark, vectors, labels, GraphSearch(cluster_size=128)), brute_force.cosine_links(vectors, labels, 0.93)
+    found = search(spark, vectors, labels, GraphSearch(cluster_size=128))
+    links = brute_force.cosine_links(vectors, labels, 0.93)
     assert (found.n_links <= links.sum(axis=1)).all() and found.n_links.sum() >= 0.97 * links.sum()
     least = brute_force.least_ids(found.index, np.argwhere(links))
     assert all(least[vec_id] == least[component] for vec_id, component in found.component_id.items())
@@ -55,7 +67,8 @@ def test_a_clump_with_a_third_of_the_rows_loses_no_link_although_it_is_split(spa
     vectors = clustered([1] * 500 + [300], 0.05)
     vectors = np.vstack([vectors, vectors[:40], vectors[:10]])
     labels = np.zeros(len(vectors), int)
-    found, links = search(spark, vectors, labels, GraphSearch(cluster_size=48)), brute_force.cosine_links(vectors, labels, 0.93)
+    found = search(spark, vectors, labels, GraphSearch(cluster_size=48))
+    links = brute_force.cosine_links(vectors, labels, 0.93)
     assert found.n_links.tolist() == links.sum(axis=1).tolist()
     assert found.component_id.to_dict() == brute_force.least_ids(found.index, np.argwhere(links))
     assert found.kept.tolist() == (found.component_id == found.index).tolist()
@@ -63,16 +76,17 @@ def test_a_clump_with_a_third_of_the_rows_loses_no_link_although_it_is_split(spa
 
 def test_a_search_that_fails_its_audit_is_widened_or_refused(spark):
     vectors, labels = clustered([1] * 400, 0, n_dimensions=4), np.zeros(400, int)
-    narrow = {"cluster_size": 24, "overlap": 1, "min_recall": 0.7}
+    narrow = {"cluster_size": 24, "overlap": 1}
     with pytest.raises(RuntimeError, match="audited recall"):
         search(spark, vectors, labels, GraphSearch(**narrow, max_attempts=1))
-    assert search(spark, vectors, labels, GraphSearch(**narrow)).audited_recall[0] >= 0.7
+    assert search(spark, vectors, labels, GraphSearch(**narrow)).audited_recall[0] >= 0.9
 
 
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf]]
     lonely = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
-    lonely += [(20, [1, 2], None), (21, [1, 2], None), (22, [1, 2], 2), (23, [1, 2, 0], 1), (24, [-1, -2], 1), (None, [1, 2], 1)]
+    lonely += [(20, [1, 2], None), (21, [1, 2], None), (22, [1, 2], 2), (23, [1, 2, 0], 1)]
+    lonely += [(24, [-1, -2], 1), (None, [1, 2], 1)]
     linked = [(31, [1, 2], 1), (31, [1, 2], 1), (30, [1e-30, 2e-30], 1), (32, [1e38, 2e38], 1)]
     extras = dict.fromkeys({*WORKING_NAMES, "vector"} - {"label"}, F.lit("extra"))
     found = near_duplicate_vectors(table(spark, LAYOUT, lonely + linked).withColumns(extras))

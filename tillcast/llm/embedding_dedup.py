@@ -107,31 +107,42 @@ def _with_link_counts(points: DataFrame, found: DataFrame) -> DataFrame:
 
 def _search_clusters(points: DataFrame, search: GraphSearch) -> DataFrame:
     """For each point and tile in which it has links: the rows that it found, and the least id that it reaches."""
-    placed = overlapping_cells(points, search.cluster_size, search.overlap, search.min_cosine)
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * search.cluster_size)).alias("n_shards"))
-    shards = stage(attach(placed, sizes, ["cell"]).withColumn("shard", F.pmod("point", "n_shards")))
-
-    graphs = shards.select(F.xxhash64("cell", "shard").alias("graph"), F.xxhash64("cell").alias("cell"), "point", "vector")
-    lists = map_groups(graphs, "graph", partial(_build_shard, search=search), "point long, cell long, neighbours array<long>")
-    united = lists.groupBy("point").agg(
-        F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"), F.collect_set("cell").alias("cells")
-    )
     tiles = (
-        shards.join(united.join(points.select("point", "vec_id", "copies"), "point"), ["point", "vec_id"])
-        .withColumn("earlier_cells", F.filter("cells", lambda other: other < F.xxhash64("cell")))
+        points.drop("cell")
+        .join(_united_graph(points, search), ["point", "vec_id"])
+        .select("*", F.inline("seats"))
+        .withColumn("earlier_cells", F.filter("seats.cell", lambda other: other < F.col("cell")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
         .withColumn("tile", tile_number("cell", "shard", "other"))
-        .drop("cell", "cells", "n_shards")
+        .drop("cell", "seats", "n_shards")
     )
     search_tile = partial(_search_tile, search=search)
     return stage(map_groups(tiles, "tile", search_tile, "point long, vec_id long, n_found long, root long"))
 
 
+def _united_graph(points: DataFrame, search: GraphSearch) -> DataFrame:
+    """Each point's `neighbours` in all its shards together, and its `seats`: those shards, and their clusters."""
+    placed = overlapping_cells(points, search.cluster_size, search.overlap, search.min_cosine)
+    placed = placed.withColumn("cell", F.xxhash64("cell"))
+    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * search.cluster_size)).alias("n_shards"))
+    shards = attach(placed, sizes, ["cell"]).withColumn("shard", F.pmod("point", "n_shards"))
+    layout = "point long, vec_id long, cell long, shard long, n_shards long, neighbours array<long>"
+    build = partial(_build_shard, search=search)
+    lists = map_groups(shards.withColumn("graph", tile_number("cell", "shard", "shard")), "graph", build, layout)
+    return lists.groupBy("point", "vec_id").agg(
+        F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
+        F.collect_list(F.struct("cell", "shard", "n_shards")).alias("seats"),
+    )
+
+
 def _build_shard(shard: pa.RecordBatch, search: GraphSearch) -> Iterator[pa.RecordBatch]:
     shard = shard.sort_by("point")
-    graph = proximity_graph.build_graph(unit_vectors(shard).astype(np.float32), search.degree, search.alpha, search.seed)
-    neighbours = arrays.pack_lists(numbers(shard, "point")[graph[graph >= 0]], arrays.offsets_of((graph >= 0).sum(axis=1)))
-    yield shard.select(["point", "cell"]).append_column("neighbours", neighbours)
+    vectors = unit_vectors(shard).astype(np.float32)
+    sources, targets = proximity_graph.edges_of(
+        proximity_graph.build_graph(vectors, search.degree, search.alpha, search.seed)
+    )
+    neighbours = arrays.pack_lists(shard["point"].take(targets), np.searchsorted(sources, np.arange(len(shard) + 1)))
+    yield shard.select(["point", "vec_id", "cell", "shard", "n_shards"]).append_column("neighbours", neighbours)
 
 
 def _search_tile(tile: pa.RecordBatch, search: GraphSearch) -> Iterator[pa.RecordBatch]:

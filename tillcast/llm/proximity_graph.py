@@ -54,14 +54,20 @@ def robust_prune(vectors: np.ndarray, candidates: np.ndarray, degree: int, alpha
 
 
 def build_graph(vectors: np.ndarray, degree: int, alpha: float, seed: int) -> np.ndarray:
-    """Prune each node's nearest and some random nodes, then once more with the nodes that chose it."""
-    n_nodes = len(vectors)
-    n_nearest = min(n_nodes, 2 * degree)
-    nearest = np.argpartition(-(vectors @ vectors.T), n_nearest - 1, axis=1)[:, :n_nearest]
-    distant = np.random.default_rng(seed).integers(n_nodes, size=(n_nodes, degree))
-    graph = robust_prune(vectors, np.hstack([nearest, distant]), degree, 1.0)
-    sources, targets = edges_of(graph)
-    return robust_prune(vectors, np.hstack([graph, padded_lists(targets, sources, n_nodes, 2 * degree)]), degree, alpha)
+    """Prune each node's nearest nodes, then once more with the nodes that chose it, and add some long edges.
+
+    In a clump of more than `degree` nodes, the short edges all stay inside. So long edges have a budget of their own,
+    and their candidates are drawn from every scale of rank, which reaches the next clump whatever their sizes.
+    """
+    n_nodes, n_nearest = len(vectors), min(len(vectors), 2 * degree)
+    by_distance = np.argsort(-(vectors @ vectors.T), axis=1)
+    short = robust_prune(vectors, by_distance[:, :n_nearest], degree, 1.0)
+    sources, targets = edges_of(short)
+    offers = padded_lists(targets, sources, n_nodes, 2 * degree)
+    short = robust_prune(vectors, np.hstack([short, offers]), degree, alpha)
+    ranks = n_nearest * (n_nodes / n_nearest) ** np.random.default_rng(seed).random((n_nodes, degree))
+    distant = np.take_along_axis(by_distance, np.minimum(ranks.astype(int), n_nodes - 1), axis=1)
+    return np.hstack([short, robust_prune(vectors, distant, -(-degree // 4), alpha)])
 
 
 def range_search(
