@@ -119,8 +119,9 @@ def pack_documents(
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1: {capacity}")
     definition = Path(vocabulary).read_text(encoding="utf-8")
+    rows = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     # A fixed order within each task makes a retried task produce the same sequences.
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).sortWithinPartitions("doc_id", "text")
+    rows = rows.sortWithinPartitions("doc_id", "text")
     pack = partial(_pack_task, definition=definition, capacity=capacity, end_id=end_id, max_open=max_open)
     return rows.withColumn("task", F.spark_partition_id()).mapInArrow(pack, _PIECES)
 
@@ -139,6 +140,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def _pack_task(
     batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int, max_open: int
 ) -> Iterator[pa.RecordBatch]:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     packer, tokenizer, next_id = SumOfSquaresPacker(capacity), None, 0
     for block in text_blocks(batches, _TEXT_AT_ONCE):
         if tokenizer is None:

@@ -2,6 +2,7 @@
 
 import json
 import string
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from tokenizers import Tokenizer
 from tillcast.llm import arrays
 
 _MOST_REMEMBERED_TOKENS = 1 << 22
-_WORDS_AT_ONCE = 1 << 12
+_WORDS_AT_ONCE = 1 << 11
+_WORDS_PER_TEXT = 64
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -41,15 +43,19 @@ class WordwiseTokenizer:
         # White space starts with a byte up to 0x20 or with one of these four. Added tokens are split off beforehand.
         doubtful = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *(token.content.encode()[0] for token in added)])
         self.starts_word = ~_byte_set(doubtful)
+        # A byte-level vocabulary spells each byte as one character.
+        lengths = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
+        lengths |= {self.tokenizer.token_to_id(token.content): len(token.content.encode()) for token in added}
+        self.token_bytes = np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, and their offsets. Null counts as empty."""
         data, offsets = arrays.unpack_bytes(texts)
+        if not self.cuts_words:
+            return self._encode_whole(data, offsets)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        if self.cuts_words:
-            is_cut[self._safe_cuts(data)] = True
+        is_cut[offsets] = is_cut[self._safe_cuts(data)] = True
         bounds = np.flatnonzero(is_cut)
         words = arrays.pack_bytes(data, bounds).dictionary_encode()
         known = self._places(words.dictionary)[words.indices.to_numpy()]
@@ -57,6 +63,24 @@ class WordwiseTokenizer:
         ids = self.ids[arrays.ranges(self.id_offsets[known], n_ids)]
         return ids, arrays.offsets_of(n_ids)[np.searchsorted(bounds, offsets)]
 
+    def _encode_whole(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = arrays.pack_bytes(data, offsets).cast(pa.string()).to_pylist()
+        ids = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), arrays.offsets_of([*map(len, ids)])
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and how many each has.
+
+        A call costs as much as a word, so words that begin at a safe cut go in together. The bytes that the tokens
+        stand for then tell where each word ends.
+        """
+        data, offsets = arrays.unpack_bytes(words)
+        firsts = offsets[:-1]
+        joins = (data[firsts] == ord(" ")) & self.starts_word[data[np.minimum(firsts + 1, offsets[1:] - 1)]]
+        joins[::_WORDS_PER_TEXT] = False
+        ids, _ = self._encode_whole(data, offsets[np.append(~joins, True)])
+        return ids, np.diff(np.searchsorted(arrays.offsets_of(self.token_bytes[ids]), offsets))
+
     def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
         """Before the space that leads a word, between a letter and a stop, and after a line's lone line break."""
         inner, is_letter = data[1:-1], _byte_set(string.ascii_letters.encode())
@@ -77,12 +101,8 @@ class WordwiseTokenizer:
         places[pc.index_in(self.words, words).fill_null(len(words)).to_numpy()] = np.arange(len(self.words))
         new = np.flatnonzero(places[:-1] < 0)
         places[new] = len(self.words) + np.arange(len(new))
-        ids, n_ids = [self.ids], [np.diff(self.id_offsets)]
-        for first in range(0, len(new), _WORDS_AT_ONCE):
-            part = [word.decode(errors="replace") for word in words.take(new[first : first + _WORDS_AT_ONCE]).to_pylist()]
-            encoded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, "<u4"))
-            n_ids.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(part)))
+        parts = (words.take(new[first : first + _WORDS_AT_ONCE]) for first in range(0, len(new), _WORDS_AT_ONCE))
+        ids, n_ids = zip((self.ids, np.diff(self.id_offsets)), *map(self._encode_words, parts), strict=True)
         self.words = pa.concat_arrays([self.words, words.take(new)])
         self.ids, self.id_offsets = np.concatenate(ids), arrays.offsets_of(np.concatenate(n_ids))
         return places
