@@ -8,9 +8,11 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, assert_extras_kept, assert_rows, documents, edited, prose, table
+from tillcast.llm import jaccard_join
 from tillcast.llm.components import connected_components
 from tillcast.llm.divide_skip import merge_skip
-from tillcast.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from tillcast.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from tillcast.llm.shingles import Similarity
 
 
 @pytest.fixture(scope="module")
@@ -57,12 +59,25 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, texts, width, thresh
 @pytest.mark.parametrize(("width", "threshold"), [(3, "0.9"), (2, "0.5")])
 def test_no_link_between_different_texts_is_lost(spark, texts, width, threshold):
     pairs, members = similar_pairs(documents(spark, texts.items()), Similarity(width, float(threshold), 16))
-    class_of, links = dict(members.select("doc_id", "class_id").collect()), brute_force.jaccard_links(texts, width, threshold)
+    class_of = dict(members.select("doc_id", "class_id").collect())
+    links = brute_force.jaccard_links(texts, width, threshold)
     assert class_of == brute_force.least_ids(texts, (pair for pair, similarity in links.items() if similarity == 1))
     expected = [(*pair, similarity) for pair, similarity in links.items() if set(pair) <= set(class_of.values())]
     assert_rows(pairs, "class_id other_id jaccard", expected)
 
 
+def test_a_crowd_of_near_copies_costs_work_in_proportion_to_its_size(spark, monkeypatch):
+    def measured(tiles, *arguments):
+        tile_sizes.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
+        return map_groups(tiles, *arguments)
+
+    tile_sizes, map_groups = [], jaccard_join.map_groups
+    monkeypatch.setattr(jaccard_join, "map_groups", measured)
+    crowd = documents(spark, [(number, f"{prose(1, 200)} {number}") for number in range(3000)])
+    assert_rows(near_duplicate_groups(crowd).groupBy("component_id").count(), "component_id count", [(0, 3000)])
+    assert sum(tile_sizes) < 1.5 * 3000 and max(tile_sizes) < 2 * Similarity().slice_documents
+
+
 def test_a_similarity_exactly_on_the_threshold_links(spark):
     words = [f"w{number}" for number in range(30)]
     rows = [(1, " ".join(words[:10])), (2, " ".join(words[:7])), (3, " ".join(words[10:])), (4, " ".join(words[17:]))]

@@ -3,7 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
-from tillcast.llm.jaccard_join import shingle_sets
+from tillcast.llm.shingles import shingle_sets
 from tillcast.llm.words import NON_ALPHANUMERIC, split_words
 
 PARTS = ["a", "A", "É", "é", "\0", " ", "\n", "\x1c", "\xa0", "_", "7", "🎁", "abcdefgh", "abcdefghijklmnopq"]
@@ -28,4 +28,4 @@ def test_shingle_hashes_overlap_as_the_shingles_do(texts, width):
     found = [hashes[start:end].tolist() for start, end in zip(offsets, offsets[1:], strict=False)]
     expected = [brute_force.shingles(text, width) for text in texts]
     assert [*map(len, found)] == [*map(len, expected)]
-    assert [len({*one} & {*other}) for one in found for other in found] == [len(a & b) for a in expected for b in expected]
+    assert [len({*a} & {*b}) for a in found for b in found] == [len(a & b) for a in expected for b in expected]

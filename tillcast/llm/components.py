@@ -3,42 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.frames import attach, stage
+from tillcast.llm.frames import attach, stage_counting
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked ids: each `node` that can reach a smaller id, and the least as `component_id`.
 
-    Large-star and small-star steps alternate (Kiveris et al., "Connected components in MapReduce and beyond",
-    2014) until every component is a star. They never add edges, shorten long chains geometrically, and look at a
-    node's neighbours only through `min`, so a hub is never gathered in one task.
-    """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = stage(edges.where("node != parent").distinct())
-    while not _are_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
-    return edges.withColumnRenamed("parent", "component_id")
-
-
-def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge on to its parent's least parent."""
-    above = _least_parents(edges).withColumnRenamed("node", "parent")
-    return attach(edges, above, ["parent"], "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    An edge leads from a node to a smaller parent. Each step hangs a node and all its other parents below its least
+    parent, and moves those edges on to that parent's own least one: a small-star and a large-star step in one
+    (Kiveris et al., "Connected components in MapReduce and beyond", 2014). This never adds edges, shortens long
+    chains geometrically, and sees a node's neighbours only through `min`, so a hub is never gathered in one task.
 
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang each node, and all its other parents, below its least parent."""
-    child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return attach(edges, _least_parents(edges), ["node"]).select(child, "least").toDF("node", "parent").distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node has two parents, or both a parent and a child."""
-    ends = edges.select(F.posexplode(F.array("node", "parent")).alias("end", "id"))
-    degrees = ends.groupBy("id").agg(F.count_if(F.col("end") == 0).alias("n_parents"), F.count("*").alias("n_edges"))
-    return degrees.where("n_parents > 0 AND n_edges > 1").count() == 0
+    The links are read more than once, so store them if they are costly.
+    """
+    node, parent, least = F.col("node"), F.col("parent"), F.col("least")
+    ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")
+    edges = links.select(*ends).where(node != parent)
+    while True:
+        leasts = edges.groupBy("node").agg(F.min("parent").alias("least"))
+        moved = attach(attach(edges, leasts, ["node"]), leasts.toDF("least", "above"), ["least"], "left").select(
+            F.when(parent == least, node).otherwise(parent).alias("node"),
+            F.coalesce("above", "least").alias("parent"),
+            ((parent != least) | F.col("above").isNotNull()).alias("has_moved"),
+        )
+        edges, n_moved = stage_counting(moved, F.col("has_moved"))
+        if not n_moved:
+            return edges.groupBy("node").agg(F.min("parent").alias("component_id"))

@@ -1,106 +1,38 @@
-"""An exact self-join of documents on the Jaccard similarity of their word shingles.
+"""An exact self-join of documents on the Jaccard similarity of their word shingles, compared by 64-bit hashes.
 
 1. Documents with the same shingle set form a class, of which only one takes part in the search.
-2. The corpus-wide inverted lists decide who must meet whom. A set of size n shares one of any n - ceil(t * n) + 1
-   of its shingles with every partner, so it follows only that many of its shortest lists. Lists with the same first
-   member form a *block*: near copies then meet once rather than once per shingle.
-3. A block is cut into slices of bounded size. A *tile* of one or two slices is searched with DivideSkip on the whole
-   sets.
+2. The corpus-wide inverted lists sort the classes into overlapping blocks, so that every similar pair shares one.
+3. A block is cut into slices of bounded size. A *tile* of one or two slices is searched with DivideSkip.
 
-A crowd of near copies is a block of many slices. For groups, each slice first meets only its neighbours in a binary
-tree, which is linear work. After that, only the members outside the block's largest group still meet all others.
-
-Shingles are compared by 64-bit hashes.
+A crowd of near copies is a block of many slices. For groups, each slice is first searched together with a few
+*pivots* of its block, which is linear work. Members that reach the largest group of pivots are *settled*, and need
+not meet each other in the tiles that follow.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm import arrays
-from tillcast.llm.batches import map_groups, numbers, text_blocks, text_slices
+from tillcast.functions.columns import unused_name
+from tillcast.llm.batches import map_groups
 from tillcast.llm.components import connected_components
-from tillcast.llm.divide_skip import InvertedIndex
-from tillcast.llm.frames import (
-    DOCUMENT_KEY,
-    attach,
-    document_key,
-    join_to_texts,
-    shuffle_partitions,
-    stage,
-    tile_number,
-    unused_name,
-)
-from tillcast.llm.words import WHITESPACE, split_words
-
-# Sets up to this size post all their shingles. See `_signatures`.
-_SMALL_SET = 128
-_EXTRA_SHARE = Fraction(3, 20)
-_POSTINGS_PER_BUCKET = 1 << 20
-_LONGEST_UNSALTED_LIST = 8
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two documents link if the Jaccard similarity of their `shingle_words`-word shingles reaches `threshold`.
-
-    Words are separated by ASCII white space, and A-Z are lowered. A text with fewer words is one shingle, and
-    one without words links with nothing. A tile holds two slices of a block, each of about `slice_documents`
-    documents or `slice_shingles` shingles at most; these two bound a task's memory and do not change the result.
-    """
+from tillcast.llm.frames import attach, document_key, join_to_texts, stage, stage_counting, tile_number
+from tillcast.llm.shingle_blocks import signatures, with_blocks
+from tillcast.llm.shingle_tiles import all_links, search_slice, spanning_links
+from tillcast.llm.shingles import Similarity
 
-    shingle_words: int = 5
-    threshold: float = 0.8
-    slice_documents: int = 128
-    slice_shingles: int = 1 << 18
-
-    def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
-
-    @property
-    def ratio(self) -> Fraction:
-        """The threshold as a fraction, so that a similarity exactly on it is never lost to rounding."""
-        return Fraction(self.threshold).limit_denominator(1_000_000)
+_PIVOTS = 16
+_LINKS = "doc_id long, other_id long"
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, and as `component_id` the least id that links lead to, its own included.
 
-    A null text has no shingles. A row with a null id links with nothing and has a null component. Rows that share
-    an id are one node of the graph, with the links of all their texts.
+    A null text has no shingles. A row with a null id links with nothing and has a null component. Repeated rows are
+    copies like any others. Groups that have the same least id, through different texts under it, are one.
     """
-    members, blocks, texts = _members_blocks_and_texts(docs, similarity)
-
-    def links(seats: DataFrame) -> DataFrame:
-        search = partial(_spanning_links, similarity=similarity)
-        return stage(map_groups(_tiles(texts, seats), "tile", search, "doc_id long, other_id long"))
-
-    own, n_slices = F.col("slice"), F.col("n_slices")
-    sliced = _sliced(blocks, similarity)
-    in_tree = F.array_distinct(F.array(own, F.shiftright(own, 1), 2 * own, 2 * own + 1))
-    first_links = links(_seats(sliced, F.filter(in_tree, lambda other: other < n_slices)))
-    components = connected_components(first_links.union(members.select("doc_id", "class_id")))
-
-    # In a block of up to two slices, all have met already.
-    crowds = stage(_with_component(sliced.where(n_slices > 2).select(blocks.columns), components))
-    if not crowds.isEmpty():
-        groups = crowds.groupBy("block", "component_id").count()
-        largest = groups.groupBy("block").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
-        sliced = _sliced(attach(crowds, largest, ["block"]), similarity, F.col("component_id") == F.col("largest"))
-        components = connected_components(components.union(links(_seats(sliced, _slices_to_meet()))))
-    return _with_component(members, components).select("doc_id", "n_shingles", "component_id")
-
-
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    placed = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return placed.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return _grouped(docs, similarity).select("key.doc_id", "n_shingles", "component_id")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -109,176 +41,75 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     A class is named by its least id. Many near copies of one text give quadratically many pairs, so prefer
     `near_duplicate_groups` unless the pairs themselves are needed.
     """
-    members, blocks, texts = _members_blocks_and_texts(docs, similarity)
-    tiles = _tiles(texts, _seats(_sliced(blocks, similarity), _slices_to_meet()))
-    search = partial(_all_links, similarity=similarity)
-    return map_groups(tiles, "tile", search, "class_id long, other_id long, jaccard double").distinct(), members
+    members, candidates = _members_and_candidates(docs, similarity)
+    search = partial(all_links, similarity=similarity)
+    pairs = map_groups(_tiles(candidates), "tile", search, "class_id long, other_id long, jaccard double")
+    return pairs.distinct(), members.select("key.doc_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each group, that with the least `doc_id`. Rows with a null id or without words all stay."""
-    groups = near_duplicate_groups(docs, similarity).where("n_shingles > 0 AND doc_id IS NOT NULL")
-    leads = unused_name(docs, "_leads")
-    # Nearly all ids are absent from this table: they lead their group and have a single row.
-    exceptions = stage(
-        groups.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias(leads))
-        .count()
-        .where(~F.col(leads) | (F.col("count") > 1))
-        .drop("count")
+    """Keep the row with the least `doc_id` of each group, once. Rows with a null id or without words all stay."""
+    key, leads = unused_name(docs, "_key"), unused_name(docs, "_leads")
+    groups = _grouped(docs, similarity).where("n_shingles > 0 AND key.doc_id IS NOT NULL")
+    counted = groups.groupBy(F.col("key").alias(key), F.expr("key.doc_id = component_id").alias(leads)).count()
+    # Most documents are absent from this table: they lead their group and have a single row.
+    exceptions, n_repeated = stage_counting(counted.where(~F.col(leads) | (F.col("count") > 1)), F.col(leads))
+    keyed = docs.withColumn(key, document_key())
+    kept = join_to_texts(keyed, exceptions, [key], "left_anti")
+    if n_repeated:
+        kept = kept.union(join_to_texts(keyed, exceptions.where(leads), [key], "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
+
+
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    members, candidates = _members_and_candidates(docs, similarity)
+    is_pivot = (F.col("n_slices") > 1) & (F.pmod(F.xxhash64("draw"), "n_members") < _PIVOTS)
+    slices = (
+        candidates.withColumn("is_pivot", is_pivot)
+        .withColumn("other", F.explode(F.when(F.col("is_pivot"), _slices_to_meet()).otherwise(F.array("slice"))))
+        .withColumn("tile", F.shiftright(F.xxhash64("block"), 1) + F.col("other"))
     )
-    kept = join_to_texts(docs, exceptions, ["doc_id"], "left_anti")
-    if not (repeated_ids := exceptions.where(leads)).isEmpty():
-        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
-        repeated = join_to_texts(docs, repeated_ids, ["doc_id"], "left_semi")
-        kept = kept.union(repeated.withColumn(leads, place == 1).where(leads).drop(leads))
-    return kept.to(docs.schema)
-
-
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text in ascending order, and their offsets."""
-    words = split_words(texts, WHITESPACE)
-    n_words = np.diff(words.offsets)
-    # Each text is followed by blanks, which complete the one shingle of a text that has too few words.
-    firsts = words.offsets[:-1] + (width - 1) * np.arange(len(texts))
-    padded = np.zeros(words.offsets[-1] + (width - 1) * (len(texts) + 1), np.uint64)
-    padded[arrays.ranges(firsts, n_words)] = words.hashes()
-    hashes = padded
-    for step in range(1, width):
-        hashes = arrays.scramble(hashes[:-1]) + padded[step:]
-    n_shingles = np.maximum(n_words - width + 1, n_words > 0)
-    hashes, offsets = hashes[arrays.ranges(firsts, n_shingles)], arrays.offsets_of(n_shingles)
-    for own in np.split(hashes, offsets[1:-1]):
-        own.sort()
-    distinct = arrays.opens_run(hashes)
-    distinct[offsets[:-1][n_shingles > 0]] = True
-    return hashes[distinct], arrays.offsets_of(arrays.row_sums(distinct, offsets))
-
-
-def _signatures(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Each document's set size and digest, and the shingles that it posts to the corpus-wide lists.
-
-    Any order of shingles that all documents agree on loses no link. Small sets are ordered by list length alone
-    (lane 0). Large sets put a fixed range of hashes first and order only that by list length (lane 1), so they need
-    not post the rest. A set whose partners may be of either kind posts to both lanes; the lane is a posting's
-    lowest bit. `n_spare` says per lane how many of the posted lists the document need not follow. Later copies
-    of a set within a batch post nothing.
-    """
-    numerator, denominator = similarity.ratio.as_integer_ratio()
-    hash_range = np.uint64(int(min(1, 1 - similarity.ratio + _EXTRA_SHARE) * (2**64 - 1)))
-    for block in text_blocks(batches):
-        hashes, offsets = shingle_sets(block["text"], similarity.shingle_words)
-        sizes = np.diff(offsets)
-        n_followed = sizes * (denominator - numerator) // denominator + 1
-        as_small = np.where(sizes * numerator <= _SMALL_SET * denominator, sizes, 0)
-        as_large = np.where(sizes > _SMALL_SET, np.maximum(arrays.row_sums(hashes <= hash_range, offsets), n_followed), 0)
-        digests = np.column_stack([arrays.row_sums(values, offsets) for values in (hashes, arrays.scramble(hashes))])
-        is_first = np.isin(np.arange(len(sizes)), np.unique(digests, axis=0, return_index=True)[1])
-        n_posted = np.column_stack([as_small, as_large]) * is_first[:, None]
-        lanes = np.repeat(np.tile(np.uint64([0, 1]), len(sizes)), n_posted.ravel())
-        postings = hashes[arrays.ranges(np.repeat(offsets[:-1], 2), n_posted.ravel())] << np.uint64(1) | lanes
-        in_twos = 2 * np.arange(len(sizes) + 1)
-        yield pa.record_batch(
-            {
-                "key": block["key"],
-                "n_shingles": sizes,
-                "digest": arrays.pack_bytes(digests.ravel(), in_twos),
-                "n_spare": arrays.pack_lists((n_posted - n_followed[:, None]).ravel(), in_twos),
-                "postings": arrays.pack_bytes(postings, arrays.offsets_of(n_posted.sum(axis=1))),
-            }
-        )
-
-
-def _members_blocks_and_texts(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every row with its class, the blocks of the classes that must be compared, and a text for each of those.
-
-    A class goes by the `entry` of its first row in the last two tables, and by its least id as `doc_id`.
-    """
+    layout = f"{_LINKS}, block long, n_shingles long, draw long, settled boolean, text string"
+    searched = map_groups(slices, "tile", partial(search_slice, similarity=similarity), layout)
+    searched, n_crowded = stage_counting(searched, F.col("text").isNotNull())
+    links = searched.select("doc_id", "other_id")
+    if n_crowded:
+        tiles = _tiles(_sliced(searched.dropna(subset=["text"]), similarity))
+        links = links.union(stage(map_groups(tiles, "tile", partial(spanning_links, similarity=similarity), _LINKS)))
+    placed = attach(members, connected_components(links).withColumnRenamed("node", "class_id"), ["class_id"], "left")
+    return placed.withColumn("component_id", F.coalesce("component_id", "class_id"))
+
+
+def _members_and_candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Every row with its class; and each class, as `doc_id` and one text, in a slice of each of its blocks."""
     texts = docs.select(document_key().alias("key"), F.col("text").cast("string"))
-    layout = f"key {DOCUMENT_KEY}, n_shingles long, digest binary, n_spare array<long>, postings binary"
-    signatures = texts.mapInArrow(partial(_signatures, similarity=similarity), layout)
-    signatures = stage(signatures.withColumn("entry", F.monotonically_increasing_id()))
-    doc_id, firsts = F.col("key.doc_id"), (F.min("key.doc_id").alias("doc_id"), F.min("entry").alias("entry"))
-    can_link = (F.col("n_shingles") > 0) & doc_id.isNotNull()
-    classes = stage(signatures.where(can_link).groupBy("digest").agg(*firsts))
-    class_id = F.when(can_link, F.col("doc_id")).otherwise(doc_id).alias("class_id")
-    members = stage(attach(signatures, classes.drop("entry"), ["digest"], "left").select(doc_id, "n_shingles", class_id))
-
-    heads = stage(signatures.drop("digest", "postings").join(classes.drop("digest"), "entry"))
-    followed = stage(_blocks(heads, _shared_postings(signatures)))
-    shared = followed.groupBy("block").count().where("count > 1").drop("count")
-    blocks = stage(attach(followed, shared, ["block"]).join(heads.drop("n_spare"), "entry"))
-    candidates = join_to_texts(texts, blocks.select("key", "entry", "doc_id").distinct(), ["key"])
-    return members, blocks, stage(candidates.dropDuplicates(["key"]).drop("key"))
-
-
-def _shared_postings(signatures: DataFrame) -> DataFrame:
-    """The (`entry`, `shingle`) postings of all lists with more than one member.
-
-    Most lists have a single member, so postings travel in packed arrays until those have been sorted out.
-    """
-    [n_postings] = signatures.agg(F.sum(F.length("postings") / 8)).first()
-    n_buckets = max(shuffle_partitions(signatures), int(n_postings or 0) // _POSTINGS_PER_BUCKET)
-    packed = "bucket long, shingles binary, entries binary, hot binary"
-    dealt = signatures.select("entry", "postings").mapInArrow(partial(_deal_postings, n_buckets=n_buckets), packed)
-    return stage(map_groups(dealt, "bucket", _drop_lone_postings, "entry long, shingle long"))
+    signed = stage(signatures(texts, similarity).withColumn("entry", F.monotonically_increasing_id()))
+    can_link = (F.col("n_shingles") > 0) & F.col("key.doc_id").isNotNull()
+    head = F.min(F.struct("entry", "key", "n_shingles", "n_spare")).alias("head")
+    classes = stage(signed.where(can_link).groupBy("digest").agg(F.min("key.doc_id").alias("doc_id"), head))
+    class_id = F.when(can_link, F.col("doc_id")).otherwise(F.col("key.doc_id")).alias("class_id")
+    members = attach(signed, classes, ["digest"], "left").select("key", "n_shingles", class_id)
 
+    blocks = stage(with_blocks(classes.select("doc_id", "head.*"), signed))
+    sliced = _sliced(blocks.withColumns({"draw": F.col("key.text_hash"), "settled": F.lit(False)}), similarity)
+    return members, join_to_texts(texts, sliced, ["key"]).dropDuplicates(["key", "block"]).drop("key")
 
-def _deal_postings(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Deal postings to buckets by shingle. Of a list that is already long, one goes there and the rest anywhere."""
-    for batch in batches:
-        for rows in text_slices(batch["postings"], 8 * _POSTINGS_PER_BUCKET):
-            data, offsets = arrays.unpack_bytes(batch["postings"][rows])
-            shingles, entries = data.view(np.int64), np.repeat(numbers(batch, "entry")[rows], np.diff(offsets) // 8)
-            by_shingle = np.argsort(shingles)
-            lengths = np.diff(arrays.run_offsets(shingles[by_shingle]))
-            hot, salts = np.empty(len(shingles), bool), np.empty(len(shingles), np.int64)
-            hot[by_shingle] = np.repeat(lengths > _LONGEST_UNSALTED_LIST, lengths)
-            salts[by_shingle] = arrays.ranges(np.zeros_like(lengths), lengths)
-            buckets = ((shingles >> 1) + salts * hot) % n_buckets
-            dealt = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-            bounds = arrays.run_offsets(buckets[dealt])
-            packed = [arrays.pack_bytes(values[dealt], bounds) for values in (shingles, entries, hot)]
-            yield pa.record_batch([buckets[dealt[bounds[:-1]]], *packed], ["bucket", "shingles", "entries", "hot"])
-
-
-def _drop_lone_postings(bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    shingles, entries = (arrays.unpack_bytes(bucket[name])[0].view(np.int64) for name in ("shingles", "entries"))
-    _, lists, lengths = np.unique(shingles, return_inverse=True, return_counts=True)
-    shared = (lengths[lists] > 1) | arrays.unpack_bytes(bucket["hot"])[0].view(bool)
-    yield pa.record_batch({"entry": entries[shared], "shingle": shingles[shared]})
-
-
-def _blocks(heads: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each `entry` with the `block` of every list that it follows: all but its `n_spare` longest."""
-    postings = postings.withColumn("lane", F.col("shingle").bitwiseAND(1).cast("int"))
-    allowances = heads.select("entry", F.posexplode("n_spare").alias("lane", "n_spare"))
-    counted = postings.groupBy("entry", "lane").count().join(allowances, ["entry", "lane"])
-    postings = stage(postings.join(stage(counted.where("count > n_spare").drop("count")), ["entry", "lane"]))
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("entry").alias("block"))
-    longest_first = Window.partitionBy("entry", "lane").orderBy(F.desc("length"), F.desc("block"), "shingle")
-    return (
-        attach(postings, lists.where("length > 1"), ["shingle"])
-        .withColumn("place", F.row_number().over(longest_first))
-        .where("place > n_spare")
-        .select("entry", "block")
-        .distinct()
-    )
 
-
-def _sliced(blocks: DataFrame, similarity: Similarity, settled: Column | bool = False) -> DataFrame:
+def _sliced(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each member a `slice` of its block's `n_slices`. Those that are not `settled` fill the first `n_open`."""
-    blocks = blocks.withColumn("settled", F.lit(settled))
 
     def n_slices(part: Column) -> Column:
         n_members, n_shingles = F.count_if(part), F.sum(F.when(part, F.col("n_shingles")))
         needed = F.greatest(n_members / similarity.slice_documents, n_shingles / similarity.slice_shingles)
         return F.least(F.ceil(needed), n_members)
 
-    settled, draw = F.col("settled"), F.xxhash64("key")
-    sizes = blocks.groupBy("block").agg(n_slices(~settled).alias("n_open"), n_slices(settled).alias("n_settled"))
-    own = F.when(settled, F.col("n_open") + F.pmod(draw, "n_settled")).otherwise(F.pmod(draw, "n_open"))
-    sized = attach(blocks, sizes.where("n_open > 0"), ["block"])
-    return sized.withColumns({"slice": own, "n_slices": F.col("n_open") + F.col("n_settled")})
+    settled, n_open = F.col("settled"), F.col("n_open")
+    sizes = blocks.groupBy("block").agg(
+        F.count("*").alias("n_members"), n_slices(~settled).alias("n_open"), n_slices(settled).alias("n_settled")
+    )
+    own = F.when(settled, n_open + F.pmod("draw", "n_settled")).otherwise(F.pmod("draw", n_open))
+    sized = attach(blocks, sizes.where("n_members > 1 AND n_open > 0"), ["block"])
+    return sized.withColumns({"slice": own, "n_slices": n_open + F.col("n_settled")})
 
 
 def _slices_to_meet() -> Column:
@@ -286,51 +117,7 @@ def _slices_to_meet() -> Column:
     return F.sequence(F.lit(0), F.when(F.col("settled"), F.col("n_open")).otherwise(F.col("n_slices")) - 1)
 
 
-def _seats(sliced: DataFrame, others: Column) -> DataFrame:
-    """Per `entry`, its `seats`: the tile in which it meets each of the `others` slices, and its own slice there."""
-    across = (F.col("slice") != F.col("other")).alias("across")
-    seat = F.struct(tile_number("block", "slice", "other").alias("tile"), "slice", across)
-    return sliced.withColumn("other", F.explode(others)).groupBy("entry").agg(F.collect_list(seat).alias("seats"))
-
-
-def _tiles(texts: DataFrame, seats: DataFrame) -> DataFrame:
-    return join_to_texts(texts, seats, ["entry"]).select("doc_id", "text", F.inline("seats"))
-
-
-def _searches(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[InvertedIndex, int, np.ndarray]]:
-    """Each set as a query against the larger ones, which makes the required overlap as high as it can be."""
-    index = InvertedIndex(*shingle_sets(tile["text"], similarity.shingle_words), similarity.ratio)
-    slices, across = numbers(tile, "slice"), numbers(tile, "across")
-    larger = np.zeros(len(tile), bool)
-    for query in np.argsort(-index.sizes):
-        if larger.any():
-            yield index, query, larger & (slices != slices[query]) if across[query] else larger
-        larger[query] = True
-
-
-def _spanning_links(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Link each document to the least one that it reaches in the tile. Connected documents are not compared."""
-    ids = numbers(tile, "doc_id")
-    groups = ids.copy()
-    for index, query, allowed in _searches(tile, similarity):
-        # Among near copies the first candidate usually matches, and then stands for all the others.
-        for n_tried in (1, None):
-            if (unconnected := allowed & (groups != groups[query])).any():
-                partners, _ = index.search(query, unconnected, n_tried)
-                for group in set(groups[partners].tolist()):
-                    least, other = sorted((group, groups[query]))
-                    groups[groups == other] = least
-    yield pa.record_batch({"doc_id": ids[groups != ids], "other_id": groups[groups != ids]})
-
-
-def _all_links(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    ids = numbers(tile, "doc_id")
-    for index, query, allowed in _searches(tile, similarity):
-        partners, overlaps = index.search(query, allowed)
-        yield pa.record_batch(
-            {
-                "class_id": np.minimum(ids[partners], ids[query]),
-                "other_id": np.maximum(ids[partners], ids[query]),
-                "jaccard": overlaps / (index.sizes[partners] + index.sizes[query] - overlaps),
-            }
-        )
+def _tiles(sliced: DataFrame) -> DataFrame:
+    """Each member once for every `other` slice that it has to meet."""
+    tile = tile_number("block", "slice", "other").alias("tile")
+    return sliced.withColumn("other", F.explode(_slices_to_meet())).select(tile, "slice", "other", "doc_id", "text")

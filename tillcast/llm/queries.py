@@ -9,7 +9,7 @@ from tillcast.llm.corpus import Corpus
 from tillcast.llm.decontamination import Screening, find_contamination
 from tillcast.llm.embedding_dedup import GraphSearch, near_duplicate_vectors
 from tillcast.llm.frames import covered_length
-from tillcast.llm.jaccard_join import Similarity, near_duplicate_groups
+from tillcast.llm.jaccard_join import near_duplicate_groups
 from tillcast.llm.language_id import fit_languages
 from tillcast.llm.licenses import scan_licenses
 from tillcast.llm.line_chunks import remove_repeated_chunks
@@ -17,6 +17,7 @@ from tillcast.llm.packing import pack_documents, tokenizer_file
 from tillcast.llm.pseudonyms import pseudonymise
 from tillcast.llm.quality import fit_quality
 from tillcast.llm.repeated_substrings import remove_repeated_substrings
+from tillcast.llm.shingles import Similarity
 
 VOCABULARY = "byte_bpe_50k.json"
 # Spark hides the value of any setting with "secret" in its name from its logs.
