@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.llm.corpus import Corpus
 from tillcast.llm.decontamination import remove_contaminated
 from tillcast.llm.frames import stage
-from tillcast.llm.jaccard_join import Similarity, drop_near_duplicates
+from tillcast.llm.jaccard_join import drop_near_duplicates
 from tillcast.llm.language_id import fit_languages
 from tillcast.llm.line_chunks import drop_repeated_chunks
 from tillcast.llm.packing import pack_documents, tokenizer_file
 from tillcast.llm.queries import VOCABULARY
+from tillcast.llm.shingles import Similarity
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
