@@ -5,7 +5,6 @@ mean of its rows, and a softmax layer turns that mean into the probability of ea
 kept, since they are much of what tells junk from prose.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +21,6 @@ from tillcast.llm.words import WHITESPACE, split_words
 # Reserved rows. One ends every document, so that an empty text has a mean and a short one shows. The other stands
 # for the n-grams of a word that repeats the word before it, which no n-gram of the word itself could reveal.
 _END_OF_TEXT, _REPEATED_WORD, _N_RESERVED = 0, 1, 2
-# The sample is drawn in parts small enough for every task to pick its best before the shuffle.
-_EXAMPLES_PER_PART = 500
 
 
 @dataclass(frozen=True)
@@ -122,9 +119,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings =
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
     candidates = docs.select("doc_id", *text_summary()).join(known, "doc_id")
-    n_parts = math.ceil(settings.max_examples / _EXAMPLES_PER_PART)
-    bounds = SampleBounds(n_parts, settings.max_examples // n_parts, settings.max_bytes // n_parts)
-    sample = bounded_sample(docs, candidates, F.pmod("draw", F.lit(n_parts)), bounds)
+    sample = bounded_sample(docs, candidates, F.lit(0), SampleBounds(1, settings.max_examples, settings.max_bytes))
     texts, bags = sample["text"].combine_chunks(), []
     for block in text_slices(texts):
         features = SubwordFeatures(texts[block], settings)

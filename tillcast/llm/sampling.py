@@ -4,9 +4,14 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.frames import stage
+
+# Thinning leaves a random number of rows, so it aims at twice those wanted and these more.
+_SPARE_ROWS = 32
+
 
 class SampleBounds(NamedTuple):
     """Each of at most `n_strata` strata gives at most `n_rows` texts, and no more once it has `n_bytes` of text."""
@@ -18,29 +23,28 @@ class SampleBounds(NamedTuple):
 
 def text_summary() -> list[Column]:
     """`draw` and `n_bytes`, by which a text is chosen without moving the text itself."""
-    return [F.xxhash64("text").alias("draw"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes")]
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return [F.xxhash64("text").alias("draw"), n_bytes.alias("n_bytes")]
 
 
 def bounded_sample(docs: DataFrame, candidates: DataFrame, stratum: Column, bounds: SampleBounds) -> pa.Table:
     """Distinct pairs of `label` and `text`, in a pseudo-random order that depends on the texts alone.
 
-    `candidates` holds a `label` and the `text_summary` of each eligible row of `docs`. Texts that alone exceed
-    the byte bound are drawn last.
+    `candidates` holds a `label` and the `text_summary` of each eligible row of `docs`. Each stratum is thinned out
+    by its size where the rows lie, so none is ever gathered. Texts that alone exceed the byte bound are taken last.
     """
-    in_order = Window.partitionBy("stratum").orderBy(F.col("n_bytes") > bounds.n_bytes, "draw", "label")
-    drawn = (
-        candidates.select(stratum.alias("stratum"), "label", "draw", "n_bytes")
-        .distinct()
-        .withColumn("place", F.row_number().over(in_order))
-        .where(F.col("place") <= bounds.n_rows)
-        .withColumn("bytes_before", F.sum("n_bytes").over(in_order) - F.col("n_bytes"))
-        .where(F.col("bytes_before") < bounds.n_bytes)
-        .orderBy("place", "stratum")
-        .limit(bounds.n_strata * bounds.n_rows + 1)
-        .toArrow()
-    )
-    if len(drawn["stratum"].unique()) > bounds.n_strata:
+    spark = docs.sparkSession
+    eligible = stage(candidates.select(stratum.alias("stratum"), "label", "draw", "n_bytes").distinct())
+    sizes = eligible.groupBy("stratum").count().limit(bounds.n_strata + 1).toArrow()
+    if len(sizes) > bounds.n_strata:
         raise ValueError(f"the training rows fall into more than {bounds.n_strata} classes")
-    draws = F.broadcast(docs.sparkSession.createDataFrame(drawn.select(["draw"])))
-    texts = docs.select("text", *text_summary()).join(draws, "draw", "left_semi").distinct().toArrow()
-    return pa.table({"label": drawn["label"], "text": texts["text"].take(pc.index_in(drawn["draw"], texts["draw"]))})
+    sized = eligible.join(F.broadcast(spark.createDataFrame(sizes)), "stratum")
+    drawn = sized.where(F.pmod("draw", "count") < 2 * bounds.n_rows + _SPARE_ROWS).toArrow().to_pandas()
+
+    drawn = drawn.assign(too_long=drawn.n_bytes > bounds.n_bytes).sort_values(["too_long", "draw", "label"])
+    so_far = drawn.groupby("stratum").n_bytes
+    drawn = drawn[(so_far.cumcount() < bounds.n_rows) & (so_far.cumsum() - drawn.n_bytes < bounds.n_bytes)]
+    draws = pa.array(drawn.draw)
+    chosen = F.broadcast(spark.createDataFrame(pa.table({"draw": draws})))
+    texts = docs.select("text", *text_summary()).join(chosen, "draw", "left_semi").distinct().toArrow()
+    return pa.table({"label": pa.array(drawn.label), "text": texts["text"].take(pc.index_in(draws, texts["draw"]))})
