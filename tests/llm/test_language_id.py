@@ -61,6 +61,12 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected_but_mixed_on
     assert_extras_kept(kept)
 
 
+def test_bytes_that_are_not_utf8_count_as_no_letters(spark, model):
+    # A deliberately corrupted text, made up for the test.
+    broken = spark.sql("SELECT concat('thershing ', CAST(X'FFC3' AS STRING), ' anble') AS text")
+    assert_rows(model.identify(broken), "lang_pred", [("north",)])
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     twins = fit_languages(table(spark, LABELLED, [("b", "same text"), ("a", "same text")]))
     assert_rows(twins.identify(documents(spark, [(1, "same")])), "lang_pred score", [("a", 0.0)])

@@ -35,14 +35,17 @@ def numbers(rows: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
 def annotate(
     docs: DataFrame, describe: Callable[[pa.Array], pa.StructArray], fields: str, max_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Add the `fields` that `describe` finds for each text of a block. Only the texts leave the JVM."""
+    """Add the `fields` that `describe` finds for each text of a block.
+
+    Only the texts leave the JVM, with a replacement character for any bytes that are not UTF-8.
+    """
 
     @F.arrow_udf(f"struct<{fields}>")
     def describe_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([describe(texts[rows]) for rows in text_slices(texts, max_bytes)])
 
     # The mark keeps the optimizer from running the function a second time for a filter on its result.
-    return with_fields(docs, describe_texts.asNondeterministic()(F.col("text").cast("string")))
+    return with_fields(docs, describe_texts.asNondeterministic()(F.make_valid_utf8("text")))
 
 
 def map_groups(

@@ -44,8 +44,8 @@ def search_slice(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.Re
         settled = groups == groups[ids == leaders[sizes.argmax()]][0]
     goes_on = (numbers(tile, "n_slices") > 1) & (numbers(tile, "slice") == numbers(tile, "other"))
     carried = {name: tile[name] for name in ("block", "n_shingles", "draw")}
-    verdict = {"settled": settled, "text": pc.if_else(goes_on, tile["text"], None)}
-    yield pa.record_batch({"doc_id": ids, "other_id": groups} | carried | verdict).filter(goes_on | (groups != ids))
+    outcome = {"settled": settled, "text": pc.if_else(goes_on, tile["text"], None)}
+    yield pa.record_batch({"doc_id": ids, "other_id": groups} | carried | outcome).filter(goes_on | (groups != ids))
 
 
 def _searches(
