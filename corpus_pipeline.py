@@ -20,7 +20,7 @@ from tillcast.llm.shingles import Similarity
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or fit none of the languages in `lang`.
 
-    A row's own `lang` plays no part in its verdict. If no row names a language, all stay.
+    A row's own `lang` plays no part in its outcome. If no row names a language, all stay.
     """
     return fit_languages(docs).keep_identified(docs)
 
