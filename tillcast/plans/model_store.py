@@ -56,8 +56,8 @@ class ModelStore:
         metrics, rival_rmse = measure(model), measure(self.load())["rmse"] if entries else None
         is_better = not entries or rival_rmse is not None and metrics["rmse"] < rival_rmse
         months = train.agg(F.min(MONTH).alias("first_month"), F.max(MONTH).alias("last_month")).first().asDict()
-        verdict = {"rival_rmse": rival_rmse, "live_version": version if is_better else entries[-1]["live_version"]}
-        entry = {"action": "train", "version": version} | model.card() | months | metrics | verdict
+        outcome = {"rival_rmse": rival_rmse, "live_version": version if is_better else entries[-1]["live_version"]}
+        entry = {"action": "train", "version": version} | model.card() | months | metrics | outcome
         return self._publish(entries, entry)
 
     def restore(self, version: int) -> Report:

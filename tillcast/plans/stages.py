@@ -107,9 +107,9 @@ def split_with_inferred_dates(
         raise ValueError(f"{sales_location} has no column {till} to infer the order of day and month by")
     raw = with_finite_numbers(as_sales(table))
     day, reason = unused_name(table, "sale_day"), unused_name(table, "reason")
-    verdict = F.when(F.col(day).isNotNull() & has_time_of_day(), TIMED).otherwise(split_of(F.col(day), windows))
+    outcome = F.when(F.col(day).isNotNull() & has_time_of_day(), TIMED).otherwise(split_of(F.col(day), windows))
     counts = (F.count_if(F.col(reason) == name).alias(name) for name in (*windows, OUTSIDE, TIMED, UNREADABLE))
-    rows = materialize(with_inferred_days(raw, till, day).withColumn(reason, verdict).observe(seen, *counts))
+    rows = materialize(with_inferred_days(raw, till, day).withColumn(reason, outcome).observe(seen, *counts))
     _require_a_readable_date(rows, F.col(day), sales_location)
 
     is_kept, split = F.col(reason).isin(*windows), unused_name(table, "split")
