@@ -102,7 +102,7 @@ def _forecast(spark: SparkSession, args: Namespace) -> Any:
 
 def _last_value(spark: SparkSession, args: Namespace) -> Any:
     """Submit each grid pair's last daily quantity of a month."""
-    return forecasts.submit_last_values(spark, args.source_folder, args.output_folder, args.month)
+    return forecasts.submit_last_values(spark, args.source_folder, args.output_folder, args.month, args.multiline)
 
 
 def _parser() -> ArgumentParser:
@@ -125,7 +125,6 @@ def _parser() -> ArgumentParser:
     prepare = command("prepare", _prepare, "train_folder", "val_folder", "source_folder", "output_folder")
     for options in (run, split, prepare):
         options.add_argument("--format", choices=FILE_FORMATS, default="csv", help="of the splits and the features")
-        options.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields of the sales")
     for dates in (run.add_mutually_exclusive_group(), split.add_mutually_exclusive_group()):
         dates.add_argument("--day-formats", nargs="+", default=SALE_DAY_FORMATS, help="such as yyyy/MM/dd")
         dates.add_argument("--infer-dates-by", metavar="COLUMN", help="infer the format for each till in this column")
@@ -136,6 +135,8 @@ def _parser() -> ArgumentParser:
     command("forecast", _forecast, "train_folder", "val_folder", "source_folder", "output_folder")
     last_value = command("last-value", _last_value, "source_folder", "output_folder")
     last_value.add_argument("--month", type=calendar_month, default=LAST_FULL_MONTH, help="as yyyy-MM")
+    for options in (run, split, prepare, last_value):
+        options.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields of the sales")
     return parser
 
 

@@ -43,14 +43,16 @@ class InvalidSubmission(ValueError):
     """A submission that does not give exactly one value for each grid row."""
 
 
-def submit_last_values(spark: SparkSession, source_folder: Location, output_folder: Location, month: Period) -> Report:
+def submit_last_values(
+    spark: SparkSession, source_folder: Location, output_folder: Location, month: Period, multiline: bool = False
+) -> Report:
     """Write the last-value forecast from `month` as a submission, setting aside unreadable dates.
 
     The sales files are parsed once, keeping only the rows that either output needs.
     """
     moment = F.col("sale_time")
     needed = materialize(
-        read_sales(spark, files.join(source_folder, SALES_FILE))
+        read_sales(spark, files.join(source_folder, SALES_FILE), multiline)
         .withColumn("sale_time", computed_once(parse_moment("sale_date")))
         .where(moment.isNull() | month.contains(moment))
     )
