@@ -47,7 +47,7 @@ def _csv_as_text(spark: SparkSession, location: Location, multiline: bool) -> Da
     [header] = csv.reader([first.value])
     table = spark.read.schema(schema.ddl(dict.fromkeys(header, "string"))).options(**options).csv(str(location))
     # A generator keeps later filters out of the parser, where they would drop a faulty line unnoticed.
-    return table.select(F.inline(F.array(F.struct(*map(quoted, header)))))
+    return table.select(F.inline(F.array(F.struct(*map(quoted, table.columns)))))
 
 
 def open_table(spark: SparkSession, location: Location, multiline: bool = False) -> DataFrame:
