@@ -6,7 +6,7 @@ Each `_permute_...` function returns the pseudonym in the layout of the original
 import re
 import string
 from collections.abc import Callable, Iterable
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from tillcast.llm.feistel import Feistel
@@ -19,7 +19,8 @@ _DATE_LAYOUTS = [
     for layout in (
         r"(?P<year>\d{4})[-/](?P<month>\d\d)[-/](?P<day>\d\d)",
         r"(?P<day>\d\d?)\.(?P<month>\d\d?)\.(?P<year>\d{4})",
-        r"(?P<month>\d\d?)/(?P<day>\d\d?)/(?P<year>\d{4})",
+        r"(?P<day>(?P<no_month>1[3-9]|[23]\d))[-/](?P<month>\d\d?)[-/](?P<year>\d{4})",
+        r"(?P<month>\d\d?)[-/](?P<day>\d\d?)[-/](?P<year>\d{4})",
         rf"(?P<day>\d\d?) (?P<month>{_MONTH_NAME}) (?P<year>\d{{4}})",
         rf"(?P<month>{_MONTH_NAME}) (?P<day>\d\d?), (?P<year>\d{{4}})",
     )
@@ -108,8 +109,16 @@ def _permute_ipv4(text: str, cipher: Feistel) -> str | None:
     return ".".join(str(own[rank]) for own, rank in zip(choices, ranks, strict=True))
 
 
+def _permute_day(day: date, cipher: Feistel) -> date:
+    return FIRST_DAY + timedelta(cipher.permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date"))
+
+
 def _permute_date(text: str, cipher: Feistel) -> str | None:
-    """A day gets the same pseudonym in every layout. Dots mean day first, and slashes month first."""
+    """A day gets the same pseudonym in every layout that can show it.
+
+    Dots mean day first. Slashes and dashes mean month first, unless the first number is above 12. Such a day is
+    permuted again until it is above 12 once more, so that it still reads day first.
+    """
     parts = next(match for layout in _DATE_LAYOUTS if (match := layout.fullmatch(text)))
     is_named = parts["month"].isalpha()
     month = [name[:3] for name in MONTHS].index(parts["month"][:3]) + 1 if is_named else int(parts["month"])
@@ -119,8 +128,9 @@ def _permute_date(text: str, cipher: Feistel) -> str | None:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
-    rank = cipher.permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date")
-    day = date.fromordinal(FIRST_DAY.toordinal() + rank)
+    day = _permute_day(day, cipher)
+    while "no_month" in parts.groupdict() and day.day <= len(MONTHS):
+        day = _permute_day(day, cipher)
     is_padded = parts["day"][0] == "0" or not is_named and len(parts["day"] + parts["month"]) == 4
     fields = {name: str(getattr(day, name)).zfill(1 + is_padded) for name in ("year", "month", "day")}
     if is_named:

@@ -6,6 +6,7 @@ Whoever holds the secret can undo it, so this is pseudonymisation and not anonym
 """
 
 import re
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -37,7 +38,10 @@ def pseudonymise(docs: DataFrame, secret: bytes) -> DataFrame:
 
 
 def restore(docs: DataFrame, secret: bytes) -> DataFrame:
-    """Undo `pseudonymise`. A date comes back as the same day, though perhaps padded or abbreviated differently."""
+    """Undo `pseudonymise`. A date comes back as the same day, though perhaps padded or abbreviated differently.
+
+    A card or account number is misread if its pseudonym happens to pass the check together with an adjoining number.
+    """
     return _rewrite(docs, Feistel(secret, backwards=True)).drop("pseudonyms")
 
 
@@ -61,12 +65,28 @@ def rewrite_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int,
     parts, found, length = [], [], 0
     for line in text.splitlines(keepends=True):
         done = 0
-        for match in _VALUE.finditer(line) if _CLUE.search(line) else ():
-            if (pseudonym := FORMATS[match.lastgroup].permute(match[0], cipher)) is not None:
-                start = length + match.start() - done
-                parts += [line[done : match.start()], pseudonym]
-                done, length = match.end(), start + len(pseudonym)
-                found.append((match.lastgroup, start, length))
+        for match, pseudonym in _valid_values(line, cipher) if _CLUE.search(line) else ():
+            start = length + match.start() - done
+            parts += [line[done : match.start()], pseudonym]
+            done, length = match.end(), start + len(pseudonym)
+            found.append((match.lastgroup, start, length))
         parts.append(line[done:])
         length += len(line) - done
     return "".join(parts), found
+
+
+def _valid_values(line: str, cipher: Feistel) -> Iterator[tuple[re.Match, str]]:
+    """Each valid value with its pseudonym.
+
+    A match that fails may have taken in a number that merely stands beside a value. So it is tried again without its
+    last groups, and then from its later ones.
+    """
+    match = _VALUE.search(line)
+    while match:
+        start, end = match.span()
+        if (pseudonym := FORMATS[match.lastgroup].permute(match[0], cipher)) is not None:
+            yield match, pseudonym
+            match = _VALUE.search(line, end)
+        else:
+            last_gap = max(start, line.rfind(" ", start, end))
+            match = _VALUE.match(line, start, last_gap) or _VALUE.search(line, start + 1)
