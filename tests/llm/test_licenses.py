@@ -1,6 +1,6 @@
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -34,6 +34,29 @@ def test_the_size_bounds_lose_no_match(spark, min_dice):
     assert_rows(scan_licenses(documents(spark, enumerate(texts)), min_dice=min_dice), "doc_id license dice", expected)
 
 
+def test_a_match_may_lack_any_third_of_a_template_even_its_longest_words(spark):
+    words = "notwithstanding aforementioned indemnification you may do as we go on".split()
+    template = " ".join(words)
+    texts = [" ".join(words[first:last]) for first, last in combinations(range(len(words) + 1), 2)]
+    expected = [(n, "own" if dice(text, template) >= 0.8 else None) for n, text in enumerate(texts)]
+    assert expected[texts.index("you may do as we go on")][1] == "own"
+    assert_rows(scan_licenses(documents(spark, enumerate(texts)), [("own", template)]), "doc_id license", expected)
+
+
+def test_words_are_found_across_any_separator_and_in_any_script(spark):
+    templates = [("short", "share alike"), ("cyrillic", "Все права защищены"), ("long", f"{'x' * 5000} terms")]
+    rows = [
+        (1, "__Share__ \t*alike*"),
+        (2, "share\nalike"),
+        (3, "share © 2020 Made-Up Holder. alike"),
+        (4, "ВСЕ ПРАВА — ЗАЩИЩЕНЫ"),
+        (5, f"{'x' * 5000} terms"),
+        (6, "timeshare alike"),
+    ]
+    expected = ["short", "short", "short", "cyrillic", "long", None]
+    assert_rows(scan_licenses(documents(spark, rows), templates), "doc_id license", enumerate(expected, 1))
+
+
 def test_layout_case_spelling_and_copyright_holders_do_not_matter(spark):
     wrapped = "\r\n".join(f" * {line}" for line in textwrap.wrap(MIT_TEXT.upper(), 60))
     rows = [

@@ -2,9 +2,16 @@
 
 A licence may be a whole file, a paragraph or one line, so each of these *passages* is compared with the templates.
 Both sides are normalised alike: lower case, "licence" spelled "license", and nothing but letters and digits.
+
+The threshold bounds the overlap from below, which prunes twice without losing a match. A passage meets only templates
+of about its size. And as a match can lack only a few of a template's bigrams, it holds one of any more than that, the
+template's *clues*. Most text has no clue, and is never cut into words.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +23,9 @@ from tillcast.sources.results import result_table
 
 # "Copyright (c) 2020 Some Holder." differs from file to file, and is no part of the terms.
 _COPYRIGHT_STATEMENT = r"(?:copyright|©)(?: |\(c\)|©)*+[0-9]{4}[^.\n]*+"
+_WORD, _BETWEEN_WORDS = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}]++"
 _MOST_TEMPLATE_CHARACTERS = 1 << 20
+_MOST_CLUE_CHARACTERS = 64
 _ROUNDING = 1e-9
 
 
@@ -31,15 +40,22 @@ def scan_licenses(
     """
     if not 0 < min_dice <= 1:
         raise ValueError(f"min_dice must be above 0 and at most 1: {min_dice}")
-    if sum(len(text) for _, text in templates) > _MOST_TEMPLATE_CHARACTERS:
+    if sum(len(terms) for _, terms in templates) > _MOST_TEMPLATE_CHARACTERS:
         raise ValueError(f"templates go to every task, so they may have {_MOST_TEMPLATE_CHARACTERS} characters at most")
+    # Dice reaches t only if the overlap, and so each size, is at least t / (2 - t) of the other size.
+    least_share = min_dice / (2 - min_dice) - _ROUNDING
+    text = F.col("text")
     known = result_table(docs.sparkSession, templates, "license string, text string")
-    known = known.select("license", _bigrams(F.col("text")).alias("template"))
-    vocabulary = known.agg(F.array_distinct(F.flatten(F.collect_list("template")))).first()[0]
+    spelled = known.select(_bigrams(text).alias("hashes"), _words(text).alias("words")).collect()
+    vocabulary = sorted({bigram for template in spelled for bigram in template.hashes})
+    clue = _clue_pattern([template.words for template in spelled], least_share)
+    known = known.select("license", _bigrams(text).alias("template"))
 
     texts = docs.select(document_key().alias("key"), "text")
     passages = (
-        texts.select("key", F.explode(_passages(F.col("text"))).alias("passage"))
+        texts.where(_normalised(text).rlike(clue))
+        .select("key", F.explode(_passages(text)).alias("passage"))
+        .where(_normalised(F.col("passage")).rlike(clue))
         .select("key", computed_once(_bigrams(F.col("passage"))).alias("bigrams"))
         .select(
             "key",
@@ -47,8 +63,6 @@ def scan_licenses(
             computed_once(F.filter("bigrams", lambda bigram: bigram.isin(vocabulary))).alias("familiar"),
         )
     )
-    # Dice reaches t only if the overlap, and so each size, is at least t / (2 - t) of the other size.
-    least_share = min_dice / (2 - min_dice) - _ROUNDING
     n_template = F.size("template")
     bands = F.sequence(_size_band(n_template * least_share), _size_band(n_template / least_share))
     candidates = (
@@ -78,15 +92,43 @@ def _passages(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), F.split(text, r"\n[^\p{L}\p{N}\n]*+\n"), F.split(text, "\n")))
 
 
+def _normalised(text: Column) -> Column:
+    return F.regexp_replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _COPYRIGHT_STATEMENT, " ")
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(_normalised(text), F.lit(_WORD), 0)
+
+
 def _bigrams(text: Column) -> Column:
     """The distinct hashes of each two consecutive normalised words."""
-    terms = F.regexp_replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _COPYRIGHT_STATEMENT, " ")
 
     def pairs(words: Column) -> Column:
         later = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
         return F.transform(later, lambda word, before: F.xxhash64(F.get(words, before), word))
 
-    return F.array_distinct(let(F.regexp_extract_all(terms, F.lit(r"[\p{L}\p{N}]+"), 0), pairs))
+    return F.array_distinct(let(_words(text), pairs))
+
+
+def _clue_pattern(templates: Sequence[Sequence[str]], least_share: float) -> str:
+    """Occurs in any normalised text with that share of a template's bigrams. The longest serve, being the rarest."""
+    clues = set()
+    for words in templates:
+        bigrams = sorted({" ".join(pair) for pair in pairwise(words)}, key=lambda bigram: (-len(bigram), bigram))
+        n_dispensable = len(bigrams) - math.ceil(least_share * len(bigrams))
+        clues.update(bigram[:_MOST_CLUE_CHARACTERS] for bigram in bigrams[: n_dispensable + 1])
+    return f"(?<![a-z]){_any_of(sorted(clues))}"
+
+
+def _any_of(clues: Sequence[str]) -> str:
+    """A pattern that branches letter by letter through sorted clues, so that more of them hardly slow it down."""
+    if "" in clues:
+        return ""
+    branches = [
+        first.replace(" ", _BETWEEN_WORDS) + _any_of([clue[1:] for clue in alike])
+        for first, alike in groupby(clues, itemgetter(0))
+    ]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
 def _size_band(size: Column) -> Column:
