@@ -74,6 +74,14 @@ def test_a_clump_with_a_third_of_the_rows_loses_no_link_although_it_is_split(spa
     assert found.kept.tolist() == (found.component_id == found.index).tolist()
 
 
+@pytest.mark.parametrize("noise", [1e-6, 1e-3])
+def test_vectors_that_their_codes_cannot_tell_apart_lose_no_link(spark, noise):
+    vectors = clustered([1] * 300 + [3] * 20 + [70, 250], noise)
+    labels = np.zeros(len(vectors), int)
+    found = search(spark, vectors, labels, GraphSearch(cluster_size=64))
+    assert found.n_links.tolist() == brute_force.cosine_links(vectors, labels, 0.93).sum(axis=1).tolist()
+
+
 def test_a_search_that_fails_its_audit_is_widened_or_refused(spark):
     vectors, labels = clustered([1] * 400, 0, n_dimensions=4), np.zeros(400, int)
     narrow = {"cluster_size": 24, "overlap": 1}

@@ -6,7 +6,8 @@
 4. Recall is audited against brute force on a sample. If it falls short, the search is repeated with more overlap.
 
 A dense clump that no clustering can divide is cut into several shards, and each of its points searches them all.
-Links are counted where they are found, so pairs are never shuffled.
+Links are counted where they are found, so pairs are never shuffled. Clusters and graphs only guide the search, and are
+built on codes a quarter the size of the vectors.
 """
 
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ from tillcast.llm import arrays, proximity_graph
 from tillcast.llm.batches import map_groups, numbers
 from tillcast.llm.components import connected_components
 from tillcast.llm.frames import attach, stage, tile_number
-from tillcast.llm.vector_shards import overlapping_cells, unit_vectors
+from tillcast.llm.vector_shards import byte_code, coarse_vectors, overlapping_cells, unit_vectors
 
 # The search works in single precision and follows nodes this far outside the range, so that it can cross small gaps.
 _RANGE_SLACK = 0.03
@@ -65,16 +66,18 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
     cell = F.when(usable, F.to_json(F.struct("label", F.size(vector).alias("size"))))
     rows = embeddings.select(F.col("vec_id").cast("long"), cell.alias("cell"), vector.alias("vector"))
-    rows = stage(rows.withColumn("point", F.xxhash64("cell", "vector")))
+    # With a second hash, 128 bits lead from a row back to its point, and its vector can stay behind.
+    rows = rows.withColumns({"point": F.xxhash64("cell", "vector"), "proof": F.xxhash64("vector", "cell")})
     points = stage(
         rows.where("cell IS NOT NULL")
-        .groupBy("point", "cell", "vector")
+        .groupBy("point", "proof", "cell", "vector")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+        .withColumn("code", byte_code(F.col("vector")))
     )
     found, recall = _search_until_recalled(points, search)
 
-    heads = _with_link_counts(points, found).select("point", "cell", "vector", "n_links", F.col("vec_id").alias("head"))
-    members = stage(attach(rows, heads, ["point", "cell", "vector"], "left").select("vec_id", "head", "n_links"))
+    heads = _with_link_counts(points, found).select("point", "proof", "n_links", F.col("vec_id").alias("head"))
+    members = stage(attach(rows, heads, ["point", "proof"], "left").select("vec_id", "head", "n_links"))
     components = connected_components(found.select("vec_id", "root").union(members.select("vec_id", "head")))
     component = F.coalesce("component_id", "vec_id")
     return members.join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
@@ -108,7 +111,7 @@ def _with_link_counts(points: DataFrame, found: DataFrame) -> DataFrame:
 def _search_clusters(points: DataFrame, search: GraphSearch) -> DataFrame:
     """For each point and tile in which it has links: the rows that it found, and the least id that it reaches."""
     tiles = (
-        points.drop("cell")
+        points.select("point", "vec_id", "vector", "copies")
         .join(_united_graph(points, search), ["point", "vec_id"])
         .select("*", F.inline("seats"))
         .withColumn("earlier_cells", F.filter("seats.cell", lambda other: other < F.col("cell")))
@@ -126,7 +129,7 @@ def _united_graph(points: DataFrame, search: GraphSearch) -> DataFrame:
     placed = placed.withColumn("cell", F.xxhash64("cell"))
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * search.cluster_size)).alias("n_shards"))
     shards = attach(placed, sizes, ["cell"]).withColumn("shard", F.pmod("point", "n_shards"))
-    layout = "point long, vec_id long, cell long, shard long, n_shards long, neighbours array<long>"
+    layout = "point long, vec_id long, cell long, shard long, n_shards long, neighbours array<int>"
     build = partial(_build_shard, search=search)
     lists = map_groups(shards.withColumn("graph", tile_number("cell", "shard", "shard")), "graph", build, layout)
     return lists.groupBy("point", "vec_id").agg(
@@ -135,13 +138,16 @@ def _united_graph(points: DataFrame, search: GraphSearch) -> DataFrame:
     )
 
 
+def _node_names(rows: pa.RecordBatch) -> np.ndarray:
+    """Half a point's hash names it in adjacency lists. A rare clash misleads one edge, and cannot make a link."""
+    return numbers(rows, "point").astype(np.int32)
+
+
 def _build_shard(shard: pa.RecordBatch, search: GraphSearch) -> Iterator[pa.RecordBatch]:
     shard = shard.sort_by("point")
-    vectors = unit_vectors(shard).astype(np.float32)
-    sources, targets = proximity_graph.edges_of(
-        proximity_graph.build_graph(vectors, search.degree, search.alpha, search.seed)
-    )
-    neighbours = arrays.pack_lists(shard["point"].take(targets), np.searchsorted(sources, np.arange(len(shard) + 1)))
+    graph = proximity_graph.build_graph(coarse_vectors(shard), search.degree, search.alpha, search.seed)
+    sources, targets = proximity_graph.edges_of(graph)
+    neighbours = arrays.pack_lists(_node_names(shard)[targets], np.searchsorted(sources, np.arange(len(shard) + 1)))
     yield shard.select(["point", "vec_id", "cell", "shard", "n_shards"]).append_column("neighbours", neighbours)
 
 
@@ -151,7 +157,7 @@ def _search_tile(tile: pa.RecordBatch, search: GraphSearch) -> Iterator[pa.Recor
     exact = unit_vectors(tile)
     vectors, shards, searched = exact.astype(np.float32), numbers(tile, "shard"), numbers(tile, "other")
     sources = pc.list_parent_indices(tile["neighbours"]).to_numpy()
-    targets = pc.index_in(tile["neighbours"].flatten(), tile["point"]).fill_null(-1).to_numpy()
+    targets = pc.index_in(tile["neighbours"].flatten(), pa.array(_node_names(tile))).fill_null(-1).to_numpy()
     graph = np.sort(proximity_graph.padded_lists(sources[targets >= 0], targets[targets >= 0], len(tile)), axis=1)
 
     near = np.zeros((len(tile), len(tile)), bool)
@@ -183,6 +189,7 @@ def _met_earlier(earlier_cells: pa.ListArray) -> np.ndarray:
 
 def _exact_link_counts(points: DataFrame, search: GraphSearch) -> DataFrame:
     """`n_expected`, the rows of other points in range, for those of a bounded sample of points that have any."""
+    points = points.drop("proof", "code")
     sample = points.orderBy("point").limit(search.audit_size).toArrow()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

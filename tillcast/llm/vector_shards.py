@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm import arrays
@@ -18,29 +18,43 @@ _SAMPLE_PER_CHILD = 64
 _KMEANS_PASSES = 8
 
 
-def vectors_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The `vector` column, whose lists all have one length, as a matrix."""
-    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
-
-
 def unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The vectors at length 1, in double precision. Scaling by a power of two first keeps their squares finite."""
-    vectors = vectors_of(rows).astype(np.float64)
+    vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1).astype(np.float64)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def byte_code(vector: Column) -> Column:
+    """The direction of a finite, non-zero vector at one byte a component, which is enough to tell its neighbours."""
+
+    @F.arrow_udf("binary")
+    def encode(vectors: pa.Array) -> pa.Array:
+        values, lengths = vectors.flatten().to_numpy(), pc.list_value_length(vectors).to_numpy()
+        offsets = arrays.offsets_of(lengths)
+        largest = np.repeat(np.maximum.reduceat(np.abs(values), offsets[:-1]), lengths)
+        return arrays.pack_bytes(np.rint(values / largest * 127).astype(np.int8), offsets)
+
+    return encode(vector)
+
+
+def coarse_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The unit vectors for which the `code` column stands, in single precision."""
+    vectors = arrays.unpack_bytes(rows["code"])[0].view(np.int8).reshape(len(rows), -1).astype(np.float32)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def overlapping_cells(points: DataFrame, cell_size: int, overlap: int, min_cosine: float) -> DataFrame:
     """Replace each row's `cell` by up to `overlap` clusters within it, of about `cell_size` rows each.
 
-    `points` has `point`, a hash that identifies the row, `vec_id`, `vector` and `cell`. Clusters come from spherical
+    `points` has `point`, a hash that identifies the row, `vec_id`, `code` and `cell`. Clusters come from spherical
     k-means, over as many levels as the largest cell needs. Centroids within `min_cosine` of each other count as one,
     so a dense clump is never torn apart; its cell can stay larger than `cell_size`.
     """
     largest = points.groupBy("cell").count().agg(F.max("count")).first()[0] or 0
     n_levels = math.ceil(math.log(overlap * largest / cell_size, _MOST_CHILDREN)) if largest > cell_size else 0
-    placed = points.select("point", "vec_id", "vector", "cell")
-    layout = placed.withColumn("cosine", F.lit(None).cast("double")).schema
+    placed = points.select("point", "vec_id", "code", "cell")
+    layout = placed.withColumn("cosine", F.lit(None).cast("float")).schema
     for level in range(n_levels):
         n_rows, growth = F.col("count"), 1 if level else overlap
         n_children = F.ceil((n_rows * growth / cell_size) ** (1 / (n_levels - level)))
@@ -48,7 +62,7 @@ def overlapping_cells(points: DataFrame, cell_size: int, overlap: int, min_cosin
         sized = attach(placed, placed.groupBy("cell").count().withColumn("n_children", n_children), ["cell"])
         sample = sized.where(F.pmod("point", n_rows) < _SAMPLE_PER_CHILD * F.col("n_children"))
         centroids = sample.groupBy("cell").applyInArrow(
-            lambda own: _fit_centroids(own, min_cosine), "cell string, count long, centroids array<double>"
+            lambda own: _fit_centroids(own, min_cosine), "cell string, count long, centroids array<float>"
         )
 
         n_parts = F.ceil(n_rows / cell_size)
@@ -59,12 +73,12 @@ def overlapping_cells(points: DataFrame, cell_size: int, overlap: int, min_cosin
         if level:
             nearest_first = Window.partitionBy("point", "vec_id").orderBy(F.desc("cosine"), "cell")
             placed = placed.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= overlap)
-        placed = stage(placed.select("point", "vec_id", "vector", "cell"))
+        placed = stage(placed.select("point", "vec_id", "code", "cell"))
     return placed
 
 
 def _fit_centroids(sample: pa.Table, min_cosine: float) -> pa.Table:
-    vectors = unit_vectors(sample.sort_by("point"))
+    vectors = coarse_vectors(sample.sort_by("point"))
     centroids = vectors[: sample["n_children"][0].as_py()]
     for _ in range(_KMEANS_PASSES):
         sums = np.zeros_like(centroids)
@@ -77,12 +91,12 @@ def _fit_centroids(sample: pa.Table, min_cosine: float) -> pa.Table:
 
 
 def _nearest_children(rows: pa.Table, fitted: pa.Table, overlap: int) -> pa.Table:
-    cosines = np.ones((len(rows), 1))
+    cosines = np.ones((len(rows), 1), np.float32)
     if len(rows) and len(fitted):
-        vectors = unit_vectors(rows)
+        vectors = coarse_vectors(rows)
         cosines = vectors @ pc.list_flatten(fitted["centroids"]).to_numpy().reshape(-1, vectors.shape[1]).T
     children = np.argsort(-cosines, axis=1, kind="stable")[:, :overlap]
     rows = rows.take(np.repeat(np.arange(len(rows)), children.shape[1]))
     cells = pc.binary_join_element_wise(rows["cell"], pa.array(children.ravel()).cast(pa.string()), "/")
-    placed = rows.select(["point", "vec_id", "vector"]).append_column("cell", cells)
+    placed = rows.select(["point", "vec_id", "code"]).append_column("cell", cells)
     return placed.append_column("cosine", pa.array(np.take_along_axis(cosines, children, axis=1).ravel()))
