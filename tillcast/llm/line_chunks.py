@@ -2,6 +2,9 @@
 
 Documents are cut where a rolling hash over their line hashes has a local minimum. Such a boundary depends on the
 few lines around it and on nothing else, so a passage is cut alike wherever it stands.
+
+Whole chunks take the bulk of a long copy, but miss its edges and most short passages. So among the lines that they
+leave, every *window* of a few consecutive lines is compared as well.
 """
 
 from functools import reduce
@@ -23,20 +26,23 @@ from tillcast.llm.frames import (
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, hash_lines: int = 2) -> DataFrame:
-    """Remove from `text` each chunk that also occurs earlier, and list the line ranges in `removed_lines`.
+    """Remove from `text` each passage of `min_lines` or more lines that occurs earlier, and list `removed_lines`.
 
     Lines end at "\\n". A chunk has at least `min_lines` lines, and `2 * min_lines - 1` on average; the rolling hash
-    covers `hash_lines`. Of byte-equal chunks the first by `doc_id` and position stays, a null id being the least.
-    Chunks of only white space stay, as do null texts and texts of fewer than `min_lines` lines. A text that loses
-    all its lines becomes empty. Rows equal in id and text count as one document and get the same result.
+    covers `hash_lines`. A window is any `min_lines` consecutive lines. A chunk or window goes if one with the same
+    bytes lies wholly before it by `doc_id` and position, a null id being the least. Those of only white space do not
+    count as copies. Null texts stay, as do texts of fewer than `min_lines` lines. A text that loses all its lines
+    becomes empty. Rows equal in id and text count as one document and get the same result.
     """
     if min_lines < 2 or not 1 <= hash_lines <= 64:
         raise ValueError("min_lines must be at least 2, and hash_lines between 1 and 64")
     lines = F.split("text", "\n")
     texts = docs.select(document_key().alias("key"), "text")
-    cut = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _chunks(hashes, min_lines, hash_lines))
-    chunks = stage(texts.select("key", F.inline(cut)))
-    removed = stage(merged_spans(_later_copies(_suspects(texts, chunks)), "removed_lines"))
+    hashed = stage(texts.select("key", F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes")))
+    chunks = stage(hashed.select("key", F.inline(_chunks(F.col("hashes"), min_lines, hash_lines))))
+    copies = stage(_later_copies(_suspects(texts, chunks)))
+    windows = stage(_windows_left(hashed, copies, min_lines))
+    removed = stage(merged_spans(copies.union(_later_copies(_suspects(texts, windows))), "removed_lines"))
 
     spans = F.col("removed_lines")
     remainder = let(lines, lambda whole: F.transform(gaps_between(spans, F.size(whole)), lambda gap: _part(whole, gap)))
@@ -103,8 +109,27 @@ def _chunks(hashes: Column, min_lines: int, hash_lines: int) -> Column:
     return F.when(F.size(hashes) >= min_lines, let(bounds, between))
 
 
+def _windows_left(hashed: DataFrame, copies: DataFrame, width: int) -> DataFrame:
+    """The line range and fingerprint of each window that does not lie within a single removed chunk.
+
+    One that does is gone already, and cannot be the first of its kind. One that spans two removed chunks can be.
+    """
+    settled = F.struct("start", (F.col("end") - width + 1).alias("end"))
+    settled_starts = copies.groupBy("key").agg(F.sort_array(F.collect_set(settled)).alias("settled"))
+
+    def window(start: Column) -> Column:
+        span = F.struct(start.alias("start"), (start + width).alias("end"))
+        hashes = (F.get("hashes", (start + step).cast("int")) for step in range(width))
+        return F.struct(span.alias("span"), F.xxhash64(*hashes).alias("fingerprint"))
+
+    gaps = gaps_between(or_no_spans("settled"), F.size("hashes") - width + 1)
+    gaps = F.filter(gaps, lambda gap: gap["start"] < gap["end"])
+    starts = F.flatten(F.transform(gaps, lambda gap: F.sequence(gap["start"], gap["end"] - 1)))
+    return join_to_texts(hashed, settled_starts, ["key"], "left").select("key", F.inline(F.transform(starts, window)))
+
+
 def _suspects(texts: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The chunks whose fingerprint occurs more than once, with their bytes."""
+    """The chunks or windows whose fingerprint occurs more than once, with their bytes."""
     repeated = chunks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     wanted = attach(chunks, repeated, ["fingerprint"]).groupBy("key").agg(F.collect_set("span").alias("spans"))
 
@@ -116,7 +141,7 @@ def _suspects(texts: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def _later_copies(suspects: DataFrame) -> DataFrame:
-    """All but the first of each group of chunks with the same bytes."""
-    place = F.struct("key", "start")
-    firsts = suspects.groupBy("content").agg(F.min(place).alias("first_place"))
-    return attach(suspects, firsts, ["content"]).where(place != F.col("first_place")).select("key", "start", "end")
+    """The suspects that start after the first one with the same bytes has ended."""
+    start, end = (F.struct("key", F.col(edge).alias("line")) for edge in ("start", "end"))
+    firsts = suspects.groupBy("content").agg(F.min(end).alias("first_end"))
+    return attach(suspects, firsts, ["content"]).where(start >= F.col("first_end")).select("key", "start", "end")
