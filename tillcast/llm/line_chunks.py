@@ -33,6 +33,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, hash_lines: int
     bytes lies wholly before it by `doc_id` and position, a null id being the least. Those of only white space do not
     count as copies. Null texts stay, as do texts of fewer than `min_lines` lines. A text that loses all its lines
     becomes empty. Rows equal in id and text count as one document and get the same result.
+
+    A run of one line repeated `2 * min_lines` times or more keeps at most its first `min_lines` lines.
     """
     if min_lines < 2 or not 1 <= hash_lines <= 64:
         raise ValueError("min_lines must be at least 2, and hash_lines between 1 and 64")
@@ -83,13 +85,19 @@ def _rolling_hashes(hashes: Column, width: int) -> Column:
 
 
 def _boundaries(rolling: Column, min_lines: int) -> Column:
-    """0, the number of lines, and between them the end of each line whose hash is below all others nearby."""
+    """0, the number of lines, and between them the end of each line whose hash is below all others nearby.
+
+    A run of one repeated line has no such minimum. Where all hashes nearby are equal, every `min_lines`-th line ends
+    a chunk instead.
+    """
     n_lines = F.size(rolling)
 
     def is_boundary(end: Column) -> Column:
+        own = F.get(rolling, end - 1)
         nearby = [F.get(rolling, end - 1 + step) for step in range(1 - min_lines, min_lines) if step]
-        is_minimum = end.between(min_lines, n_lines - min_lines) & (F.get(rolling, end - 1) < F.least(*nearby))
-        return (end == 0) | (end == n_lines) | is_minimum
+        breaks_tie = (end % min_lines == 0) & (own == F.least(*nearby)) & (own == F.greatest(*nearby))
+        is_cut = end.between(min_lines, n_lines - min_lines) & ((own < F.least(*nearby)) | breaks_tie)
+        return (end == 0) | (end == n_lines) | is_cut
 
     return F.filter(F.sequence(F.lit(0), n_lines), is_boundary).cast("array<bigint>")
 
