@@ -11,9 +11,16 @@ from tillcast.llm.licenses import scan_licenses
 MIT_TEXT = max((text for name, text in TEMPLATES if name == "MIT"), key=len)
 
 
-def dice(one: str, other: str) -> float:
-    left, right = (set(pairwise(re.findall(r"[^\W_]+", text.lower()))) for text in (one, other))
-    return 2 * len(left & right) / (len(left) + len(right))
+def bigrams(text: str) -> list[tuple[str, str]]:
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower())))
+
+
+def dice(line: str, template: str) -> float:
+    """The best of the whole line and of all its windows that are as long as the template."""
+    own, wanted = bigrams(line), bigrams(template)
+    windows = (own[start : start + len(wanted)] for start in range(len(own) - len(wanted) + 1))
+    right = set(wanted)
+    return max(2 * len(left & right) / (len(left) + len(right)) for left in map(set, [own, *windows]))
 
 
 def test_every_template_is_recognised_as_its_own_licence(spark):
@@ -22,6 +29,17 @@ def test_every_template_is_recognised_as_its_own_licence(spark):
     assert_rows(scan_licenses(documents(spark, rows)), "doc_id license dice", expected)
 
 
+def test_licences_amid_other_words_are_found_without_their_relatives(spark):
+    cases = [("This project is released under the MIT License.", ["MIT"])]
+    cases += [("Code is licensed under the ISC License, art is released under CC BY 4.0 too.", ["CC-BY-4.0", "ISC"])]
+    cases += [(f"{prose(shift, shift)} released under the MIT License", ["MIT"]) for shift in range(195, 235)]
+    for number, (name, text) in enumerate(TEMPLATES):
+        line = f"{prose(number, 200 + 3 * number)} {text} {prose(-number, 200)}"
+        cases += [(line, [name]), (textwrap.fill(line, 300 if len(text) < 300 else 72), [name])]
+    found = scan_licenses(documents(spark, enumerate(text for text, _ in cases)))
+    assert_rows(found, "doc_id dice licenses", [(n, 1.0, names) for n, (_, names) in enumerate(cases)])
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_the_size_bounds_lose_no_match(spark, min_dice):
     texts = []

@@ -1,11 +1,12 @@
 """Recognising licences by the Dice coefficient of word bigrams, using only Spark's built-in functions.
 
 A licence may be a whole file, a paragraph or one line, so each of these *passages* is compared with the templates.
+It may also stand amid other words, so a template is compared too with each *window* of as many words as it has itself.
 Both sides are normalised alike: lower case, "licence" spelled "license", and nothing but letters and digits.
 
 The threshold bounds the overlap from below, which prunes twice without losing a match. A passage meets only templates
 of about its size. And as a match can lack only a few of a template's bigrams, it holds one of any more than that, the
-template's *clues*. Most text has no clue, and is never cut into words.
+template's *clues*. Most text has no clue, and is never cut into words. Windows are laid only around clues.
 """
 
 import math
@@ -13,11 +14,11 @@ from collections.abc import Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import computed_once, let
-from tillcast.llm.frames import document_key
+from tillcast.llm.frames import document_key, stage
 from tillcast.llm.license_templates import TEMPLATES
 from tillcast.sources.results import result_table
 
@@ -32,11 +33,12 @@ _ROUNDING = 1e-9
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.8
 ) -> DataFrame:
-    """Per row: `doc_id`, the best matching `license` with its `dice`, and the sorted `licenses` of all passages.
+    """Per row: `doc_id`, the best matching `license` with its `dice`, and the sorted `licenses` of all matches.
 
     `templates` are pairs of a licence's name and a text of at least two words. A passage takes the licence of its
-    best template at `min_dice` or more; ties go to the first name. Without a match, as for a null or empty text,
-    `license` is null, `dice` is 0 and `licenses` is empty. Ids may be null or repeated.
+    best template at `min_dice` or more; ties go to the first name. So does a window, unless it overlaps one that
+    matches better, or equally well and is longer. Without a match, as for a null or empty text, `license` is null,
+    `dice` is 0 and `licenses` is empty. Ids may be null or repeated.
     """
     if not 0 < min_dice <= 1:
         raise ValueError(f"min_dice must be above 0 and at most 1: {min_dice}")
@@ -46,15 +48,15 @@ def scan_licenses(
     least_share = min_dice / (2 - min_dice) - _ROUNDING
     text = F.col("text")
     known = result_table(docs.sparkSession, templates, "license string, text string")
-    spelled = known.select(_bigrams(text).alias("hashes"), _words(text).alias("words")).collect()
+    spelled = known.select("license", _bigram_sequence(text).alias("hashes"), _words(text).alias("words")).collect()
     vocabulary = sorted({bigram for template in spelled for bigram in template.hashes})
     clue = _clue_pattern([template.words for template in spelled], least_share)
     known = known.select("license", _bigrams(text).alias("template"))
 
     texts = docs.select(document_key().alias("key"), "text")
+    suspects = stage(texts.where(_normalised(text).rlike(clue)))
     passages = (
-        texts.where(_normalised(text).rlike(clue))
-        .select("key", F.explode(_passages(text)).alias("passage"))
+        suspects.select("key", F.explode(_passages(text)).alias("passage"))
         .where(_normalised(F.col("passage")).rlike(clue))
         .select("key", computed_once(_bigrams(F.col("passage"))).alias("bigrams"))
         .select(
@@ -77,6 +79,8 @@ def scan_licenses(
         .where(F.col("dice") >= min_dice - _ROUNDING)
         .groupBy("key", "size", "familiar")
         .agg(F.min(F.struct((-F.col("dice")).alias("rank"), "license", "dice")).alias("match"))
+        .select("key", "match")
+        .union(_window_matches(suspects, spelled, min_dice, least_share))
         .groupBy("key")
         .agg(F.min("match").alias("best"), F.sort_array(F.collect_set("match.license")).alias("licenses"))
     )
@@ -88,6 +92,74 @@ def scan_licenses(
     )
 
 
+def _window_matches(texts: DataFrame, templates: Sequence[Row], min_dice: float, least_share: float) -> DataFrame:
+    """A `key` and `match` for each window that reaches `min_dice`, and that no overlapping window beats."""
+    rows, all_clues = [], set()
+    for number, (name, hashes, words) in enumerate(templates):
+        hash_of = dict(zip(map(" ".join, pairwise(words)), hashes, strict=True))
+        clues = [hash_of[clue] for clue in _clues(words, least_share)]
+        rows.append((number, name, sorted(set(hashes)), clues, len(hashes)))
+        all_clues.update(clues)
+    layout = "number int, license string, template array<bigint>, clues array<bigint>, width int"
+    known = result_table(texts.sparkSession, rows, layout)
+    vocabulary = sorted({bigram for template in templates for bigram in template.hashes})
+    longest = max([1, *(len(template.hashes) for template in templates)])
+    bigrams, width, n_template = F.col("bigrams"), F.col("width"), F.size("template")
+
+    # A stretch holds the whole of each window that starts in its first half, so no row grows with its document.
+    def stretches(whole: Column) -> Column:
+        def stretch(offset: Column) -> Column:
+            return F.struct(offset.alias("offset"), F.slice(whole, offset + 1, 2 * longest).alias("bigrams"))
+
+        return F.transform(F.sequence(F.lit(0), F.size(whole), F.lit(longest)), stretch)
+
+    familiar = F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)))
+    candidates = (
+        texts.select("key", F.inline(let(_bigram_sequence(F.col("text")), stretches)))
+        .withColumn("familiar", computed_once(familiar))
+        .withColumn("clue", F.explode(F.filter("familiar", lambda bigram: bigram.isin(sorted(all_clues)))))
+        .join(F.broadcast(known.withColumn("clue", F.explode("clues"))), "clue")
+        # A stretch meets a template under each clue that they share, and is compared under the least.
+        .where(F.col("clue") == F.array_min(F.array_intersect("familiar", "clues")))
+        .where(F.size(F.array_intersect("familiar", "template")) >= least_share * n_template)
+    )
+
+    def starts_around(bigram: Column, place: Column) -> Column:
+        first, last = F.greatest(place - width + 1, F.lit(0)), F.least(place, F.size(bigrams) - width)
+        return F.when(F.array_contains("clues", bigram) & (first <= last), F.sequence(first, last))
+
+    def scored(start: Column) -> Column:
+        own = F.array_distinct(F.slice(bigrams, start + 1, width))
+        dice = let(own, lambda own: 2 * F.size(F.array_intersect(own, "template")) / (F.size(own) + n_template))
+        return F.struct((F.col("offset") + start).alias("start"), dice.alias("dice"))
+
+    starts = F.array_distinct(F.flatten(F.filter(F.transform(bigrams, starts_around), lambda own: own.isNotNull())))
+    starts = F.filter(starts, lambda start: start < longest)
+    windows = candidates.select("key", "license", "width", F.inline(F.transform(starts, scored)))
+    return _unbeaten(windows.where(F.col("dice") >= min_dice - _ROUNDING), longest)
+
+
+def _unbeaten(windows: DataFrame, longest: int) -> DataFrame:
+    """Drop each window that overlaps a better one: shifted by a word, a notice also resembles related licences."""
+    start, width, rank = F.col("start"), F.col("width"), (-F.col("dice")).alias("rank")
+    window = F.struct(rank, (-width).alias("brevity"), "license", "dice", "start", (start + width).alias("end"))
+    home = F.floor(start / longest)
+
+    def is_unbeaten(own: Column) -> Column:
+        def beats(other: Column) -> Column:
+            return (other["start"] < own["end"]) & (own["start"] < other["end"]) & (other < own)
+
+        return (F.floor(own["start"] / longest) == F.col("stretch")) & ~F.exists("nearby", beats)
+
+    return (
+        windows.withColumn("stretch", F.explode(F.sequence(home - 1, home + 1)))
+        .groupBy("key", "stretch")
+        .agg(F.collect_set(window).alias("nearby"))
+        .select("key", F.inline(F.filter("nearby", is_unbeaten)))
+        .select("key", F.struct("rank", "license", "dice").alias("match"))
+    )
+
+
 def _passages(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), F.split(text, r"\n[^\p{L}\p{N}\n]*+\n"), F.split(text, "\n")))
 
@@ -101,22 +173,29 @@ def _words(text: Column) -> Column:
 
 
 def _bigrams(text: Column) -> Column:
-    """The distinct hashes of each two consecutive normalised words."""
+    return F.array_distinct(_bigram_sequence(text))
+
+
+def _bigram_sequence(text: Column) -> Column:
+    """The hashes of each two consecutive normalised words."""
 
     def pairs(words: Column) -> Column:
         later = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
         return F.transform(later, lambda word, before: F.xxhash64(F.get(words, before), word))
 
-    return F.array_distinct(let(_words(text), pairs))
+    return let(_words(text), pairs)
+
+
+def _clues(words: Sequence[str], least_share: float) -> list[str]:
+    """Any text with that share of a template's bigrams holds one of these. The longest serve, being the rarest."""
+    bigrams = sorted({" ".join(pair) for pair in pairwise(words)}, key=lambda bigram: (-len(bigram), bigram))
+    n_dispensable = len(bigrams) - math.ceil(least_share * len(bigrams))
+    return bigrams[: n_dispensable + 1]
 
 
 def _clue_pattern(templates: Sequence[Sequence[str]], least_share: float) -> str:
-    """Occurs in any normalised text with that share of a template's bigrams. The longest serve, being the rarest."""
-    clues = set()
-    for words in templates:
-        bigrams = sorted({" ".join(pair) for pair in pairwise(words)}, key=lambda bigram: (-len(bigram), bigram))
-        n_dispensable = len(bigrams) - math.ceil(least_share * len(bigrams))
-        clues.update(bigram[:_MOST_CLUE_CHARACTERS] for bigram in bigrams[: n_dispensable + 1])
+    """Occurs in any normalised text that holds a clue."""
+    clues = {clue[:_MOST_CLUE_CHARACTERS] for words in templates for clue in _clues(words, least_share)}
     return f"(?<![a-z]){_any_of(sorted(clues))}"
 
 
