@@ -1,10 +1,12 @@
 import os
 import random
+import re
 
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.texts import ODD_TEXTS, assert_extras_kept, assert_rows, documents, prose, table
+from tests.llm.texts import ODD_TEXTS, assert_extras_kept, assert_rows, documents, plain, prose, table
+from tillcast.llm import frames
 from tillcast.llm.decontamination import Screening, find_contamination, longest_matches, remove_contaminated
 
 ITEMS = "item_id long, text string"
@@ -29,6 +31,24 @@ def test_overlapping_windows_however_shards_and_portions_fall(spark, screening):
     assert_equals_brute_force(spark, babble(1, 60, 50), babble(2, 12, 9), screening)
 
 
+@pytest.mark.parametrize("screen", [find_contamination, longest_matches])
+def test_no_job_holds_more_than_one_portion(spark, monkeypatch, capsys, screen):
+    rows = [*babble(1, 8, 30), *babble(1, 2, 30), (None, "a b c a b c"), (0, "unseen"), (9, None)]
+    docs, benchmark = table(spark, "doc_id long, text string", rows), table(spark, ITEMS, babble(2, 12, 9))
+    materialize, n_searches = frames.materialize, []
+
+    def counted(planned):
+        planned.explain()
+        n_searches.append(len(re.findall("ArrowEvalPython|MapInArrow", capsys.readouterr().out)))
+        return planned
+
+    monkeypatch.setattr(frames, "materialize", lambda planned: materialize(counted(planned)))
+    in_portions = counted(screen(docs, benchmark, Screening(5, portion_bytes=70)))
+    assert max(n_searches) == 1 and sum(n_searches) > 2
+    columns = "doc_id n_words hit_spans item_ids" if screen is find_contamination else "item_id item_word length"
+    assert_rows(in_portions, columns, plain(screen(docs, benchmark, Screening(5)).select(*columns.split()).collect()))
+
+
 def test_odd_rows_on_both_sides(spark):
     words = QUESTION.split()
     items = [(10, QUESTION), (10, QUESTION), (9, " ".join(words[5:20])), (2, "Été short!"), (None, "no id")]

@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents, with a suffix array over the words of each training shard.
 
-Shards are cut from the documents as they are read, so the corpus is never shuffled. Every suffix of every item is
-binary-searched in every shard. The benchmark travels to the tasks in portions of a checked size, and a larger one
-costs one more pass over the corpus for each further portion.
+Shards are cut from the documents as they are read. Every suffix of every item is binary-searched in every shard. The
+benchmark travels to the tasks in portions, one to a job. With a single portion the corpus is never shuffled. Each
+further one costs a pass over the corpus that stages its hits, and one join brings all those back to the documents.
 
 Words are runs of ASCII letters, digits and any non-ASCII characters, with A-Z lowered.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import let, unused_name
 from tillcast.llm import arrays
 from tillcast.llm.batches import annotate, text_blocks
-from tillcast.llm.frames import SPANS, covered_length, with_fields
+from tillcast.llm.frames import SPANS, covered_length, join_to_texts, stage, with_fields
 from tillcast.llm.suffix_array import matching_ranges, suffix_array
 from tillcast.llm.words import NON_ALPHANUMERIC, Words, split_words
 
@@ -32,8 +32,8 @@ _FINDINGS = f"n_words: bigint, hit_spans: {SPANS}, item_ids: array<string>, long
 class Screening:
     """A window is `window_words` consecutive words of an item, or the whole of a shorter item that has any.
 
-    `shard_bytes` bounds the text under one suffix array, and `portion_bytes` the benchmark text that is held at
-    once. Neither changes the result.
+    `shard_bytes` bounds the text under one suffix array, and `portion_bytes` the benchmark text that one job holds
+    on average, as whole items are dealt to the portions by a hash. Neither changes the result.
     """
 
     window_words: int = 10
@@ -88,18 +88,28 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, screening: Screeni
     A null text has no words, on either side. Each row is judged on its own, so ids may be null or repeated. An
     item with a null id hits words but is not listed.
     """
-    row = unused_name(docs, "_row")
-    carried, found = docs.select(F.struct("*").alias(row), "text"), []
-    for items in _portions(benchmark, screening):
-        search = partial(_screen_shard, items=items, window=screening.window_words)
-        found.append(f"portion_{len(found)}")
-        findings = F.struct("n_words", "hit_spans", "item_ids", "longest_match")
-        carried = annotate(carried, search, _FINDINGS, screening.shard_bytes).withColumn(found[-1], findings)
+    *earlier, last = _portions(benchmark, screening)
+    screened, found = _screened(docs.select(F.struct("*").alias("row"), "text"), last, screening), F.array("findings")
+    if earlier:
+        # Findings depend on the text alone, so its digest serves as the key whatever the ids are.
+        key = F.unhex(F.sha2(F.make_valid_utf8("text"), 256))
+        passes = (_screened(docs.select("text"), portion, screening) for portion in earlier)
+        hits = [stage(own.where(F.size("hit_spans") > 0).select(key.alias("key"), "findings")) for own in passes]
+        merged = stage(reduce(DataFrame.union, hits).groupBy("key").agg(F.collect_set("findings").alias("earlier")))
+        screened = join_to_texts(screened.select("row", "findings", key.alias("key")), merged, ["key"], "left")
+        found = F.coalesce(F.concat("earlier", found), found)
     portions = unused_name(docs, "_portions")
-    docs = carried.select(f"{row}.*", F.array(*found).alias(portions))
+    docs = screened.select("row.*", found.alias(portions))
     return with_fields(docs, _combined(F.col(portions))).drop(portions).withColumn("n_hit", covered_length("hit_spans"))
 
 
+def _screened(texts: DataFrame, portion: DataFrame, screening: Screening) -> DataFrame:
+    """Add each text's `findings` in one portion of the benchmark."""
+    search = partial(_screen_shard, items=_collected(portion), window=screening.window_words)
+    findings = F.struct("n_words", "hit_spans", "item_ids", "longest_match")
+    return annotate(texts, search, _FINDINGS, screening.shard_bytes).withColumn("findings", findings)
+
+
 def _combined(portions: Column) -> Column:
     """The findings of all portions as one. With starts and ends each sorted, a start beyond an end shows a gap."""
     spans = F.flatten(portions["hit_spans"])
@@ -133,20 +143,24 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, screening: Screening
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     layout = "item_id string, item_word long, length long, doc_id long, doc_word long"
-    searches = (partial(_longest_in_task, items, screening.shard_bytes) for items in _portions(benchmark, screening))
-    matches = reduce(DataFrame.union, [texts.mapInArrow(search, layout) for search in searches])
+    portions = map(_collected, _portions(benchmark, screening))
+    searches = (partial(_longest_in_task, items, screening.shard_bytes) for items in portions)
+    matches = reduce(DataFrame.union, [stage(texts.mapInArrow(search, layout)) for search in searches])
     best = F.max(F.struct("length", "doc_id", "doc_word")).alias("best")
     return matches.groupBy("item_id", "item_word").agg(best).select("item_id", "item_word", "best.*")
 
 
-def _portions(benchmark: DataFrame, screening: Screening) -> Iterator[_Items]:
+def _portions(benchmark: DataFrame, screening: Screening) -> list[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
     n_portions = n_bytes // screening.portion_bytes + 1
-    for portion in range(n_portions):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_portions)) == portion).toArrow()
-        rows = rows.sort_by([("item_id", "ascending"), ("text", "ascending")], null_placement="at_start")
-        yield _Items(rows["item_id"].combine_chunks(), split_words(rows["text"], NON_ALPHANUMERIC))
+    dealt_to = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_portions))
+    return [items.where(dealt_to == portion) for portion in range(n_portions)]
+
+
+def _collected(portion: DataFrame) -> _Items:
+    rows = portion.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")], null_placement="at_start")
+    return _Items(rows["item_id"].combine_chunks(), split_words(rows["text"], NON_ALPHANUMERIC))
 
 
 def _screen_shard(texts: pa.Array, items: _Items, window: int) -> pa.StructArray:
