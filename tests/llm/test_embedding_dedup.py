@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.texts import WORKING_NAMES, assert_rows, table
-from tillcast.llm import proximity_graph, vector_shards
+from tillcast.llm import embedding_dedup, proximity_graph, vector_shards
 from tillcast.llm.embedding_dedup import GraphSearch, near_duplicate_vectors
 
 LAYOUT = "vec_id long, embedding array<float>, label int"
@@ -90,6 +90,19 @@ def test_a_search_that_fails_its_audit_is_widened_or_refused(spark):
     assert search(spark, vectors, labels, GraphSearch(**narrow)).audited_recall[0] >= 0.9
 
 
+def test_the_audit_grows_until_it_meets_rare_links(spark, monkeypatch):
+    nothing = table(spark, "point long, vec_id long, n_found long, root long", [])
+    monkeypatch.setattr(embedding_dedup, "_search_clusters", lambda *_: nothing)
+    vectors = clustered([1] * 60 + [2], 0.05)
+    with pytest.raises(RuntimeError, match="audited recall is only 0.000"):
+        search(spark, vectors, np.zeros(len(vectors), int), GraphSearch(audit_size=12, max_attempts=1))
+
+
+def test_no_recall_is_claimed_without_any_link(spark):
+    found = search(spark, clustered([1] * 20, 0), np.zeros(20, int), GraphSearch(audit_size=10))
+    assert found.kept.all() and found.audited_recall.isna().all()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf]]
     lonely = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]

@@ -3,7 +3,8 @@
 1. Equal vectors become one *point*, and each label's points are divided into overlapping clusters.
 2. A graph is built on each cluster shard, and a point's adjacency lists from all its shards are united.
 3. Every point searches its clusters from their medoids, and what it finds is verified in double precision.
-4. Recall is audited against brute force on a sample. If it falls short, the search is repeated with more overlap.
+4. Recall is audited against brute force on a sample, which grows until enough of its points have links. If recall
+   falls short, the search is repeated with more overlap.
 
 A dense clump that no clustering can divide is cut into several shards, and each of its points searches them all.
 Links are counted where they are found, so pairs are never shuffled. Clusters and graphs only guide the search, and are
@@ -17,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillcast.llm import arrays, proximity_graph
@@ -25,10 +26,12 @@ from tillcast.llm.batches import map_groups, numbers
 from tillcast.llm.components import connected_components
 from tillcast.llm.frames import attach, stage, tile_number
 from tillcast.llm.vector_shards import byte_code, coarse_vectors, overlapping_cells, unit_vectors
+from tillcast.sources.results import result_table
 
 # The search works in single precision and follows nodes this far outside the range, so that it can cross small gaps.
 _RANGE_SLACK = 0.03
 _ROWS_PER_AUDIT_STEP = 2048
+_LINK_COUNTS = "point long, vec_id long, n_expected long"
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,8 @@ class GraphSearch:
     """Vectors of one label link at a cosine of `min_cosine` or more.
 
     Clusters hold about `cluster_size` points, and a point lies in `overlap` of them. `degree` and `alpha` govern the
-    pruning, and `beam` the greedy search. The audit compares `audit_size` sampled points with all others.
+    pruning, and `beam` the greedy search. The audit compares blocks of `audit_size` sampled points with all others,
+    until `audit_linked` of them have a link or no point is left. So the rarer links are, the more it costs.
     """
 
     min_cosine: float = 0.93
@@ -49,6 +53,7 @@ class GraphSearch:
     min_recall: float = 0.9
     max_attempts: int = 3
     seed: int = 42
+    audit_linked: int = 100
 
 
 def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> DataFrame:
@@ -59,6 +64,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
     null, or its vector is empty or zero or has a null or non-finite component. Vectors of different lengths never
     link. Repeated rows link with each other, and rows that share an id share their component.
 
+    `audited_recall` is null if there was nothing to recall: brute force found no link between unequal vectors at all.
     Raises RuntimeError if the audited recall stays below `min_recall` after `max_attempts`.
     """
     vector = F.col("embedding")
@@ -85,18 +91,18 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
-def _search_until_recalled(points: DataFrame, search: GraphSearch) -> tuple[DataFrame, float]:
-    expected = _exact_link_counts(points, search)
+def _search_until_recalled(points: DataFrame, search: GraphSearch) -> tuple[DataFrame, float | None]:
+    expected = _audit_sample(points, search)
     for _ in range(search.max_attempts):
         found = _search_clusters(points, search)
         # Every link that was found is a true one, so counts are enough to tell the share that was found.
         shares = _with_link_counts(points, found).join(expected, ["point", "vec_id"])
-        recall = shares.agg(F.coalesce(F.avg(F.col("n_found") / F.col("n_expected")), F.lit(1.0))).first()[0]
-        if recall >= search.min_recall:
+        recall = shares.agg(F.avg(F.col("n_found") / F.col("n_expected"))).first()[0]
+        if recall is None or recall >= search.min_recall:
             return found, recall
         search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
     raise RuntimeError(f"the audited recall is only {recall:.3f}; raise cluster_size, overlap or max_attempts")
@@ -187,10 +193,21 @@ def _met_earlier(earlier_cells: pa.ListArray) -> np.ndarray:
     return membership @ membership.T > 0
 
 
-def _exact_link_counts(points: DataFrame, search: GraphSearch) -> DataFrame:
-    """`n_expected`, the rows of other points in range, for those of a bounded sample of points that have any."""
-    points = points.drop("proof", "code")
-    sample = points.orderBy("point").limit(search.audit_size).toArrow()
+def _audit_sample(points: DataFrame, search: GraphSearch) -> DataFrame:
+    """The exact link counts of `audit_linked` or more points that have links, or else of all such points."""
+    remaining = points = points.drop("proof", "code")
+    linked: list[Row] = []
+    while len(block := remaining.orderBy("point", "vec_id").limit(search.audit_size).toArrow()):
+        linked += _exact_link_counts(points, block, search).collect()
+        if len(linked) >= search.audit_linked or len(block) < search.audit_size:
+            break
+        last = (F.lit(block[name][-1].as_py()).cast("long").alias(name) for name in ("point", "vec_id"))
+        remaining = points.where(F.struct("point", "vec_id") > F.struct(*last))
+    return result_table(points.sparkSession, linked, _LINK_COUNTS)
+
+
+def _exact_link_counts(points: DataFrame, sample: pa.Table, search: GraphSearch) -> DataFrame:
+    """`n_expected`, the rows of other points in range, for those points of a sample that have any."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(sample), np.int64)
@@ -206,5 +223,5 @@ def _exact_link_counts(points: DataFrame, search: GraphSearch) -> DataFrame:
         counted = sample.select(["point", "vec_id"]).append_column("n_expected", pa.array(counts))
         yield from counted.filter(counts > 0).to_batches()
 
-    partial_counts = points.mapInArrow(compare, "point long, vec_id long, n_expected long")
-    return stage(partial_counts.groupBy("point", "vec_id").agg(F.sum("n_expected").alias("n_expected")))
+    partial_counts = points.mapInArrow(compare, _LINK_COUNTS)
+    return partial_counts.groupBy("point", "vec_id").agg(F.sum("n_expected").alias("n_expected"))
