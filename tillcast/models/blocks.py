@@ -1,144 +1,250 @@
-"""Training examples as a DataFrame of packed blocks, over which boosting makes its many passes.
+"""Training examples as packed blocks, over which boosting makes its many passes.
 
-A row holds some thousand binned examples of one `group`, that is, of one model. A pass adds them up within each task
-and returns only totals, whose number depends on the settings and not on the data.
+A block holds some ten thousand binned examples of one `group`, that is, of one model. A pass adds them up within each
+task, a block at a time, and returns only totals, whose number depends on the settings and not on the data.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import summed
-from tillcast.models.ensemble import input_array, to_bins
-from tillcast.models.examples import LABEL, weight_of
+from tillcast.models.ensemble import columns_to_bins
+from tillcast.models.examples import LABEL, as_number, weight_of
 from tillcast.models.trees import Tree
 from tillcast.scratch import checkpoint
 
-_BLOCKS = "group long, bins binary, residuals binary, weights binary, keys binary"
-# Every pass applies the trees since the last checkpoint anew, and a checkpoint rewrites all blocks.
-_TREES_PER_CHECKPOINT = 8
-_MOST_TASKS_TO_COLLECT_FROM = 32
+# A task holds all its examples only while it sorts them, in packed form.
+MOST_EXAMPLES_PER_TASK = 4_000_000
+_BLOCKS = "task int, group long, bin_type string, bins binary, labels binary, weights binary, keys binary"
+# Enough to outweigh the cost of a NumPy call, and few enough to stay in the processor's cache.
+_EXAMPLES_PER_BLOCK = 65_000
+_EXAMPLES_PER_DEAL = 250_000
+# Every pass applies the trees since the last update anew, and an update rewrites all cached blocks.
+_TREES_PER_UPDATE = 6
+_UPDATES_PER_CHECKPOINT = 10
+_MOST_TASKS_TO_COLLECT_FROM = 64
+_MOST_SLOTS_IN_A_TABLE = 500_000
 
 
 class Block(NamedTuple):
-    """`bins` has a row for each input. `keys` are hashes of the examples' content, by which samples are drawn."""
+    """`bins` has a row for each input. The residuals are what the `pending` trees leave of the `targets`.
+
+    Without `weights` every example counts once. `keys` are hashes of the examples' content, by which samples are drawn.
+    """
 
     group: int
     bins: np.ndarray
-    residuals: np.ndarray
-    weights: np.ndarray
-    keys: np.ndarray
+    targets: np.ndarray
+    weights: np.ndarray | None
+    keys: np.ndarray | None
+    pending: Sequence[Tree] = ()
+
+    @classmethod
+    def from_row(cls, group: int, bin_type: str, *buffers: bytes | None) -> Block:
+        typed = zip(buffers, (bin_type, float, float, np.uint64), strict=True)
+        bins, targets, weights, keys = (None if own is None else np.frombuffer(own, kind) for own, kind in typed)
+        return cls(group, bins.reshape(-1, len(targets)), targets, weights, keys)
+
+    @classmethod
+    def joined(cls, blocks: Sequence[Block]) -> Block:
+        arrays = zip(*((own.bins, own.targets, own.all_weights(), own.keys) for own in blocks), strict=True)
+        return cls(blocks[0].group, *(np.concatenate(parts, axis=-1) for parts in arrays))
+
+    def as_row(self, task: int) -> pa.RecordBatch:
+        arrays = self.bins, self.targets, None if (self.all_weights() == 1).all() else self.weights, self.keys
+        buffers = (pa.array([None if own is None else own.tobytes()], pa.binary()) for own in arrays)
+        columns = [pa.array([task], pa.int32()), pa.array([self.group]), pa.array([self.bins.dtype.name]), *buffers]
+        return pa.record_batch(columns, [column.split()[0] for column in _BLOCKS.split(",")])
+
+    def take(self, places: np.ndarray) -> Block:
+        arrays = self.bins, self.targets, self.weights, self.keys
+        return Block(self.group, *(None if own is None else own.take(places, axis=-1) for own in arrays), self.pending)
 
-    def as_row(self) -> pa.RecordBatch:
-        return pa.record_batch([[self.group], *([values.tobytes()] for values in self[1:])], list(self._fields))
+    def all_weights(self) -> np.ndarray:
+        return np.broadcast_to(1.0, len(self.targets)) if self.weights is None else self.weights
+
+    def weighted(self, values: np.ndarray) -> np.ndarray:
+        return values if self.weights is None else values * self.weights
+
+    def residuals(self) -> np.ndarray:
+        residuals = self.targets
+        for tree in self.pending:
+            values = tree.values_of(self.bins)
+            residuals = np.subtract(residuals, values, out=values)
+        return residuals
 
     def is_drawn(self, share: float, seed: int, draw_no: int) -> np.ndarray:
         """Picks a share of the examples by their content, so that a task that is run again picks the same."""
         if share in (0, 1):
-            return np.full(len(self.keys), share == 1)
+            return np.full(len(self.targets), share == 1)
         multiplier, offset = np.random.default_rng([seed, draw_no]).integers(2**64, size=2, dtype=np.uint64)
-        return self.keys * (multiplier | np.uint64(1)) + offset < share * 2.0**64
+        return self.keys * (multiplier | np.uint64(1)) + offset < np.uint64(share * 2.0**64)
 
 
 class Totals(NamedTuple):
-    """The summed amounts and weights of the slots that have any weight."""
+    """Amounts and weights by slot."""
 
     slots: np.ndarray
     amounts: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def of(cls, slots: np.ndarray, amounts: np.ndarray, weights: np.ndarray) -> Totals:
-        distinct, places = np.unique(slots, return_inverse=True)
-        return cls(distinct, *(np.bincount(places, values).astype(float) for values in (amounts, weights)))
-
-    def plus(self, other: Totals) -> Totals:
-        return Totals.of(*map(np.concatenate, zip(self, other, strict=True)))
+    def of(cls, parts: Iterable[Totals]) -> Totals:
+        """The sums of the slots that have any weight, in order. Slots that lie close together need no sorting."""
+        slots, amounts, weights = map(np.concatenate, zip(*parts, strict=True))
+        if len(slots) and (last := slots.max()) - (first := slots.min()) < _MOST_SLOTS_IN_A_TABLE:
+            distinct, places = np.arange(first, last + 1), slots - first
+        else:
+            distinct, places = np.unique(slots, return_inverse=True)
+        amounts, weights = (np.bincount(places, values) for values in (amounts, weights))
+        filled = np.flatnonzero(weights != 0)
+        return cls(distinct[filled], amounts[filled], weights[filled])
+
+
+def _summed_by_group(parts: Iterable[tuple[int, tuple]]) -> list[tuple[int, tuple]]:
+    """Each group's `Totals` as a plain tuple, which is far cheaper to send than an object with its class."""
+    waiting, n_new = defaultdict(list), defaultdict(int)
+    for group, part in parts:
+        if n_slots := len(part[0]):
+            waiting[group].append(part)
+            n_new[group] += n_slots
+            if n_new[group] > _MOST_SLOTS_IN_A_TABLE:
+                waiting[group], n_new[group] = [Totals.of(waiting[group])], 0
+    return [(group, tuple(Totals.of(own))) for group, own in waiting.items()]
 
 
 def by_group(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
     """The rows of each `group`."""
-    rows = rows.sort_by("group")
-    groups, firsts, sizes = np.unique(rows["group"].to_numpy(), return_index=True, return_counts=True)
-    return zip(groups.tolist(), map(rows.slice, firsts, sizes), strict=True)
+    groups, sizes = np.unique(rows["group"].to_numpy(), return_counts=True)
+    rows = rows.sort_by("group") if len(groups) > 1 else rows
+    return zip(groups.tolist(), map(rows.slice, sizes.cumsum() - sizes, sizes), strict=True)
+
+
+def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The batches as tables that each end with the batch that brings them to `n_rows`."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += len(batch)
+        if size >= n_rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if size:
+        yield pa.Table.from_batches(waiting)
+
+
+def _sorted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Order a task's examples by their content, so that not even the rounding of sums depends on how they came."""
+    pieces = defaultdict(list)
+    for batch in batches:
+        for task, *row in zip(*batch.columns, strict=True):
+            piece = Block.from_row(*(value.as_py() for value in row))
+            pieces[task.as_py(), piece.group].append(piece)
+    for task, group in sorted(pieces):
+        whole = Block.joined(pieces.pop((task, group)))
+        order = whole.keys.argsort()
+        for first in range(0, len(order), _EXAMPLES_PER_BLOCK):
+            yield whole.take(order[first : first + _EXAMPLES_PER_BLOCK]).as_row(task)
 
 
 def pack_blocks(
-    examples: DataFrame, inputs: Sequence[str], group: Column, edges: Mapping[int, list], n_tasks: int
+    examples: DataFrame,
+    inputs: Sequence[str],
+    group: Column,
+    edges: Mapping[int, list],
+    n_rows: Mapping[int, int],
+    n_tasks: int,
 ) -> DataFrame:
-    """Bin the examples under their group's edges. A task gets an even share, from as few groups as possible."""
-    values, label = input_array(inputs), F.col(LABEL).cast("double")
+    """Bin the examples under their group's edges. A task gets an even share, from as few groups as possible.
+
+    The examples are packed where they are read, so the shuffle moves a few large rows instead of one per example.
+    """
+    values, label = [as_number(name) for name in inputs], F.col(LABEL).cast("double")
     # Single precision keeps the last bits of a mean price from changing what is drawn.
-    key = F.xxhash64(group, values.cast("array<float>"), label.cast("float"))
-    rows = examples.select(group, values, label, weight_of(examples).cast("double"), key)
-    rows = rows.toDF("group", "inputs", "label", "weight", "key")
+    key = F.xxhash64(group, *(value.cast("float") for value in (*values, label)))
+    rows = examples.select(group, key, weight_of(examples).cast("double"), label, *values)
+    rows = rows.toDF("group", "key", "weight", "label", *(f"input_{number}" for number in range(len(inputs))))
+    groups, rows_per_task = sorted(n_rows), sum(n_rows.values()) / n_tasks
+    n_before = dict(zip(groups, accumulate(map(n_rows.get, groups), initial=0), strict=False))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, own in by_group(batch):
-                others = (own[name].to_numpy() for name in ("label", "weight", "key"))
-                yield Block(number, to_bins(own["inputs"], edges[number]), *others).as_row()
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, own in chain.from_iterable(map(by_group, gathered(batches, _EXAMPLES_PER_DEAL))):
+            keys, weights, labels, *columns = (column.to_numpy() for column in own.columns[1:])
+            block = Block(number, columns_to_bins(columns, edges[number]), labels, weights, keys.view(np.uint64))
+            ranks = n_before[number] + block.keys / 2.0**64 * n_rows[number]
+            tasks = np.minimum(ranks / rows_per_task, n_tasks - 1).astype(np.min_scalar_type(n_tasks))
+            shares = np.split(tasks.argsort(kind="stable"), np.bincount(tasks).cumsum())
+            yield from (block.take(places).as_row(task) for task, places in enumerate(shares) if len(places))
 
-    laid_out = rows.repartitionByRange(n_tasks, "group", "key").sortWithinPartitions("group", "key")
-    return checkpoint(laid_out.mapInArrow(pack, _BLOCKS))
+    dealt = rows.mapInArrow(deal, _BLOCKS).repartitionById(n_tasks, "task")
+    return checkpoint(dealt.mapInArrow(_sorted_blocks, _BLOCKS).drop("task"))
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], pending: Mapping[int, list[Tree]]) -> Iterator[Block]:
-    for batch in batches:
-        for group, *buffers in zip(*batch.columns, strict=True):
-            types = ("u2", float, float, np.uint64)
-            bins, residuals, weights, keys = map(np.frombuffer, (own.as_buffer() for own in buffers), types)
-            bins = bins.reshape(-1, len(keys))
-            for tree in pending.get(group.as_py(), ()):
-                residuals = residuals - tree.values_of(bins)
-            yield Block(group.as_py(), bins, residuals, weights, keys)
+def _with_pending(stored: tuple, pending: Mapping[int, Sequence[Tree]]) -> Block:
+    block = Block(*stored)
+    return block._replace(pending=pending.get(block.group, ()))
 
 
 class Residuals:
     """The blocks during one fit, with what the trees so far leave of each label.
 
-    Lost blocks are read again from the last checkpoint in the shared folder.
+    They are cached as an RDD of plain tuples, which stream to Python as they are; a DataFrame would convert and copy a
+    task's whole share in every pass. Lost blocks are worked out again from the last checkpoint in the shared folder.
     """
 
-    def __init__(self, blocks: DataFrame, n_tasks: int) -> None:
-        self._blocks, self._n_tasks = blocks.persist(), n_tasks
-        self._pending: dict[int, list[Tree]] = defaultdict(list)
+    def __init__(self, blocks: DataFrame, n_tasks: int, draws_samples: bool = True) -> None:
+        rows = blocks if draws_samples else blocks.withColumn("keys", F.lit(None).cast("binary"))
+        self._blocks = rows.rdd.map(lambda row: tuple(Block.from_row(*row))).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._n_tasks, self._n_updates = n_tasks, 0
+        self._pending: dict[int, list[Tree]] = {}
+        self._superseded: list[RDD] = []
 
     def subtract(self, trees: Mapping[int, Tree]) -> None:
         """Take each group's tree off its residuals."""
-        pending = self._pending
-        for group, tree in trees.items():
-            pending[group].append(tree)
-        if max(map(len, pending.values())) >= _TREES_PER_CHECKPOINT:
-            updated = self._blocks.mapInArrow(lambda batches: map(Block.as_row, _unpacked(batches, pending)), _BLOCKS)
-            previous, self._blocks, self._pending = self._blocks, checkpoint(updated).persist(), defaultdict(list)
-            previous.unpersist()
+        pending = self._pending | {group: [*self._pending.get(group, ()), tree] for group, tree in trees.items()}
+        if max(map(len, pending.values())) < _TREES_PER_UPDATE:
+            self._pending = pending
+            return
+
+        def updated(stored: tuple) -> tuple:
+            block = _with_pending(stored, pending)
+            return tuple(block._replace(targets=block.residuals(), pending=()))
+
+        self._superseded.append(self._blocks)
+        self._blocks, self._pending = self._blocks.map(updated).persist(StorageLevel.MEMORY_AND_DISK_DESER), {}
+        self._n_updates += 1
+        if self._n_updates % _UPDATES_PER_CHECKPOINT == 0:
+            self._blocks.checkpoint()
 
     def add_up(self, measures: Mapping[int, Callable[[Block], Totals]]) -> dict[int, Totals]:
         """In one pass, the totals of each group's measure over its blocks. A group without any is left out."""
         pending = self._pending
 
-        def add_up_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals: dict[int, Totals] = {}
-            for block in _unpacked(batches, pending):
-                if block.group in measures:
-                    own = measures[block.group](block)
-                    totals[block.group] = totals[block.group].plus(own) if block.group in totals else own
-            for group, total in totals.items():
-                yield pa.record_batch({"group": np.full(len(total.slots), group), **total._asdict()})
+        def add_up_task(stored: Iterable[tuple]) -> Iterator[list[tuple[int, tuple]]]:
+            blocks = (_with_pending(own, pending) for own in stored)
+            yield _summed_by_group((own.group, measures[own.group](own)) for own in blocks if own.group in measures)
 
-        rows = self._blocks.mapInArrow(add_up_task, "group long, slots long, amounts double, weights double")
+        by_task = self._blocks.mapPartitions(add_up_task)
         if self._n_tasks > _MOST_TASKS_TO_COLLECT_FROM:
-            rows = rows.groupBy("group", "slots").agg(*summed(["amounts", "weights"]))
-        groups = by_group(rows.toArrow())
-        return {group: Totals.of(*(own[name].to_numpy() for name in Totals._fields)) for group, own in groups}
+            totals = by_task.treeReduce(lambda some, others: _summed_by_group(some + others))
+        else:
+            totals = _summed_by_group(chain.from_iterable(by_task.collect()))
+        self._release_superseded()
+        return {group: Totals(*own) for group, own in totals}
 
     def close(self) -> None:
+        self._release_superseded()
         self._blocks.unpersist()
+
+    def _release_superseded(self) -> None:
+        while self._superseded:
+            self._superseded.pop().unpersist()

@@ -7,7 +7,8 @@ groups, such as shops, grow their own trees in the same passes, so the number of
 import logging
 from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -15,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.models.binning import bin_edges
-from tillcast.models.blocks import Block, Residuals, Totals, pack_blocks
+from tillcast.models.blocks import MOST_EXAMPLES_PER_TASK, Block, Residuals, Totals, pack_blocks
 from tillcast.models.ensemble import Ensemble
 from tillcast.models.examples import LABEL, WEIGHT, input_names, weight_of
 from tillcast.models.losses import Distribution, Loss, loss_for
 from tillcast.models.settings import STANDARD, BoostingSettings
 from tillcast.models.trees import Tree, TreeGrower
-from tillcast.operators.joins import tasks_for_many_passes
+from tillcast.operators.joins import tasks_in_full_waves
 
 log = logging.getLogger(__name__)
 
@@ -58,42 +59,47 @@ class TrainingSet:
         n_examples = {size["_group"]: size.n for size in sizes}
         mean_label = sum(size.sum for size in sizes) / sum(n_examples.values())
         edges = dict(bin_edges(examples, inputs, max_bins, by=["_group"]).collect())
-        n_tasks = tasks_for_many_passes(examples.sparkSession, sum(size.rows for size in sizes))
-        blocks = pack_blocks(examples, inputs, F.col("_group").cast("long"), edges, n_tasks)
+        n_rows = {size["_group"]: size.rows for size in sizes}
+        n_tasks = tasks_in_full_waves(examples.sparkSession, sum(n_rows.values()), MOST_EXAMPLES_PER_TASK)
+        blocks = pack_blocks(examples, inputs, F.col("_group").cast("long"), edges, n_rows, n_tasks)
         return cls(inputs, max_bins, edges, n_examples, mean_label, blocks, n_tasks)
 
 
 def _roles(block: Block, settings: BoostingSettings, tree_no: int) -> np.ndarray:
     held_out = block.is_drawn(settings.validation_fraction if settings.n_iter_no_change else 0, settings.seed, 0)
     sampled = block.is_drawn(settings.subsample, settings.seed, tree_no)
-    return np.where(held_out, _HELD_OUT, np.where(sampled, _SAMPLED, _NOT_SAMPLED))
+    return np.maximum(held_out * np.uint8(_HELD_OUT), ~sampled * np.uint8(_NOT_SAMPLED))
 
 
 def _histogram(
-    settings: BoostingSettings, tree_no: int, loss: Loss, draft: Tree, open_leaves: list[int], block: Block
+    settings: BoostingSettings, tree_no: int, loss: Loss, draft: Tree, measured: list[int], block: Block
 ) -> Totals:
-    """The sampled examples' gradients and weights by open leaf, input and bin."""
-    n_open, n_bins = len(open_leaves), settings.max_bins
-    place_of = np.full(len(draft.cuts), n_open)
-    place_of[open_leaves] = np.arange(n_open)
-    first_slots = place_of[draft.leaves_of(block.bins)] * n_bins
-    weights = block.weights * (_roles(block, settings, tree_no) == _SAMPLED)
-    amounts = loss.gradient(block.residuals) * weights, weights
-    histogram = np.empty((2, n_open + 1, len(block.bins), n_bins))
-    for number, bins in enumerate(block.bins):
-        sums = [np.bincount(first_slots + bins, own, (n_open + 1) * n_bins) for own in amounts]
-        histogram[:, :, number] = np.reshape(sums, (2, -1, n_bins))
-    histogram = histogram[:, :n_open].reshape(2, -1)
-    filled = np.flatnonzero(histogram[1])
-    return Totals(filled, *histogram[:, filled])
+    """The sampled examples' gradients and weights by measured leaf, input and bin."""
+    n_leaves, n_bins, leaves = len(measured), settings.max_bins, draft.leaves_of(block.bins)
+    wanted = reduce(or_, (leaves == leaf for leaf in measured)) & (_roles(block, settings, tree_no) == _SAMPLED)
+    if not wanted.all():
+        places = np.flatnonzero(wanted)
+        block, leaves = block.take(places), leaves.take(places)
+    first_slot_of = np.zeros(len(draft.cuts), np.min_scalar_type(n_leaves * n_bins - 1))
+    first_slot_of[measured] = np.arange(n_leaves) * n_bins
+    first_slots = first_slot_of.take(leaves) if n_leaves > 1 else 0
+    # As the two parts of a complex number, gradients and weights are added up in a single sweep.
+    amounts = np.empty(len(leaves), complex)
+    amounts.real, amounts.imag = block.weighted(loss.gradient(block.residuals())), block.all_weights()
+    histogram = np.zeros((len(block.bins), n_leaves, n_bins), complex)
+    for sums, bins in zip(histogram, block.bins, strict=True):
+        np.add.at(sums.ravel(), (first_slots + bins).astype(np.intp), amounts)
+    histogram = histogram.swapaxes(0, 1).ravel()
+    filled = np.flatnonzero(histogram.imag != 0)
+    return Totals(filled, histogram.real[filled], histogram.imag[filled])
 
 
 def _residual_bands(settings: BoostingSettings, tree_no: int, tree: Tree, block: Block) -> Totals:
     """The residuals and weights by narrow band of residuals, leaf and role."""
-    residuals = block.residuals
-    bands = np.floor(np.sign(residuals) * np.log1p(abs(residuals)) / settings.quantile_precision).astype(np.int64)
+    residuals = block.residuals()
+    bands = np.floor(np.copysign(np.log1p(abs(residuals)), residuals) / settings.quantile_precision).astype(np.int64)
     slots = (bands * len(tree.cuts) + tree.leaves_of(block.bins)) * len(_ROLES) + _roles(block, settings, tree_no)
-    return Totals.of(slots, residuals * block.weights, block.weights)
+    return Totals(slots, block.weighted(residuals), block.all_weights())
 
 
 class _Summary(NamedTuple):
@@ -168,7 +174,7 @@ def _grow_trees(residuals: Residuals, fits: dict[int, _Fit], tree_no: int, shape
             {g: partial(_histogram, fits[g].settings, tree_no, fits[g].loss, *growers[g].draft()) for g in growing}
         )
         for group, totals in histograms.items():
-            histogram = np.zeros((2, len(growers[group].open), *shape))
+            histogram = np.zeros((2, len(growers[group].measured), *shape))
             histogram.reshape(2, -1)[:, totals.slots] = totals.amounts, totals.weights
             growers[group].take(histogram)
         growing = [group for group in histograms if growers[group].open]
@@ -182,7 +188,8 @@ def boost(training: TrainingSet, settings: BoostingSettings) -> dict[int, Ensemb
     log.info("fitting %d examples on %s with %s", sum(training.n_examples.values()), training.inputs, settings)
     # Under squared error, the histograms already give each leaf's best constant.
     needs_bands = settings.loss != "squared_error" or settings.n_iter_no_change
-    with closing(Residuals(training.blocks, training.n_tasks)) as residuals:
+    draws_samples = settings.subsample < 1 or settings.n_iter_no_change is not None
+    with closing(Residuals(training.blocks, training.n_tasks, draws_samples)) as residuals:
         fits = active = _start_fits(residuals, training, settings)
         for tree_no in range(1, settings.n_estimators + 1):
             trees = _grow_trees(residuals, active, tree_no, (len(training.inputs), settings.max_bins))

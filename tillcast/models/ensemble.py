@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -24,10 +24,15 @@ def input_array(inputs: Sequence[str]) -> Column:
     return F.array(*map(as_number, inputs))
 
 
+def columns_to_bins(columns: Iterable[np.ndarray], edges: Sequence[Sequence[float]]) -> np.ndarray:
+    """The bins of each input's values, with a row for each input, in single bytes where those suffice."""
+    bins = [np.searchsorted(own, column, "right") for own, column in zip(edges, columns, strict=True)]
+    return np.array(bins, np.min_scalar_type(max(map(len, edges))))
+
+
 def to_bins(rows: pa.ListArray, edges: Sequence[Sequence[float]]) -> np.ndarray:
     """The bins of some `input_array` values, with a row for each input."""
-    values = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(edges))
-    return np.array([np.searchsorted(own, column, "right") for own, column in zip(edges, values.T, strict=True)], "u2")
+    return columns_to_bins(rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(edges)).T, edges)
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,8 @@ TIE_TOLERANCE = 1e-9
 # A gain per example that is no more than the noise of floating-point sums.
 _NEGLIGIBLE_GAIN = 1e-20
 _MOST_NODES_PER_HISTOGRAM = 512
+# While node numbers fit in a byte, testing all examples at every split is faster than following each one's path.
+_MOST_NODES_TO_TEST_ALL = 256
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,8 @@ class Tree(NamedTuple):
     def leaves_of(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of each example. `bins` has a row for each input."""
         n_examples = bins.shape[1]
+        if len(self.cuts) <= _MOST_NODES_TO_TEST_ALL:
+            return self._leaves_below(0, bins) if self.depth else np.zeros(n_examples, np.uint8)
         starts, cuts, lefts = np.array(self.inputs) * n_examples, np.array(self.cuts), np.array(self.lefts)
         nodes, examples = np.zeros(n_examples, np.intp), np.arange(n_examples)
         for _ in range(self.depth):
@@ -65,7 +69,16 @@ class Tree(NamedTuple):
         return nodes
 
     def values_of(self, bins: np.ndarray) -> np.ndarray:
-        return np.array(self.values)[self.leaves_of(bins)]
+        return np.array(self.values, float).take(self.leaves_of(bins))
+
+    def _leaves_below(self, node: int, bins: np.ndarray) -> np.ndarray | np.uint8:
+        if self.lefts[node] == node:
+            return np.uint8(node)
+        left, right = self._leaves_below(self.lefts[node], bins), self._leaves_below(self.lefts[node] + 1, bins)
+        leaves = (bins[self.inputs[node]] > self.cuts[node]).view(np.uint8)
+        leaves *= left ^ right
+        leaves ^= left
+        return leaves
 
 
 @dataclass(eq=False)
@@ -81,20 +94,34 @@ class _Node:
 
 
 class TreeGrower:
-    """Grows one least-squares tree, best splits first, from a histogram of its `open` leaves at a time."""
+    """Grows one least-squares tree, best splits first, from a histogram of its `open` leaves at a time.
+
+    Of two siblings only the lighter is `measured`: the histogram of the other is what it leaves of their parent's.
+    """
 
     def __init__(self, limits: TreeLimits, random: np.random.Generator) -> None:
         self._limits, self._random, self._root = limits, random, _Node(0)
         self._chosen: list[_Node] = []
+        # For each open leaf that is not measured: its parent's histogram and its sibling.
+        self._inferred: dict[_Node, tuple[np.ndarray, _Node]] = {}
         self.open = [self._root]
 
+    @property
+    def measured(self) -> list[_Node]:
+        return [node for node in self.open if node not in self._inferred]
+
     def draft(self) -> tuple[Tree, list[int]]:
-        """The tree so far, and the numbers of the open leaves in it."""
+        """The tree so far, and the numbers of the leaves to measure in it."""
         tree, numbers = self._as_tree(set(self._chosen))
-        return tree, [numbers[node] for node in self.open]
+        return tree, [numbers[node] for node in self.measured]
 
     def take(self, histogram: np.ndarray) -> None:
-        """Split the open leaves by an array of shape (2, leaves, inputs, bins), gradients first."""
+        """Split the open leaves by an array of shape (2, measured leaves, inputs, bins), gradients first."""
+        by_node = dict(zip(self.measured, histogram.swapaxes(0, 1), strict=True))
+        for node, (of_parent, sibling) in self._inferred.items():
+            rest = of_parent - by_node[sibling]
+            by_node[node] = np.where(rest[1] > 0, rest, 0)
+        histogram = np.stack([by_node[node] for node in self.open], axis=1)
         if self._root.gain is None:
             self._root.gradient, self._root.weight = histogram[:, 0, 0].sum(axis=1).tolist()
         left = histogram.cumsum(axis=3)
@@ -107,6 +134,11 @@ class TreeGrower:
         self._chosen = self._best_first()
         unseen = [child for node in self._chosen for child in node.children if child.gain is None]
         self.open = [node for node in unseen if node.depth != self._limits.depth][:_MOST_NODES_PER_HISTOGRAM]
+        self._inferred, opened = {}, set(self.open)
+        for parent, own in by_node.items():
+            if opened.issuperset(parent.children):
+                lighter, heavier = sorted(parent.children, key=lambda child: child.weight)
+                self._inferred[heavier] = own, lighter
 
     def finish(self) -> Tree:
         """The tree without the branches that gain less than their splits cost. Nodes hold their mean gradient."""
