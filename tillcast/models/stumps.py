@@ -1,26 +1,33 @@
 """Boosted one-split trees with exact thresholds: a model small enough to read, and the same anywhere.
 
-Every value that an input takes is a candidate threshold. Choosing a stump is one Spark query: it sums
-the residuals per value, runs totals over the values in order, and returns only the best candidates.
+Every value that an input takes is a candidate threshold. The values are cut into ranges, called slices, and choosing
+a stump takes two passes over packed blocks of examples. The first bounds the gain within each slice. The second brings
+together the values of just the slices that may hold the best split, and tries them all.
 """
 
+from __future__ import annotations
+
 import math
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import summed
 from tillcast.models import binning
-from tillcast.models.examples import LABEL
+from tillcast.models.blocks import MOST_EXAMPLES_PER_TASK, gathered
+from tillcast.models.examples import LABEL, as_number
 from tillcast.models.trees import TIE_TOLERANCE
-from tillcast.scratch import cached
+from tillcast.operators.joins import tasks_in_full_waves
 
-# An input's values are cut into ranges, called slices, so that many tasks share the running totals.
-EXAMPLES_PER_SLICE = 20_000_000
-_SLICE = ["input_no", "slice_no"]
-_AMOUNTS = ("n", "residual")
+EXAMPLES_PER_SLICE = 30_000
+_MOST_SLICES = 4096
+_EXAMPLES_PER_BLOCK = 250_000
 
 
 class Stump(NamedTuple):
@@ -52,45 +59,146 @@ def _prediction(model: StumpModel) -> Column:
     return F.expr(" + ".join([f"{model.mean_label!r}d", *steps]))
 
 
-class _SplitSearch:
-    """The query for the next stump. Its expressions are built once, since it is run for every stump."""
-
-    def __init__(self, rows: DataFrame, inputs: Sequence[str], n_examples: int, is_sliced: bool) -> None:
-        self.rows, self.is_sliced = rows, is_sliced
-        columns = enumerate(zip(binning.bin_columns(inputs), binning.value_columns(inputs), strict=True), 1)
-        self.candidates = {
-            number: F.expr(f"struct({number} AS input_no, nvl({slice_no}, 0) AS slice_no, {value} AS threshold)")
-            for number, (slice_no, value) in columns
-        }
-        n, gain, start = F.col("n"), F.col("gain"), Window.unboundedPreceding
-        in_slice = Window.partitionBy(*_SLICE).orderBy("threshold")
-        self.left_side = {name: F.sum(name).over(in_slice.rowsBetween(start, 0)) for name in _AMOUNTS}
-        if is_sliced:
-            self.left_side = {name: total + F.col(f"earlier_{name}") for name, total in self.left_side.items()}
-        # The residuals always add up to 0, so the left side's total settles the right side's as well.
-        self.gain = F.when(n < n_examples, F.pow("residual", 2) * (1 / n + 1 / (n_examples - n)))
-        best = F.max(gain).over(in_slice.rowsBetween(start, Window.unboundedFollowing))
-        best_below = F.coalesce(F.max(gain).over(in_slice.rowsBetween(start, -1)), F.lit(-1))
-        self.may_win = (gain >= best * (1 - TIE_TOLERANCE)) & (gain > best_below)
-
-    def contenders(self, model: StumpModel, input_nos: Sequence[int]) -> list[Row]:
-        """The few splits on the numbered inputs that may be the best, by input and threshold."""
-        totals = (
-            self.rows.withColumn("residual", F.col(LABEL) - _prediction(model))
-            .select("residual", F.inline(F.array(*(self.candidates[number] for number in input_nos))))
-            .groupBy(*_SLICE, "threshold")
-            .agg(F.count("*").alias("n"), *summed(["residual"]))
-        )
-        if self.is_sliced:
-            totals = totals.join(self._earlier_slices(totals), _SLICE)
-        splits = totals.withColumns(self.left_side).withColumn("gain", self.gain).withColumn("may_win", self.may_win)
-        return sorted(splits.where("may_win").select("input_no", "threshold", *_AMOUNTS, "gain").collect())
-
-    @staticmethod
-    def _earlier_slices(totals: DataFrame) -> DataFrame:
-        so_far = Window.partitionBy("input_no").orderBy("slice_no")
-        earlier = ((F.sum(name).over(so_far) - F.col(name)).alias(f"earlier_{name}") for name in _AMOUNTS)
-        return totals.groupBy(*_SLICE).agg(*summed(_AMOUNTS)).select(*_SLICE, *earlier)
+class _Values(NamedTuple):
+    """One input in one block: its `distinct` values, their `counts`, and the `places` of the examples among them.
+
+    Slice i holds the distinct values from `bounds[i]` up to `bounds[i + 1]`, and `n_before[i]` examples lie below it.
+    """
+
+    distinct: np.ndarray
+    counts: np.ndarray
+    places: np.ndarray
+    bounds: np.ndarray
+    n_before: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, edges: Sequence[float]) -> _Values:
+        # Adding 0 turns -0.0 into 0.0.
+        distinct, places, counts = np.unique(values + 0.0, return_inverse=True, return_counts=True)
+        bounds = np.r_[0, distinct.searchsorted(edges), len(distinct)]
+        narrowed = (own.astype(np.min_scalar_type(own.max())) for own in (counts, places))
+        return cls(distinct, *narrowed, bounds, np.r_[0, counts.cumsum()][bounds])
+
+
+class _Block(NamedTuple):
+    labels: np.ndarray
+    inputs: list[_Values]
+
+    @classmethod
+    def of(cls, stored: tuple) -> _Block:
+        labels, inputs = stored
+        return cls(labels, [_Values(*own) for own in inputs])
+
+    def residuals(self, model: StumpModel) -> np.ndarray:
+        residuals = self.labels - model.mean_label
+        for input_no, values in enumerate(self.inputs, 1):
+            if stumps := [stump for stump in model.stumps if stump.input_no == input_no]:
+                steps = np.zeros(len(values.distinct))
+                for stump in stumps:
+                    n_left = values.distinct.searchsorted(stump.threshold, "right")
+                    steps[:n_left] += stump.left_step
+                    steps[n_left:] += stump.right_step
+                residuals -= steps.take(values.places)
+        return residuals
+
+
+class _Slice(NamedTuple):
+    """The number of examples and their summed residuals, below a slice and at each of its ascending `values`."""
+
+    n_before: int
+    total_before: float
+    values: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+
+    def plus(self, other: _Slice) -> _Slice:
+        values, counts, totals = map(np.concatenate, zip(self[2:], other[2:], strict=True))
+        values, places = np.unique(values, return_inverse=True)
+        sums = (np.bincount(places, amounts, len(values)) for amounts in (counts, totals))
+        return _Slice(self.n_before + other.n_before, self.total_before + other.total_before, values, *sums)
+
+
+class _Split(NamedTuple):
+    input_no: int
+    threshold: float
+    n_left: float
+    left_total: float
+    gain: float
+
+
+def _packed(examples: DataFrame, inputs: Sequence[str], edges: Sequence[Sequence[float]], n_tasks: int) -> RDD[tuple]:
+    """The blocks as plain tuples of arrays, spread evenly over the tasks."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gathered(batches, _EXAMPLES_PER_BLOCK):
+            labels, *columns = (column.to_numpy() for column in table.columns)
+            stored = labels, [tuple(values) for values in map(_Values.of, columns, edges)]
+            yield pa.record_batch({"block": pa.array([pickle.dumps(stored)], pa.binary())})
+
+    rows = examples.select(*map(as_number, (LABEL, *inputs))).toDF(LABEL, *binning.value_columns(inputs))
+    return rows.mapInArrow(pack, "block binary").repartition(n_tasks).rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _gains(n_left: np.ndarray, left_totals: np.ndarray, n_examples: int) -> np.ndarray:
+    """The drop in squared error, or -1 if a side is empty. The residuals add up to 0, so one side settles both."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gains = left_totals**2 * (1 / n_left + 1 / (n_examples - n_left))
+    return np.where((n_left > 0) & (n_left < n_examples), gains, -1)
+
+
+def _outlines(model: StumpModel, block: _Block) -> list[np.ndarray]:
+    """Per input and slice: the examples and residuals up to its end, and the least and greatest running total in it."""
+    residuals, outlines = block.residuals(model), []
+    for values in block.inputs:
+        running = np.r_[0.0, np.bincount(values.places, residuals).cumsum()]
+        ends = running[values.bounds[1:]]
+        extremes = (pick(pick.reduceat(running, values.bounds[:-1]), ends) for pick in (np.minimum, np.maximum))
+        outlines.append(np.array([values.n_before[1:], ends, *extremes]))
+    return outlines
+
+
+def _promising_slices(outlines: Sequence[np.ndarray], n_examples: int) -> list[list[int]]:
+    """Per input, the slices in which a split may gain as much as the best one between two slices does.
+
+    A running total over all blocks lies between the sums of their extremes. For a given total, the gain is highest at
+    one end of the range of sizes that the left side can have.
+    """
+    bar = max(0.0, *(_gains(n_left, ends, n_examples).max() for n_left, ends, _, _ in outlines))
+    promising = []
+    for n_left, _, least, greatest in outlines:
+        fewest, most = np.r_[0, n_left[:-1]] + 1, np.minimum(n_left, n_examples - 1)
+        ceiling = np.maximum(*(_gains(size, np.maximum(-least, greatest), n_examples) for size in (fewest, most)))
+        promising.append(np.flatnonzero((fewest <= most) & (ceiling >= bar * (1 - math.sqrt(TIE_TOLERANCE)))).tolist())
+    return promising
+
+
+def _cut_out(model: StumpModel, wanted: Sequence[list[int]], block: _Block) -> Iterator[tuple[tuple[int, int], _Slice]]:
+    residuals = block.residuals(model)
+    for input_no, (values, slice_nos) in enumerate(zip(block.inputs, wanted, strict=True), 1):
+        if slice_nos:
+            totals = np.bincount(values.places, residuals)
+            running = np.r_[0.0, totals.cumsum()]
+            for number in slice_nos:
+                start, end = values.bounds[number : number + 2]
+                parts = (own[start:end].copy() for own in (values.distinct, values.counts, totals))
+                yield (input_no, number), _Slice(values.n_before[number], running[start], *parts)
+
+
+def _best_in_slice(n_examples: int, keyed: tuple[tuple[int, int], _Slice]) -> list[_Split]:
+    (input_no, _), whole = keyed
+    n_left, left_totals = whole.n_before + whole.counts.cumsum(dtype=float), whole.total_before + whole.totals.cumsum()
+    gains = _gains(n_left, left_totals, n_examples)
+    best_below = np.maximum.accumulate(np.r_[-1, gains[:-1]])
+    may_win = (gains >= gains.max() * (1 - TIE_TOLERANCE)) & (gains > best_below)
+    return [_Split(input_no, *own) for own in np.c_[whole.values, n_left, left_totals, gains][may_win].tolist()]
+
+
+def _contenders(stored: RDD[tuple], model: StumpModel, n_examples: int) -> list[_Split]:
+    """The few splits that may be the best, by input and threshold."""
+    blocks = stored.map(_Block.of)
+    outlines = blocks.map(partial(_outlines, model)).reduce(lambda some, others: list(map(np.add, some, others)))
+    slices = blocks.flatMap(partial(_cut_out, model, _promising_slices(outlines, n_examples))).reduceByKey(_Slice.plus)
+    return sorted(slices.flatMap(partial(_best_in_slice, n_examples)).collect())
 
 
 def fit_stumps(
@@ -107,32 +215,19 @@ def fit_stumps(
     n_examples, mean_label, mse = examples.agg(F.count("*"), F.avg(LABEL), F.var_pop(LABEL)).first()
     if not n_examples:
         raise ValueError("there are no examples to fit a model on")
-    rows, n_slices = binning.with_values(examples, inputs), math.ceil(n_examples / examples_per_slice)
-    if n_slices > 1:
-        rows = binning.fit_bucketizer(examples, inputs, n_slices).transform(rows)
-    else:
-        rows = rows.withColumns(dict.fromkeys(binning.bin_columns(inputs), F.lit(1)))
-
-    # A stump shifts the root of any split's gain by at most `learning_rate` times the root of its own.
-    # So an input need not be searched while its `ceiling` is below what the last winner still gains.
-    ceiling, floor = dict.fromkeys(range(1, len(inputs) + 1), math.inf), 0.0
+    n_slices = min(math.ceil(n_examples / examples_per_slice), _MOST_SLICES)
+    edges = binning.bin_edges(examples, inputs, n_slices).first().edges if n_slices > 1 else [[] for _ in inputs]
+    n_tasks = tasks_in_full_waves(examples.sparkSession, n_examples, MOST_EXAMPLES_PER_TASK)
+    blocks = _packed(examples, inputs, edges, n_tasks).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     model = StumpModel(inputs, mean_label, [])
-    with cached(rows.select(LABEL, *binning.value_columns(inputs), *binning.bin_columns(inputs))) as rows:
-        search = _SplitSearch(rows, inputs, n_examples, is_sliced=n_slices > 1)
-        for _ in range(n_stumps):
-            searched = [no for no, limit in ceiling.items() if limit >= floor * (1 - math.sqrt(TIE_TOLERANCE))]
-            splits = search.contenders(model, searched)
-            if not splits:
-                break
+    try:
+        while len(model.stumps) < n_stumps and (splits := _contenders(blocks, model, n_examples)):
             bar = max(split.gain for split in splits) * (1 - TIE_TOLERANCE)
             input_no, threshold, n_left, left_total, gain = next(split for split in splits if split.gain >= bar)
 
             mse = max(0.0, mse - learning_rate * (2 - learning_rate) * gain / n_examples)
             step = learning_rate * left_total
             model.stumps.append(Stump(input_no, threshold, step / n_left, -step / (n_examples - n_left), mse))
-
-            for no in searched:
-                ceiling[no] = math.sqrt(max((split.gain for split in splits if split.input_no == no), default=0.0))
-            ceiling = {no: limit + learning_rate * math.sqrt(gain) for no, limit in ceiling.items()}
-            floor = abs(1 - learning_rate) * math.sqrt(gain)
+    finally:
+        blocks.unpersist()
     return model
