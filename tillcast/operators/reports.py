@@ -1,42 +1,64 @@
 """Sales history in the form in which forecasts are read: by month, shop and category."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import sum_where, summed
 from tillcast.operators.catalog import Catalog
 from tillcast.operators.ordering import top_per_group
-from tillcast.schema import MONTH
+from tillcast.schema import MONTH, PAIR_MONTH
 from tillcast.scratch import materialize
 
+_SALES_PER_TASK = 1_000_000
+_GRAINS = {
+    "month_shop_category": (MONTH, "shop_id", "item_category_id"),
+    "month_shop": (MONTH, "shop_id"),
+    "month_category": (MONTH, "item_category_id"),
+    "month": (MONTH,),
+    "all": (),
+}
+
 
 def sales_rollup(sales: DataFrame, catalog: Catalog) -> DataFrame:
     """Sales, distinct items, units and revenue by month, shop and category, with subtotals by `grain`.
 
-    The sales are first reduced to one row per item at each level of month and shop. An item has one
-    category, so counting those rows then counts the distinct items with or without the category.
+    The sales are first reduced to one row per item, month and shop, in as many tasks as their number calls for. An item
+    has one category, so counting all its rows, its first in each month or its very first then counts distinct items.
     """
-    price = F.col("item_price")
-    grains = (
-        F.when(F.grouping("shop_id") == 0, F.lit(["month_shop_category", "month_shop"]))
-        .when(F.grouping(MONTH) == 0, F.lit(["month_category", "month"]))
-        .otherwise(F.lit(["all"]))
+    n_cores = sales.sparkSession.sparkContext.defaultParallelism
+    n_tasks, price = max(n_cores, math.ceil(sales.count() / _SALES_PER_TASK)), F.col("item_price")
+    # Adding up before the shuffle would make a task hold a total for almost every other sale in its part of the files.
+    per_item = (
+        sales.repartition(n_tasks, *PAIR_MONTH)
+        .groupBy(*PAIR_MONTH)
+        .agg(
+            F.count("*").alias("n_sales"),
+            F.sum("item_cnt_day").alias("units"),
+            sum_where(price > 0, price * F.col("item_cnt_day")).alias("revenue"),
+        )
     )
-    # Grouping sets copy each row once per set, so they get the monthly totals rather than the sales.
-    totals = sales.groupBy("item_id", MONTH, "shop_id").agg(
-        F.count("*").alias("n_sales"),
-        F.sum("item_cnt_day").alias("units"),
-        sum_where(price > 0, price * F.col("item_cnt_day")).alias("revenue"),
+    keys, previous = _GRAINS["month_shop_category"], F.col("previous_month")
+    finest = (
+        per_item.repartition(n_tasks, "item_id")
+        .withColumn("previous_month", F.lag(MONTH).over(Window.partitionBy("item_id").orderBy(MONTH)))
+        .join(catalog.lowest_categories(), "item_id", "left")
+        .groupBy(*keys)
+        .agg(
+            *summed(["n_sales", "units", "revenue"]),
+            F.count("*").alias("n_in_shop"),
+            F.count_if(~previous.eqNullSafe(F.col(MONTH))).alias("n_first_in_month"),
+            F.count_if(previous.isNull()).alias("n_first"),
+        )
     )
-    per_item = totals.groupingSets(
-        [["item_id", MONTH, "shop_id"], ["item_id", MONTH], ["item_id"]], "item_id", MONTH, "shop_id"
-    ).agg(grains.alias("grains"), *summed(["n_sales", "units", "revenue"]))
-    category = F.when(F.col("grain").endswith("_category"), F.col("item_category_id"))
+    is_by = {key: F.col("grain").isin([grain for grain, own in _GRAINS.items() if key in own]) for key in keys}
+    n_items = F.when(is_by["shop_id"], F.col("n_in_shop")).when(is_by[MONTH], F.col("n_first_in_month"))
     return (
-        per_item.join(catalog.lowest_categories(), "item_id", "left")
-        .withColumn("grain", F.explode("grains"))
-        .groupBy("grain", MONTH, "shop_id", category.alias("item_category_id"))
-        .agg(*summed(["n_sales"]), F.count("*").alias("n_items"), *summed(["units", "revenue"]))
+        finest.withColumn("grain", F.explode(F.lit(list(_GRAINS))))
+        .withColumn("n_items", n_items.otherwise(F.col("n_first")))
+        .groupBy("grain", *(F.when(is_by[key], F.col(key)).alias(key) for key in keys))
+        .agg(*summed(["n_sales", "n_items", "units", "revenue"]))
     )
 
 
