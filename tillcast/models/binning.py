@@ -41,16 +41,26 @@ def _just_above(value: Column) -> Column:
     return value + F.least(F.abs(value) * _SINGLE_PRECISION, F.lit(0.5)) + sys.float_info.min
 
 
-def bin_edges(examples: DataFrame, inputs: Sequence[str], max_bins: int, by: Sequence[str] = ()) -> DataFrame:
+def in_nested_groups(rows: DataFrame, group: str, n_nested: int) -> DataFrame:
+    """Each row once for its own group and once for every later one, of `n_nested` groups numbered from 0."""
+    return rows.withColumn(group, F.explode(F.sequence(group, F.lit(n_nested - 1))))
+
+
+def bin_edges(
+    examples: DataFrame, inputs: Sequence[str], max_bins: int, by: Sequence[str] = (), n_nested: int = 0
+) -> DataFrame:
     """Per group: `edges`, for each input the ascending values at which a new bin starts.
 
     The edges are exact quantiles, so they depend neither on row order nor on partitioning. An input
     with at most `max_bins` values gets a bin for each. In any other, a value weighs as the root of its
-    frequency, which keeps a dominant one from using up all the bins.
+    frequency, which keeps a dominant one from using up all the bins. See `in_nested_groups` for `n_nested`.
     """
     values = F.posexplode(F.array(*(_steady(as_number(name)) for name in inputs))).alias("input_no", "value")
     keys, rows = [*by, "input_no"], examples.select(*by, weight_of(examples).alias("n"), values)
-    frequencies = materialize(rows.groupBy(*keys, "value").agg(F.sum("n").alias("n")))
+    frequencies = rows.groupBy(*keys, "value").agg(F.sum("n").alias("n"))
+    if n_nested:
+        frequencies = in_nested_groups(frequencies, *by, n_nested).groupBy(*keys, "value").agg(F.sum("n").alias("n"))
+    frequencies = materialize(frequencies)
     weight = F.when(F.col("count") > max_bins, F.ceil(F.sqrt("n"))).otherwise(1)
     weighted = lookup(frequencies, frequencies.groupBy(*keys).count(), keys).select(*keys, "value", weight.alias("n"))
     return (

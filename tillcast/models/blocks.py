@@ -163,21 +163,28 @@ def pack_blocks(
     edges: Mapping[int, list],
     n_rows: Mapping[int, int],
     n_tasks: int,
+    nested: bool = False,
 ) -> DataFrame:
     """Bin the examples under their group's edges. A task gets an even share, from as few groups as possible.
 
     The examples are packed where they are read, so the shuffle moves a few large rows instead of one per example.
+    If the groups are `nested`, an example is read once and packed for its own group and for every later one.
     """
     values, label = [as_number(name) for name in inputs], F.col(LABEL).cast("double")
     # Single precision keeps the last bits of a mean price from changing what is drawn.
-    key = F.xxhash64(group, *(value.cast("float") for value in (*values, label)))
+    key = F.xxhash64(F.lit(0).cast("long") if nested else group, *(value.cast("float") for value in (*values, label)))
     rows = examples.select(group, key, weight_of(examples).cast("double"), label, *values)
     rows = rows.toDF("group", "key", "weight", "label", *(f"input_{number}" for number in range(len(inputs))))
     groups, rows_per_task = sorted(n_rows), sum(n_rows.values()) / n_tasks
     n_before = dict(zip(groups, accumulate(map(n_rows.get, groups), initial=0), strict=False))
 
+    def members(table: pa.Table) -> Iterable[tuple[int, pa.Table]]:
+        if not nested:
+            return by_group(table)
+        return ((number, table.filter(table["group"].to_numpy() <= number)) for number in groups)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, own in chain.from_iterable(map(by_group, gathered(batches, _EXAMPLES_PER_DEAL))):
+        for number, own in chain.from_iterable(map(members, gathered(batches, _EXAMPLES_PER_DEAL))):
             keys, weights, labels, *columns = (column.to_numpy() for column in own.columns[1:])
             block = Block(number, columns_to_bins(columns, edges[number]), labels, weights, keys.view(np.uint64))
             ranks = n_before[number] + block.keys / 2.0**64 * n_rows[number]

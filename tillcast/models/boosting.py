@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.binning import bin_edges
+from tillcast.functions.numbers import summed
+from tillcast.models.binning import bin_edges, in_nested_groups
 from tillcast.models.blocks import MOST_EXAMPLES_PER_TASK, Block, Residuals, Totals, pack_blocks
 from tillcast.models.ensemble import Ensemble
 from tillcast.models.examples import LABEL, WEIGHT, input_names, weight_of
@@ -34,35 +35,45 @@ _SAMPLED, _NOT_SAMPLED, _HELD_OUT = _ROLES = range(3)
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Binned examples, ready for any number of fits. `edges` and `n_examples` are by group."""
+    """Binned examples, ready for any number of fits. `edges`, `n_examples` and `label_sums` are by group."""
 
     inputs: list[str]
     max_bins: int
     edges: dict[int, list[list[float]]]
     n_examples: dict[int, int]
-    mean_label: float
+    label_sums: dict[int, float]
     blocks: DataFrame
     n_tasks: int
 
+    @property
+    def mean_label(self) -> float:
+        return sum(self.label_sums.values()) / sum(self.n_examples.values())
+
     @classmethod
-    def of(cls, examples: DataFrame, max_bins: int = STANDARD.max_bins, by: str | None = None) -> "TrainingSet":
-        """With `by`, each value of that integer column is a group with bins of its own. Otherwise all is group 0."""
+    def of(
+        cls, examples: DataFrame, max_bins: int = STANDARD.max_bins, by: str | None = None, n_nested: int = 0
+    ) -> "TrainingSet":
+        """With `by`, each value of that integer column is a group with bins of its own. Otherwise all is group 0.
+
+        With `n_nested`, `by` numbers that many groups from 0, and each also holds the examples of the earlier ones.
+        """
         inputs = [name for name in input_names(examples) if name != by]
         examples = examples.withColumns({"_group": F.col(by) if by else F.lit(0), WEIGHT: weight_of(examples)})
         weight = F.col(WEIGHT)
         measures = F.count("*").alias("rows"), F.sum(weight).alias("n"), F.sum(weight * F.col(LABEL)).alias("sum")
-        sizes = examples.groupBy("_group").agg(*measures).limit(MOST_GROUPS + 1).collect()
-        if not sizes:
-            raise ValueError("there are no examples to fit a model on")
+        totals = examples.groupBy("_group").agg(*measures)
+        if n_nested:
+            totals = in_nested_groups(totals, "_group", n_nested).groupBy("_group").agg(*summed(["rows", "n", "sum"]))
+        sizes = totals.limit(MOST_GROUPS + 1).collect()
         if len(sizes) > MOST_GROUPS:
             raise ValueError(f"{by} has more than {MOST_GROUPS} values; fit them in several runs")
-        n_examples = {size["_group"]: size.n for size in sizes}
-        mean_label = sum(size.sum for size in sizes) / sum(n_examples.values())
-        edges = dict(bin_edges(examples, inputs, max_bins, by=["_group"]).collect())
-        n_rows = {size["_group"]: size.rows for size in sizes}
+        if len(sizes) < max(1, n_nested):
+            raise ValueError("there are no examples to fit a model on")
+        n_rows, n_examples, label_sums = ({own["_group"]: own[name] for own in sizes} for name in ("rows", "n", "sum"))
+        edges = dict(bin_edges(examples, inputs, max_bins, ["_group"], n_nested).collect())
         n_tasks = tasks_in_full_waves(examples.sparkSession, sum(n_rows.values()), MOST_EXAMPLES_PER_TASK)
-        blocks = pack_blocks(examples, inputs, F.col("_group").cast("long"), edges, n_rows, n_tasks)
-        return cls(inputs, max_bins, edges, n_examples, mean_label, blocks, n_tasks)
+        blocks = pack_blocks(examples, inputs, F.col("_group").cast("long"), edges, n_rows, n_tasks, n_nested > 0)
+        return cls(inputs, max_bins, edges, n_examples, label_sums, blocks, n_tasks)
 
 
 def _roles(block: Block, settings: BoostingSettings, tree_no: int) -> np.ndarray:

@@ -1,15 +1,18 @@
 """Fitting tree ensembles on examples. The examples are read several times, so store them if they are costly."""
 
+from collections.abc import Iterable
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import unused_name
 from tillcast.models.boosting import TrainingSet, boost
 from tillcast.models.examples import LABEL, WEIGHT, input_names, weight_of, weighted_mean
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.forest import Forest
 from tillcast.models.settings import STANDARD, BoostingSettings
+from tillcast.schema import MONTH
 
 
 def fit_boosted_trees(examples: DataFrame | TrainingSet, settings: BoostingSettings = STANDARD) -> Forecaster:
@@ -22,6 +25,31 @@ def fit_boosted_trees(examples: DataFrame | TrainingSet, settings: BoostingSetti
     return Forecaster(ensemble, training.inputs, asdict(settings), len(ensemble.trees), n_train, training.mean_label)
 
 
+def fit_before_months(
+    examples: DataFrame, months: Iterable[int], settings: BoostingSettings = STANDARD
+) -> dict[int, Forecaster]:
+    """For each numbered month, the model that `fit_boosted_trees` gives on all earlier examples.
+
+    The examples are counted and read once for all months. Each model has its own bins and trees.
+    """
+    if not (ends := sorted(set(months))):
+        return {}
+    fold = unused_name(examples, "fold")
+    first_fold = F.coalesce(*(F.when(F.col(MONTH) < end, number) for number, end in enumerate(ends)))
+    earlier = examples.where(F.col(MONTH) < ends[-1]).withColumn(fold, first_fold)
+    training = TrainingSet.of(earlier, settings.max_bins, fold, len(ends))
+    ensembles = boost(training, settings)
+    if len(ensembles) < len(ends):
+        raise ValueError("there are no examples to fit a model on besides those held out")
+
+    def model(number: int) -> Forecaster:
+        ensemble, n_train = ensembles[number], training.n_examples[number]
+        mean_label = training.label_sums[number] / n_train
+        return Forecaster(ensemble, training.inputs, asdict(settings), len(ensemble.trees), n_train, mean_label)
+
+    return {end: model(number) for number, end in enumerate(ends)}
+
+
 def leading_trees(model: Forecaster, n_trees: int) -> Forecaster:
     """The model that a boosted fit under the same settings would have given had it ended at `n_trees`."""
     ensemble = replace(model.ensemble, trees=model.ensemble.trees[:n_trees])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import rmse
 from tillcast.models.boosting import TrainingSet
 from tillcast.models.examples import LABEL
-from tillcast.models.fitting import fit_boosted_trees, leading_trees
+from tillcast.models.fitting import fit_before_months, fit_boosted_trees, leading_trees
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.settings import STANDARD, BoostingSettings
 from tillcast.parallel import side_by_side
@@ -67,9 +67,10 @@ def try_settings(train: DataFrame, val: DataFrame, candidates: Sequence[Boosting
 
 def rolling_origin(examples: DataFrame, months: Sequence[int], settings: BoostingSettings = STANDARD) -> DataFrame:
     """For each numbered month, the unclipped error on it of a model fitted on all earlier examples."""
+    models = fit_before_months(examples, months, settings)
 
     def run(month: int) -> tuple:
-        model = fit_boosted_trees(examples.where(F.col(MONTH) < month), settings)
+        model = models[month]
         error = hold_out_error(model, examples.where(F.col(MONTH) == month))
         return month, model.n_train, error.n_rows, error.base_rmse, error.rmse
 
