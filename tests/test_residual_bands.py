@@ -1,9 +1,12 @@
 """Adding up the bands of residuals on which robust losses and early stopping rest."""
 
+import weakref
+
 import numpy as np
 import pytest
 
 from tests.test_blocks import use_small_blocks
+from tillcast.models import blocks
 from tillcast.models.blocks import Totals
 from tillcast.models.examples import LABEL
 from tillcast.models.fitting import fit_boosted_trees
@@ -17,6 +20,26 @@ def test_totals_add_up_whether_slots_lie_close_or_far_apart(last):
     assert [own.tolist() for own in Totals.of([some, others])] == [[-3, 0, last], [0, 0, 5], [2, 5, 2]]
 
 
+def test_a_long_run_of_close_totals_is_added_in_place_and_outliers_still_count(monkeypatch):
+    monkeypatch.setattr(blocks, "_MOST_SLOTS_IN_A_TABLE", 100)
+    draw, is_kept = np.random.default_rng(3), []
+    slots, amounts = draw.integers(-30, 10, (20, 30)), draw.normal(size=(20, 30))
+    slots[8, 0], slots[9, 0] = 10**12, -(10**12)
+
+    def parts():
+        references = []
+        for own_slots, own_amounts in zip(slots, amounts, strict=True):
+            references.append(weakref.ref(own_amounts))
+            yield 0, Totals(own_slots, own_amounts, np.ones(30))
+            is_kept.append(sum(reference() is not None for reference in references[10:-1]))
+
+    [(_, (found_slots, found_amounts, found_weights))] = blocks._summed_by_group(parts())
+    distinct, counts = np.unique(slots, return_counts=True)
+    assert (found_slots.tolist(), found_weights.tolist()) == (distinct.tolist(), counts.tolist())
+    assert found_amounts == pytest.approx([amounts[slots == slot].sum() for slot in distinct])
+    assert not any(is_kept)
+
+
 def test_a_sampled_robust_fit_does_not_depend_on_the_blocks(spark, monkeypatch):
     rows = spark.range(600).selectExpr("id % 7 AS x", "id % 11 AS y", f"tan(id) + id % 7 AS {LABEL}")
     settings = BoostingSettings(n_estimators=4, max_depth=2, loss="huber", subsample=0.8, n_iter_no_change=5)

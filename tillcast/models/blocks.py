@@ -110,16 +110,44 @@ class Totals(NamedTuple):
         return cls(distinct[filled], amounts[filled], weights[filled])
 
 
+class RunningTotals:
+    """The sum of any number of `Totals`.
+
+    Once many have come whose slots lie close together, further ones are added to a table in place and not kept.
+    """
+
+    def __init__(self) -> None:
+        self._waiting: list[Totals] = []
+        self._n_new = 0
+        self._first, self._table = 0, np.zeros((0, 2))
+
+    def add(self, part: Totals) -> None:
+        if len(self._table) and self._first <= part.slots.min() and part.slots.max() < self._first + len(self._table):
+            places = part.slots - self._first
+            for sums, values in zip(self._table.T, (part.amounts, part.weights), strict=True):
+                np.add.at(sums, places, values)
+            return
+        self._waiting.append(part)
+        self._n_new += len(part.slots)
+        if self._n_new > _MOST_SLOTS_IN_A_TABLE:
+            so_far = Totals.of(self._waiting)
+            self._waiting, self._n_new = [so_far], 0
+            if len(so_far.slots) and not len(self._table):
+                self._first = (so_far.slots[0] + so_far.slots[-1] - _MOST_SLOTS_IN_A_TABLE) // 2
+                self._table = np.zeros((_MOST_SLOTS_IN_A_TABLE, 2))
+
+    def total(self) -> Totals:
+        filled = np.flatnonzero(self._table[:, 1] != 0)
+        return Totals.of([*self._waiting, Totals(filled + self._first, *self._table[filled].T)])
+
+
 def _summed_by_group(parts: Iterable[tuple[int, tuple]]) -> list[tuple[int, tuple]]:
     """Each group's `Totals` as a plain tuple, which is far cheaper to send than an object with its class."""
-    waiting, n_new = defaultdict(list), defaultdict(int)
+    running = defaultdict(RunningTotals)
     for group, part in parts:
-        if n_slots := len(part[0]):
-            waiting[group].append(part)
-            n_new[group] += n_slots
-            if n_new[group] > _MOST_SLOTS_IN_A_TABLE:
-                waiting[group], n_new[group] = [Totals.of(waiting[group])], 0
-    return [(group, tuple(Totals.of(own))) for group, own in waiting.items()]
+        if len(part[0]):
+            running[group].add(Totals(*part))
+    return [(group, tuple(own.total())) for group, own in running.items()]
 
 
 def by_group(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:

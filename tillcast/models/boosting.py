@@ -90,7 +90,7 @@ def _histogram(
     wanted = reduce(or_, (leaves == leaf for leaf in measured)) & (_roles(block, settings, tree_no) == _SAMPLED)
     if not wanted.all():
         places = np.flatnonzero(wanted)
-        block, leaves = block.take(places), leaves.take(places)
+        block, leaves = block._replace(keys=None).take(places), leaves.take(places)
     first_slot_of = np.zeros(len(draft.cuts), np.min_scalar_type(n_leaves * n_bins - 1))
     first_slot_of[measured] = np.arange(n_leaves) * n_bins
     first_slots = first_slot_of.take(leaves) if n_leaves > 1 else 0
