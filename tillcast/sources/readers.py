@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcast import files, schema
 from tillcast.files import Location
+from tillcast.functions.columns import let
 from tillcast.operators.catalog import Catalog
 from tillcast.schema import Layout, quoted
 
@@ -88,8 +89,13 @@ def with_layout(table: DataFrame, layout: Layout, optional: Collection[str] = ()
         field = F.col(quoted(name))
         if found[name] != "string":
             return field.cast(sql_type)
-        complaint = F.raise_error(F.concat(F.lit(f"{name} must be a {sql_type} but is: "), field))
-        return F.coalesce(parse_field(field, sql_type), F.when(is_given(field), complaint))
+
+        def parsed_or_refused(text: Column) -> Column:
+            complaint = F.raise_error(F.concat(F.lit(f"{name} must be a {sql_type} but is: "), text))
+            return F.coalesce(parse_field(text, sql_type), F.when(is_given(text), complaint))
+
+        # `let` keeps the rare cases out of the generated code, which would else be too long for the JVM to compile.
+        return F.coalesce(field.try_cast(sql_type), let(field, parsed_or_refused))
 
     return table.withColumns({name: typed(name, own) for name, own in layout.items() if found.get(name, own) != own})
 
