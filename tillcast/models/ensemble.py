@@ -24,9 +24,23 @@ def input_array(inputs: Sequence[str]) -> Column:
     return F.array(*map(as_number, inputs))
 
 
+def bins_of(values: np.ndarray, edges: Sequence[float]) -> np.ndarray:
+    """How many of the ascending edges each value reaches. NaN reaches all.
+
+    All values take each step of the binary search together, which is several times faster than `np.searchsorted`.
+    """
+    n_steps, values = len(edges).bit_length(), np.ascontiguousarray(values)
+    descending = np.full(2**n_steps, -np.inf)
+    descending[: len(edges)] = edges[::-1]
+    n_above = np.zeros(len(values), np.min_scalar_type(len(edges)))
+    for step in (2**power for power in reversed(range(n_steps))):
+        n_above += (values < descending[step - 1 :].take(n_above)) * n_above.dtype.type(step)
+    return len(edges) - n_above
+
+
 def columns_to_bins(columns: Iterable[np.ndarray], edges: Sequence[Sequence[float]]) -> np.ndarray:
     """The bins of each input's values, with a row for each input, in single bytes where those suffice."""
-    bins = [np.searchsorted(own, column, "right") for own, column in zip(edges, columns, strict=True)]
+    bins = [bins_of(column, own) for own, column in zip(edges, columns, strict=True)]
     return np.array(bins, np.min_scalar_type(max(map(len, edges))))
 
 
