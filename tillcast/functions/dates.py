@@ -24,23 +24,28 @@ _MOST_MONTHS_TO_PREFILTER = 12
 
 
 def _pattern(day_format: str) -> str:
-    if any(day_format.count(field) != 1 for field in _FIELD_PATTERNS):
-        raise ValueError(f"a day format must hold yyyy, MM and dd once each: {day_format!r}")
     return re.sub("yyyy|MM|dd", lambda field: _FIELD_PATTERNS[field[0]], re.escape(day_format))
 
 
 def _read_day(text: Column, day_format: str) -> Column:
-    has_shape = text.rlike(rf"\A{_pattern(day_format)}\z")
-    fields = (F.substring(text, day_format.index(field) + 1, len(field)) for field in _FIELD_PATTERNS)
-    as_iso = text if day_format == ISO else F.concat_ws("-", *fields)
+    if any(day_format.count(field) != 1 for field in _FIELD_PATTERNS):
+        raise ValueError(f"a day format must hold yyyy, MM and dd once each: {day_format!r}")
+    year, month, day = (F.substring(text, day_format.index(field) + 1, len(field)) for field in _FIELD_PATTERNS)
+    has_shape = F.octet_length(text) == len(day_format.encode())
+    for part in re.finditer("yyyy|MM|dd|(?P<separator>.)", day_format, re.DOTALL):
+        if part["separator"]:
+            has_shape &= F.substring(text, part.end(), 1) == part["separator"]
+    # Of fields this wide the cast takes only digits, except that it lets a blank or a T end the day.
+    has_shape &= F.substring(day, 2, 1).between("0", "9") & (year != "0000")
+    as_iso = text if day_format == ISO else F.concat_ws("-", year, month, day)
     return F.when(has_shape, as_iso.try_cast("date"))
 
 
 def parse_day(text: ColumnOrName, formats: Sequence[str] = SALE_DAY_FORMATS) -> Column:
     """The day under the first format that fits the whole text and gives a real date, else null.
 
-    A format is yyyy, MM and dd with any separators. Checking the shape and casting is about three
-    times as fast as `try_to_date`, which raises and catches an exception for every mismatch.
+    A format is yyyy, MM and dd with any separators. Checking those by their place and casting is faster than
+    a regular expression, and than `try_to_date`, which raises and catches an exception for every mismatch.
     """
     return F.coalesce(*(_read_day(as_column(text), day_format) for day_format in formats))
 

@@ -21,8 +21,10 @@ from tillcast.scratch import materialize
 LAGS = (1, 2, 3)
 
 
-def score_future_month(model: Forecaster, grid: DataFrame, examples: DataFrame, month: Period) -> DataFrame:
-    """The grid with a clipped `prediction` for `month` by a model of same-month features.
+def score_future_month(
+    model: Forecaster, grid: DataFrame, examples: DataFrame, month: Period, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The grid's ids and `keep` columns, with a clipped `prediction` for `month` by a model of same-month features.
 
     The unknown `item_price` and category are taken from the item's latest earlier month with examples:
     their mean price and their lowest category. A row without a shop or such examples gets 0.
@@ -36,6 +38,7 @@ def score_future_month(model: Forecaster, grid: DataFrame, examples: DataFrame,
     rows = stamp_month(lookup(grid, latest, ["item_id"]), month)
     return model.score(rows, clipped=True, allow_missing=True).select(
         "grid_id",
+        *keep,
         F.when(F.col("shop_id").isNotNull(), F.col("item_price")).alias("item_price"),
         or_zero("prediction").alias("prediction"),
     )

@@ -1,4 +1,7 @@
-"""Forecasts that need no model, against which a model has to prove itself."""
+"""Forecasts that need no model, against which a model has to prove itself.
+
+Those that rest on monthly counts can share stored `counts`; see `period_counts`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +9,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import clip
 from tillcast.operators.grid import on_grid
 from tillcast.operators.joins import lookup
-from tillcast.operators.monthly import monthly_counts
+from tillcast.operators.monthly import period_counts
 from tillcast.operators.ordering import latest_per_key
-from tillcast.operators.sales import non_returns, valid_sales
+from tillcast.operators.sales import non_returns
 from tillcast.periods import Period
 from tillcast.schema import COUNT, MONTH, PAIR
 
@@ -37,13 +40,16 @@ def last_value_forecast(raw: DataFrame, grid: DataFrame, month: Period) -> DataF
     return on_grid(grid, last, "prediction")
 
 
-def previous_month_forecast(raw: DataFrame, grid: DataFrame, month: Period) -> DataFrame:
+def previous_month_forecast(
+    raw: DataFrame, grid: DataFrame, month: Period, counts: DataFrame | None = None
+) -> DataFrame:
     """The grid with a `prediction`: the pair's capped total of the given calendar month, or 0."""
-    counts = monthly_counts(valid_sales(raw, month))
-    return on_grid(grid, counts.withColumnRenamed(COUNT, "prediction"), "prediction")
+    return on_grid(grid, period_counts(raw, month, counts).withColumnRenamed(COUNT, "prediction"), "prediction")
 
 
-def smoothed_forecast(raw: DataFrame, grid: DataFrame, period: Period, weight: float = 0.5) -> DataFrame:
+def smoothed_forecast(
+    raw: DataFrame, grid: DataFrame, period: Period, weight: float = 0.5, counts: DataFrame | None = None
+) -> DataFrame:
     """The grid with a `prediction` by exponential smoothing, and the `n_months` that it rests on.
 
     A pair's level starts at its first count, and each later month, with or without sales, moves it by
@@ -55,7 +61,7 @@ def smoothed_forecast(raw: DataFrame, grid: DataFrame, period: Period, weight: f
     age = period.months[-1] - F.col(MONTH)
     decayed = F.col(COUNT) * F.pow(F.lit(1 - weight), age)
     levels = (
-        monthly_counts(valid_sales(raw, period))
+        period_counts(raw, period, counts)
         .groupBy(*PAIR)
         .agg(
             (weight * F.sum(decayed) + (1 - weight) * F.min_by(decayed, MONTH)).alias("prediction"),

@@ -11,9 +11,9 @@ from tillcast.operators.baselines import recency
 from tillcast.operators.catalog import Catalog
 from tillcast.operators.grid import listings, on_grid
 from tillcast.operators.joins import lookup
-from tillcast.operators.monthly import monthly_counts
+from tillcast.operators.monthly import period_counts
 from tillcast.operators.ordering import top_per_group
-from tillcast.operators.sales import has_pair, is_bare_day, non_returns, valid_sales
+from tillcast.operators.sales import has_pair, is_bare_day, non_returns
 from tillcast.periods import Period
 from tillcast.schema import COUNT, MONTH, PAIR, PAIR_MONTH
 
@@ -26,9 +26,9 @@ def _error_measures() -> list[Column]:
     return [F.count("*").alias("n_rows"), bias.alias("mean_error"), rmse(COUNT, "prediction").alias("rmse")]
 
 
-def with_actuals(grid: DataFrame, raw: DataFrame, month: Period) -> DataFrame:
-    """Add to each grid row its pair's capped count in a calendar month, 0 without sales."""
-    return on_grid(grid, monthly_counts(valid_sales(raw, month)), COUNT)
+def with_actuals(grid: DataFrame, raw: DataFrame, month: Period, counts: DataFrame | None = None) -> DataFrame:
+    """Add to each grid row its pair's capped count in a calendar month, 0 without sales. See `period_counts`."""
+    return on_grid(grid, period_counts(raw, month, counts), COUNT)
 
 
 def grid_metrics(grid: DataFrame, scored: DataFrame, mean_label: float) -> DataFrame:
@@ -46,10 +46,16 @@ def grid_metrics(grid: DataFrame, scored: DataFrame, mean_label: float) -> DataF
     )
 
 
-def rank_forecasts(forecasts: Mapping[str, DataFrame], actuals: DataFrame) -> DataFrame:
-    """The bias and RMSE per `method`, from each method's grid of predictions and the grid's `actuals`."""
-    offers = (rows.select(F.lit(method).alias("method"), "grid_id", "prediction") for method, rows in forecasts.items())
-    compared = reduce(DataFrame.union, offers).join(actuals.select("grid_id", COUNT), "grid_id")
+def rank_forecasts(forecasts: Mapping[str, DataFrame], actuals: DataFrame | None = None) -> DataFrame:
+    """The bias and RMSE per `method`, from each method's grid of predictions and the grid's `actuals`.
+
+    Forecasts that were made on a grid `with_actuals` carry their counts, and need neither `actuals` nor a join.
+    """
+    kept = COUNT if actuals is None else "grid_id"
+    offers = (rows.select(F.lit(method).alias("method"), kept, "prediction") for method, rows in forecasts.items())
+    compared = reduce(DataFrame.union, offers)
+    if actuals is not None:
+        compared = compared.join(actuals.select("grid_id", COUNT), "grid_id")
     return compared.groupBy("method").agg(*_error_measures()).orderBy("rmse", "method")
 
 

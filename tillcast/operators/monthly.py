@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import month_of_index, window_of, year_of_index
 from tillcast.functions.numbers import COUNT_CAP, clip, or_zero, summed
 from tillcast.operators.catalog import Catalog
-from tillcast.periods import Windows
+from tillcast.operators.sales import valid_sales
+from tillcast.periods import Period, Windows
 from tillcast.schema import COUNT, MONTH, PAIR, PAIR_MONTH
 
 # The columns of `monthly_totals`. Unlike a capped count or a mean, they add up across deliveries.
@@ -52,6 +53,17 @@ def monthly_counts(sales: DataFrame, cap: float = COUNT_CAP) -> DataFrame:
     return counts_from_totals(monthly_totals(sales), cap=cap)
 
 
+def period_counts(raw: DataFrame, period: Period, counts: DataFrame | None = None) -> DataFrame:
+    """The `monthly_counts` of a period's sales.
+
+    Stored `counts` of the same records, which must cover the period, spare another pass over them. They cannot
+    tell the days of a month apart, so a period that cuts through one is always counted from the records.
+    """
+    if counts is None or period.start.day != 1 or period.end.day != 1:
+        return monthly_counts(valid_sales(raw, period))
+    return counts.where(period.touches_month(F.col(MONTH)))
+
+
 def monthly_features(sales: DataFrame, catalog: Catalog, cap: float = COUNT_CAP) -> DataFrame:
     """The monthly counts with their item's name and category.
 

@@ -76,15 +76,17 @@ def model_against_baselines(spark: SparkSession, data_dir: Location) -> DataFram
     The usual evaluation tells the model which pairs sold. This shows how it fares without being told.
     """
     tables, history, month = Warehouse(spark, data_dir), TRAIN_VAL["train"], TRAIN_VAL["val"]
-    raw, grid, examples = tables.raw_sales(), tables.grid(), tables.examples(history)
+    raw, counts = tables.raw_sales(), materialize(tables.counts(HISTORY))
+    grid = materialize(evaluation.with_actuals(tables.grid(), raw, month, counts))
+    examples = tables.examples(history, counts)
     candidates = {
-        "boosted_trees": score_future_month(fit_boosted_trees(examples), grid, examples, month),
+        "boosted_trees": score_future_month(fit_boosted_trees(examples), grid, examples, month, keep=[COUNT]),
         "last_value": baselines.last_value_forecast(raw, grid, month.month_before()),
-        "previous_month": baselines.previous_month_forecast(raw, grid, month.month_before()),
-        "smoothed": baselines.smoothed_forecast(raw, grid, history),
+        "previous_month": baselines.previous_month_forecast(raw, grid, month.month_before(), counts),
+        "smoothed": baselines.smoothed_forecast(raw, grid, history, counts=counts),
         "zero": grid.withColumn("prediction", F.lit(0.0)),
     }
-    return evaluation.rank_forecasts(candidates, evaluation.with_actuals(grid, raw, month))
+    return evaluation.rank_forecasts(candidates)
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast import files, schema
 from tillcast.models.examples import to_examples
 from tillcast.operators.catalog import Catalog
-from tillcast.operators.monthly import monthly_counts, monthly_features
+from tillcast.operators.monthly import monthly_counts, monthly_features, period_counts
 from tillcast.operators.sales import valid_sales
 from tillcast.periods import Period
 from tillcast.scratch import materialize
@@ -44,9 +44,14 @@ class Warehouse:
     def features(self, period: Period | None = None) -> DataFrame:
         return monthly_features(self.sales(period), self.catalog())
 
-    def examples(self, period: Period) -> DataFrame:
-        """The period's examples, computed at once because fitting and scoring read them several times."""
-        return materialize(to_examples(self.features(period)))
+    def examples(self, period: Period, counts: DataFrame | None = None) -> DataFrame:
+        """The period's examples, computed at once because fitting and scoring read them several times.
+
+        Stored `counts` that cover the period spare a pass over the sales.
+        """
+        if counts is None:
+            return materialize(to_examples(self.features(period)))
+        return materialize(to_examples(self.catalog().describe(period_counts(self.raw_sales(), period, counts))))
 
     def _read(self, name: str, layout: schema.Layout) -> DataFrame:
         return self.spark.read.schema(schema.ddl(layout)).parquet(files.join(self.folder, f"{name}.parquet"))
