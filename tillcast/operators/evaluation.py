@@ -31,18 +31,20 @@ def with_actuals(grid: DataFrame, raw: DataFrame, month: Period, counts: DataFra
     return on_grid(grid, period_counts(raw, month, counts), COUNT)
 
 
-def grid_metrics(grid: DataFrame, scored: DataFrame, mean_label: float) -> DataFrame:
+def grid_metrics(grid: DataFrame, scored: DataFrame, mean_label: float, rival: str | None = None) -> DataFrame:
     """One row: the `rmse` of scored examples over the whole grid, and `mean_rmse` of a constant.
 
     Only pairs that sold have an example. Every other grid row counts as a perfect forecast of 0, so
     this compares models with each other but understates the error of forecasting an unseen month.
+    If `rival` names a column of another model's scores, the same pass also gives their `rival_rmse`.
     """
-    rows = on_grid(grid, scored.withColumn("is_scored", F.lit(1)), COUNT, "prediction", "is_scored")
+    scores = {"rmse": "prediction"} | ({"rival_rmse": rival} if rival else {})
+    rows = on_grid(grid, scored.withColumn("is_scored", F.lit(1)), COUNT, "is_scored", *scores.values())
     return rows.agg(
         F.count("*").alias("n_rows"),
         or_zero(F.sum("is_scored")).alias("n_scored"),
         rmse(COUNT, F.col("is_scored") * mean_label).alias("mean_rmse"),
-        rmse(COUNT, "prediction").alias("rmse"),
+        *(rmse(COUNT, column).alias(name) for name, column in scores.items()),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcast import files
 from tillcast.files import Location
+from tillcast.functions.columns import unused_name
 from tillcast.models.fitting import fit_boosted_trees
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.settings import STANDARD, BoostingSettings
@@ -46,14 +47,13 @@ class ModelStore:
         spark, entries = self.spark, self._entries()
         train, _ = load_examples(spark, train_folder, files.join(self.folder, "set_aside", "train"))
         val, _ = load_examples(spark, val_folder, files.join(self.folder, "set_aside", "val"))
-        grid = read_grid(spark, grid_folder)
-
-        def measure(model: Forecaster) -> Report:
-            return grid_metrics(grid, model.score(val), model.mean_label).first().asDict()
+        grid, rival = read_grid(spark, grid_folder), unused_name(val, "rival") if entries else None
 
         model, version = fit_boosted_trees(train, settings), 1 + max((own["version"] for own in entries), default=0)
         model.save(spark, self._model_folder(model.model_id))
-        metrics, rival_rmse = measure(model), measure(self.load())["rmse"] if entries else None
+        scored = model.score(self.load().score(val, rival) if rival else val)
+        metrics = grid_metrics(grid, scored, model.mean_label, rival).first().asDict()
+        rival_rmse = metrics.pop("rival_rmse", None)
         is_better = not entries or rival_rmse is not None and metrics["rmse"] < rival_rmse
         months = train.agg(F.min(MONTH).alias("first_month"), F.max(MONTH).alias("last_month")).first().asDict()
         outcome = {"rival_rmse": rival_rmse, "live_version": version if is_better else entries[-1]["live_version"]}

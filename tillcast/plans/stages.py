@@ -28,7 +28,15 @@ from tillcast.operators.till_dates import has_time_of_day, with_inferred_days
 from tillcast.parallel import side_by_side
 from tillcast.periods import Windows, train_val_windows
 from tillcast.scratch import materialize
-from tillcast.sources.readers import as_sales, open_table, read_catalog, read_features, read_grid, read_sales
+from tillcast.sources.readers import (
+    as_sales,
+    is_parquet,
+    open_table,
+    read_catalog,
+    read_features,
+    read_grid,
+    read_sales,
+)
 from tillcast.sources.writers import partition_folder, write_nothing, write_partitioned, write_table
 
 log = logging.getLogger(__name__)
@@ -173,7 +181,9 @@ def load_examples(spark: SparkSession, prepared_folder: Location, set_aside_fold
     features = read_features(spark, prepared_folder)
     if LABEL not in features.columns:
         raise ValueError(f"{prepared_folder} has no {LABEL}, so it can be scored but not learned from or measured")
-    numeric = materialize(without_names(features))
+    numeric = without_names(features)
+    if not is_parquet(spark, prepared_folder):
+        numeric = materialize(numeric)
     n_set_aside = write_table(unusable_rows(numeric), set_aside_folder)
     log.info("set aside %d rows of %s in %s", n_set_aside, prepared_folder, set_aside_folder)
     return to_examples(numeric), n_set_aside

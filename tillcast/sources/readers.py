@@ -31,7 +31,8 @@ CSV_DIALECT = {"header": True, "escape": '"', "enforceSchema": False, "mode": "F
 MISSING_NUMBERS = ("na", "n/a", "#n/a", "<na>", "null")
 
 
-def _is_parquet(spark: SparkSession, location: Location) -> bool:
+def is_parquet(spark: SparkSession, location: Location) -> bool:
+    """Whether a file, or a folder of parts, holds Parquet rather than CSV."""
     return str(location).endswith(".parquet") or files.count_entries(spark, location, "*.parquet") > 0
 
 
@@ -53,7 +54,7 @@ def _csv_as_text(spark: SparkSession, location: Location, multiline: bool) -> Da
 
 def open_table(spark: SparkSession, location: Location, multiline: bool = False) -> DataFrame:
     """CSV or Parquet under its own headers. All columns of a CSV file are text."""
-    if _is_parquet(spark, location):
+    if is_parquet(spark, location):
         return spark.read.parquet(str(location))
     return _csv_as_text(spark, location, multiline)
 
