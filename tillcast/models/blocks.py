@@ -17,7 +17,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.ensemble import columns_to_bins
+from tillcast.models.ensemble import as_columns, columns_to_bins
 from tillcast.models.examples import LABEL, as_number, weight_of
 from tillcast.models.trees import Tree
 from tillcast.scratch import checkpoint
@@ -184,6 +184,15 @@ def _sorted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield whole.take(order[first : first + _EXAMPLES_PER_BLOCK]).as_row(task)
 
 
+def _halves(number: Column) -> list[Column]:
+    """The upper and the lower 32 bits of a long, each of which a double holds exactly."""
+    return [F.shiftright(number, 32).cast("double"), number.bitwiseAND(2**32 - 1).cast("double")]
+
+
+def _from_halves(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    return upper.astype(np.int64) << 32 | lower.astype(np.int64)
+
+
 def pack_blocks(
     examples: DataFrame,
     inputs: Sequence[str],
@@ -199,20 +208,25 @@ def pack_blocks(
     If the groups are `nested`, an example is read once and packed for its own group and for every later one.
     """
     values, label = [as_number(name) for name in inputs], F.col(LABEL).cast("double")
+    names = ["group", "key", "weight", "label", *(f"input_{number}" for number in range(len(inputs)))]
     # Single precision keeps the last bits of a mean price from changing what is drawn.
     key = F.xxhash64(F.lit(0).cast("long") if nested else group, *(value.cast("float") for value in (*values, label)))
-    rows = examples.select(group, key, weight_of(examples).cast("double"), label, *values)
-    rows = rows.toDF("group", "key", "weight", "label", *(f"input_{number}" for number in range(len(inputs))))
+    numbers = F.array(*_halves(F.col("group")), *_halves(F.col("key")), *names[2:])
+    rows = examples.select(group, key, weight_of(examples).cast("double"), label, *values).toDF(*names)
     groups, rows_per_task = sorted(n_rows), sum(n_rows.values()) / n_tasks
     n_before = dict(zip(groups, accumulate(map(n_rows.get, groups), initial=0), strict=False))
 
+    def in_columns(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = np.ascontiguousarray(as_columns(batch["numbers"], len(names) + 2))
+        return pa.record_batch([_from_halves(*columns[:2]), _from_halves(*columns[2:4]), *columns[4:]], names)
+
     def members(table: pa.Table) -> Iterable[tuple[int, pa.Table]]:
         if not nested:
             return by_group(table)
         return ((number, table.filter(table["group"].to_numpy() <= number)) for number in groups)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, own in chain.from_iterable(map(members, gathered(batches, _EXAMPLES_PER_DEAL))):
+        for number, own in chain.from_iterable(map(members, gathered(map(in_columns, batches), _EXAMPLES_PER_DEAL))):
             keys, weights, labels, *columns = (column.to_numpy() for column in own.columns[1:])
             block = Block(number, columns_to_bins(columns, edges[number]), labels, weights, keys.view(np.uint64))
             ranks = n_before[number] + block.keys / 2.0**64 * n_rows[number]
@@ -220,7 +234,7 @@ def pack_blocks(
             shares = np.split(tasks.argsort(kind="stable"), np.bincount(tasks).cumsum())
             yield from (block.take(places).as_row(task) for task, places in enumerate(shares) if len(places))
 
-    dealt = rows.mapInArrow(deal, _BLOCKS).repartitionById(n_tasks, "task")
+    dealt = rows.select(numbers.alias("numbers")).mapInArrow(deal, _BLOCKS).repartitionById(n_tasks, "task")
     return checkpoint(dealt.mapInArrow(_sorted_blocks, _BLOCKS).drop("task"))
 
 

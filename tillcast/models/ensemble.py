@@ -44,9 +44,17 @@ def columns_to_bins(columns: Iterable[np.ndarray], edges: Sequence[Sequence[floa
     return np.array(bins, np.min_scalar_type(max(map(len, edges))))
 
 
+def as_columns(rows: pa.ListArray, n_columns: int) -> np.ndarray:
+    """Arrays of `n_columns` numbers, with a row for each place in them.
+
+    Spark hands one array per row to Python several times faster than as many separate columns.
+    """
+    return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), n_columns).T
+
+
 def to_bins(rows: pa.ListArray, edges: Sequence[Sequence[float]]) -> np.ndarray:
     """The bins of some `input_array` values, with a row for each input."""
-    return columns_to_bins(rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(edges)).T, edges)
+    return columns_to_bins(as_columns(rows, len(edges)), edges)
 
 
 @dataclass(frozen=True)
