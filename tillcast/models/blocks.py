@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillcast.models.ensemble import as_columns, columns_to_bins
 from tillcast.models.examples import LABEL, as_number, weight_of
 from tillcast.models.trees import Tree
+from tillcast.models.workers import ready_for_many_passes
 from tillcast.scratch import checkpoint
 
 # A task holds all its examples only while it sorts them, in packed form.
@@ -265,6 +266,7 @@ class Residuals:
             return
 
         def updated(stored: tuple) -> tuple:
+            ready_for_many_passes()
             block = _with_pending(stored, pending)
             return tuple(block._replace(targets=block.residuals(), pending=()))
 
@@ -279,6 +281,7 @@ class Residuals:
         pending = self._pending
 
         def add_up_task(stored: Iterable[tuple]) -> Iterator[list[tuple[int, tuple]]]:
+            ready_for_many_passes()
             blocks = (_with_pending(own, pending) for own in stored)
             yield _summed_by_group((own.group, measures[own.group](own)) for own in blocks if own.group in measures)
 
