@@ -20,6 +20,7 @@ from tillcast.models.binning import bin_edges, in_nested_groups
 from tillcast.models.blocks import MOST_EXAMPLES_PER_TASK, Block, Residuals, Totals, pack_blocks
 from tillcast.models.ensemble import Ensemble
 from tillcast.models.examples import LABEL, WEIGHT, input_names, weight_of
+from tillcast.models.histograms import sums_by_bin
 from tillcast.models.losses import Distribution, Loss, loss_for
 from tillcast.models.settings import STANDARD, BoostingSettings
 from tillcast.models.trees import Tree, TreeGrower
@@ -91,16 +92,13 @@ def _histogram(
     if not wanted.all():
         places = np.flatnonzero(wanted)
         block, leaves = block._replace(keys=None).take(places), leaves.take(places)
-    first_slot_of = np.zeros(len(draft.cuts), np.min_scalar_type(n_leaves * n_bins - 1))
-    first_slot_of[measured] = np.arange(n_leaves) * n_bins
-    first_slots = first_slot_of.take(leaves) if n_leaves > 1 else 0
+    rank_of = np.zeros(len(draft.cuts), np.min_scalar_type(n_leaves))
+    rank_of[measured] = np.arange(n_leaves)
+    ranks = rank_of.take(leaves) if n_leaves > 1 else np.zeros(len(leaves), np.uint8)
     # As the two parts of a complex number, gradients and weights are added up in a single sweep.
     amounts = np.empty(len(leaves), complex)
     amounts.real, amounts.imag = block.weighted(loss.gradient(block.residuals())), block.all_weights()
-    histogram = np.zeros((len(block.bins), n_leaves, n_bins), complex)
-    for sums, bins in zip(histogram, block.bins, strict=True):
-        np.add.at(sums.ravel(), (first_slots + bins).astype(np.intp), amounts)
-    histogram = histogram.swapaxes(0, 1).ravel()
+    histogram = sums_by_bin(block.bins, ranks, amounts, n_leaves, n_bins).ravel()
     filled = np.flatnonzero(histogram.imag != 0)
     return Totals(filled, histogram.real[filled], histogram.imag[filled])
 
