@@ -1,15 +1,15 @@
 """What each tree and each input contributes to a boosted model."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.ensemble import input_array, to_bins
-from tillcast.models.examples import LABEL, weight_of
+from tillcast.models.ensemble import as_columns, columns_to_bins
+from tillcast.models.examples import LABEL, as_number, weight_of
 from tillcast.models.forecaster import Forecaster
 from tillcast.sources.results import result_table
 
@@ -22,14 +22,14 @@ def staged_errors(model: Forecaster, examples: DataFrame) -> list[float | None]:
     ensemble, mean_label, sizes = model.ensemble, model.mean_label, np.arange(model.n_trees + 1)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for inputs, labels, weights in (batch.columns for batch in batches):
-            labels, weights = labels.to_numpy(), weights.to_numpy()
-            _, *staged = ensemble.staged_scores(to_bins(inputs, ensemble.edges))
-            errors = [((labels - scores) ** 2 * weights).sum() for scores in (mean_label, *staged)]
+        for batch in batches:
+            labels, weights, *inputs = np.ascontiguousarray(as_columns(batch["numbers"], 2 + len(ensemble.edges)))
+            staged = islice(ensemble.staged_scores(columns_to_bins(inputs, ensemble.edges)), 1, None)
+            errors = [((labels - scores) ** 2 * weights).sum() for scores in chain([mean_label], staged)]
             yield pa.record_batch({"size": sizes, "error": errors, "weight": np.full(len(sizes), weights.sum())})
 
-    rows = examples.select(input_array(model.inputs), F.col(LABEL).cast("double"), weight_of(examples).cast("double"))
-    totals = rows.toDF("inputs", "label", "weight").mapInArrow(add_up, "size long, error double, weight double")
+    numbers = F.array(F.col(LABEL).cast("double"), weight_of(examples).cast("double"), *map(as_number, model.inputs))
+    totals = examples.select(numbers.alias("numbers")).mapInArrow(add_up, "size long, error double, weight double")
     errors = dict(totals.groupBy("size").agg(F.sum("error") / F.sum("weight")).collect())
     return [errors.get(size) for size in sizes.tolist()]
 
