@@ -6,6 +6,7 @@ and for an absent one the share of examples that do. The Shapley values of such
 polynomials (Owen, 1972), which Gaussian quadrature gives exactly.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,8 @@ from tillcast.models.trees import Tree
 
 # Per input on the way to a node: the share of the training examples that pass its tests, and which rows do.
 _Path = dict[int, tuple[float, np.ndarray]]
+# The outcomes of this many splits fit in two bytes.
+_MOST_SPLITS_IN_A_PATTERN = 16
 
 
 def explain(model: Forecaster, examples: DataFrame) -> DataFrame:
@@ -49,14 +52,32 @@ def shapley_values(ensemble: Ensemble, bins: np.ndarray) -> np.ndarray:
     points, weights = np.polynomial.legendre.leggauss(longest_path // 2 + 1)
     presence, weights = (points[:, None] + 1) / 2, weights[:, None] / 2
     for tree in ensemble.trees:
-        for value, path in _leaves(tree, bins, 0, {}):
+        cases, case_of = _distinct_cases(tree, bins)
+        by_input = defaultdict(float)
+        for value, path in _leaves(tree, cases, 0, {}):
             factors = {number: share + presence * (passes - share) for number, (share, passes) in path.items()}
             for number, (share, passes) in path.items():
                 others = np.prod([factor for other, factor in factors.items() if other != number], axis=0)
-                contributions[number] += value * (passes - share) * (weights * others).sum(axis=0)
+                by_input[number] += value * (passes - share) * (weights * others).sum(axis=0)
+        for number, by_case in by_input.items():
+            contributions[number] += by_case.take(case_of)
     return contributions
 
 
+def _distinct_cases(tree: Tree, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bins of one example for each way of passing the tree's tests, and which of these each example is like."""
+    splits, examples = [node for node, left in enumerate(tree.lefts) if left != node], np.arange(bins.shape[1])
+    if len(splits) > _MOST_SPLITS_IN_A_PATTERN:
+        return bins, examples
+    patterns = np.zeros(len(examples), np.uint16)
+    for node in splits:
+        patterns = 2 * patterns + (bins[tree.inputs[node]] > tree.cuts[node])
+    example_of = np.full(2 ** len(splits), -1)
+    example_of[patterns] = examples
+    occurs = example_of >= 0
+    return bins[:, example_of[occurs]], (occurs.cumsum() - 1).take(patterns)
+
+
 def _leaves(tree: Tree, bins: np.ndarray, node: int, path: _Path) -> Iterator[tuple[float, _Path]]:
     number, left = tree.inputs[node], tree.lefts[node]
     if left == node:
