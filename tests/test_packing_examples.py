@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillcast.models.blocks import Block
 from tillcast.models.boosting import TrainingSet
-from tillcast.models.examples import LABEL
+from tillcast.models.examples import LABEL, WEIGHT
 
 
 def record_widths(rows, monkeypatch):
@@ -29,3 +29,17 @@ def test_examples_travel_as_one_column_and_keep_every_bit_of_group_and_key(spark
     found = [(own.group, *pair) for own in blocks for pair in zip(own.keys.view(np.int64), own.targets, strict=True)]
     expected = rows.select("shop", F.expr(f"xxhash64(shop, float(x), float({LABEL}))"), LABEL).collect()
     assert widths[0] == 1 and sorted(found) == sorted(map(tuple, expected))
+
+
+@pytest.mark.parametrize(
+    ("n_shops", "is_weighted", "n_numbers"), [(1, False, 4), (1, True, 5), (2, False, 6), (2, True, 7)]
+)
+def test_a_lone_group_and_absent_weights_do_not_travel(spark, monkeypatch, n_shops, is_weighted, n_numbers):
+    rows = spark.range(30).selectExpr(f"id % {n_shops} + 7 AS shop", "id AS x", f"double(id) AS {LABEL}")
+    rows = rows.withColumn(WEIGHT, F.col("x") + 1) if is_weighted else rows
+    handed, hand_over = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda own, *rest: handed.append(own) or hand_over(own, *rest))
+    blocks = [Block.from_row(*row) for row in TrainingSet.of(rows, by="shop").blocks.collect()]
+    found = [(*pair, own.group) for own in blocks for pair in zip(own.targets, own.all_weights(), strict=True)]
+    assert sorted(found) == [(x, x + 1 if is_weighted else 1, x % n_shops + 7) for x in range(30)]
+    assert len(handed[0].first().numbers) == n_numbers

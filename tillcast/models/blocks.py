@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.models.ensemble import as_columns, columns_to_bins
-from tillcast.models.examples import LABEL, as_number, weight_of
+from tillcast.models.examples import LABEL, WEIGHT, as_number, weight_of
 from tillcast.models.trees import Tree
 from tillcast.models.workers import ready_for_many_passes
 from tillcast.scratch import checkpoint
@@ -207,28 +207,37 @@ def pack_blocks(
 
     The examples are packed where they are read, so the shuffle moves a few large rows instead of one per example.
     If the groups are `nested`, an example is read once and packed for its own group and for every later one.
+    Every number handed to Python takes time, so weights go along only if there are any, and groups only if several.
     """
     values, label = [as_number(name) for name in inputs], F.col(LABEL).cast("double")
-    names = ["group", "key", "weight", "label", *(f"input_{number}" for number in range(len(inputs)))]
+    names = [f"input_{number}" for number in range(len(inputs))]
+    longs = ["key", "group"] if len(n_rows) > 1 else ["key"]
+    doubles = [*names, "label", "weight"] if WEIGHT in examples.columns else [*names, "label"]
     # Single precision keeps the last bits of a mean price from changing what is drawn.
     key = F.xxhash64(F.lit(0).cast("long") if nested else group, *(value.cast("float") for value in (*values, label)))
-    numbers = F.array(*_halves(F.col("group")), *_halves(F.col("key")), *names[2:])
-    rows = examples.select(group, key, weight_of(examples).cast("double"), label, *values).toDF(*names)
+    numbers = F.array(*(half for name in longs for half in _halves(F.col(name))), *doubles)
+    weight = weight_of(examples).cast("double")
+    rows = examples.select(group, key, weight, label, *values).toDF("group", "key", "weight", "label", *names)
     groups, rows_per_task = sorted(n_rows), sum(n_rows.values()) / n_tasks
     n_before = dict(zip(groups, accumulate(map(n_rows.get, groups), initial=0), strict=False))
 
     def in_columns(batch: pa.RecordBatch) -> pa.RecordBatch:
-        columns = np.ascontiguousarray(as_columns(batch["numbers"], len(names) + 2))
-        return pa.record_batch([_from_halves(*columns[:2]), _from_halves(*columns[2:4]), *columns[4:]], names)
+        n_halves = 2 * len(longs)
+        columns = np.ascontiguousarray(as_columns(batch["numbers"], n_halves + len(doubles)))
+        whole = map(_from_halves, columns[:n_halves:2], columns[1:n_halves:2])
+        return pa.record_batch([*whole, *columns[n_halves:]], longs + doubles)
 
     def members(table: pa.Table) -> Iterable[tuple[int, pa.Table]]:
+        if len(groups) == 1:
+            return [(groups[0], table)]
         if not nested:
             return by_group(table)
         return ((number, table.filter(table["group"].to_numpy() <= number)) for number in groups)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, own in chain.from_iterable(map(members, gathered(map(in_columns, batches), _EXAMPLES_PER_DEAL))):
-            keys, weights, labels, *columns = (column.to_numpy() for column in own.columns[1:])
+            keys, labels, *columns = (own[name].to_numpy() for name in ("key", "label", *names))
+            weights = own["weight"].to_numpy() if "weight" in doubles else None
             block = Block(number, columns_to_bins(columns, edges[number]), labels, weights, keys.view(np.uint64))
             ranks = n_before[number] + block.keys / 2.0**64 * n_rows[number]
             tasks = np.minimum(ranks / rows_per_task, n_tasks - 1).astype(np.min_scalar_type(n_tasks))

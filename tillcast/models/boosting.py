@@ -19,7 +19,7 @@ from tillcast.functions.numbers import summed
 from tillcast.models.binning import bin_edges, in_nested_groups
 from tillcast.models.blocks import MOST_EXAMPLES_PER_TASK, Block, Residuals, Totals, pack_blocks
 from tillcast.models.ensemble import Ensemble
-from tillcast.models.examples import LABEL, WEIGHT, input_names, weight_of
+from tillcast.models.examples import LABEL, input_names, weight_of
 from tillcast.models.histograms import sums_by_bin
 from tillcast.models.losses import Distribution, Loss, loss_for
 from tillcast.models.settings import STANDARD, BoostingSettings
@@ -59,8 +59,7 @@ class TrainingSet:
         With `n_nested`, `by` numbers that many groups from 0, and each also holds the examples of the earlier ones.
         """
         inputs = [name for name in input_names(examples) if name != by]
-        examples = examples.withColumns({"_group": F.col(by) if by else F.lit(0), WEIGHT: weight_of(examples)})
-        weight = F.col(WEIGHT)
+        examples, weight = examples.withColumn("_group", F.col(by) if by else F.lit(0)), weight_of(examples)
         measures = F.count("*").alias("rows"), F.sum(weight).alias("n"), F.sum(weight * F.col(LABEL)).alias("sum")
         totals = examples.groupBy("_group").agg(*measures)
         if n_nested:
