@@ -36,14 +36,17 @@ def mean_price() -> Column:
     return F.try_divide("price_sum", "n_prices")
 
 
+def _calendar_fields() -> dict[str, Column]:
+    return {"date_year": year_of_index(MONTH), "date_month": month_of_index(MONTH)}
+
+
 def counts_from_totals(totals: DataFrame, keep: Sequence[str] = (), cap: float = COUNT_CAP) -> DataFrame:
     """Turn totals into the capped count, year, month and mean price, after the `keep` columns."""
     return totals.select(
         *keep,
         *PAIR_MONTH,
         clip("units", high=cap).alias(COUNT),
-        year_of_index(MONTH).alias("date_year"),
-        month_of_index(MONTH).alias("date_month"),
+        *(field.alias(name) for name, field in _calendar_fields().items()),
         mean_price().alias("item_price"),
     )
 
@@ -64,18 +67,23 @@ def period_counts(raw: DataFrame, period: Period, counts: DataFrame | None = Non
     return counts.where(period.touches_month(F.col(MONTH)))
 
 
+def _described(counts: DataFrame, catalog: Catalog) -> DataFrame:
+    """Year and month are worked out after the join, so that a catalog too large to broadcast does not shuffle them."""
+    return catalog.describe(counts).withColumns(_calendar_fields())
+
+
 def monthly_features(sales: DataFrame, catalog: Catalog, cap: float = COUNT_CAP) -> DataFrame:
     """The monthly counts with their item's name and category.
 
     The catalog is joined after the roll-up, when even the best seller has one row per shop and month.
     """
-    return catalog.describe(monthly_counts(sales, cap))
+    return _described(monthly_counts(sales, cap), catalog)
 
 
 def features_by_split(sales: DataFrame, catalog: Catalog, windows: Windows) -> DataFrame:
     """The monthly features of every window, named in `split`, from one pass over the sales."""
     placed = sales.withColumn("split", window_of(F.col("sale_day"), windows)).dropna(subset=["split"])
-    return catalog.describe(counts_from_totals(monthly_totals(placed, by=["split"]), keep=["split"]))
+    return _described(counts_from_totals(monthly_totals(placed, by=["split"]), keep=["split"]), catalog)
 
 
 def with_lags(counts: DataFrame, lags: Sequence[int] = (1, 2, 3, 12)) -> DataFrame:
