@@ -5,6 +5,7 @@ groups, such as shops, grow their own trees in the same passes, so the number of
 """
 
 import logging
+from collections.abc import Callable
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -32,6 +33,8 @@ log = logging.getLogger(__name__)
 MOST_GROUPS = 2000
 # What an example is to the current tree.
 _SAMPLED, _NOT_SAMPLED, _HELD_OUT = _ROLES = range(3)
+# A root histogram that is carried from tree to tree is measured anew this often, so that rounding cannot build up.
+_TREES_PER_MEASURED_ROOT = 12
 
 
 @dataclass(frozen=True)
@@ -102,6 +105,20 @@ def _histogram(
     return Totals(filled, histogram.real[filled], histogram.imag[filled])
 
 
+def _uncommon_steps(settings: BoostingSettings, tree_no: int, tree: Tree, block: Block) -> Totals:
+    """By input and bin, how much more the tree adds to the sampled examples than its heaviest leaf would.
+
+    The examples of that leaf can therefore be skipped. The weights only mark the slots that have an amount.
+    """
+    leaves, common = tree.leaves_of(block.bins), tree.heaviest_leaf
+    places = np.flatnonzero((leaves != common) & (_roles(block, settings, tree_no) == _SAMPLED))
+    block = block._replace(targets=None, keys=None).take(places)
+    steps = block.weighted(np.subtract(tree.values, tree.values[common]).take(leaves.take(places)))
+    sums = sums_by_bin(block.bins, np.zeros(len(places), np.uint8), steps, 1, settings.max_bins).ravel()
+    filled = np.flatnonzero(sums)
+    return Totals(filled, sums[filled], np.ones(len(filled)))
+
+
 def _residual_bands(settings: BoostingSettings, tree_no: int, tree: Tree, block: Block) -> Totals:
     """The residuals and weights by narrow band of residuals, leaf and role."""
     residuals = block.residuals()
@@ -141,6 +158,28 @@ class _Fit:
         self.loss = self.loss.adapted_to(Distribution(training.values - self.start, training.weights))
         self.trees: list[Tree] = []
         self.held_out_losses: list[float] = []
+        # Where gradients are the residuals of always the same examples, a root's histogram follows from the last one.
+        self._carries_root = settings.loss == "squared_error" and settings.subsample == 1
+        self._last_root: np.ndarray | None = None
+
+    def measure(self, grower: TreeGrower, is_root: bool) -> Callable[[Block], Totals]:
+        """What the next pass has to add up for the growing tree."""
+        tree_no = len(self.trees) + 1
+        if is_root and self._last_root is not None:
+            return partial(_uncommon_steps, self.settings, tree_no, self.trees[-1])
+        return partial(_histogram, self.settings, tree_no, self.loss, *grower.draft())
+
+    def histogram(self, totals: Totals | None, shape: tuple[int, int, int], is_root: bool) -> np.ndarray:
+        """The gradients and weights by measured leaf, input and bin, from the totals of that `measure`."""
+        histogram = np.zeros((2, *shape))
+        if totals:
+            histogram.reshape(2, -1)[:, totals.slots] = totals.amounts, totals.weights
+        if is_root and self._last_root is not None:
+            (gradients, weights), tree = self._last_root, self.trees[-1]
+            histogram = np.stack([gradients - tree.values[tree.heaviest_leaf] * weights - histogram[0], weights])
+        if is_root and self._carries_root:
+            self._last_root = histogram if (len(self.trees) + 1) % _TREES_PER_MEASURED_ROOT else None
+        return histogram
 
     def add(self, tree: Tree, bands: Totals | None) -> Tree:
         """Shrink a grown tree and add it. With its residuals' `bands`, each leaf first gets its best constant."""
@@ -174,18 +213,19 @@ def _start_fits(residuals: Residuals, training: TrainingSet, settings: BoostingS
     return fits
 
 
-def _grow_trees(residuals: Residuals, fits: dict[int, _Fit], tree_no: int, shape: tuple[int, int]) -> dict[int, Tree]:
+def _grow_trees(residuals: Residuals, fits: dict[int, _Fit], shape: tuple[int, int]) -> dict[int, Tree]:
     growers = {group: TreeGrower(fit.limits, fit.random) for group, fit in fits.items()}
-    growing = list(growers)
+    growing, is_root = growers, True
     while growing:
-        histograms = residuals.add_up(
-            {g: partial(_histogram, fits[g].settings, tree_no, fits[g].loss, *growers[g].draft()) for g in growing}
-        )
-        for group, totals in histograms.items():
-            histogram = np.zeros((2, len(growers[group].measured), *shape))
-            histogram.reshape(2, -1)[:, totals.slots] = totals.amounts, totals.weights
-            growers[group].take(histogram)
-        growing = [group for group in histograms if growers[group].open]
+        totals = residuals.add_up({group: fits[group].measure(grower, is_root) for group, grower in growing.items()})
+        unfinished = {}
+        for group, grower in growing.items():
+            histogram = fits[group].histogram(totals.get(group), (len(grower.measured), *shape), is_root)
+            if histogram[1].any():
+                grower.take(histogram)
+                if grower.open:
+                    unfinished[group] = grower
+        growing, is_root = unfinished, False
     return {group: grower.finish() for group, grower in growers.items()}
 
 
@@ -200,7 +240,7 @@ def boost(training: TrainingSet, settings: BoostingSettings) -> dict[int, Ensemb
     with closing(Residuals(training.blocks, training.n_tasks, draws_samples)) as residuals:
         fits = active = _start_fits(residuals, training, settings)
         for tree_no in range(1, settings.n_estimators + 1):
-            trees = _grow_trees(residuals, active, tree_no, (len(training.inputs), settings.max_bins))
+            trees = _grow_trees(residuals, active, (len(training.inputs), settings.max_bins))
             measures = {group: partial(_residual_bands, settings, tree_no, tree) for group, tree in trees.items()}
             bands = residuals.add_up(measures) if needs_bands else {}
             residuals.subtract({group: fits[group].add(tree, bands.get(group)) for group, tree in trees.items()})

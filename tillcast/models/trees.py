@@ -57,6 +57,10 @@ class Tree(NamedTuple):
     def constant(cls, value: float) -> Tree:
         return cls(0, [0], [NO_CUT], [0], [value], [1.0], [0.0])
 
+    @property
+    def heaviest_leaf(self) -> int:
+        return max((node for node, left in enumerate(self.lefts) if left == node), key=self.weights.__getitem__)
+
     def leaves_of(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of each example. `bins` has a row for each input."""
         n_examples = bins.shape[1]
