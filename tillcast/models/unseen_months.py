@@ -13,7 +13,6 @@ from tillcast.models.forecaster import Forecaster
 from tillcast.models.settings import STANDARD, BoostingSettings
 from tillcast.operators.grid import listings, on_grid, stamp_month
 from tillcast.operators.joins import lookup
-from tillcast.operators.ordering import latest_per_key
 from tillcast.periods import Period
 from tillcast.schema import COUNT, MONTH, PAIR, PAIR_MONTH
 from tillcast.scratch import materialize
@@ -34,7 +33,9 @@ def score_future_month(
         .groupBy("item_id", MONTH)
         .agg(F.avg("item_price").alias("item_price"), F.min("item_category_id").alias("item_category_id"))
     )
-    latest = latest_per_key(item_months, ["item_id"], [MONTH]).drop(MONTH)
+    # An item's months cannot tie, so each value can be picked alone. Picking whole rows would make Spark sort them all.
+    picked = (F.max_by(name, MONTH).alias(name) for name in ("item_price", "item_category_id"))
+    latest = item_months.groupBy("item_id").agg(*picked)
     rows = stamp_month(lookup(grid, latest, ["item_id"]), month)
     return model.score(rows, clipped=True, allow_missing=True).select(
         "grid_id",
