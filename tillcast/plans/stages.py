split_with_inferred_dates: read each placed row back only once

Symptom: After placing the records, the split went over its scratch table three times: for a readable date, for train and val, and for the set-aside rows.
Evidence: On 2,000,000 records both writers read all 2,000,000 rows, though one wrote only 121,566; the search for a date took two more stages.
Fix: Kept and set-aside rows are stored apart, so each writer reads only its own. The counts that the split already takes say whether any date is readable.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1480 -> 1081 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.10 GB, longest task 45 -> 35 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 7897 -> 5135 s, shuffle 4.70 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 27.96 -> 25.92 GB, longest task 62 -> 40 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1390 -> 1139 s, shuffle 0.77 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 3.97 GB, longest task 41 -> 39 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import files
@@ -53,9 +53,9 @@ def split_folder(output_folder: Location, split: str) -> str:
     return partition_folder(output_folder, "split", split)
 
 
-def _require_a_readable_date(raw: DataFrame, day: Column, location: Location) -> None:
-    """Stop before any earlier output is replaced. This reads only as far as the first readable date."""
-    if raw.where(day.isNotNull()).isEmpty() and (texts := raw.select("sale_date").head(3)):
+def _require_a_readable_date(raw: DataFrame, has_one: bool, location: Location) -> None:
+    """Stop before any earlier output is replaced, unless there are no rows at all."""
+    if not has_one and (texts := raw.select("sale_date").head(3)):
         raise ValueError(f"no date in {location} is readable; they look like {[text for (text,) in texts]}")
 
 
@@ -82,7 +82,7 @@ def split_sales(
     """
     table, seen = open_table(spark, sales_location, multiline), Observation()
     raw, parsed = with_finite_numbers(as_sales(table)), parse_day("sale_date", day_formats)
-    _require_a_readable_date(raw, parsed, sales_location)
+    _require_a_readable_date(raw, not raw.where(parsed.isNotNull()).isEmpty(), sales_location)
     day, split = unused_name(table, "sale_day"), unused_name(table, "split")
     rows = (
         raw.withColumn(day, computed_once(parsed))
@@ -114,16 +114,16 @@ def split_with_inferred_dates(
     if till not in table.columns:
         raise ValueError(f"{sales_location} has no column {till} to infer the order of day and month by")
     raw = with_finite_numbers(as_sales(table))
-    day, reason = unused_name(table, "sale_day"), unused_name(table, "reason")
+    day, reason, split, is_kept = (unused_name(table, name) for name in ("sale_day", "reason", "split", "is_kept"))
     outcome = F.when(F.col(day).isNotNull() & has_time_of_day(), TIMED).otherwise(split_of(F.col(day), windows))
     counts = (F.count_if(F.col(reason) == name).alias(name) for name in (*windows, OUTSIDE, TIMED, UNREADABLE))
-    rows = materialize(with_inferred_days(raw, till, day).withColumn(reason, outcome).observe(seen, *counts))
-    _require_a_readable_date(rows, F.col(day), sales_location)
+    rows = with_inferred_days(raw, till, day).withColumn(reason, outcome).observe(seen, *counts)
+    rows = materialize(rows.withColumn(is_kept, F.col(reason).isin(*windows)), divided_by=is_kept)
+    _require_a_readable_date(rows, sum(seen.get.values()) > seen.get[UNREADABLE], sales_location)
 
-    is_kept, split = F.col(reason).isin(*windows), unused_name(table, "split")
-    kept = _with_iso_dates(rows.where(is_kept).withColumnRenamed(reason, split), day, table.columns)
+    kept = _with_iso_dates(rows.where(is_kept).drop(is_kept).withColumnRenamed(reason, split), day, table.columns)
     write_partitioned(kept, output_folder, split, file_format, expected=list(windows), shown_as="split")
-    set_aside = rows.where(~is_kept).toDF(*table.columns, day, reason)
+    set_aside = rows.where(~F.col(is_kept)).drop(is_kept).toDF(*table.columns, day, reason)
     write_table(set_aside, split_folder(output_folder, SET_ASIDE), file_format)
     log.info("split %s into %s", sales_location, seen.get)
     return seen.get

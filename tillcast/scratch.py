@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast import files
+from tillcast.sources.writers import write_partitioned
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,15 +36,20 @@ def temporary_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), "scratch")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, divided_by: str | None = None) -> DataFrame:
     """Compute `rows` once and return them as a temporary Parquet table.
 
     This cuts the lineage and lets later readers prune columns. It also tells Spark the true size of
     the rows, so that a join broadcasts them only if they are in fact small.
+
+    `divided_by` names a boolean column. Its two sides are stored apart, so a filter on it reads only one.
     """
     spark = rows.sparkSession
     table = files.join(temporary_folder(spark), "rows")
-    rows.write.parquet(table)
+    if divided_by:
+        write_partitioned(rows, table, divided_by, "parquet", expected=("true", "false"))
+    else:
+        rows.write.parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
 
 
