@@ -1,11 +1,19 @@
 """The split that infers each till's order of day and month. All records, the broken ones too, are made up."""
 
+import re
+from calendar import monthrange
+from datetime import date
+from itertools import product
+
 import pytest
 
-from tests.shop import read_csv_parts, rows_of, write_csv
+from tests.shop import numbered, read_csv_parts, rows_of, table, write_csv
 from tests.work_done import work_done
+from tillcast.operators.till_dates import with_inferred_days
 from tillcast.periods import TRAIN_VAL
 from tillcast.plans import stages
+from tillcast.queries.warehouse import Warehouse
+from tillcast.schema import TILL_RECORDS
 
 HEADER = ["till_id", "date", "shop_id", "item_id", "item_price", "item_cnt_day"]
 SALE = ["1", "10", "5.0", "1.0"]
@@ -75,3 +83,24 @@ def test_input_columns_may_have_the_names_of_working_columns(spark, split, tmp_p
     assert val.columns == [*HEADER, *extra] and rows_of(val, *extra) == [("a", "b", "c")]
     assert set_aside.columns == [*HEADER, *extra, "sale_day", "reason_"]
     assert rows_of(set_aside, *extra, "reason_") == [("d", "e", "f", "unreadable")]
+
+
+def test_dates_that_cannot_vote_are_not_parsed_for_the_vote(spark, awkward_tables, capsys):
+    with_inferred_days(Warehouse(spark, awkward_tables).till_records()).explain()
+    vote = capsys.readouterr().out.partition("partial_sum")[2]
+    assert re.search(r"Generate .*\n.*Filter .*RLIKE\(sale_date", vote)
+
+
+@pytest.mark.parametrize("spelling", ["{}/{}/15", "  {:02}.{:02}.2015 ", "{}-{:02}-2015T9:30 PM"])
+def test_exactly_the_dates_that_fit_one_order_vote(spark, spelling):
+    def exists(month, day):
+        return 1 <= month <= 12 and 1 <= day <= monthrange(2015, month)[1]
+
+    # Each till has one date to judge, after either no vote or one for the day first.
+    tills, records, expected = list(product(range(34), range(34), (0, 1))), [], []
+    for till, (first, second, lead) in enumerate(tills):
+        records += [(till, text) for text in (spelling.format(first, second), "2/10/14", *["13/1/14"] * lead)]
+        is_day_first = lead + exists(second, first) > exists(first, second)
+        expected.append((till, date(2014, 10, 2) if is_day_first else date(2014, 2, 10)))
+    days = with_inferred_days(table(spark, TILL_RECORDS, numbered(records)))
+    assert rows_of(days.where("sale_date = '2/10/14'"), "till_id", "sale_day") == expected
