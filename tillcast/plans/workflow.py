@@ -5,6 +5,7 @@ read and wrote. It is up to date while all three still match. Half-written outpu
 changed parameters and a rerun of an earlier stage each break that match.
 """
 
+import hashlib
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -12,7 +13,6 @@ from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tillcast import files
 from tillcast.files import Location
@@ -46,13 +46,17 @@ class _Stage(NamedTuple):
 def fingerprint(spark: SparkSession, locations: Sequence[str]) -> list[int] | None:
     """A digest of the names, sizes and change times of all files below the locations; None if one is missing.
 
-    Only the listing is read, so this stays cheap however large the files are.
+    Only the listing is read and no job is started, so this stays cheap however large the files are.
     """
     if not all(files.exists(spark, location) for location in locations):
         return None
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(locations))
-    changed = F.unix_micros("modificationTime")
-    return list(listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", changed))).first())
+    n_files = digest = 0
+    for location in locations:
+        for file in files.data_files(spark, location):
+            n_files += 1
+            # Combined so that the order of the listing does not matter.
+            digest ^= int.from_bytes(hashlib.blake2b(json.dumps(file).encode(), digest_size=8).digest())
+    return [n_files, digest]
 
 
 @dataclass(frozen=True)
